@@ -13,13 +13,13 @@ from orderlens.jobs.files_to_reports import load_and_report
 from orderlens.jobs.load import load_tables
 from orderlens.jobs.publish import publish_tables
 from orderlens.jobs.report_run import run_reports
-from orderlens.model import OrderBook
 from orderlens.queries.catalog import all_queries
 from orderlens.session import build_session
 from orderlens.sources.csv_lines import CsvFolder
 from orderlens.sources.database import Database
+from orderlens.sources.export_layout import EXACT_TYPES
 from orderlens.sources.exports import ExportFolder
-from orderlens.sources.tables import read_order_book, read_table, run_sql, table_names
+from orderlens.sources.tables import read_order_book, read_tables, run_sql
 
 SHOWN_ROWS = 50
 
@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the CSV folders of a manifest into stored tables."""
     manifest = _read_manifest(spark, options.manifest)
-    outcomes = load_tables(spark, manifest, partial(CsvFolder.read, spark), options.tables)
+    open_folder = partial(CsvFolder.read, spark)
+    outcomes = load_tables(spark, manifest, open_folder, options.tables, EXACT_TYPES)
     _show(outcomes)
     return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
 
@@ -48,7 +49,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write all datasets, reports and chart data of an order book."""
     if options.from_database:
-        book = OrderBook(Database.from_config(spark).read_table)
+        book = Database.from_config(spark).order_book()
     else:
         book = read_order_book(spark, options.input)
     _show(run_reports(book, ExportFolder(options.output, options.single_file)).artifacts)
@@ -63,16 +64,14 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the order book's tables in the configured database."""
+    """Copy all tables of a folder to the configured database, replacing those of their name."""
     database = Database.from_config(spark)
-    _show(publish_tables(read_order_book(spark, options.input).tables(), database))
+    _show(publish_tables(read_tables(spark, options.input), database))
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL text over all tables of a folder."""
-    names = table_names(spark, options.input)
-    tables = {name: read_table(spark, options.input, name) for name in names}
-    _deliver(run_sql(spark, options.text, tables), options.save)
+    _deliver(run_sql(spark, options.text, read_tables(spark, options.input)), options.save)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from orderlens.incremental.order_store import OrderChanges, OrderStore
 from orderlens.model import OrderBook
 from orderlens.operators import rfm
 from orderlens.operators.sales import account_totals
-from orderlens.plans.joins import broadcast_if_small, join_null_safe, union_all
+from orderlens.plans.joins import join_null_safe, prefilter, union_all
 from orderlens.plans.lineage import checkpoint
 from orderlens.sources.stored_table import KeyedTable, StoredTable
 
@@ -56,8 +56,8 @@ class SegmentView:
 
         doubtful = adjusted.where("needs_recount")
         customers = join_null_safe(book.customers, doubtful, ["company_name"], "left_semi")
-        customers = broadcast_if_small(customers.select("customer_id", "company_name"))
-        headers = book.order_headers.join(customers, "customer_id", "left_semi")
+        customers = checkpoint(customers.select("customer_id", "company_name"))
+        headers = prefilter(book.order_headers, customers, "customer_id")
         recounted = account_totals(_only_orders(book.replace(customers=customers), headers))
         return adjusted.where(~F.col("needs_recount")).drop("needs_recount").unionByName(recounted)
 
@@ -79,6 +79,5 @@ def compare_segments(old: DataFrame, new: DataFrame) -> DataFrame:
 def _only_orders(book: OrderBook, headers: DataFrame) -> OrderBook:
     """The book with just these headers, and the lines of other orders dropped at the scan."""
     headers = checkpoint(headers)
-    order_ids = broadcast_if_small(headers.select("order_id"), headers.count())
-    details = book.order_details.join(order_ids, "order_id", "left_semi")
+    details = prefilter(book.order_details, headers, "order_id")
     return book.replace(order_headers=headers, order_details=details)

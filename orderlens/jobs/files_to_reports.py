@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs.load import load_tables
 from orderlens.jobs.report_run import ReportRun, run_reports
-from orderlens.model import OrderBook
 from orderlens.plans.joins import union_all
 from orderlens.sources.csv_lines import CsvFolder
-from orderlens.sources.export_layout import EXACT_TYPES, LAYOUTS, convert, unreadable_counts
+from orderlens.sources.export_layout import EXACT_TYPES, LAYOUTS, as_order_book, unreadable_counts
 from orderlens.sources.exports import ExportFolder
 from orderlens.sources.stored_table import StoredTable
 
@@ -40,11 +39,10 @@ def load_and_report(
     if any(failures.values()):
         raise LoadError("; ".join(f"{name}: {error}" for name, error in failures.items() if error))
 
-    tables, unreadable = {}, []
-    for name, (source_table, fields) in LAYOUTS.items():
-        loaded = StoredTable(spark, tables_dir, source_table).read()
-        tables[name] = convert(loaded, fields)
-        counts = unreadable_counts(loaded, fields)
-        unreadable.append(counts.select(F.lit(source_table).alias("table_name"), "*"))
-    reports.write_csv("unreadable_values", union_all(unreadable).orderBy("table_name", "column_name"))
-    return run_reports(OrderBook.of(**tables), reports)
+    loaded = {name: StoredTable(spark, tables_dir, name).read() for name in sources}
+    unreadable = union_all(
+        unreadable_counts(loaded[name], fields).select(F.lit(name).alias("table_name"), "*")
+        for name, fields, _ in LAYOUTS.values()
+    )
+    reports.write_csv("unreadable_values", unreadable.orderBy("table_name", "column_name"))
+    return run_reports(as_order_book(loaded.__getitem__), reports)

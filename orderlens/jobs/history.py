@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_day, quarter_end
@@ -44,12 +44,15 @@ class QuarterlyHistory:
         if not quarter_ends:
             return
         rows = quarterly_segments(book, quarter_ends).hint("rebalance", "quarter_end")
+        written = Observation()
+        rows = rows.observe(written, F.collect_set("quarter_end").alias("quarters"))
         finished = self.finished_quarters()
-        if finished.intersection(quarter_ends):
-            self._record(finished.difference(quarter_ends))
+        untouched = finished.difference(quarter_ends)
+        if untouched != finished:
+            self._record(untouched)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("quarter_end").parquet(self.path)
-        self._record(finished.union(quarter_ends))
+        self._record(untouched.union(written.get["quarters"]))
 
     def finished_quarters(self) -> set[datetime.date]:
         """The last days of the quarters that are completely written."""

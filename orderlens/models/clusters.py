@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.plans.lineage import checkpoint
@@ -12,6 +12,7 @@ from orderlens.plans.lineage import checkpoint
 # Centres that move by less than this many standard deviations have settled.
 TOLERANCE = 0.005
 MAX_ITERATIONS = 100
+MAX_STARTS = 10
 
 
 def cluster_accounts(accounts: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
@@ -22,16 +23,20 @@ def cluster_accounts(accounts: DataFrame, clusters: int = 5, seed: int = 1) -> D
     """
     accounts = checkpoint(accounts.where(F.col("recency").isNotNull() & (F.col("monetary") > 0)))
     axes = [F.col("recency").cast("double"), F.log("frequency"), F.log("monetary")]
-    means, spreads = accounts.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
+    scales = accounts.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes)))
+    means, spreads = scales.first()
     if None in means:
         return accounts.withColumn("cluster", F.lit(None).cast("bigint"))
 
     scaled = [(axis - mean) / (spread or 1) for axis, mean, spread in zip(axes, means, spreads)]
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
-    assigned = model.transform(points)
-
-    number = F.row_number().over(Window.orderBy("mean_spend", "prediction")).cast("bigint")
-    means = assigned.groupBy("prediction").agg(F.avg("monetary").alias("mean_spend"))
-    numbers = means.select("prediction", number.alias("cluster"))
-    return assigned.join(F.broadcast(numbers), "prediction").select(*accounts.columns, "cluster")
+    # A random start can leave a cluster empty although there are enough distinct points.
+    for attempt in range(MAX_STARTS):
+        learner = KMeans(k=clusters, seed=seed + attempt, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+        assigned = learner.setInitSteps(2 + attempt).fit(points).transform(points)
+        spend = assigned.groupBy("prediction").agg(F.avg("monetary").alias("mean"))
+        by_spend = [row.prediction for row in spend.orderBy("mean", "prediction").take(clusters)]
+        if len(by_spend) == clusters or len(by_spend) == points.select(*axes).distinct().count():
+            break
+    cluster = F.array_position(F.lit(by_spend), F.col("prediction"))
+    return assigned.select(*accounts.columns, cluster.alias("cluster"))

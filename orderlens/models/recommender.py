@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_day
 from orderlens.operators.baskets import Baskets, both_directions
-from orderlens.plans.joins import join_null_safe
+from orderlens.plans.joins import broadcast_if_small, join_null_safe, union_all
 from orderlens.plans.lineage import checkpoint
 from orderlens.plans.ranking import top_k_per_group, with_position
 
 # The size of each product's neighbourhood. Larger ones mostly add best sellers, and predict worse.
-NEIGHBOURS = 15
+NEIGHBOURS = 10
 # A single shared order is no evidence that two products go together.
 MIN_SHARED_ORDERS = 2
 # Added to a product's orders, so that the companions of a rare product count for less.
@@ -39,9 +39,13 @@ def recommend(purchases: DataFrame, n: int = 5, neighbours: int = NEIGHBOURS) ->
         F.col("companion").alias("product_id"),
         (F.col("orders") * F.col("affinity")).alias("score"),
     )
-    # Sums are rounded so that the order in which they were added up cannot decide a tie.
-    scored = votes.groupBy("customer_id", "product_id").agg(F.round(F.sum("score"), 9).alias("score"))
-    voted = checkpoint(_best(_without(scored, owned), n).drop("position"))
+    scored = (
+        union_all([votes, owned])
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("score").alias("score"), F.count("orders").alias("times_owned"))
+        .where(F.col("times_owned") == 0)
+    )
+    voted = checkpoint(_best(scored, n).select("customer_id", "product_id", "score"))
     return _best(voted.unionByName(_popular_fill(owned, voted, n)), n).select(
         "customer_id", "position", "product_id"
     )
@@ -53,10 +57,10 @@ def _companions(purchases: DataFrame, neighbours: int) -> DataFrame:
     pairs = both_directions(baskets.frequent_pairs(MIN_SHARED_ORDERS), "product_id", "companion")
     closest = top_k_per_group(pairs, ["product_id"], [F.desc("orders"), F.asc("companion")], neighbours)
     own_orders = baskets.members().groupBy("product_id").count()
-    affinity = F.col("orders") / (F.col("count") + PRIOR_ORDERS)
-    return checkpoint(
-        closest.join(own_orders, "product_id").select("product_id", "companion", affinity.alias("affinity"))
-    )
+    # Whole numbers add up the same in any order, so ties are decided the same in every run.
+    per_million = F.floor(F.col("orders") * 1_000_000 / (F.col("count") + PRIOR_ORDERS))
+    weighed = closest.join(own_orders, "product_id").withColumn("affinity", per_million)
+    return broadcast_if_small(weighed.select("product_id", "companion", "affinity"))
 
 
 def _popular_fill(owned: DataFrame, voted: DataFrame, n: int) -> DataFrame:

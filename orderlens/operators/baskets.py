@@ -7,7 +7,7 @@ it is only probed for pairs that smaller baskets have already proposed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from orderlens.plans.lineage import checkpoint
 from orderlens.plans.ranking import top_k_per_group
 
 # The most lines that a basket may have to be held in one row. This never changes a result.
-SMALL_BASKET_LINES = 256
+SMALL_BASKET_LINES = 1000
 
 PAIR = ("product_a", "product_b")
 
@@ -60,10 +60,15 @@ class Baskets:
         large = None
         if count := oversized.count():
             oversized = broadcast_if_small(oversized, count)
-            large = checkpoint(lines.join(oversized, basket).distinct())
-            lines = lines.join(oversized, basket, "left_anti")
-        products = F.sort_array(F.collect_set("product_id")).alias("products")
-        return cls(checkpoint(lines.groupBy(*basket).agg(products)), large, scope, small_lines)
+            large = checkpoint(join_null_safe(lines, oversized, basket).distinct())
+            lines = join_null_safe(lines, oversized, basket, "left_anti")
+        return cls(_gathered(lines, basket), large, scope, small_lines)
+
+    def of_parts(self, lines: DataFrame) -> Baskets:
+        """Gather baskets that are parts of these. Parts of small baskets need no size check."""
+        if self.large is None:
+            return replace(self, small=_gathered(lines, [*self.scope, "order_id"]))
+        return self.of(checkpoint(lines), self.scope, self.small_lines)
 
     def members(self) -> DataFrame:
         """One row per basket and product in it."""
@@ -102,7 +107,12 @@ class Baskets:
             .withColumnsRenamed({"left": "product_a", "right": "product_b"})
         )
         proposed = self.small_basket_pairs().unionByName(checkpoint(active_pairs))
-        candidates = proposed.select(*self.scope, *PAIR).distinct()
+
+        candidates = proposed.select(*self.scope, *PAIR)
+        in_large = broadcast_if_small(self.large.select(*product).distinct())
+        for side in PAIR:
+            candidates = candidates.join(in_large.toDF(*self.scope, side), [*self.scope, side], "semi")
+        candidates = checkpoint(candidates.distinct())
 
         def probe(holder: str, other: str) -> DataFrame:
             places = passive.withColumnRenamed("product_id", holder)
@@ -140,11 +150,11 @@ def frequent_product_sets(
     """
     lines = basket_lines(details)
     no_products = F.array().cast(f"array<{dict(lines.dtypes)['product_id']}>")
-    lines = lines.withColumn("prefix", no_products)
+    baskets = Baskets.of(lines.withColumn("prefix", no_products), ["prefix"], small_lines)
     key = ["prefix", *PAIR]
     levels = []
     while True:
-        occurrences = Baskets.of(lines, ["prefix"], small_lines).pairs(min_orders)
+        occurrences = baskets.pairs(min_orders)
         frequent = checkpoint(_frequent(occurrences, min_orders))
         levels.append(frequent)
         found, set_size = frequent.count(), len(levels) + 1
@@ -156,6 +166,7 @@ def frequent_product_sets(
             "order_id",
             F.col("product_b").alias("product_id"),
         )
+        baskets = baskets.of_parts(lines)
     products = F.concat("prefix", F.array(*PAIR))
     return union_all(levels).select(
         F.array_join(products.cast("array<string>"), ",").alias("product_ids"),
@@ -164,6 +175,11 @@ def frequent_product_sets(
     )
 
 
+def _gathered(lines: DataFrame, basket: Sequence[str]) -> DataFrame:
+    products = F.sort_array(F.collect_set("product_id")).alias("products")
+    return checkpoint(lines.groupBy(*basket).agg(products))
+
+
 def _frequent(occurrences: DataFrame, min_orders: int) -> DataFrame:
     pairs = occurrences.drop("order_id")
     counts = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("orders"))

@@ -39,8 +39,16 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     if row_count is None:
         rows = checkpoint(rows)
         row_count = rows.count()
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if row_count <= limit else rows
+    return F.broadcast(rows) if _fits_broadcast(rows, row_count) else rows
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop at the scan the rows that a later inner join with `wanted` would drop anyway.
+
+    That only pays if the wanted keys can be broadcast. With more of them, all rows are passed on.
+    """
+    keys = checkpoint(wanted.select(key))
+    return rows.join(F.broadcast(keys), key, "semi") if _fits_broadcast(keys, keys.count()) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,3 +68,8 @@ def salted_self_join(rows: DataFrame, keys: Sequence[str], item: str, slice_size
     left = sized.select(*keys, F.col(item).alias("left"), own_slice)
     right = sized.select(*keys, F.col(item).alias("right"), every_slice)
     return left.hint("merge").join(right, [*keys, "_slice"]).drop("_slice")
+
+
+def _fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return row_count <= int(limit)

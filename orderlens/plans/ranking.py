@@ -55,8 +55,10 @@ def number_runs(rows: DataFrame, run: Column, by: Sequence[str] = ()) -> DataFra
         (rows_before + 1 - F.col("_first")).alias("_shift"),
         F.sum("_size").over(group).alias("group_size"),
     )
+    # Without groups there is only one shift per partition.
+    shifts = broadcast_if_small(shifts) if by else F.broadcast(shifts)
     return (
-        join_null_safe(marked, broadcast_if_small(shifts), [*by, "_run"])
+        join_null_safe(marked, shifts, [*by, "_run"])
         .withColumn("position", F.col("_serial") + F.col("_shift"))
         .drop("_run", "_serial", "_shift")
     )
@@ -88,14 +90,10 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str) ->
 
 def tile_number(position: Column, group_size: Column, tiles: int) -> Column:
     """The tile of a position when a group is cut into equal counts, larger tiles first."""
-
-    def quotient(dividend: Column, divisor: Column) -> Column:
-        return F.call_function("div", dividend, F.greatest(divisor, F.lit(1)))
-
-    small_size, large_tiles = quotient(group_size, F.lit(tiles)), group_size % tiles
+    small_size, large_tiles = _quotient(group_size, F.lit(tiles)), group_size % tiles
     in_large_tile = position <= large_tiles * (small_size + 1)
-    return 1 + F.when(in_large_tile, quotient(position - 1, small_size + 1)).otherwise(
-        quotient(position - 1 - large_tiles, small_size)
+    return 1 + F.when(in_large_tile, _quotient(position - 1, small_size + 1)).otherwise(
+        _quotient(position - 1 - large_tiles, small_size)
     )
 
 
@@ -116,8 +114,10 @@ def with_tiles(
         direction(F.when(which == index, F.col(column)))
         for index, (column, direction) in enumerate(orderings.values())
     ]
-    ranked = with_position(stacked, [*order, F.asc_nulls_last(key)], [*by, "_ordering"])
-    tiled = ranked.withColumn("_tile", tile_number(F.col("position"), F.col("group_size"), tiles))
+    ranked = with_position(stacked, [which, *order, F.asc_nulls_last(key)], by)
+    # A group holds one copy of its rows per ordering, one copy after the other.
+    size = _quotient(F.col("group_size"), F.lit(len(orderings)))
+    tiled = ranked.withColumn("_tile", tile_number(F.col("position") - which * size, size, tiles))
     return tiled.groupBy(*rows.columns).agg(
         *(
             F.max(F.when(which == index, F.col("_tile"))).alias(name)
@@ -133,3 +133,7 @@ def weighted_median(rows: DataFrame, by: Sequence[str], value: str, weight: str)
     is_past_half = 2 * F.sum(weight).over(group.orderBy(value)) >= F.sum(weight).over(group)
     upper_half = histogram.withColumn("_is_past_half", is_past_half).where("_is_past_half")
     return upper_half.groupBy(*by).agg(F.min(value).alias(value))
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

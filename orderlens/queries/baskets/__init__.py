@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import baskets
 from orderlens.operators.copurchase import copurchase_rank
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import read_order_book
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products in five or more orders, and how far that exceeds chance."""
-    return baskets.product_pairs(read_table(spark, data_dir, "order_details"))
+    return baskets.product_pairs(read_order_book(spark, data_dir).order_details)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products in twenty or more orders, as candidates for bundles."""
-    return baskets.frequent_product_sets(read_table(spark, data_dir, "order_details"))
+    return baskets.frequent_product_sets(read_order_book(spark, data_dir).order_details)
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint orders."""
-    return copurchase_rank(read_table(spark, data_dir, "order_details"))
+    return copurchase_rank(read_order_book(spark, data_dir).order_details)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import estimates
 from orderlens.operators.rfm import rfm_base
 from orderlens.queries.support import as_doubles, export_folder
-from orderlens.sources.tables import read_order_book, read_table
+from orderlens.sources.tables import read_order_book
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store a customer sketch per country and month, and estimate every subtotal from those."""
     folder = export_folder(spark, out_dir)
-    sketches = estimates.customer_sketches(read_table(spark, data_dir, "order_headers"))
+    sketches = estimates.customer_sketches(read_order_book(spark, data_dir).order_headers)
     folder.write_parquet("customer_sketches", sketches)
     return estimates.active_customers(folder.read_parquet(spark, "customer_sketches"))
 
@@ -33,4 +33,4 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that dominate the order lines, in memory that doesn't grow with the range."""
-    return estimates.heavy_products(read_table(spark, data_dir, "order_details"))
+    return estimates.heavy_products(read_order_book(spark, data_dir).order_details)

@@ -11,7 +11,7 @@ from orderlens.plans.joins import union_all
 from orderlens.plans.lineage import checkpoint
 from orderlens.queries.support import export_folder
 from orderlens.reports.exploration import exploration_report
-from orderlens.sources.tables import read_order_book, read_table, run_sql
+from orderlens.sources.tables import read_order_book, run_sql
 
 CATEGORY_REVENUE_SQL = """
 WITH product_totals AS (
@@ -43,19 +43,19 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows on both sides of the product join."""
-    shown = {"products": ["product_id", "product_name"], "order_details": ["product_id", "quantity"]}
+    book = read_order_book(spark, data_dir)
     previews = union_all(
-        profiling.preview(read_table(spark, data_dir, name), columns).select(
+        profiling.preview(book.table(name), ["product_id", column]).select(
             F.lit(name).alias("table_name"), "*"
         )
-        for name, columns in shown.items()
+        for name, column in [("products", "product_name"), ("order_details", "quantity")]
     )
     return previews.withColumn("quantity", F.col("quantity").cast("bigint"))
 
 
 def shipped_orders_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, country and three dates of the first five shipped orders."""
-    return profiling.shipped_orders_preview(read_table(spark, data_dir, "order_headers"))
+    return profiling.shipped_orders_preview(read_order_book(spark, data_dir).order_headers)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

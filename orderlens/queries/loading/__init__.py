@@ -65,7 +65,7 @@ def csv_export_round_trip(
         "address": "Address",
         "country": "Country",
     }
-    customers = read_table(spark, data_dir, "customers").select(*headers)
+    customers = read_order_book(spark, data_dir).customers.select(*headers)
     folder = export_folder(spark, out_dir)
     folder.write_csv("customer_list", customers, headers)
     return folder.read_csv(spark, "customer_list", customers.schema)

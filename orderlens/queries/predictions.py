@@ -17,7 +17,7 @@ from orderlens.operators.rfm import SCORES, rfm_segments
 from orderlens.plans.joins import join_null_safe
 from orderlens.plans.lineage import checkpoint
 from orderlens.queries.support import as_doubles, output_dir
-from orderlens.sources.tables import read_order_book, read_table
+from orderlens.sources.tables import read_order_book
 
 SHIPPING_HOLDOUT_DAYS = 180
 FORECAST_WEEKS = 8
@@ -33,7 +33,7 @@ def late_shipment_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Train and save the shipping model; give each recent order's chance of missing its deadline."""
-    headers, out_dir = read_table(spark, data_dir, "order_headers"), output_dir(spark, out_dir)
+    headers, out_dir = read_order_book(spark, data_dir).order_headers, output_dir(spark, out_dir)
     cutoff = _days_before_latest(headers, SHIPPING_HOLDOUT_DAYS)
     model = ShippingTimeModel.fit(headers, cutoff)
     model.save(out_dir)
@@ -44,7 +44,7 @@ def late_shipment_model(
 
 def days_to_ship_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent order's predicted days to ship, beside the days that it took."""
-    headers = read_table(spark, data_dir, "order_headers")
+    headers = read_order_book(spark, data_dir).order_headers
     cutoff = _days_before_latest(headers, SHIPPING_HOLDOUT_DAYS)
     recent = ShippingTimeModel.fit(headers, cutoff).predict(headers.where(order_day() > cutoff))
     outcome = days_to_ship().alias("actual_days")
@@ -53,7 +53,7 @@ def days_to_ship_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of not ordering in the last 90 days, beside whether it lapsed."""
-    headers = read_table(spark, data_dir, "order_headers")
+    headers = read_order_book(spark, data_dir).order_headers
     cutoff = _days_before_latest(headers, HORIZON_DAYS)
     facts = headers.groupBy("customer_id").agg(
         F.count_distinct(F.when(order_day() <= cutoff, F.col("order_id"))).alias("frequency"),
@@ -93,7 +93,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's forecast orders for the last eight full weeks, beside the actual counts."""
-    headers = read_table(spark, data_dir, "order_headers")
+    headers = read_order_book(spark, data_dir).order_headers
     day = _days_before_latest(headers, 7 * FORECAST_WEEKS)
     first_week = day - datetime.timedelta(days=day.weekday())
     weekly = order_volume.weekly_orders(headers)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.jobs.validate import validate_orders
 from orderlens.operators import identity, quality, revenue
 from orderlens.queries.support import as_doubles, export_folder
-from orderlens.sources.tables import read_order_book, read_table
+from orderlens.sources.tables import read_order_book
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +29,4 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company names that merge several ids, or split one company over several spellings."""
-    return identity.name_variants(read_table(spark, data_dir, "customers"))
+    return identity.name_variants(read_order_book(spark, data_dir).customers)

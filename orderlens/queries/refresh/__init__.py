@@ -49,5 +49,5 @@ def rfm_incremental_refresh(
 
 def _order_store(spark: SparkSession, data_dir: str, out_dir: str) -> OrderStore:
     store = OrderStore(spark, out_dir)
-    store.initialise(read_table(spark, data_dir, "order_headers"))
+    store.initialise(read_order_book(spark, data_dir).order_headers)
     return store

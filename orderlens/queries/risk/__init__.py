@@ -12,7 +12,7 @@ from orderlens.plans.concurrency import map_concurrently
 from orderlens.plans.lineage import checkpoint
 from orderlens.queries.support import as_doubles, export_folder
 from orderlens.reports.risk_briefing import risk_lines
-from orderlens.sources.tables import read_order_book, read_table
+from orderlens.sources.tables import read_order_book
 
 
 def full_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def executive_risk_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the Markdown risk briefing, and return the data lines of its sections."""
-    tallies = shipping_tallies(read_table(spark, data_dir, "order_headers"))
+    tallies = shipping_tallies(read_order_book(spark, data_dir).order_headers)
     lines = checkpoint(risk_lines(*_accounts_and_products(spark, data_dir), tallies))
     export_risk_briefing(export_folder(spark, out_dir), lines)
     return lines
@@ -84,7 +84,7 @@ def whale_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the revenue of all orders that a stockout of it would hold up."""
-    return as_doubles(outage_exposure(read_table(spark, data_dir, "order_details")))
+    return as_doubles(outage_exposure(read_order_book(spark, data_dir).order_details))
 
 
 def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

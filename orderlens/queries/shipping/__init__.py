@@ -9,7 +9,7 @@ from orderlens.operators import shipping
 from orderlens.plans.lineage import checkpoint
 from orderlens.queries.support import as_doubles, export_folder
 from orderlens.reports import charts
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import read_order_book
 
 
 def shipping_delays_report(
@@ -43,18 +43,18 @@ def late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's late rate over the trailing 28 days, and when it became a hotspot."""
-    return shipping.rolling_late_rates(read_table(spark, data_dir, "order_headers"))
+    return shipping.rolling_late_rates(read_order_book(spark, data_dir).order_headers)
 
 
 def shipping_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail of days to ship for each country and carrier."""
-    return shipping.lag_percentiles(read_table(spark, data_dir, "order_headers"))
+    return shipping.lag_percentiles(read_order_book(spark, data_dir).order_headers)
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily backlog of open and overdue orders."""
-    return shipping.open_order_backlog(read_table(spark, data_dir, "order_headers"))
+    return shipping.open_order_backlog(read_order_book(spark, data_dir).order_headers)
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shipping.shipping_tallies(read_table(spark, data_dir, "order_headers"))
+    return shipping.shipping_tallies(read_order_book(spark, data_dir).order_headers)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.model import ORDER_DETAILS_SCHEMA, ORDER_HEADERS_SCHEMA, ORDER_UPDATES_SCHEMA
 from orderlens.queries.support import as_doubles, output_dir
 from orderlens.sources.csv_lines import SOURCE_LINES_SCHEMA, folder_headers
-from orderlens.sources.tables import read_table, stream_table
+from orderlens.sources.tables import read_order_book, read_table, stream_table
 from orderlens.streaming.account_metrics import AccountMetrics
 from orderlens.streaming.file_ingest import FileIngest
 from orderlens.streaming.monitors import ProductRevenue, WeeklyLateRates
@@ -45,7 +45,7 @@ def stream_product_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Running product revenue, with the dominant products flagged."""
-    job = ProductRevenue(spark, output_dir(spark, out_dir), read_table(spark, data_dir, "products"))
+    job = ProductRevenue(spark, output_dir(spark, out_dir), read_order_book(spark, data_dir).products)
     details = stream_table(spark, data_dir, "order_details", ORDER_DETAILS_SCHEMA)
     return as_doubles(job.catch_up(details))
 
@@ -62,7 +62,7 @@ def stream_account_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Each account's recency, frequency and spend, from streams of headers and of lines."""
-    job = AccountMetrics(spark, output_dir(spark, out_dir), read_table(spark, data_dir, "customers"))
+    job = AccountMetrics(spark, output_dir(spark, out_dir), read_order_book(spark, data_dir).customers)
     headers = stream_table(spark, data_dir, "order_headers", ORDER_HEADERS_SCHEMA)
     details = stream_table(spark, data_dir, "order_details", ORDER_DETAILS_SCHEMA)
     return as_doubles(job.catch_up(headers, details))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from orderlens.model import OrderBook
 from orderlens.plans.lineage import new_work_folder
+from orderlens.sources.export_layout import as_order_book
 
 URL_SETTING = "spark.orderlens.database.url"
 URL_VARIABLE = "ORDERLENS_DATABASE_URL"
@@ -60,6 +62,11 @@ class Database:
             partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
         ).load()
 
+    def order_book(self) -> OrderBook:
+        """The order book in this database, under its own column names or those of the CSV export."""
+        is_loaded_export = "customerID" in self.read_table("customers").columns
+        return as_order_book(self.read_table) if is_loaded_export else OrderBook(self.read_table)
+
     def query(self, sql: str) -> DataFrame:
         """Run SQL inside the database. The result comes over one connection, so keep it small."""
         return self._reader().option("query", sql).load()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.csv_fields import parse
 from orderlens.functions.money import DISCOUNT_TYPE, PRICE_TYPE
-from orderlens.model import SchemaError
+from orderlens.model import OrderBook, SchemaError
 
 
 class Field(NamedTuple):
@@ -22,23 +22,28 @@ class Field(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """The loaded table that an order book table comes from, and the fields it takes from it."""
+    """The loaded table that an order book table comes from, and the fields it takes from it.
+
+    The reports need all of `fields`. The `extras` serve other analyses and are taken if present.
+    """
 
     source_table: str
     fields: Sequence[Field]
+    extras: Sequence[Field] = ()
 
 
 LAYOUTS = {
     "customers": Layout(
         "customers",
-        [
+        fields=[
             Field("customerID", "customer_id", "string"),
             Field("companyName", "company_name", "string"),
         ],
+        extras=[Field(name, name, "string") for name in ("address", "city", "country", "phone")],
     ),
     "order_headers": Layout(
         "orders",
-        [
+        fields=[
             Field("orderID", "order_id", "bigint"),
             Field("customerID", "customer_id", "string"),
             Field("orderDate", "order_date", "date"),
@@ -46,10 +51,11 @@ LAYOUTS = {
             Field("shippedDate", "shipped_date", "timestamp_ntz"),
             Field("shipCountry", "ship_country", "string"),
         ],
+        extras=[Field("shipVia", "ship_via", "bigint"), Field("freight", "freight", PRICE_TYPE)],
     ),
     "order_details": Layout(
         "order_details",
-        [
+        fields=[
             Field("orderID", "order_id", "bigint"),
             Field("productID", "product_id", "bigint"),
             Field("unitPrice", "unit_price", PRICE_TYPE),
@@ -59,10 +65,14 @@ LAYOUTS = {
     ),
     "products": Layout(
         "products",
-        [
+        fields=[
             Field("productID", "product_id", "bigint"),
             Field("productName", "product_name", "string"),
         ],
+        extras=[
+            Field("categoryID", "category_id", "bigint"),
+            Field("unitPrice", "unit_price", PRICE_TYPE),
+        ],
     ),
 }
 
@@ -75,6 +85,18 @@ EXACT_TYPES = {
 }
 
 
+def as_order_book(open_loaded: Callable[[str], DataFrame]) -> OrderBook:
+    """The export's loaded tables, wherever they are kept, seen as an order book."""
+
+    def open_table(name: str) -> DataFrame:
+        source_table, fields, extras = LAYOUTS[name]
+        loaded = open_loaded(source_table)
+        present = [field for field in extras if field.header in loaded.columns]
+        return convert(loaded, [*fields, *present]).drop("unreadable_fields")
+
+    return OrderBook(open_table)
+
+
 def convert(rows: DataFrame, fields: Sequence[Field], *keep: str) -> DataFrame:
     """Rename and type `fields`, after the `keep` columns.
 

@@ -13,8 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlens.plans.joins import join_null_safe, union_all
+from orderlens.plans.joins import join_null_safe
 from orderlens.plans.ranking import top_k_per_group
 from orderlens.sources.paths import child, matching
 
@@ -36,6 +37,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.path = child(folder, name)
+        self._schemas: dict[int, StructType] = {}
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -84,6 +86,7 @@ class StoredTable:
         suffix = "" if batch is None else f"-batch{batch}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version:08d}-{kind}{suffix}")
+        self._schemas[version] = rows.schema
 
     def _live_commits(self, version: int | None = None) -> list[Commit]:
         commits = [c for c in self.commits() if version is None or c.version <= version]
@@ -93,7 +96,10 @@ class StoredTable:
         return [commit for commit in commits if commit.version >= last_full]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        # A known schema saves the Spark job that would look it up in the files.
+        schema = self._schemas.get(commits[0].version)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(commit.path for commit in commits))
 
 
 class KeyedTable(StoredTable):
@@ -133,6 +139,6 @@ class KeyedTable(StoredTable):
     def _newest_rows(self, deltas: Sequence[Commit]) -> DataFrame:
         if len(deltas) == 1:
             return self._scan(deltas)
-        rows = union_all(self._scan([c]).withColumn("_version", F.lit(c.version)) for c in deltas)
-        newest = top_k_per_group(rows, self.keys, [F.desc("_version")], 1)
-        return newest.drop("_version", "position")
+        # Version numbers are padded with zeros, so paths sort as their versions do.
+        rows = self._scan(deltas).withColumn("_path", F.col("_metadata.file_path"))
+        return top_k_per_group(rows, self.keys, [F.desc("_path")], 1).drop("_path", "position")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.model import OrderBook
+from orderlens.sources.export_layout import LAYOUTS, as_order_book
 from orderlens.sources.paths import child, matching
 from orderlens.sources.stored_table import StoredTable
 
@@ -20,18 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return StoredTable(spark, data_dir, name).read()
 
 
-def table_names(spark: SparkSession, data_dir: str) -> list[str]:
-    """The names that `read_table` can open in a folder, as far as SQL can use them."""
+def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All tables of a folder whose names SQL can use."""
     files = matching(spark, f"{data_dir}/*.parquet")
     markers = matching(spark, f"{data_dir}/*/[0-9]*/_SUCCESS")
     names = {path.split("/")[-1].removesuffix(".parquet") for path in files}
     names |= {path.split("/")[-3] for path in markers}
-    return sorted(filter(str.isidentifier, names))
+    return {name: read_table(spark, data_dir, name) for name in sorted(names) if name.isidentifier()}
 
 
 def read_order_book(spark: SparkSession, data_dir: str) -> OrderBook:
-    """The order book whose four tables lie in `data_dir`."""
-    return OrderBook(partial(read_table, spark, data_dir))
+    """The order book in a folder. Tables that the loading job stored are converted on reading."""
+    open_table = partial(read_table, spark, data_dir)
+    is_loaded_export = StoredTable(spark, data_dir, LAYOUTS["order_headers"].source_table).exists()
+    return as_order_book(open_table) if is_loaded_export else OrderBook(open_table)
 
 
 def stream_table(

@@ -21,6 +21,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of SQL over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows in any order, with doubles equal up to rounding noise."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
