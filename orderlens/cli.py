@@ -15,6 +15,7 @@ from orderlens.jobs.publish import publish_tables
 from orderlens.jobs.report_run import run_reports
 from orderlens.queries.catalog import all_queries
 from orderlens.session import build_session
+from orderlens.sources.bucketed import read_bucketed_book, save_bucketed_book
 from orderlens.sources.csv_lines import CsvFolder
 from orderlens.sources.database import Database
 from orderlens.sources.export_layout import EXACT_TYPES
@@ -27,6 +28,7 @@ _OPTIONS = {
     "manifest": "CSV file with the columns target_table and folder",
     "tables": "folder that receives the loaded tables",
     "input": "folder that holds the tables",
+    "schema": "catalog schema of the bucketed tables",
     "output": "folder that receives the reports",
 }
 
@@ -34,7 +36,9 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(build_session(options.master), options) or 0
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.log_level)
+    return options.command(spark, options) or 0
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -50,6 +54,8 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write all datasets, reports and chart data of an order book."""
     if options.from_database:
         book = Database.from_config(spark).order_book()
+    elif options.schema:
+        book = read_bucketed_book(spark, options.schema)
     else:
         book = read_order_book(spark, options.input)
     _show(run_reports(book, ExportFolder(options.output, options.single_file)).artifacts)
@@ -69,6 +75,11 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(publish_tables(read_tables(spark, options.input), database))
 
 
+def bucket(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store an order book in the catalog, laid out so that orders join without a shuffle."""
+    save_bucketed_book(read_order_book(spark, options.input), options.schema, options.buckets)
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL text over all tables of a folder."""
     _deliver(run_sql(spark, options.text, read_tables(spark, options.input)), options.save)
@@ -85,10 +96,13 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlens", description="Order book analytics on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
+    parser.add_argument("--log-level", default="ERROR", help="Spark's log level (%(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *required: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        sub = commands.add_parser(
+            command.__name__, help=command.__doc__, description=command.__doc__
+        )
         sub.set_defaults(command=command)
         for name in required:
             sub.add_argument(f"--{name}", required=True, help=_OPTIONS[name])
@@ -96,10 +110,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load, "manifest", "tables")
     add(publish, "input")
+    bucketing = add(bucket, "input", "schema")
+    bucketing.add_argument("--buckets", type=int, required=True, help="about one per GB of lines")
 
     reporting, running = add(report, "output"), add(run, "manifest", "tables", "output")
     source = reporting.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help=_OPTIONS["input"])
+    source.add_argument("--schema", help=_OPTIONS["schema"])
     source.add_argument("--from-database", action="store_true", help="read the configured database")
     for sub in (reporting, running):
         sub.add_argument("--single-file", action="store_true", help="one part file per artifact")

@@ -47,20 +47,19 @@ _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(?:\.\d++)?)?
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array, still in their quotes.
+    """The fields of a line as an array of text, unquoted and never trimmed.
 
     A quote opens a quoted field only at the field's start, two quotes inside stand for one, and an
     unclosed field runs to the end of the line. Backslashes are plain text.
     """
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    unquoted = F.transform(_raw_fields(line), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for. It is never trimmed."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def field_count(line: Column) -> Column:
+    """The size of `split_fields`, without splitting the lines that have no quotes."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_raw_fields(line))).otherwise(commas + 1)
 
 
 def null_if_missing(value: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -84,3 +83,13 @@ def parse(value: Column, data_type: str) -> Column:
         return F.when(value.rlike(_DATE_AND_TIME), value.try_cast("timestamp_ntz").cast(data_type))
     is_readable = value.rlike(_WHOLE_NUMBER) if data_type in ("int", "bigint") else is_number(value)
     return F.when(is_readable, value.try_cast(data_type))
+
+
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

@@ -17,6 +17,11 @@ def fixed_number(value: Column, places: int = 2) -> Column:
     return value.cast(f"decimal(38,{places})").cast("string")
 
 
+def exact_number(value: Column) -> Column:
+    """An amount with every place that it needs and no more, such as ``71.005`` or ``1100``."""
+    return F.regexp_replace(F.format_number(value, 8), r",|\.?0+$", "")
+
+
 def dollars(amount: Column, places: int = 2) -> Column:
     """An amount such as ``$1,234.50`` or ``$-5.00``; null if the amount is."""
     return F.concat(F.lit("$"), grouped_number(amount, places))

@@ -36,7 +36,9 @@ def feed_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
     if first is None:
         return []
     starts = [first + (last + 1 - first) * step // batches for step in range(batches + 1)]
-    return [updates.where(F.col("update_id").between(a, b - 1)) for a, b in pairwise(starts) if a < b]
+    return [
+        updates.where(F.col("update_id").between(a, b - 1)) for a, b in pairwise(starts) if a < b
+    ]
 
 
 class OrderStore:

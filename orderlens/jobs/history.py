@@ -35,7 +35,8 @@ class QuarterlyHistory:
 
     def backfill(self, book: OrderBook) -> None:
         """Write the quarters that are missing, and the latest stored one, which may have grown."""
-        found = book.order_headers.select(quarter_end(order_day())).dropna().distinct().collect()
+        days = book.order_headers.select(order_day().alias("day")).dropna().distinct()
+        found = days.select(quarter_end(F.col("day"))).distinct().collect()
         closed = sorted(self.finished_quarters())[:-1]
         self.redo(book, {quarter for (quarter,) in found}.difference(closed))
 

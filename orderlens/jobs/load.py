@@ -59,7 +59,9 @@ def load_tables(
             quarantine = quarantine_of(spark, target_dir, table_name)
             quarantine.replace(source.rejected_lines())
             table.replace(rows)
-            return LoadOutcome(table_name, "loaded", table.read().count(), quarantine.read().count())
+            return LoadOutcome(
+                table_name, "loaded", table.read().count(), quarantine.read().count()
+            )
         except Exception as error:
             log.warning("Could not load %s: %s", table_name, error)
             return LoadOutcome(table_name, "failed", error=str(error) or type(error).__name__)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.labels import exact_number
 from orderlens.model import OrderBook
 from orderlens.operators import rfm
 from orderlens.operators.products import product_revenue
@@ -47,7 +48,8 @@ def export_segments(folder: ExportFolder, segments: DataFrame) -> int:
 
 def export_top_products(folder: ExportFolder, bars: DataFrame) -> int:
     """Write the best sellers as CSV, in rank order."""
-    ordered = bars.orderBy("position").select(*PRODUCT_HEADERS)
+    revenue = exact_number(F.col("total_revenue")).alias("total_revenue")
+    ordered = bars.orderBy("position").select("product_name", revenue)
     return folder.write_csv("top_products_revenue", ordered, PRODUCT_HEADERS)
 
 
@@ -59,7 +61,9 @@ def export_product_chart(folder: ExportFolder, bars: DataFrame) -> int:
 def export_shipping(folder: ExportFolder, countries: DataFrame) -> int:
     """Write the shipping figures of all countries as CSV, slowest first."""
     order = [F.desc_nulls_first("avg_days_to_ship"), F.asc_nulls_last("ship_country")]
-    return folder.write_csv("shipping_delays_by_country", countries.orderBy(order), SHIPPING_HEADERS)
+    return folder.write_csv(
+        "shipping_delays_by_country", countries.orderBy(order), SHIPPING_HEADERS
+    )
 
 
 def export_roster(folder: ExportFolder, roster: DataFrame) -> int:

@@ -1,7 +1,7 @@
 """The order book: ``customers 1-N order_headers 1-N order_details N-1 products``.
 
 Nothing is enforced in these tables. Any value may be null, any id or row may repeat, and any
-reference may point nowhere. All reports follow the same three rules:
+foreign key may point nowhere. All reports follow the same three rules:
 
 * joins are inner joins, so unmatched rows drop out and repeated rows multiply;
 * an *account* is a company name, and a product is known by its name, both compared exactly;

@@ -32,8 +32,8 @@ def lapse_probabilities(
     headers: DataFrame, cutoff: datetime.date, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """Each customer's ``recency`` and its ``lapse_probability``: no order within the horizon."""
-    days = _with_age(headers, cutoff).groupBy("customer_id", "age").agg(F.count("*").alias("amount"))
-    states = _customer_states(days, horizon)
+    days = _with_age(headers, cutoff).groupBy("customer_id", "age").count()
+    states = _customer_states(days.withColumnRenamed("count", "amount"), horizon)
     features = {
         "recency": F.log1p("recency"),
         "tenure": F.log(F.col("tenure") + PRIOR_DAYS),
@@ -50,18 +50,24 @@ def lapse_probabilities(
 
 def daily_spend(headers: DataFrame, details: DataFrame) -> DataFrame:
     """Each customer's ``spend`` per ``order_date``, taken as a day."""
-    dated = headers.withColumn("order_date", order_day()).dropna(subset=["customer_id", "order_date"])
+    dated = headers.withColumn("order_date", order_day()).dropna(
+        subset=["customer_id", "order_date"]
+    )
     sales = order_sales(order_listings(dated, "customer_id", "order_date"), order_totals(details))
     return sales.groupBy("customer_id", "order_date").agg(F.sum("revenue").alias("spend"))
 
 
-def spend_forecast(spend: DataFrame, cutoff: datetime.date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def spend_forecast(
+    spend: DataFrame, cutoff: datetime.date, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """Each customer's ``previous_spend`` and ``predicted_spend`` per horizon, from `daily_spend`.
 
     The forecast is the customer's lifetime run rate times a factor learned for customers of like
     pace and silence: the median ratio weighted by run rate, which minimises the absolute error.
     """
-    states = _customer_states(_with_age(spend, cutoff).withColumnRenamed("spend", "amount"), horizon)
+    states = _customer_states(
+        _with_age(spend, cutoff).withColumnRenamed("spend", "amount"), horizon
+    )
     horizons_lived = (F.col("tenure") + PRIOR_DAYS) / horizon
     classed = states.withColumns(
         {

@@ -42,7 +42,9 @@ def season(day: Column) -> dict[str, Column]:
     return {"season_sin": F.sin(angle), "season_cos": F.cos(angle)}
 
 
-def fit_least_squares(rows: DataFrame, features: Features, label: Column, weight: Column) -> LinearScore:
+def fit_least_squares(
+    rows: DataFrame, features: Features, label: Column, weight: Column
+) -> LinearScore:
     """A weighted regression; the label's mean if the label doesn't vary."""
     examples = _examples(rows, features, label, weight)
     low, high = examples.agg(F.min("label"), F.max("label")).first()
@@ -70,4 +72,6 @@ def _examples(rows: DataFrame, features: Features, label: Column, weight: Column
 
 
 def _score(fitted, features: Features) -> LinearScore:
-    return LinearScore(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return LinearScore(
+        fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
+    )

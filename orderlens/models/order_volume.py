@@ -53,5 +53,7 @@ def forecast_orders(weekly: DataFrame, first_week: datetime.date, weeks: int = 8
         history.groupBy("ship_country")
         .agg(F.sum(recency * F.col("orders")).alias("observed"))
         .withColumn("week_start", F.explode(F.lit(coming_weeks)))
-        .select("ship_country", week, (F.col("observed") / expected * height).alias("predicted_orders"))
+        .select(
+            "ship_country", week, (F.col("observed") / expected * height).alias("predicted_orders")
+        )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import order_day
 from orderlens.operators.baskets import Baskets, both_directions
 from orderlens.plans.joins import broadcast_if_small, join_null_safe, union_all
-from orderlens.plans.lineage import checkpoint
+from orderlens.plans.lineage import spool
 from orderlens.plans.ranking import top_k_per_group, with_position
 
 # The size of each product's neighbourhood. Larger ones mostly add best sellers, and predict worse.
@@ -25,27 +25,27 @@ PRIOR_ORDERS = 10
 
 
 def purchase_log(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Every ``customer_id``, ``order_id``, ``product_id`` and ``order_day`` that occur together."""
+    """Each line's ``order_id`` and ``product_id``, with its ``customer_id`` and ``order_day``."""
     orders = headers.select("order_id", "customer_id", order_day().alias("order_day"))
-    lines = details.select("order_id", "product_id").dropna().distinct()
+    lines = details.select("order_id", "product_id").dropna()
     return lines.join(orders.dropna().distinct(), "order_id")
 
 
 def recommend(purchases: DataFrame, n: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For every customer of a `purchase_log`, `n` of its products that the customer hasn't bought."""
-    owned = checkpoint(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")))
+    """For every customer of a `purchase_log`, the `n` best products it hasn't bought."""
+    owned = spool(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
     votes = owned.join(_companions(purchases, neighbours), "product_id").select(
         "customer_id",
         F.col("companion").alias("product_id"),
-        (F.col("orders") * F.col("affinity")).alias("score"),
+        (F.col("lines") * F.col("affinity")).alias("score"),
     )
     scored = (
         union_all([votes, owned])
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.count("orders").alias("times_owned"))
+        .agg(F.sum("score").alias("score"), F.count("lines").alias("times_owned"))
         .where(F.col("times_owned") == 0)
     )
-    voted = checkpoint(_best(scored, n).select("customer_id", "product_id", "score"))
+    voted = spool(_best(scored, n).select("customer_id", "product_id", "score"))
     return _best(voted.unionByName(_popular_fill(owned, voted, n)), n).select(
         "customer_id", "position", "product_id"
     )
@@ -55,7 +55,9 @@ def _companions(purchases: DataFrame, neighbours: int) -> DataFrame:
     """Each product's closest companions, with the smoothed share of its orders that hold them."""
     baskets = Baskets.of(purchases.select("order_id", "product_id"))
     pairs = both_directions(baskets.frequent_pairs(MIN_SHARED_ORDERS), "product_id", "companion")
-    closest = top_k_per_group(pairs, ["product_id"], [F.desc("orders"), F.asc("companion")], neighbours)
+    closest = top_k_per_group(
+        pairs, ["product_id"], [F.desc("orders"), F.asc("companion")], neighbours
+    )
     own_orders = baskets.members().groupBy("product_id").count()
     # Whole numbers add up the same in any order, so ties are decided the same in every run.
     per_million = F.floor(F.col("orders") * 1_000_000 / (F.col("count") + PRIOR_ORDERS))
@@ -75,7 +77,9 @@ def _popular_fill(owned: DataFrame, voted: DataFrame, n: int) -> DataFrame:
         entries.groupBy("customer_id")
         .agg(F.count_if("is_owned").alias("owned"), F.count_if(~F.col("is_owned")).alias("voted"))
         .where(F.col("voted") < n)
-        .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + n)).alias("position"))
+        .select(
+            "customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + n)).alias("position")
+        )
     )
     buyers = owned.groupBy("product_id").count()
     popular = with_position(buyers, [F.desc("count"), F.asc("product_id")])

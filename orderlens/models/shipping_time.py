@@ -66,7 +66,9 @@ class ShippingTimeModel:
         )
         days = F.greatest(F.expm1(self.log_days.value(_pace_features())), F.lit(0.0))
         return _with_effects(orders.withColumns(_order_terms()), self.effects).select(
-            *orders.columns, days.alias("predicted_days"), late_probability.alias("late_probability")
+            *orders.columns,
+            days.alias("predicted_days"),
+            late_probability.alias("late_probability"),
         )
 
     def save(self, folder: str) -> None:
@@ -75,7 +77,7 @@ class ShippingTimeModel:
         scores = {"log_days": self.log_days, "lateness": self.lateness}
         regressions = literal_rows(
             spark,
-            [(name, score.intercept, list(score.weights.items())) for name, score in scores.items()],
+            [(name, score.intercept, dict(score.weights)) for name, score in scores.items()],
             "regression string, intercept double, weights map<string,double>",
         )
         StoredTable(spark, folder, _TABLE_NAME).replace(union_all([self.effects, regressions]))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import gross_amount, line_revenue
 from orderlens.model import OrderBook
-from orderlens.plans.joins import join_null_safe
-from orderlens.plans.lineage import checkpoint
+from orderlens.plans.joins import broadcast_if_small, join_null_safe
+from orderlens.plans.lineage import spool
 
 # Each signal with the least spread assumed for it, so that a steady habit isn't broken by a trifle.
 SIGNAL_FLOORS = {"size": 0.25, "lines": 0.25, "price": 0.1, "discount": 0.05, "mix": 0.15}
@@ -37,7 +37,7 @@ def order_signals(book: OrderBook) -> DataFrame:
         F.min("category_id").alias("category_id"),
     )
     price_gap = F.abs(F.try_divide(F.col("unit_price").cast("double"), F.col("list_price")) - 1)
-    parts = checkpoint(
+    parts = spool(
         join_null_safe(book.order_details, catalogue, ["product_id"], "left")
         .groupBy("order_id", "category_id")
         .agg(
@@ -65,53 +65,56 @@ def order_signals(book: OrderBook) -> DataFrame:
     )
 
 
-def score_orders(book: OrderBook) -> DataFrame:
-    """Each order's deviation per signal, the largest as its ``score``, and that one as ``reason``."""
-    signals = checkpoint(order_signals(book))
-    moments = [F.struct(*_moments(F.col(name))).alias(f"{name}_own") for name in SIGNAL_FLOORS]
-    histories = signals.groupBy("customer_id").agg((F.count("*") - 1).alias("other_orders"), *moments)
-    overall = F.struct(
-        *(
-            F.struct(F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(name)
-            for name in SIGNAL_FLOORS
-        )
-    )
-    compared = join_null_safe(signals, histories, ["customer_id"])
-    compared = compared.withColumn("overall", signals.agg(overall).scalar())
-
+def order_deviations(book: OrderBook) -> DataFrame:
+    """How many standard deviations each order lies from its customer's others, per signal."""
+    signals = spool(order_signals(book))
     deviations = {name: _deviation(name, floor) for name, floor in SIGNAL_FLOORS.items()}
     # With few orders to go by, nearly every category is new.
     deviations["mix"] = F.when(F.col("other_orders") >= PRIOR_ORDERS, deviations["mix"])
-    scored = compared.select(
+    histories = broadcast_if_small(_padded_histories(signals))
+    return join_null_safe(signals, histories, ["customer_id"]).select(
         "order_id",
         "customer_id",
         "other_orders",
         "revenue",
         *(deviation.alias(f"{name}_deviation") for name, deviation in deviations.items()),
     )
-    strongest = F.greatest(
-        *(
-            F.struct(F.abs(f"{name}_deviation").alias("score"), F.lit(name).alias("reason"))
-            for name in deviations
-        )
-    )
-    return scored.withColumns({"score": strongest["score"], "reason": strongest["reason"]})
 
 
 def unusual_orders(book: OrderBook, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `score_orders` whose score reaches `threshold`."""
-    return score_orders(book).where(F.col("score") >= threshold)
+    """The orders whose largest deviation (``score``) reaches `threshold`, with the ``reason``."""
+    strengths = {name: F.abs(f"{name}_deviation") for name in SIGNAL_FLOORS}
+    reasons = (F.when(strength == F.col("score"), name) for name, strength in strengths.items())
+    return (
+        order_deviations(book)
+        .withColumn("score", F.greatest(*strengths.values()))
+        .where(F.col("score") >= threshold)
+        .withColumn("reason", F.coalesce(*reasons))
+    )
+
 
+def _padded_histories(signals: DataFrame) -> DataFrame:
+    """Per customer and signal, the ``sum`` and ``squares`` of its orders and the prior ones.
 
-def _moments(value: Column) -> list[Column]:
-    return [F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")]
+    ``weight`` is what each of them counts for once the order being judged is left out.
+    """
+    powers = {f"{name}_sum": F.col(name) for name in SIGNAL_FLOORS}
+    powers |= {f"{name}_squares": F.col(name) * F.col(name) for name in SIGNAL_FLOORS}
+    typical = signals.agg(*(F.zeroifnull(F.avg(power)) for power in powers.values())).first()
+    totals = (
+        (F.sum(power) + PRIOR_ORDERS * mean).alias(name)
+        for (name, power), mean in zip(powers.items(), typical)
+    )
+    weights = (
+        (1 / (F.count(name) + PRIOR_ORDERS - 1)).alias(f"{name}_weight") for name in SIGNAL_FLOORS
+    )
+    other_orders = (F.count("*") - 1).alias("other_orders")
+    return signals.groupBy("customer_id").agg(other_orders, *totals, *weights)
 
 
 def _deviation(name: str, floor: float) -> Column:
     """A signal's distance, in standard deviations, from the padded history without this order."""
-    value, own, overall = F.col(name), F.col(f"{name}_own"), F.col("overall")[name]
-    weight = own["n"] - 1 + PRIOR_ORDERS
-    mean = (own["sum"] - value + PRIOR_ORDERS * overall["mean"]) / weight
-    prior_squares = PRIOR_ORDERS * (overall["variance"] + overall["mean"] ** 2)
-    variance = (own["squares"] - value * value + prior_squares) / weight - mean * mean
+    value, weight = F.col(name), F.col(f"{name}_weight")
+    mean = (F.col(f"{name}_sum") - value) * weight
+    variance = (F.col(f"{name}_squares") - value * value) * weight - mean * mean
     return (value - mean) / F.sqrt(F.greatest(variance, F.lit(floor**2)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.plans.joins import broadcast_if_small, join_null_safe, salted_self_join, union_all
-from orderlens.plans.lineage import checkpoint
+from orderlens.plans.lineage import checkpoint, spool
 from orderlens.plans.ranking import top_k_per_group
 
 # The most lines that a basket may have to be held in one row. This never changes a result.
@@ -68,7 +68,7 @@ class Baskets:
         """Gather baskets that are parts of these. Parts of small baskets need no size check."""
         if self.large is None:
             return replace(self, small=_gathered(lines, [*self.scope, "order_id"]))
-        return self.of(checkpoint(lines), self.scope, self.small_lines)
+        return self.of(spool(lines), self.scope, self.small_lines)
 
     def members(self) -> DataFrame:
         """One row per basket and product in it."""
@@ -86,7 +86,9 @@ class Baskets:
         """One row per small basket and pair in it, the lower id first."""
         firsts = self.small.select("*", F.posexplode("products").alias("index", "product_a"))
         later = F.slice("products", F.col("index") + 2, F.size("products"))
-        return firsts.select(*self.scope, "order_id", "product_a", F.explode(later).alias("product_b"))
+        return firsts.select(
+            *self.scope, "order_id", "product_a", F.explode(later).alias("product_b")
+        )
 
     def pairs(self, min_orders: int) -> DataFrame:
         """One row per basket and pair, complete for every pair that is in `min_orders` baskets.
@@ -111,7 +113,9 @@ class Baskets:
         candidates = proposed.select(*self.scope, *PAIR)
         in_large = broadcast_if_small(self.large.select(*product).distinct())
         for side in PAIR:
-            candidates = candidates.join(in_large.toDF(*self.scope, side), [*self.scope, side], "semi")
+            candidates = candidates.join(
+                in_large.toDF(*self.scope, side), [*self.scope, side], "semi"
+            )
         candidates = checkpoint(candidates.distinct())
 
         def probe(holder: str, other: str) -> DataFrame:
@@ -137,7 +141,9 @@ def product_pairs(
     pairs = join_null_safe(pairs, orders.toDF("product_a", "orders_a"), ["product_a"])
     pairs = join_null_safe(pairs, orders.toDF("product_b", "orders_b"), ["product_b"])
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return pairs.withColumn("lift", F.col("pair_orders").cast("double") * baskets.count() / by_chance)
+    return pairs.withColumn(
+        "lift", F.col("pair_orders").cast("double") * baskets.count() / by_chance
+    )
 
 
 def frequent_product_sets(
@@ -177,7 +183,7 @@ def frequent_product_sets(
 
 def _gathered(lines: DataFrame, basket: Sequence[str]) -> DataFrame:
     products = F.sort_array(F.collect_set("product_id")).alias("products")
-    return checkpoint(lines.groupBy(*basket).agg(products))
+    return spool(lines.groupBy(*basket).agg(products))
 
 
 def _frequent(occurrences: DataFrame, min_orders: int) -> DataFrame:

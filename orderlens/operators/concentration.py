@@ -182,7 +182,9 @@ def whale_loss_impact(book: OrderBook, min_share: float = WHALE_SHARE) -> DataFr
             F.sum("revenue").alias("lost_revenue"),
             F.count_if(F.col("buyers") == 1).alias("sole_buyer_products"),
         )
-        .withColumn("category_revenue", F.sum("lost_revenue").over(Window.partitionBy("category_id")))
+        .withColumn(
+            "category_revenue", F.sum("lost_revenue").over(Window.partitionBy("category_id"))
+        )
     )
     return impact.where("is_whale").select(
         "company_name",

@@ -17,7 +17,7 @@ from orderlens.operators.baskets import (
     both_directions,
 )
 from orderlens.plans.joins import broadcast_if_small, join_null_safe, salted_self_join, union_all
-from orderlens.plans.lineage import checkpoint
+from orderlens.plans.lineage import checkpoint, spool
 
 
 def copurchase_rank(
@@ -52,8 +52,8 @@ def copurchase_rank(
 
 def _links(baskets: Baskets) -> DataFrame:
     """Both directions of each pair, with the number of small baskets as its ``weight``."""
-    pairs = checkpoint(baskets.small_basket_pairs().groupBy(*PAIR).agg(F.count("*").alias("weight")))
-    return both_directions(pairs, "product_id", "neighbour")
+    pairs = baskets.small_basket_pairs().groupBy(*PAIR).agg(F.count("*").alias("weight"))
+    return both_directions(spool(pairs), "product_id", "neighbour")
 
 
 def _inflow(links: DataFrame, hubs: DataFrame | None, outflow: DataFrame) -> DataFrame:
@@ -99,7 +99,9 @@ def _neighbours_with_hubs(links: DataFrame, hubs: DataFrame, slice_size: int) ->
     touching = checkpoint(touching.select("left", "right").distinct().toDF("circle", "other"))
 
     sizes = circles.groupBy("circle").count().withColumnRenamed("circle", "other")
-    reach = touching.join(sizes, "other").groupBy("circle").agg((F.sum("count") - 1).alias("neighbours"))
+    reach = touching.join(sizes, "other").groupBy("circle").agg(
+        (F.sum("count") - 1).alias("neighbours")
+    )
     through_hubs = join_null_safe(circles, reach, ["circle"]).select("product_id", "neighbours")
     through_links_only = (
         links.join(circles, "product_id", "left")

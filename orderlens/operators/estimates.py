@@ -57,7 +57,9 @@ def customer_sketches(headers: DataFrame) -> DataFrame:
 
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per country and month and in all subtotals, from the sketches alone."""
-    level = F.get(F.lit(["country_month", "country", "month", "total"]), F.grouping_id().cast("int"))
+    level = F.get(
+        F.lit(["country_month", "country", "month", "total"]), F.grouping_id().cast("int")
+    )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.cube("ship_country", "month")

@@ -61,7 +61,9 @@ def customer_groups(customers: DataFrame) -> DataFrame:
 def account_groups(book: OrderBook) -> DataFrame:
     """`customer_groups` with each group's number of ids and its combined revenue."""
     members = checkpoint(customer_groups(book.customers))
-    revenue = customer_order_sales(book).groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+    revenue = customer_order_sales(book).groupBy("customer_id").agg(
+        F.sum("revenue").alias("revenue")
+    )
     groups = (
         members.join(revenue, "customer_id", "left")
         .groupBy("group_id")

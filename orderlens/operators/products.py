@@ -31,7 +31,9 @@ def product_revenue(book: OrderBook) -> DataFrame:
 
 def top_products(revenue: DataFrame, n: int = 10) -> DataFrame:
     """The `n` best sellers of `product_revenue`. An unknown revenue ranks first, to be noticed."""
-    return top_k(revenue, [F.desc_nulls_first("total_revenue"), F.asc_nulls_last("product_name")], n)
+    return top_k(
+        revenue, [F.desc_nulls_first("total_revenue"), F.asc_nulls_last("product_name")], n
+    )
 
 
 def revenue_gaps(revenue: DataFrame, n: int = 10) -> DataFrame:

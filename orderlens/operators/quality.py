@@ -23,7 +23,10 @@ def relation_audit(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
         child.select(key, F.lit(True).alias("is_child"))
         .unionByName(parent.select(key, F.lit(False).alias("is_child")).dropna())
         .groupBy(key)
-        .agg(F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents"))
+        .agg(
+            F.count_if("is_child").alias("children"),
+            F.count_if(~F.col("is_child")).alias("parents"),
+        )
     )
     children, parents, has_key = F.col("children"), F.col("parents"), F.col(key).isNotNull()
     return counts.agg(

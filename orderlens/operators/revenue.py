@@ -13,7 +13,7 @@ from orderlens.plans.joins import join_null_safe
 
 
 def revenue_rollup(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Distinct orders and revenue before and after discount, per month, year, country and in all."""
+    """Distinct orders and gross and net revenue, per month, year, country and in all."""
     keys = ["ship_country", "order_year", "order_month"]
     dated = headers.withColumns(
         {
@@ -22,7 +22,9 @@ def revenue_rollup(headers: DataFrame, details: DataFrame) -> DataFrame:
         }
     )
     gross = F.sum(F.when(F.col("discount").isNotNull(), gross_amount())).alias("gross_revenue")
-    orders = sales.order_sales(sales.order_listings(dated, *keys), sales.order_totals(details, gross))
+    orders = sales.order_sales(
+        sales.order_listings(dated, *keys), sales.order_totals(details, gross)
+    )
     level = F.get(F.lit(["month", "year", "country", "total"]), F.bit_count(F.grouping_id()))
     subtotals = (
         sales.roll_up(orders, *keys)

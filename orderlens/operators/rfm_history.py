@@ -45,7 +45,7 @@ def quarterly_segments(
 
 
 def segment_migration(book: OrderBook, days: int = 90) -> DataFrame:
-    """How many accounts, and how much spend, went from one segment to another in the last `days`."""
+    """How many accounts, and how much spend, moved between segments in the last `days`."""
     is_earlier = order_day() <= F.date_sub(latest_order_day(book.order_headers), days)
     states = snapshots(book, F.when(is_earlier, 0).otherwise(1))
 

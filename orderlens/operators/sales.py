@@ -45,7 +45,7 @@ def order_listings(headers: DataFrame, *by: str | Column) -> DataFrame:
 def order_sales(listings: DataFrame, totals: DataFrame) -> DataFrame:
     """The listings that have lines, with their revenue, in a form that `roll_up` can sum.
 
-    Nearly every order has one listing, and can simply be counted in ``orders``. One that has several
+    Nearly every order has one listing, and can simply be counted in ``orders``. One with several
     could be counted twice, so it keeps its id in ``split_order_id`` until `distinct_orders`. This
     gives exact distinct counts without shuffling every order id a second time.
     """

@@ -20,6 +20,7 @@ from orderlens.functions.dates import (
 )
 from orderlens.functions.ratios import exact_mean, percent, reaches_percent
 from orderlens.plans.joins import union_all
+from orderlens.plans.lineage import checkpoint
 from orderlens.plans.ranking import top_k
 
 # The percentage of late shipments from which a country is a hotspot.
@@ -136,18 +137,34 @@ def open_order_backlog(headers: DataFrame) -> DataFrame:
     """Each country's open and overdue orders on every day on which any order was placed.
 
     An order adds one on the day it opens or falls overdue and takes it back on the day it ships.
-    The backlog is the running sum of these steps, so its cost doesn't depend on how long orders wait.
+    The backlog is the running sum of these steps, however long the orders wait.
     """
-    dated = headers.where(F.col("order_date").isNotNull())
+    steps = checkpoint(_backlog_steps(headers.where(F.col("order_date").isNotNull())))
+    order_days = steps.where("is_order_day").agg(F.collect_set("backlog_day")).scalar()
+    countries = steps.select("ship_country").distinct().withColumn("days", order_days)
+    reported = countries.select(
+        "ship_country", F.explode("days").alias("backlog_day"), F.lit(True).alias("is_reported")
+    )
+    so_far = Window.partitionBy("ship_country").orderBy("backlog_day")
+    backlog = {name: F.sum(name).over(so_far) for name in ("open_orders", "overdue_orders")}
+    return (
+        union_all([steps, reported])
+        .withColumns(backlog)
+        .where("is_reported")
+        .select("ship_country", "backlog_day", *backlog)
+        .fillna(0)
+    )
+
+
+def _backlog_steps(dated: DataFrame) -> DataFrame:
+    """By how much each country's open and overdue orders change from the day before."""
     overdue_from = F.when(due_day().isNotNull(), F.greatest(F.date_add(due_day(), 1), order_day()))
 
     def is_open_on(day: Column) -> Column:
         return (day.isNotNull() & (~is_shipped() | (ship_day() > day))).cast("int")
 
     def step(day: Column, opened: Column, overdue: Column) -> Column:
-        return F.struct(
-            day.alias("backlog_day"), opened.alias("open_orders"), overdue.alias("overdue_orders")
-        )
+        return F.struct(day.alias("backlog_day"), opened.alias("opened"), overdue.alias("overdue"))
 
     opens, falls_overdue = is_open_on(order_day()), is_open_on(overdue_from)
     order_steps = F.array(
@@ -155,23 +172,15 @@ def open_order_backlog(headers: DataFrame) -> DataFrame:
         step(overdue_from, F.lit(0), falls_overdue),
         step(ship_day(), -opens, -falls_overdue),
     )
-    steps = dated.select("ship_country", F.inline(order_steps)).dropna(subset="backlog_day")
-
-    order_days = dated.select(order_day().alias("day")).distinct().agg(F.collect_list("day"))
-    countries = dated.select("ship_country").distinct().withColumn("days", order_days.scalar())
-    reported = countries.select(
-        "ship_country", F.explode("days").alias("backlog_day"), F.lit(True).alias("is_reported")
-    )
-
-    counts = ("open_orders", "overdue_orders")
-    so_far = Window.partitionBy("ship_country").orderBy("backlog_day")
     return (
-        union_all([steps, reported])
+        dated.select("ship_country", order_day().alias("placed"), F.inline(order_steps))
+        .dropna(subset="backlog_day")
         .groupBy("ship_country", "backlog_day")
-        .agg(*(F.sum(name).alias(name) for name in counts), F.max("is_reported").alias("is_reported"))
-        .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in counts})
-        .where("is_reported")
-        .drop("is_reported")
+        .agg(
+            F.sum("opened").alias("open_orders"),
+            F.sum("overdue").alias("overdue_orders"),
+            F.bool_or(F.col("backlog_day") == F.col("placed")).alias("is_order_day"),
+        )
     )
 
 

@@ -48,7 +48,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     That only pays if the wanted keys can be broadcast. With more of them, all rows are passed on.
     """
     keys = checkpoint(wanted.select(key))
-    return rows.join(F.broadcast(keys), key, "semi") if _fits_broadcast(keys, keys.count()) else rows
+    if not _fits_broadcast(keys, keys.count()):
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

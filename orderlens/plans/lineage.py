@@ -35,3 +35,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and cut its lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table that is removed when the application ends.
+
+    It takes longer to set up and is far cheaper to read, so it suits frames as large as the orders.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "spool")
+    rows.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -32,18 +32,27 @@ def top_k_per_group(
 
     Spark applies the limit before the shuffle too, so each task passes on `k` rows of a hot group.
     """
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    ranked = rows.withColumn(
+        "position", F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    )
     kept = ranked.where(F.col("position") <= k)
     return kept.withColumn("position", F.col("position").cast("bigint"))
 
 
-def number_runs(rows: DataFrame, run: Column, by: Sequence[str] = ()) -> DataFrame:
+def number_runs(
+    rows: DataFrame,
+    run: Column,
+    by: Sequence[str] = (),
+    materialise: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Add ``position`` and ``group_size`` to rows that are already in order, without sorting them.
 
     The rows of one group that share a `run` value must lie next to each other in one partition, and
     `run` must rise from each such stretch to the next.
     """
-    marked = checkpoint(rows.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}))
+    marked = materialise(
+        rows.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()})
+    )
     runs = marked.groupBy(*by, "_run").agg(
         F.count("*").alias("_size"), F.min("_serial").alias("_first")
     )

@@ -1,7 +1,8 @@
 WITH named_products AS (
-    SELECT *, total_revenue - lead(total_revenue) OVER (ORDER BY total_revenue DESC, product_name) AS gap
+    SELECT *, total_revenue - lead(total_revenue) OVER best_first AS gap
     FROM {{product_revenue}}
     WHERE product_name IS NOT NULL
+    WINDOW best_first AS (ORDER BY total_revenue DESC, product_name)
 ), candidates (finding, subject, measure, value) AS (
     SELECT 'top_product', product_name, total_revenue, total_revenue::DOUBLE FROM named_products
     UNION ALL

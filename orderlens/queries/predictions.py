@@ -15,7 +15,7 @@ from orderlens.models.shipping_time import ShippingTimeModel
 from orderlens.models.unusual_orders import unusual_orders
 from orderlens.operators.rfm import SCORES, rfm_segments
 from orderlens.plans.joins import join_null_safe
-from orderlens.plans.lineage import checkpoint
+from orderlens.plans.lineage import spool
 from orderlens.queries.support import as_doubles, output_dir
 from orderlens.sources.tables import read_order_book
 
@@ -32,7 +32,7 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_shipment_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the shipping model; give each recent order's chance of missing its deadline."""
+    """Train and save the shipping model; give each recent order's chance of being late."""
     headers, out_dir = read_order_book(spark, data_dir).order_headers, output_dir(spark, out_dir)
     cutoff = _days_before_latest(headers, SHIPPING_HOLDOUT_DAYS)
     model = ShippingTimeModel.fit(headers, cutoff)
@@ -70,18 +70,21 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's forecast spend for the last 90 days, beside what it spent."""
     book = read_order_book(spark, data_dir)
     cutoff = _days_before_latest(book.order_headers, HORIZON_DAYS)
-    spend = checkpoint(customer_outlook.daily_spend(book.order_headers, book.order_details))
-    actual = spend.where(order_day() > cutoff).groupBy("customer_id").agg(F.sum("spend").alias("spend"))
+    spend = spool(customer_outlook.daily_spend(book.order_headers, book.order_details))
+    later = spend.where(order_day() > cutoff)
+    actual = later.groupBy("customer_id").agg(F.sum("spend").alias("spend"))
     compared = customer_outlook.spend_forecast(spend, cutoff).join(actual, "customer_id", "left")
     actual_spend = F.zeroifnull("spend").alias("actual_spend")
-    return as_doubles(compared.select("customer_id", "previous_spend", actual_spend, "predicted_spend"))
+    return as_doubles(
+        compared.select("customer_id", "previous_spend", actual_spend, "predicted_spend")
+    )
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products for each customer as of 90 days ago, and whether it bought them since."""
     book = read_order_book(spark, data_dir)
     is_history = F.col("order_day") <= _days_before_latest(book.order_headers, HORIZON_DAYS)
-    purchases = checkpoint(recommender.purchase_log(book.order_headers, book.order_details))
+    purchases = spool(recommender.purchase_log(book.order_headers, book.order_details))
     later = purchases.where(~is_history).select("customer_id", "product_id").distinct()
     return (
         recommender.recommend(purchases.where(is_history))
@@ -98,8 +101,9 @@ def country_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     first_week = day - datetime.timedelta(days=day.weekday())
     weekly = order_volume.weekly_orders(headers)
     forecast = order_volume.forecast_orders(weekly, first_week, FORECAST_WEEKS)
-    return join_null_safe(forecast, weekly, ["ship_country", "week_start"], "left").select(
-        "ship_country", "week_start", F.zeroifnull("orders").alias("actual_orders"), "predicted_orders"
+    keys = ["ship_country", "week_start"]
+    return join_null_safe(forecast, weekly, keys, "left").select(
+        *keys, F.zeroifnull("orders").alias("actual_orders"), "predicted_orders"
     )
 
 

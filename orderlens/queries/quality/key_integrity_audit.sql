@@ -9,7 +9,9 @@ WITH children (join_key, id) AS (
 ), parent_keys AS (
     SELECT join_key, id, count(*) AS copies FROM parents WHERE id IS NOT NULL GROUP BY ALL
 ), matches AS (
-    SELECT * FROM (SELECT *, true AS is_child FROM children) FULL JOIN parent_keys USING (join_key, id)
+    SELECT *
+    FROM (SELECT *, true AS is_child FROM children)
+    FULL JOIN parent_keys USING (join_key, id)
 )
 SELECT join_key,
        count(is_child) AS child_rows,

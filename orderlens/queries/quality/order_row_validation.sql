@@ -20,7 +20,8 @@ WITH judged AS (
     FROM order_details
 ), outcomes (table_name, outcome) AS (
     SELECT 'order_headers', unnest(
-        ['missing_key', 'missing_order_date', 'shipped_before_ordered', 'due_before_ordered', 'valid']
+        ['missing_key', 'missing_order_date', 'shipped_before_ordered', 'due_before_ordered',
+         'valid']
     )
     UNION ALL
     SELECT 'order_details', unnest(

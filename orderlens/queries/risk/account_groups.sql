@@ -1,5 +1,6 @@
 WITH RECURSIVE marks AS (
-    SELECT customer_id, unnest(['name ' || nullif(company_name, ''), 'phone ' || nullif(phone, '')]) AS mark
+    SELECT customer_id,
+           unnest(['name ' || nullif(company_name, ''), 'phone ' || nullif(phone, '')]) AS mark
     FROM customers
     WHERE customer_id IS NOT NULL
 ), reachable (customer_id, other_id) AS (
@@ -10,7 +11,9 @@ WITH RECURSIVE marks AS (
     JOIN marks own ON own.customer_id = reachable.other_id
     JOIN marks theirs ON theirs.mark = own.mark
 ), members AS (
-    SELECT customer_id, min(other_id) AS group_id, count(*) AS group_size FROM reachable GROUP BY ALL
+    SELECT customer_id, min(other_id) AS group_id, count(*) AS group_size
+    FROM reachable
+    GROUP BY ALL
 ), revenues AS (
     SELECT group_id, sum(revenue)::DOUBLE AS group_revenue
     FROM members

@@ -11,4 +11,5 @@ WITH shares AS (
 )
 SELECT markets.*, late_rate, coalesce(is_hotspot, false) AS is_hotspot
 FROM {{graded_indexes}} markets
-LEFT JOIN {{country_late_rates}} rates ON markets.ship_country IS NOT DISTINCT FROM rates.ship_country
+LEFT JOIN {{country_late_rates}} rates
+       ON markets.ship_country IS NOT DISTINCT FROM rates.ship_country

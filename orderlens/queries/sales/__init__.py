@@ -43,7 +43,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_top_products(
     spark: SparkSession, data_dir: str, company_name: str | None = None
 ) -> DataFrame:
-    """One account's five main products and their wallet shares; by default the largest account's."""
+    """One account's five main products and their wallet shares; by default the largest one's."""
     book = read_order_book(spark, data_dir)
     if company_name is None:
         company_name = accounts.leading_account(book)

@@ -1,6 +1,7 @@
 -- Scores and segments within each `scope` of a relation `measures`, which the caller defines.
 SELECT scope, company_name, recency, frequency, round(spend, 2) AS monetary,
-       ntile(5) OVER (PARTITION BY scope ORDER BY recency DESC NULLS FIRST, company_name) AS r_score,
+       ntile(5) OVER (PARTITION BY scope ORDER BY recency DESC NULLS FIRST, company_name)
+           AS r_score,
        ntile(5) OVER (PARTITION BY scope ORDER BY frequency, company_name) AS f_score,
        ntile(5) OVER (PARTITION BY scope ORDER BY spend NULLS LAST, company_name) AS m_score,
        CASE

@@ -1,5 +1,6 @@
 WITH spend AS (
-    SELECT segment, product_name, sum(revenue) AS revenue, count(DISTINCT [l.company_name]) AS buyers
+    SELECT segment, product_name, sum(revenue) AS revenue,
+           count(DISTINCT [l.company_name]) AS buyers
     FROM {{account_product_lines}} l
     JOIN {{account_segments}} s ON l.company_name IS NOT DISTINCT FROM s.company_name
     GROUP BY ALL

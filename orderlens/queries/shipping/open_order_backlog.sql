@@ -12,7 +12,8 @@ WITH order_days AS (
     SELECT ship_country, unnest((SELECT list(backlog_day) FROM order_days)) AS backlog_day
     FROM (SELECT DISTINCT ship_country FROM order_headers WHERE order_date IS NOT NULL)
 )
-SELECT grid.*, coalesce(open_orders, 0) AS open_orders, coalesce(overdue_orders, 0) AS overdue_orders
+SELECT grid.*, coalesce(open_orders, 0) AS open_orders,
+       coalesce(overdue_orders, 0) AS overdue_orders
 FROM grid
 LEFT JOIN open_rows
        ON grid.ship_country IS NOT DISTINCT FROM open_rows.ship_country

@@ -7,6 +7,7 @@ WITH periods AS (
 )
 SELECT *, 100 * late_shipments / shipments AS late_rate,
        100 * late_shipments >= 15 * shipments AS is_hotspot,
-       is_hotspot AND NOT lag(is_hotspot, 1, false) OVER (PARTITION BY ship_country ORDER BY ship_day)
+       is_hotspot
+           AND NOT lag(is_hotspot, 1, false) OVER (PARTITION BY ship_country ORDER BY ship_day)
            AS is_new_hotspot
 FROM periods

@@ -45,7 +45,9 @@ def stream_product_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Running product revenue, with the dominant products flagged."""
-    job = ProductRevenue(spark, output_dir(spark, out_dir), read_order_book(spark, data_dir).products)
+    job = ProductRevenue(
+        spark, output_dir(spark, out_dir), read_order_book(spark, data_dir).products
+    )
     details = stream_table(spark, data_dir, "order_details", ORDER_DETAILS_SCHEMA)
     return as_doubles(job.catch_up(details))
 
@@ -62,7 +64,9 @@ def stream_account_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Each account's recency, frequency and spend, from streams of headers and of lines."""
-    job = AccountMetrics(spark, output_dir(spark, out_dir), read_order_book(spark, data_dir).customers)
+    job = AccountMetrics(
+        spark, output_dir(spark, out_dir), read_order_book(spark, data_dir).customers
+    )
     headers = stream_table(spark, data_dir, "order_headers", ORDER_HEADERS_SCHEMA)
     details = stream_table(spark, data_dir, "order_details", ORDER_DETAILS_SCHEMA)
     return as_doubles(job.catch_up(headers, details))

@@ -28,8 +28,8 @@ def export_folder(spark: SparkSession, out_dir: str | None) -> ExportFolder:
     return ExportFolder(output_dir(spark, out_dir))
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The text of ``<name>.sql``, with each ``{{other}}`` replaced by that file as a subquery."""
     (path,) = Path(__file__).parent.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{reference_sql(other[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{plain_sql(other[1])})", text)

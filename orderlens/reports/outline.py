@@ -37,7 +37,10 @@ def render(outline: Sequence[str | Section], data_lines: DataFrame) -> DataFrame
     slots = {part.name: slot for slot, part in enumerate(outline) if isinstance(part, Section)}
     slot_of_section = F.map_from_arrays(F.lit(list(slots)), F.lit(list(slots.values())))
     data = data_lines.select(
-        slot_of_section[F.col("section")].alias("slot"), "position", "line", F.lit(True).alias("is_data")
+        slot_of_section[F.col("section")].alias("slot"),
+        "position",
+        "line",
+        F.lit(True).alias("is_data"),
     )
 
     fixed_lines = [

@@ -82,7 +82,9 @@ def risk_lines(accounts: DataFrame, products: DataFrame, shipping_tallies: DataF
     )
 
     def whale_lines(section: str, dimension: str) -> DataFrame:
-        return section_lines(section, whales({dimension: dimensions[dimension]}), position, whale_row)
+        return section_lines(
+            section, whales({dimension: dimensions[dimension]}), position, whale_row
+        )
 
     return union_all(
         [

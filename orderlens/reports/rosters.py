@@ -62,6 +62,10 @@ def _segment_blocks(segments: DataFrame, opening: Sequence[Column], member: Colu
         F.lit(True).alias("is_data"),
     )
     frame_lines = [*enumerate(opening), (len(opening) + 1, F.lit(""))]
-    frame = F.array(*(F.struct(F.lit(i).alias("slot"), line.alias("line")) for i, line in frame_lines))
-    frames = segment_counts(segments).select("segment", F.inline(frame), F.lit(False).alias("is_data"))
+    frame = F.array(
+        *(F.struct(F.lit(i).alias("slot"), line.alias("line")) for i, line in frame_lines)
+    )
+    frames = segment_counts(segments).select(
+        "segment", F.inline(frame), F.lit(False).alias("is_data")
+    )
     return union_all([members, frames])

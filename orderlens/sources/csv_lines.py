@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.csv_fields import (
     MISSING_TOKENS,
+    field_count,
     is_number,
     null_if_missing,
     parse,
     split_fields,
-    unquote,
 )
 from orderlens.plans.joins import broadcast_if_small
+from orderlens.plans.lineage import spool
 from orderlens.plans.ranking import number_runs
 
 SOURCE_LINES_SCHEMA = "file_name string, line_no bigint, folder string, line_text string"
@@ -44,7 +45,7 @@ def text_blocks(text: DataFrame, folder: str) -> DataFrame:
 
 def number_lines(blocks: DataFrame) -> DataFrame:
     """Turn `text_blocks` into source lines. A large file stays split over many tasks."""
-    numbered = number_runs(blocks, F.col("block_start"), ["folder", "file_name"])
+    numbered = number_runs(blocks, F.col("block_start"), ["folder", "file_name"], spool)
     return numbered.select("file_name", F.col("position").alias("line_no"), "folder", "line_text")
 
 
@@ -57,15 +58,15 @@ def folder_headers(lines: DataFrame) -> DataFrame:
     """Each ``folder`` with its ``header``: the field names on line 1 of its first file."""
     first_lines = lines.where(F.col("line_no") == 1)
     chosen = first_lines.groupBy("folder").agg(F.min_by("line_text", "file_name").alias("text"))
-    header = F.transform(split_fields(F.col("text")), unquote)
-    return chosen.select("folder", header.alias("header"))
+    return chosen.select("folder", split_fields(F.col("text")).alias("header"))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Keep the data lines among lines that carry ``expected_fields``, and split them."""
-    data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    split = data.withColumn("fields", split_fields(F.col("line_text")))
-    return split.withColumn("is_rejected", F.size("fields") > F.col("expected_fields"))
+    text = F.col("line_text")
+    return lines.where((F.col("line_no") != 1) & (text != "")).withColumns(
+        {"fields": split_fields(text), "is_rejected": field_count(text) > F.col("expected_fields")}
+    )
 
 
 def split_all_folders(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def column_types(split: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKEN
     fields = split.where(~F.col("is_rejected")).select(
         "folder", F.posexplode(F.concat("fields", padding)).alias("index", "field")
     )
-    values = fields.withColumn("field", unquote(F.col("field"))).select(
+    values = fields.select(
         "folder",
         (F.col("index") + 1).cast("bigint").alias("ordinal"),
         null_if_missing(F.col("field"), missing_tokens).alias("value"),
@@ -176,7 +177,7 @@ class CsvFolder:
 
     def text_rows(self, *provenance: str) -> DataFrame:
         """The kept lines with one text column per header field, after the `provenance` columns."""
-        return self._rows(["string"] * len(self.header), provenance)
+        return self.rows({}, *provenance)
 
     def typed_rows(self, expected_types: Mapping[str, str] | None = None) -> DataFrame:
         """The kept lines under types inferred from all their values.
@@ -185,29 +186,32 @@ class CsvFolder:
         protects codes with leading zeros, and long ids in a column that has a stray fraction.
         """
         found = column_types(self._split(), self.missing_tokens).collect()
-        inferred = {column.ordinal: column.data_type for column in found}
-        types = []
-        for ordinal, name in enumerate(self.header, start=1):
-            data_type = inferred.get(ordinal) or EMPTY_COLUMN_TYPE
-            is_expected = (expected_types or {}).get(name, data_type) == data_type
-            types.append(data_type if is_expected else "string")
-        return self._rows(types, ())
+        by_ordinal = {column.ordinal: column.data_type for column in found}
+        types = {}
+        for ordinal, name in enumerate(unique_names(self.header), start=1):
+            inferred = by_ordinal.get(ordinal) or EMPTY_COLUMN_TYPE
+            if (expected_types or {}).get(name, inferred) == inferred:
+                types[name] = inferred
+        return self.rows(types)
+
+    def rows(self, types: Mapping[str, str], *provenance: str) -> DataFrame:
+        """The kept lines with the named columns read as their `types`, and the others as text."""
+        values = []
+        for index, name in enumerate(unique_names(self.header, provenance)):
+            text = null_if_missing(F.get("fields", index), self.missing_tokens)
+            values.append(parse(text, types.get(name, "string")).alias(name))
+        return self._split().where(~F.col("is_rejected")).select(*provenance, *values)
 
     def _split(self) -> DataFrame:
         return split_lines(self.lines.withColumn("expected_fields", F.lit(len(self.header))))
 
-    def _rows(self, types: Sequence[str], provenance: Sequence[str]) -> DataFrame:
-        kept = self._split().where(~F.col("is_rejected"))
-        texts = {f"_field_{index}": unquote(F.get("fields", index)) for index in range(len(types))}
-        values = (
-            parse(null_if_missing(F.col(text), self.missing_tokens), data_type).alias(name)
-            for text, data_type, name in zip(texts, types, unique_names(self.header, provenance))
-        )
-        return kept.withColumns(texts).select(*provenance, *values)
-
 
 def read_csv(
-    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, leniently and with inferred types."""
-    return CsvFolder.read(spark, path, missing_tokens).typed_rows()
+    """Read a CSV file, or a folder of them, leniently. Without `types`, they are inferred."""
+    folder = CsvFolder.read(spark, path, missing_tokens)
+    return folder.typed_rows() if types is None else folder.rows(types)

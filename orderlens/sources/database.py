@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ URL_VARIABLE = "ORDERLENS_DATABASE_URL"
 CONNECTIONS_SETTING = "spark.orderlens.database.connections"
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_TRIP = 10_000
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -38,16 +40,26 @@ class Database:
         url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
         is_single_process = spark.sparkContext.master.split("[")[0] == "local"
         if not url and allow_embedded and is_single_process:
-            folder = new_work_folder(spark, "database").removeprefix("file:")
+            folder = urlparse(new_work_folder(spark, "database")).path
             url = f"jdbc:derby:{folder};create=true"
         if not url:
             raise ValueError(f"Set {URL_SETTING} or {URL_VARIABLE} to the database's JDBC address")
         return cls(spark, url, int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))))
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Drop the table if it exists, and create it again with exactly these columns and rows."""
+        """Drop the table if it exists, and create it again with exactly these columns and rows.
+
+        A task whose executor is lost just after it committed is run again, and inserts its rows
+        twice. The row count reveals that, and the table is then written anew.
+        """
         writer = rows.repartition(self.connections).write.option("batchsize", ROWS_PER_TRIP)
-        writer.jdbc(self.url, _checked(name), mode="overwrite")
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            writer.jdbc(self.url, _checked(name), mode="overwrite")
+            (stored,) = self.query(f"SELECT COUNT(*) AS stored_rows FROM {name}").first()
+            if stored == expected:
+                return
+        raise RuntimeError(f"{name} holds {stored} rows instead of {expected}")
 
     def read_table(self, name: str) -> DataFrame:
         """Read a table in parallel, in ranges of its first whole-number column if it has one."""
@@ -63,7 +75,7 @@ class Database:
         ).load()
 
     def order_book(self) -> OrderBook:
-        """The order book in this database, under its own column names or those of the CSV export."""
+        """The order book in this database, under its own column names or the CSV export's."""
         is_loaded_export = "customerID" in self.read_table("customers").columns
         return as_order_book(self.read_table) if is_loaded_export else OrderBook(self.read_table)
 

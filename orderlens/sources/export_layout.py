@@ -114,7 +114,9 @@ def convert(rows: DataFrame, fields: Sequence[Field], *keep: str) -> DataFrame:
 def unreadable_counts(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """For each ``column_name``, how many ``unreadable_values`` `convert` turns into null."""
     values = _typed_values(rows, fields)
-    counts = rows.agg(*(F.count_if(_is_unreadable(f, v)).alias(f.header) for f, v in values.items()))
+    counts = rows.agg(
+        *(F.count_if(_is_unreadable(f, v)).alias(f.header) for f, v in values.items())
+    )
     return counts.unpivot([], counts.columns, "column_name", "unreadable_values")
 
 

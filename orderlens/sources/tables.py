@@ -27,7 +27,9 @@ def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     markers = matching(spark, f"{data_dir}/*/[0-9]*/_SUCCESS")
     names = {path.split("/")[-1].removesuffix(".parquet") for path in files}
     names |= {path.split("/")[-3] for path in markers}
-    return {name: read_table(spark, data_dir, name) for name in sorted(names) if name.isidentifier()}
+    return {
+        name: read_table(spark, data_dir, name) for name in sorted(names) if name.isidentifier()
+    }
 
 
 def read_order_book(spark: SparkSession, data_dir: str) -> OrderBook:

@@ -11,6 +11,7 @@ from orderlens.incremental.account_deltas import AFTER, BEFORE, adjust_totals
 from orderlens.operators import rfm
 from orderlens.operators.sales import order_sales, summarise_accounts
 from orderlens.plans.joins import union_all
+from orderlens.plans.lineage import checkpoint
 from orderlens.sources.stored_table import KeyedTable, StoredTable
 from orderlens.streaming.job import StreamJob
 
@@ -23,8 +24,6 @@ class AccountMetrics(StreamJob):
     valued without and with it, and the difference goes to their accounts.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self._customers = customers
@@ -60,7 +59,10 @@ class AccountMetrics(StreamJob):
         if not self._totals.exists():
             return self._account_totals(held)
         is_new = F.col("batch") == batch
-        touched = held.join(held.where(is_new).select("order_id"), "order_id", "left_semi")
+        new_ids = held.where(is_new).select("order_id")
+        # Order ids mostly rise with time, so their range lets the scan skip the older files.
+        nearby = held.where(F.col("order_id").between(*_id_range(new_ids)))
+        touched = checkpoint(nearby.join(new_ids, "order_id", "left_semi"))
         contributions = union_all(
             self._account_totals(parts).withColumn("side", F.lit(side))
             for side, parts in [(BEFORE, touched.where(~is_new)), (AFTER, touched)]
@@ -77,3 +79,7 @@ class AccountMetrics(StreamJob):
         lines = parts.where(~F.col("is_header"))
         totals = lines.groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
         return summarise_accounts(order_sales(listings, totals), self._customers)
+
+
+def _id_range(orders: DataFrame) -> tuple[int | None, int | None]:
+    return orders.agg(F.min("order_id"), F.max("order_id")).first()

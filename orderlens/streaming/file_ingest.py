@@ -22,7 +22,9 @@ from orderlens.sources.stored_table import StoredTable
 from orderlens.streaming.job import StreamJob
 
 
-def watch_folders(spark: SparkSession, folders: Sequence[str], files_per_batch: int = 1000) -> DataFrame:
+def watch_folders(
+    spark: SparkSession, folders: Sequence[str], files_per_batch: int = 1000
+) -> DataFrame:
     """A stream of the text in all files that land in these folders, for `FileIngest`."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return union_all(text_blocks(reader.text(folder), folder) for folder in folders)
@@ -32,11 +34,9 @@ class FileIngest(StreamJob):
     """Appends each source folder's rows to a table of its own, and rejected lines to a quarantine.
 
     The input is `watch_folders`, or a stream of numbered source lines. `headers` gives each source
-    folder's field names. Values are stored as text, since a later file could break any narrower type.
+    folder's field names. Values are stored as text, since a later file could break any other type.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, headers: Mapping[str, Sequence[str]]):
         super().__init__(spark, folder)
         self._headers = headers

@@ -16,7 +16,7 @@ from orderlens.streaming.job import AggregateJob
 class ProductRevenue(AggregateJob):
     """Keeps each product's revenue from a stream of order lines, and flags the dominant ones.
 
-    Totals are kept per product id. Names are joined on reading, so no line is ever shuffled to them.
+    Totals are kept per product id. Names are joined on reading, so lines are never shuffled.
     """
 
     table_name = "product_totals"
@@ -32,7 +32,9 @@ class ProductRevenue(AggregateJob):
     def result(self) -> DataFrame:
         named = revenue_by_name(self.table.read(), self._products)
         total = named.agg(F.sum("total_revenue")).scalar()
-        return named.withColumn("is_whale", reaches_percent(F.col("total_revenue"), total, WHALE_SHARE))
+        return named.withColumn(
+            "is_whale", reaches_percent(F.col("total_revenue"), total, WHALE_SHARE)
+        )
 
 
 class WeeklyLateRates(AggregateJob):

@@ -45,6 +45,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the frame has been collected, the plan that actually ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=_exact_values_first)

@@ -54,7 +54,9 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "source_lines": dirt.source_lines(tables),
         "load_manifest": [
             (name, f"inbox/{name}")
-            for name in ["customers", "products", "orders", "order_details", "odd", "bare", "headless"]
+            for name in [
+                "customers", "products", "orders", "order_details", "odd", "bare", "headless"
+            ]
         ],
     }
 
@@ -91,10 +93,8 @@ class _Dirt(random.Random):
         names = AWKWARD_NAMES + self.choices(AWKWARD_NAMES, k=6)
         ids = [*range(20), *self.choices([None, *range(20)], k=5)]
         self.shuffle(names)
-        return self.with_repeats(
-            [(key, name, self.choice([1, 2, 3, None]), "1 box", 10, 0) for key, name in zip(ids, names)]
-            + [(30, "Never priced", 4)]
-        )
+        rows = [(*named, self.choice([1, 2, 3, None]), "1 box", 10, 0) for named in zip(ids, names)]
+        return self.with_repeats([*rows, (30, "Never priced", 4)])
 
     def order(self, order_id):
         ordered = self.later(START, 0, 450)
@@ -123,7 +123,9 @@ class _Dirt(random.Random):
         )
 
     def order_details(self):
-        sizes = {key: self.choice([0, 1, 3, 5, 8]) for key in range(240)} | {7: SMALL_BASKET_LINES + 50, None: 9}
+        sizes = {key: self.choice([0, 1, 3, 5, 8]) for key in range(240)} | {
+            7: SMALL_BASKET_LINES + 50, None: 9
+        }
         rows = [self.line(key) for key, size in sizes.items() for _ in range(size)]
         special = [(300, 2, 5, 1, 0), (301, 30, None, 1, 0), (302, 2, 5, 1, 0), (302, 3, 5, -1, 0)]
         return self.with_repeats(rows) + special
@@ -135,7 +137,9 @@ class _Dirt(random.Random):
             is_removal = self.random() < 0.2
             change, subject = (removal, order_id) if is_removal else (update, self.order(order_id))
             rows.append(change(update_id, changed_at, subject))
-        return self.with_repeats([*rows, removal(200, START, 301), removal(201, "2024-03-01", None)])
+        return self.with_repeats(
+            [*rows, removal(200, START, 301), removal(201, "2024-03-01", None)]
+        )
 
     def csv_line(self, values):
         text = io.StringIO()
@@ -158,14 +162,18 @@ class _Dirt(random.Random):
                     ("+14", "01", "2023-02-03"),
                 ],
             ),
-            "order_details": ("orderID,productID,unitPrice,quantity,discount", tables["order_details"]),
+            "order_details": (
+                "orderID,productID,unitPrice,quantity,discount", tables["order_details"]
+            ),
         }
         rows = []
         for name, (titles, records) in exports.items():
             for part in range(2):
                 lines = [titles, *map(self.csv_line, records[part::2])]
                 rows += csv_file(f"inbox/{name}", f"{name}-{part}.csv", lines)
-        odd_lines = ['a,"b,""c""",A,,file_name', '1,1e3,x"y,"z', '9223372036854775808,.5,"a"b,,', ",,,,,"]
+        odd_lines = [
+            'a,"b,""c""",A,,file_name', '1,1e3,x"y,"z', '9223372036854775808,.5,"a"b,,', ",,,,,"
+        ]
         return [
             *rows,
             *csv_file("inbox/odd", "odd-0.csv", odd_lines),

@@ -62,7 +62,9 @@ def stop(*_arguments, **_options):
     raise Stop
 
 
-def header(order_id, customer_id=None, ordered=None, due=None, shipped=None, country=None, via=None):
+def header(
+    order_id, customer_id=None, ordered=None, due=None, shipped=None, country=None, via=None
+):
     """A row of order_headers."""
     return order_id, customer_id, ordered, due, shipped, via, None, country
 

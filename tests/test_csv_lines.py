@@ -7,7 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.functions.csv_fields import parse, split_fields, unquote
+from orderlens.functions.csv_fields import field_count, parse, split_fields
 from orderlens.plans.literals import literal_rows
 from orderlens.sources.csv_lines import CsvFolder, read_csv, read_source_lines, unique_names
 from tests.comparison import assert_same_rows
@@ -27,14 +27,17 @@ DIRTY_FILE = [
 
 
 def folder_of(spark, lines, **options):
-    return CsvFolder.open(frame(spark, "source_lines", csv_file("in", "a.csv", lines)), "in", **options)
+    return CsvFolder.open(
+        frame(spark, "source_lines", csv_file("in", "a.csv", lines)), "in", **options
+    )
 
 
 def test_splitting_agrees_with_the_standard_library_on_all_short_lines(spark):
     lines = ["".join(chars) for n in range(1, 7) for chars in itertools.product('a,"\\', repeat=n)]
     rows = literal_rows(spark, [(line,) for line in lines], "line string")
-    split = rows.select("line", F.transform(split_fields(F.col("line")), unquote))
-    assert dict(split.collect()) == {line: next(csv.reader([line])) for line in lines}
+    split = rows.select("line", split_fields(F.col("line")), field_count(F.col("line")))
+    expected = ((line, next(csv.reader([line]))) for line in lines)
+    assert_same_rows(split, [(line, fields, len(fields)) for line, fields in expected])
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -91,12 +94,16 @@ def test_values_are_read_strictly(spark, data_type, readable, unreadable):
 
 
 def test_blank_and_repeated_header_fields_get_names_of_their_own():
-    assert unique_names(["id", "ID", "", "line_no"], ["line_no"]) == ["id", "ID_2", "column_3", "line_no_4"]
+    assert unique_names(["id", "ID", "", "line_no"], ["line_no"]) == [
+        "id", "ID_2", "column_3", "line_no_4"
+    ]
 
 
-def test_lines_are_numbered_across_the_blocks_of_split_and_compressed_files(spark, settings, tmp_path):
+def test_lines_are_numbered_across_split_and_compressed_files(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1500"})
-    files = {"a +%.csv": [f"row {n}" if n % 50 else "" for n in range(1, 900)], "b.csv.gz": ["x", "y"]}
+    files = {
+        "a +%.csv": [f"row {n}" if n % 50 else "" for n in range(1, 900)], "b.csv.gz": ["x", "y"]
+    }
     (tmp_path / "a +%.csv").write_text("\r\n".join(files["a +%.csv"]))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"x\ny\n"))
     assert_same_rows(
@@ -108,5 +115,6 @@ def test_lines_are_numbered_across_the_blocks_of_split_and_compressed_files(spar
 def test_a_file_with_a_byte_order_mark_is_read(spark, tmp_path):
     path = tmp_path / "dirty.csv"
     path.write_text("\n".join(DIRTY_FILE), encoding="utf-8-sig")
-    rows = read_csv(spark, str(path))
-    assert (rows.columns, rows.count()) == (["id", "a", "d"], 5)
+    rows = read_csv(spark, str(path), {"id": "int", "d": "date"})
+    assert rows.dtypes == [("id", "int"), ("a", "string"), ("d", "date")]
+    assert rows.agg(F.count("id"), F.count("d")).first() == (5, 2)

@@ -7,7 +7,7 @@ import pytest
 
 from orderlens.operators.estimates import heavy_products
 from orderlens.queries import estimates
-from orderlens.queries.support import reference_sql
+from orderlens.queries.support import plain_sql
 from tests.comparison import assert_same_rows, fetch
 
 
@@ -18,7 +18,7 @@ def data_dir(request):
 
 def test_scores_follow_the_share_of_worse_accounts(spark, data_dir):
     rows = estimates.approx_rfm_scores(spark, data_dir).collect()
-    assert_same_rows((row[:4] for row in rows), fetch(reference_sql("rfm_base"), data_dir))
+    assert_same_rows((row[:4] for row in rows), fetch(plain_sql("rfm_base"), data_dir))
     for measure, sign in [("recency", -1), ("frequency", 1), ("monetary", 1)]:
         pairs = [(row[measure], row[f"{measure[0]}_score"]) for row in rows]
         assert all((value is None) == (score is None) for value, score in pairs)
@@ -48,7 +48,7 @@ def test_order_value_quantiles_are_near_their_rank(spark, data_dir):
         SELECT ship_country, list(value ORDER BY value)
         FROM (
             SELECT ship_country, sum(revenue)::DOUBLE AS value
-            FROM order_headers JOIN ({reference_sql("priced_lines")}) USING (order_id)
+            FROM order_headers JOIN ({plain_sql("priced_lines")}) USING (order_id)
             GROUP BY ship_country, order_id
         )
         WHERE value IS NOT NULL
@@ -75,7 +75,7 @@ def test_heavy_products_of_the_tables(spark, data_dir):
 
 
 def test_heavy_products_among_far_more_products_than_counters(spark):
-    product = "CASE WHEN id < 2000 THEN -1 WHEN id % 200 = 0 THEN -2 WHEN id % 256 = 1 THEN -3 ELSE id END"
+    product = "if(id < 2000, -1, if(id % 200 = 0, -2, if(id % 256 = 1, -3, id)))"
     lines = spark.range(400_000, numPartitions=3).selectExpr(f"{product} AS product_id")
     found = dict(heavy_products(lines).drop("total_lines").collect())
     assert found == pytest.approx({-1: 2000, -2: 1990}, abs=200)

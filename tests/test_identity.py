@@ -19,12 +19,23 @@ def test_components_of_long_chains_a_star_and_a_cycle(spark):
         *pairwise(cycle + cycle[:1]),
         *pairwise(rising),
     ]
-    expected = [(node, min(part)) for part in (chain, star, cycle, rising) for node in sorted(part)[1:]]
-    assert_same_rows(connected_components(literal_rows(spark, links, "a bigint, b bigint")), expected)
+    expected = [
+        (node, min(part)) for part in (chain, star, cycle, rising) for node in sorted(part)[1:]
+    ]
+    assert_same_rows(
+        connected_components(literal_rows(spark, links, "a bigint, b bigint")), expected
+    )
 
 
 def test_blank_values_link_nothing_and_a_name_never_matches_a_phone(spark):
-    marks = [(1, "A", ""), (2, "A", "555"), (3, None, "555"), (4, "555", ""), (5, "", None), (None, "A", "9")]
+    marks = [
+        (1, "A", ""),
+        (2, "A", "555"),
+        (3, None, "555"),
+        (4, "555", ""),
+        (5, "", None),
+        (None, "A", "9"),
+    ]
     rows = [(key, name, None, None, None, phone) for key, name, phone in [*marks, (6, "", "9")]]
     assert_same_rows(
         identity.customer_groups(frame(spark, "customers", rows)),

@@ -58,7 +58,9 @@ def test_batches_cover_the_feed_exactly_once(feed):
 def test_shipping_view_catches_up_after_missed_refreshes(spark, example, feed, tmp_path):
     store = new_store(example.order_headers, tmp_path)
     ShippingView(spark, str(tmp_path)).refresh(store)
-    store.apply(feed(update(1, "2024-04-01", header(108, 5, "2024-02-10", None, "2024-02-14", "AA"))))
+    store.apply(
+        feed(update(1, "2024-04-01", header(108, 5, "2024-02-10", None, "2024-02-14", "AA")))
+    )
     store.apply(feed(removal(2, "2024-04-02", 101), update(3, "2024-04-02", header(102, 7))))
 
     restarted = ShippingView(spark, str(tmp_path))
@@ -75,7 +77,9 @@ def test_segment_view_equals_a_rebuild_after_a_stop(spark, feed, tmp_path, monke
         spark,
         customers=list(enumerate(names)),
         order_headers=[header(order, buyer, f"2024-01-{day:02}") for order, buyer, day in placed],
-        order_details=[(order, 1, None if order == 4 else 10 * order, 1, 0) for order in range(1, 8)],
+        order_details=[
+            (order, 1, None if order == 4 else 10 * order, 1, 0) for order in range(1, 8)
+        ],
     )
     store, view = new_store(book.order_headers, tmp_path), SegmentView(spark, str(tmp_path))
     view.refresh(store, book.customers, book.order_details)

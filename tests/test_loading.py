@@ -3,8 +3,8 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from orderlens import OrderBook
 from orderlens.jobs.files_to_reports import LoadError, load_and_report
 from orderlens.jobs.load import load_tables, load_typed_orders, quarantine_of
 from orderlens.jobs.publish import PublishError, publish_tables
@@ -31,7 +31,9 @@ def test_a_load_replaces_tables_and_a_failed_source_keeps_its_old_one(spark, tmp
 
     load(a=["id", "1", "9,9"], b=["id", "2"])
     outcomes = load(a=["code", "x", "y", "too,many"])
-    assert_same_rows(outcomes.drop("error"), [("left", "loaded", 2, 1), ("right", "failed", None, None)])
+    assert_same_rows(
+        outcomes.drop("error"), [("left", "loaded", 2, 1), ("right", "failed", None, None)]
+    )
     left = read_table(spark, str(tmp_path), "left")
     assert left.dtypes == [("code", "string")]
     assert_same_rows(left, [("x",), ("y",)])
@@ -74,7 +76,7 @@ def database(spark, settings, tmp_path):
 def test_reports_can_run_from_published_tables(example, database):
     publish_tables({"customers": example.products}, database)
     publish_tables(example.tables(), database)
-    published = OrderBook(database.read_table)
+    published = database.order_book()
     for name, table in example.tables().items():
         assert published.table(name).dtypes == table.dtypes
         assert_same_rows(published.table(name), table)
@@ -82,6 +84,19 @@ def test_reports_can_run_from_published_tables(example, database):
     assert database.query("SELECT COUNT(*) AS n FROM products").first()[0] == 5
 
 
+def test_rows_doubled_by_a_retried_task_are_written_anew(example, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, table, mode):
+        monkeypatch.undo()
+        write(writer, url, table, mode)
+        write(writer, url, table, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database.replace_table("products", example.products)
+    assert_same_rows(database.read_table("products"), example.products)
+
+
 def test_one_failing_table_does_not_stop_the_others(example, database):
     tables = {"no; such name": example.customers, "products": example.products}
     with pytest.raises(PublishError, match="no; such name"):

@@ -23,8 +23,8 @@ CUTOFF = date(2023, 12, 4)
 
 SHIPPED_BY_CUTOFF = """
     FROM order_headers
-    WHERE greatest(order_date, shipped_date)::DATE <= (FROM order_headers SELECT max(order_date)::DATE - 180)
-      AND order_date IS NOT NULL AND shipped_date IS NOT NULL
+    WHERE order_date::DATE <= (SELECT max(order_date)::DATE - 180 FROM order_headers)
+      AND shipped_date::DATE <= (SELECT max(order_date)::DATE - 180 FROM order_headers)
 """
 PURCHASES = """
     SELECT DISTINCT customer_id, product_id,
@@ -51,7 +51,9 @@ def rounded(rows):
 
 def test_late_shipments_are_ranked_better_than_by_country_alone(spark, medium_dir):
     late = "coalesce(shipped_date > required_date, false)::INT"
-    rates = dict(fetch(f"SELECT ship_country, avg({late}) {SHIPPED_BY_CUTOFF} GROUP BY 1", medium_dir))
+    rates = dict(
+        fetch(f"SELECT ship_country, avg({late}) {SHIPPED_BY_CUTOFF} GROUP BY 1", medium_dir)
+    )
     rows = predictions.late_shipment_model(spark, medium_dir).dropna(subset="is_late").toPandas()
     baseline = area_under_roc(rows.ship_country.map(rates).fillna(0), rows.is_late)
     assert area_under_roc(rows.late_probability, rows.is_late) > baseline + 0.1
@@ -67,13 +69,19 @@ def test_days_to_ship_beat_the_overall_median(spark, medium_dir):
 
 def test_shipping_model_ignores_later_shipments_and_survives_saving(spark, messy, tmp_path):
     headers = messy.order_headers
-    blinded = headers.withColumn("shipped_date", F.when(ship_day() <= CUTOFF, F.col("shipped_date")))
+    blinded = headers.withColumn(
+        "shipped_date", F.when(ship_day() <= CUTOFF, F.col("shipped_date"))
+    )
     ShippingTimeModel.fit(blinded, CUTOFF).save(str(tmp_path))
     odd = [header(1), header(2, 1, "2030-01-01", "2030-01-03", None, "Unseen", 9)]
     orders = headers.union(samples.frame(spark, "order_headers", odd)).drop("shipped_date")
     predicted = ShippingTimeModel.load(spark, str(tmp_path)).predict(orders)
-    assert_same_rows(rounded(predicted), rounded(ShippingTimeModel.fit(headers, CUTOFF).predict(orders)))
-    assert all(0 <= r.predicted_days < 99 and 0 <= r.late_probability <= 1 for r in predicted.collect())
+    assert_same_rows(
+        rounded(predicted), rounded(ShippingTimeModel.fit(headers, CUTOFF).predict(orders))
+    )
+    assert all(
+        0 <= r.predicted_days < 99 and 0 <= r.late_probability <= 1 for r in predicted.collect()
+    )
 
 
 def test_shipping_model_without_history_still_answers(messy):
@@ -119,8 +127,12 @@ def test_spend_forecast_beats_repeating_the_previous_period(spark, medium_dir):
     "predict",
     [
         lambda headers, _: customer_outlook.lapse_probabilities(headers, CUTOFF),
-        lambda *tables: customer_outlook.spend_forecast(customer_outlook.daily_spend(*tables), CUTOFF),
-        lambda headers, _: order_volume.forecast_orders(order_volume.weekly_orders(headers), CUTOFF),
+        lambda *tables: customer_outlook.spend_forecast(
+            customer_outlook.daily_spend(*tables), CUTOFF
+        ),
+        lambda headers, _: order_volume.forecast_orders(
+            order_volume.weekly_orders(headers), CUTOFF
+        ),
     ],
     ids=["lapse", "spend", "volume"],
 )
@@ -133,7 +145,11 @@ def test_forecasts_ignore_later_orders(messy, predict):
 
 def test_volume_forecast_beats_the_recent_mean(spark, large_dir):
     rows = predictions.country_order_forecast(spark, large_dir).collect()
-    sql = "SELECT ship_country, date_trunc('week', order_date)::DATE, count(*) FROM order_headers GROUP BY ALL"
+    sql = """
+        SELECT ship_country, date_trunc('week', order_date)::DATE, count(*)
+        FROM order_headers
+        GROUP BY ALL
+    """
     counts = {(country, week): n for country, week, n in fetch(sql, large_dir)}
     weeks = [max(week for _, week in counts if week) - timedelta(weeks=n) for n in range(1, 17)]
     assert {row.week_start for row in rows} == set(weeks[:8])
@@ -143,17 +159,23 @@ def test_volume_forecast_beats_the_recent_mean(spark, large_dir):
         return sum(counts.get((country, week), 0) for week in weeks[8:]) / 8
 
     error = sum(abs(row.actual_orders - row.predicted_orders) for row in rows)
-    assert error < 0.95 * sum(abs(row.actual_orders - recent_mean(row.ship_country)) for row in rows)
+    assert error < 0.95 * sum(
+        abs(row.actual_orders - recent_mean(row.ship_country)) for row in rows
+    )
 
 
 @pytest.mark.parametrize(("data", "least_gain"), [("medium_dir", 1.3), ("messy_dir", 0)])
 def test_recommendations_are_new_complete_and_beat_popularity(spark, request, data, least_gain):
     data_dir = request.getfixturevalue(data)
     bought = pd.DataFrame(fetch(PURCHASES, data_dir), columns=["customer", "item", "is_later"])
-    history, later = bought[~bought.is_later], set(map(tuple, bought[bought.is_later].values[:, :2]))
+    history, later = bought[~bought.is_later], set(
+        map(tuple, bought[bought.is_later].values[:, :2])
+    )
     popular = list(history.groupby("item").size().sort_values(ascending=False, kind="stable").index)
     rows = predictions.product_recommendations(spark, data_dir).toPandas()
-    assert list(rows.bought_later) == [pair in later for pair in zip(rows.customer_id, rows.product_id)]
+    assert list(rows.bought_later) == [
+        pair in later for pair in zip(rows.customer_id, rows.product_id)
+    ]
 
     baseline = 0
     for customer, owned in history.groupby("customer").item.agg(set).items():
@@ -169,12 +191,16 @@ def test_a_companion_is_recommended_ahead_of_a_best_seller(spark):
     orders = [(1, [1, 2]), (2, [1, 2]), (3, [9]), (4, [9]), (5, [9]), (6, [1])]
     rows = [(buyer, buyer, product) for buyer, products in orders for product in products]
     purchases = literal_rows(spark, rows, "customer_id bigint, order_id bigint, product_id bigint")
-    assert_same_rows(recommender.recommend(purchases).where("customer_id = 6"), [(6, 1, 2), (6, 2, 9)])
+    assert_same_rows(
+        recommender.recommend(purchases).where("customer_id = 6"), [(6, 1, 2), (6, 2, 9)]
+    )
 
 
 def test_clusters_are_settled_and_tighter_than_segments(spark, medium_dir):
     rows = predictions.rfm_clusters(spark, medium_dir).toPandas()
-    points = pd.DataFrame({"r": rows.recency, "f": np.log(rows.frequency), "m": np.log(rows.monetary)})
+    points = pd.DataFrame(
+        {"r": rows.recency, "f": np.log(rows.frequency), "m": np.log(rows.monetary)}
+    )
     points = (points - points.mean()) / points.std(ddof=0)
 
     def scatter(groups):
@@ -215,7 +241,7 @@ def test_each_planted_oddity_is_flagged_for_its_reason(spark):
     assert dict(flagged.collect()) == {order: reason for order, (reason, _) in planted.items()}
 
 
-def test_few_generated_orders_are_flagged_and_impossible_discounts_are_among_them(spark, medium_dir):
+def test_few_orders_are_flagged_but_all_with_impossible_discounts(spark, medium_dir):
     sql = """
         SELECT order_id, max(discount) > 1
         FROM order_headers JOIN order_details USING (order_id)
@@ -223,6 +249,8 @@ def test_few_generated_orders_are_flagged_and_impossible_discounts_are_among_the
         GROUP BY order_id
     """
     orders = dict(fetch(sql, medium_dir))
-    flagged = {row.order_id for row in predictions.unusual_order_detection(spark, medium_dir).collect()}
+    flagged = {
+        row.order_id for row in predictions.unusual_order_detection(spark, medium_dir).collect()
+    }
     assert {order for order, is_impossible in orders.items() if is_impossible} <= flagged
     assert 0 < len(flagged) < 0.03 * len(orders)

@@ -1,5 +1,6 @@
 """Every query with an exact result returns what its plain SQL statement does."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,15 +8,17 @@ import pytest
 from orderlens.jobs.files_to_reports import LoadError
 from orderlens.queries import estimates, predictions
 from orderlens.queries.catalog import all_queries
-from orderlens.queries.support import reference_sql
-from tests.comparison import assert_matches_sql
+from orderlens.queries.support import plain_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 INEXACT_MODULES = (estimates.__name__, predictions.__name__)
 EXACT = [name for name, query in QUERIES.items() if query.__module__ not in INEXACT_MODULES]
+# Between them, these read every generated table.
+END_TO_END = ["files_to_reports", "rfm_segments", "executive_risk_report", "order_updates_merge"]
 CASES = [
     *(("messy_dir", name) for name in EXACT),
-    *(("small_dir", name) for name in EXACT),
+    *(("small_dir", name) for name in END_TO_END),
     *(("empty_dir", name) for name in QUERIES if name != "files_to_reports"),
 ]
 
@@ -23,10 +26,11 @@ CASES = [
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     if name in EXACT:
-        sql = reference_sql("category_revenue" if name == "stored_table_sql" else name)
+        sql = plain_sql("category_revenue" if name == "stored_table_sql" else name)
         assert_matches_sql(result, sql, data_dir)
     else:
         assert result.collect() == []
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,9 @@ def rows(spark, settings):
 def test_tiles_equal_ntile(rows, by):
     orderings = {"a": ("few_values", F.desc_nulls_first), "b": ("spend", F.asc_nulls_last)}
     expected = {
-        name: F.ntile(5).over(Window.partitionBy(*by).orderBy(way(column), F.asc_nulls_last("name")))
+        name: F.ntile(5).over(
+            Window.partitionBy(*by).orderBy(way(column), F.asc_nulls_last("name"))
+        )
         for name, (column, way) in orderings.items()
     }
     assert_same_rows(ranking.with_tiles(rows, orderings, "name", 5, by), rows.withColumns(expected))

@@ -37,9 +37,9 @@ def test_segment_dataset(reports):
 def test_product_dataset(reports):
     assert exported_lines(reports / "top_products_revenue.csv", has_header=True) == [
         "Product Name,Total Revenue",
-        "Bolt,1100.00000000",
-        "Gear,480.00000000",
-        "Nut,71.00500000",
+        "Bolt,1100",
+        "Gear,480",
+        "Nut,71.005",
     ]
 
 
@@ -94,7 +94,9 @@ def test_risk_briefing(reports):
 
 
 def test_chart_datasets(spark, reports):
-    counts = {path.stem: spark.read.parquet(str(path)).count() for path in reports.glob("*.parquet")}
+    counts = {
+        path.stem: spark.read.parquet(str(path)).count() for path in reports.glob("*.parquet")
+    }
     assert counts == {
         "customer_segmentation_map": 6,
         "segment_behavior_profiles": 15,

@@ -22,12 +22,15 @@ def test_worked_example(example):
 
 def test_shipping_later_on_the_due_day_is_late(spark):
     rows = [header(1, 1, "2024-01-01", "2024-01-05", "2024-01-05 09:00:00")]
-    assert shipping.shipping_tallies(frame(spark, "order_headers", rows)).first().late_shipments == 1
+    tallies = shipping.shipping_tallies(frame(spark, "order_headers", rows))
+    assert tallies.first().late_shipments == 1
 
 
 def test_exactly_fifteen_percent_is_a_hotspot(spark):
     rows = shipments("Edge", 3, 20) + shipments("Below", 2, 14) + shipments("Worst", 1, 1)
-    hotspots = shipping.late_hotspots(shipping.shipping_tallies(frame(spark, "order_headers", rows)))
+    hotspots = shipping.late_hotspots(
+        shipping.shipping_tallies(frame(spark, "order_headers", rows))
+    )
     assert_same_rows(hotspots, [(1, "Worst", 1, 1, 100.0), (2, "Edge", 20, 3, 15.0)])
 
 

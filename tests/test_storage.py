@@ -42,7 +42,9 @@ def test_a_failed_write_leaves_the_last_complete_table(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path), "things")
     table.replace(rows(("a", 1)))
     with pytest.raises(PySparkException, match="disk on fire"):
-        table.replace(table.read().withColumn("value", F.raise_error("disk on fire").cast("int")), 5)
+        table.replace(
+            table.read().withColumn("value", F.raise_error("disk on fire").cast("int")), 5
+        )
     assert_same_rows(table.read(), [("a", 1)])
     table.replace(rows(("b", 2)), 5)
     assert_same_rows(table.read(), [("b", 2)])
@@ -54,7 +56,9 @@ def test_upserts_replace_by_key_across_compaction(spark, rows, tmp_path):
     for value, key in enumerate(["a", None, "a", "c"], start=1):
         table.upsert(rows((key, value)))
     assert_same_rows(table.read(), [("a", 3), ("b", 0), ("b", 0), (None, 2), ("c", 4)])
-    assert [commit.is_full for commit in table.commits()] == [True, False, False, True, False, False]
+    assert [commit.is_full for commit in table.commits()] == [
+        True, False, False, True, False, False
+    ]
     assert_same_rows(table.upserted(after=2, up_to=5), [(None, 2), ("a", 3)])
 
 

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderlens.model import ORDER_DETAILS_SCHEMA, ORDER_HEADERS_SCHEMA, ORDER_UPDATES_SCHEMA
 from orderlens.queries import streams
-from orderlens.queries.support import as_doubles, reference_sql
+from orderlens.queries.support import as_doubles, plain_sql
 from orderlens.sources.tables import stream_table
 from orderlens.streaming.account_metrics import AccountMetrics
 from orderlens.streaming.file_ingest import FileIngest, watch_folders
@@ -33,7 +33,9 @@ def few_state_partitions(settings):
         (streams.stream_file_ingest, FileIngest, ["source_lines"]),
     ],
 )
-def test_a_replayed_batch_is_neither_lost_nor_doubled(spark, tmp_path, monkeypatch, query, job, streamed):
+def test_a_replayed_batch_is_neither_lost_nor_doubled(
+    spark, tmp_path, monkeypatch, query, job, streamed
+):
     tables, data, state = messy_tables(seed=2), tmp_path / "data", str(tmp_path / "state")
     tables["source_lines"].sort(key=lambda line: line[1])
     for name in tables.keys() - streamed:
@@ -50,7 +52,7 @@ def test_a_replayed_batch_is_neither_lost_nor_doubled(spark, tmp_path, monkeypat
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
         patch.setattr(job, "store", lambda *arguments: samples.stop(store(*arguments)))
         run_after_landing(1)
-    assert_matches_sql(run_after_landing(2), reference_sql(query.__name__), data)
+    assert_matches_sql(run_after_landing(2), plain_sql(query.__name__), data)
 
 
 def test_the_clock_alone_lists_an_order_and_a_shipment_withdraws_it(spark, tmp_path):
@@ -68,7 +70,9 @@ def test_the_clock_alone_lists_an_order_and_a_shipment_withdraws_it(spark, tmp_p
 
 
 def test_lines_and_headers_wait_for_each_other(spark, tmp_path):
-    job = AccountMetrics(spark, str(tmp_path / "state"), samples.frame(spark, "customers", [(1, "A")]))
+    job = AccountMetrics(
+        spark, str(tmp_path / "state"), samples.frame(spark, "customers", [(1, "A")])
+    )
 
     def metrics_after(order, line):
         land(tmp_path, "order_headers", [order])
