@@ -25,8 +25,8 @@ def cluster_accounts(accounts: DataFrame, clusters: int = 5, seed: int = 1) -> D
     axes = [F.col("recency").cast("double"), F.log("frequency"), F.log("monetary")]
     scales = accounts.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes)))
     means, spreads = scales.first()
-    if None in means:
-        return accounts.withColumn("cluster", F.lit(None).cast("bigint"))
+    if not any(spreads):
+        return accounts.withColumn("cluster", F.lit(1).cast("bigint"))
 
     scaled = [(axis - mean) / (spread or 1) for axis, mean, spread in zip(axes, means, spreads)]
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -218,6 +218,8 @@ def test_few_distinct_accounts_give_few_clusters(spark):
     accounts = literal_rows(spark, rows, "recency bigint, frequency bigint, monetary double")
     clusters = cluster_accounts(accounts).select("monetary", "cluster")
     assert_same_rows(clusters, [(7.0, 1), (50.0, 2), (50.0, 2)])
+    all_alike = cluster_accounts(accounts.where("monetary = 50"))
+    assert_same_rows(all_alike.select("cluster"), [(1,), (1,)])
 
 
 def test_each_planted_oddity_is_flagged_for_its_reason(spark):
