@@ -10,8 +10,8 @@ from orderlens.incremental.account_deltas import AFTER, BEFORE, adjust_totals
 from orderlens.incremental.order_store import OrderChanges, OrderStore
 from orderlens.model import OrderBook
 from orderlens.operators import rfm
-from orderlens.operators.sales import account_totals
-from orderlens.plans.joins import join_null_safe, prefilter, union_all
+from orderlens.operators.sales import account_totals, only_customers, only_orders
+from orderlens.plans.joins import join_null_safe, union_all
 from orderlens.plans.lineage import checkpoint
 from orderlens.sources.stored_table import KeyedTable, StoredTable
 
@@ -51,14 +51,12 @@ class SegmentView:
         sides = union_all(
             rows.withColumn("side", F.lit(side)) for side, rows in zip((BEFORE, AFTER), changes)
         )
-        contributions = account_totals(_only_orders(book, sides), "side")
+        contributions = account_totals(only_orders(book, sides), "side")
         adjusted = checkpoint(adjust_totals(self._totals.read(), contributions))
 
         doubtful = adjusted.where("needs_recount")
         customers = join_null_safe(book.customers, doubtful, ["company_name"], "left_semi")
-        customers = checkpoint(customers.select("customer_id", "company_name"))
-        headers = prefilter(book.order_headers, customers, "customer_id")
-        recounted = account_totals(_only_orders(book.replace(customers=customers), headers))
+        recounted = account_totals(only_customers(book, customers))
         return adjusted.where(~F.col("needs_recount")).drop("needs_recount").unionByName(recounted)
 
 
@@ -74,10 +72,3 @@ def compare_segments(old: DataFrame, new: DataFrame) -> DataFrame:
     earlier = old.select("company_name", now.alias("old_segment"))
     both = join_null_safe(new.drop(*rfm.SCORES), earlier, ["company_name"], "full")
     return both.withColumn("change", change)
-
-
-def _only_orders(book: OrderBook, headers: DataFrame) -> OrderBook:
-    """The book with just these headers, and the lines of other orders dropped at the scan."""
-    headers = checkpoint(headers)
-    details = prefilter(book.order_details, headers, "order_id")
-    return book.replace(order_headers=headers, order_details=details)

@@ -109,26 +109,28 @@ class Baskets:
             .withColumnsRenamed({"left": "product_a", "right": "product_b"})
         )
         proposed = self.small_basket_pairs().unionByName(checkpoint(active_pairs))
+        return proposed.unionByName(self._probe(proposed, passive))
 
-        candidates = proposed.select(*self.scope, *PAIR)
-        in_large = broadcast_if_small(self.large.select(*product).distinct())
+    def frequent_pairs(self, min_orders: int) -> DataFrame:
+        """The pairs in at least `min_orders` baskets, with their exact number of ``orders``."""
+        return _frequent(self.pairs(min_orders), min_orders)
+
+    def _probe(self, proposed: DataFrame, passive: DataFrame) -> DataFrame:
+        """Find the proposed pairs in the large baskets that are passive for either product."""
+        scope = list(self.scope)
+        in_large = broadcast_if_small(self.large.select(*scope, "product_id").distinct())
+        candidates = proposed.select(*scope, *PAIR)
         for side in PAIR:
-            candidates = candidates.join(
-                in_large.toDF(*self.scope, side), [*self.scope, side], "semi"
-            )
+            candidates = candidates.join(in_large.toDF(*scope, side), [*scope, side], "left_semi")
         candidates = checkpoint(candidates.distinct())
 
-        def probe(holder: str, other: str) -> DataFrame:
+        def found_through(holder: str, other: str) -> DataFrame:
             places = passive.withColumnRenamed("product_id", holder)
             contents = self.large.withColumnRenamed("product_id", other)
-            tried = candidates.join(places, [*self.scope, holder])
-            return tried.join(contents, [*basket, other], "left_semi")
+            tried = candidates.join(places, [*scope, holder])
+            return tried.join(contents, [*scope, "order_id", other], "left_semi")
 
-        return proposed.unionByName(union_all([probe(*PAIR), probe(*reversed(PAIR))]).distinct())
-
-    def frequent_pairs(self, min_orders: int) -> DataFrame:
-        """The pairs in at least `min_orders` baskets, with their exact number of ``orders``."""
-        return _frequent(self.pairs(min_orders), min_orders)
+        return found_through(*PAIR).unionByName(found_through(*reversed(PAIR))).distinct()
 
 
 def product_pairs(
@@ -140,10 +142,9 @@ def product_pairs(
     orders = baskets.members().groupBy("product_id").count()
     pairs = join_null_safe(pairs, orders.toDF("product_a", "orders_a"), ["product_a"])
     pairs = join_null_safe(pairs, orders.toDF("product_b", "orders_b"), ["product_b"])
+    observed = F.col("pair_orders").cast("double") * baskets.count()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return pairs.withColumn(
-        "lift", F.col("pair_orders").cast("double") * baskets.count() / by_chance
-    )
+    return pairs.withColumn("lift", observed / by_chance)
 
 
 def frequent_product_sets(
@@ -164,7 +165,7 @@ def frequent_product_sets(
         frequent = checkpoint(_frequent(occurrences, min_orders))
         levels.append(frequent)
         found, set_size = frequent.count(), len(levels) + 1
-        # A set with one more product would have this many frequent subsets, and one more.
+        # A frequent set of k + 1 products has k + 1 frequent subsets of k.
         if found <= set_size:
             break
         lines = occurrences.join(broadcast_if_small(frequent, found), key, "left_semi").select(

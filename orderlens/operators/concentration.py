@@ -21,7 +21,7 @@ from orderlens.operators.accounts import monthly_account_revenue
 from orderlens.operators.sales import account_revenue, purchases
 from orderlens.operators.shipping import late_rates, shipping_tallies
 from orderlens.plans.joins import join_null_safe, union_all
-from orderlens.plans.lineage import checkpoint
+from orderlens.plans.lineage import checkpoint, spool
 from orderlens.plans.ranking import with_running_total
 
 # The percentage of revenue from which an account or a product is a whale.
@@ -103,8 +103,11 @@ def trailing_concentration(
 ) -> DataFrame:
     """Customer concentration for each month with orders, over the `months` ending in it."""
     ages = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
-    periods = checkpoint(
+    # An account has a row per calendar month at most. Gathering these first keeps their copies,
+    # one for each period that they fall into, out of the shuffle.
+    periods = spool(
         monthly_account_revenue(book)
+        .repartition("company_name")
         .withColumn("age", ages)
         .groupBy(F.add_months("month", F.col("age")).alias("month"), "company_name")
         .agg(F.sum("revenue").alias("revenue"), F.min("age").alias("age"))

@@ -99,9 +99,8 @@ def _neighbours_with_hubs(links: DataFrame, hubs: DataFrame, slice_size: int) ->
     touching = checkpoint(touching.select("left", "right").distinct().toDF("circle", "other"))
 
     sizes = circles.groupBy("circle").count().withColumnRenamed("circle", "other")
-    reach = touching.join(sizes, "other").groupBy("circle").agg(
-        (F.sum("count") - 1).alias("neighbours")
-    )
+    all_but_itself = (F.sum("count") - 1).alias("neighbours")
+    reach = touching.join(sizes, "other").groupBy("circle").agg(all_but_itself)
     through_hubs = join_null_safe(circles, reach, ["circle"]).select("product_id", "neighbours")
     through_links_only = (
         links.join(circles, "product_id", "left")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import order_day
 from orderlens.functions.money import line_revenue, times
 from orderlens.model import OrderBook
+from orderlens.plans.joins import prefilter
+from orderlens.plans.lineage import checkpoint
 
 # The columns that grow when a row matches several copies of its partner.
 AMOUNT_COLUMNS = ("revenue", "gross_revenue")
@@ -129,6 +131,21 @@ def purchases(book: OrderBook, buyer: list[str], item: list[str]) -> DataFrame:
     return attach(named, book.products, "product_id", *item)
 
 
+def only_orders(book: OrderBook, headers: DataFrame) -> OrderBook:
+    """The book with just these headers. If they are few, other lines are dropped at the scan."""
+    headers = checkpoint(headers)
+    details = prefilter(book.order_details, headers, "order_id")
+    return book.replace(order_headers=headers, order_details=details)
+
+
+def only_customers(book: OrderBook, customers: DataFrame) -> OrderBook:
+    """The book with just these customers. If they are few, other orders are dropped at the scan."""
+    customers = checkpoint(customers.select("customer_id", "company_name"))
+    headers = book.order_headers.select("order_id", "customer_id", "order_date")
+    narrowed = book.replace(customers=customers)
+    return only_orders(narrowed, prefilter(headers, customers, "customer_id"))
+
+
 def _weigh_by_copies(joined: DataFrame) -> DataFrame:
     copies, present = F.col("copies"), joined.columns
     amounts = {name: times(F.col(name), copies) for name in AMOUNT_COLUMNS if name in present}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.lineage import checkpoint
 
-BROADCAST_ROWS_SETTING = "spark.orderlens.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# The largest frame that may be broadcast, in rows times columns: some tens of megabytes.
+BROADCAST_VALUES_SETTING = "spark.orderlens.broadcastValues"
+DEFAULT_BROADCAST_VALUES = 3_000_000
 
 
 def join_null_safe(
@@ -32,7 +33,7 @@ def join_null_safe(
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a frame of short rows for broadcast if it has few enough; else leave it to a shuffle.
+    """Mark a frame of keys and numbers for broadcast if it is small; else leave it to a shuffle.
 
     Unless the caller knows `row_count`, the frame is checkpointed and counted.
     """
@@ -46,8 +47,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop at the scan the rows that a later inner join with `wanted` would drop anyway.
 
     That only pays if the wanted keys can be broadcast. With more of them, all rows are passed on.
+    `wanted` is counted to find out, so it should be checkpointed.
     """
-    keys = checkpoint(wanted.select(key))
+    keys = wanted.select(key)
     if not _fits_broadcast(keys, keys.count()):
         return rows
     return rows.join(F.broadcast(keys), key, "left_semi")
@@ -69,9 +71,12 @@ def salted_self_join(rows: DataFrame, keys: Sequence[str], item: str, slice_size
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
     left = sized.select(*keys, F.col(item).alias("left"), own_slice)
     right = sized.select(*keys, F.col(item).alias("right"), every_slice)
-    return left.hint("merge").join(right, [*keys, "_slice"]).drop("_slice")
+    # Slices are small going in and large coming out, so they must not be merged by input size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_keys = [*keys, "_slice"]
+    return left.repartition(tasks, *slice_keys).hint("merge").join(right, slice_keys).drop("_slice")
 
 
 def _fits_broadcast(rows: DataFrame, row_count: int) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return row_count <= int(limit)
+    limit = rows.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(DEFAULT_BROADCAST_VALUES))
+    return row_count * len(rows.columns) <= int(limit)

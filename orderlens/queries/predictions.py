@@ -35,10 +35,9 @@ def late_shipment_model(
     """Train and save the shipping model; give each recent order's chance of being late."""
     headers, out_dir = read_order_book(spark, data_dir).order_headers, output_dir(spark, out_dir)
     cutoff = _days_before_latest(headers, SHIPPING_HOLDOUT_DAYS)
-    model = ShippingTimeModel.fit(headers, cutoff)
-    model.save(out_dir)
+    ShippingTimeModel.fit(headers, cutoff).save(out_dir)
+    recent = ShippingTimeModel.load(spark, out_dir).predict(headers.where(order_day() > cutoff))
     outcome = F.when(is_shipped(), is_late()).alias("is_late")
-    recent = model.predict(headers.where(order_day() > cutoff))
     return recent.select("order_id", "ship_country", outcome, "late_probability")
 
 

@@ -18,6 +18,7 @@ URL_SETTING = "spark.orderlens.database.url"
 URL_VARIABLE = "ORDERLENS_DATABASE_URL"
 CONNECTIONS_SETTING = "spark.orderlens.database.connections"
 DEFAULT_CONNECTIONS = 8
+EMBEDDED_CONNECTIONS = 4
 ROWS_PER_TRIP = 10_000
 WRITE_ATTEMPTS = 3
 
@@ -41,7 +42,7 @@ class Database:
         is_single_process = spark.sparkContext.master.split("[")[0] == "local"
         if not url and allow_embedded and is_single_process:
             folder = urlparse(new_work_folder(spark, "database")).path
-            url = f"jdbc:derby:{folder};create=true"
+            return cls(spark, f"jdbc:derby:{folder};create=true", EMBEDDED_CONNECTIONS)
         if not url:
             raise ValueError(f"Set {URL_SETTING} or {URL_VARIABLE} to the database's JDBC address")
         return cls(spark, url, int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))))

@@ -75,7 +75,7 @@ def test_one_large_group_is_ranked_by_many_tasks(spark):
 
 @pytest.mark.parametrize(("limit", "fits"), [("3", True), ("2", False)])
 def test_broadcasts_depend_on_the_counted_size(spark, settings, limit, fits):
-    settings({joins.BROADCAST_ROWS_SETTING: limit})
+    settings({joins.BROADCAST_VALUES_SETTING: limit})
     rows, keys = spark.range(10), spark.range(3)
     assert ("Broadcast" in physical_plan(rows.join(joins.broadcast_if_small(keys), "id"))) == fits
     assert joins.prefilter(rows, keys, "id").count() == (3 if fits else 10)

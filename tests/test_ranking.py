@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.plans import ranking
-from orderlens.plans.joins import BROADCAST_ROWS_SETTING
+from orderlens.plans.joins import BROADCAST_VALUES_SETTING
 from tests.comparison import assert_same_rows
 
 
@@ -42,9 +42,11 @@ def test_tile_formula_for_every_small_group_size(spark, tiles):
     )
 
 
-@pytest.mark.parametrize("broadcast_rows", ["1000", "0"])
-def test_positions_equal_row_number(rows, settings, broadcast_rows):
-    settings({BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("broadcast_values", ["1000", "0"])
+def test_positions_equal_row_number(rows, settings, broadcast_values):
+    settings(
+        {BROADCAST_VALUES_SETTING: broadcast_values, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
     order, group = [F.desc("spend"), F.asc_nulls_last("name")], Window.partitionBy("market")
     assert_same_rows(
         ranking.with_position(rows, order, ["market"]).select("name", "position", "group_size"),
