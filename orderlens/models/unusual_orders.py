@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import gross_amount, line_revenue
+from orderlens.functions.money import gross_amount, revenue_of_lines
 from orderlens.model import OrderBook
 from orderlens.plans.joins import broadcast_if_small, join_null_safe
 from orderlens.plans.lineage import spool
@@ -42,7 +42,7 @@ def order_signals(book: OrderBook) -> DataFrame:
         .groupBy("order_id", "category_id")
         .agg(
             F.count("*").alias("lines"),
-            F.sum(line_revenue()).alias("revenue"),
+            revenue_of_lines().alias("revenue"),
             F.sum(F.abs(gross_amount().cast("double"))).alias("value"),
             F.max(price_gap).alias("price"),
             F.max(F.abs("discount").cast("double")).alias("discount"),

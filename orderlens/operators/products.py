@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import with_order_month
-from orderlens.functions.money import line_revenue, minus
+from orderlens.functions.money import minus, revenue_of_lines
 from orderlens.functions.ratios import percent
 from orderlens.model import OrderBook
 from orderlens.operators.sales import attach, line_totals, order_totals, product_sales
@@ -110,7 +110,7 @@ def outage_exposure(details: DataFrame) -> DataFrame:
     own_lines = (
         lines.where(F.col("product_id").isNotNull())
         .groupBy("order_id", "product_id")
-        .agg(F.sum(line_revenue()).alias("own_revenue"))
+        .agg(revenue_of_lines().alias("own_revenue"))
     )
     exposure = (
         join_null_safe(own_lines, orders, ["order_id"])

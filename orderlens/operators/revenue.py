@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_day
-from orderlens.functions.money import gross_amount, line_revenue, times
+from orderlens.functions.money import gross_amount, revenue_of_lines, times
 from orderlens.model import OrderBook
 from orderlens.operators import sales
 from orderlens.plans.joins import join_null_safe
@@ -49,7 +49,7 @@ def revenue_reconciliation(book: OrderBook) -> DataFrame:
         .groupBy("order_id")
         .agg(F.zeroifnull(F.sum("copies")).alias("customer_matches"))
     )
-    amounts = F.zeroifnull(F.sum(line_revenue()))
+    amounts = F.zeroifnull(revenue_of_lines())
     lines = (
         join_null_safe(book.order_details, orders, ["order_id"], "left")
         .groupBy("product_id", "customer_matches")

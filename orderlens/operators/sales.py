@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_day
-from orderlens.functions.money import line_revenue, times
+from orderlens.functions.money import line_revenue, revenue_of_lines, times
 from orderlens.model import OrderBook
 from orderlens.plans.joins import prefilter
 from orderlens.plans.lineage import checkpoint
@@ -34,7 +34,7 @@ def attach(sales: DataFrame, table: DataFrame, key: str, *attributes: str) -> Da
 
 def order_totals(details: DataFrame, *more_totals: Column) -> DataFrame:
     """The ``revenue`` of each order id that has lines."""
-    return details.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"), *more_totals)
+    return details.groupBy("order_id").agg(revenue_of_lines().alias("revenue"), *more_totals)
 
 
 def order_listings(headers: DataFrame, *by: str | Column) -> DataFrame:
@@ -110,7 +110,7 @@ def account_revenue(book: OrderBook, *by: str) -> DataFrame:
 def line_totals(details: DataFrame) -> DataFrame:
     """Each product id's ``line_count`` and ``revenue``, whether or not the orders are known."""
     return details.groupBy("product_id").agg(
-        F.count("*").alias("line_count"), F.sum(line_revenue()).alias("revenue")
+        F.count("*").alias("line_count"), revenue_of_lines().alias("revenue")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_day
-from orderlens.functions.money import line_revenue
+from orderlens.functions.money import revenue_of_lines
 from orderlens.incremental.account_deltas import AFTER, BEFORE, adjust_totals
 from orderlens.operators import rfm
 from orderlens.operators.sales import order_sales, summarise_accounts
@@ -35,7 +35,7 @@ class AccountMetrics(StreamJob):
             "order_id", F.lit(True).alias("is_header"), "customer_id", order_day().alias("day")
         )
         line_parts = details.select(
-            "order_id", F.lit(False).alias("is_header"), line_revenue().alias("revenue")
+            "order_id", F.lit(False).alias("is_header"), "unit_price", "quantity", "discount"
         )
         return union_all([header_parts, line_parts])
 
@@ -43,7 +43,7 @@ class AccountMetrics(StreamJob):
         parts = rows.groupBy("order_id", "is_header", "customer_id").agg(
             F.count("*").alias("copies"),
             F.max("day").alias("last_order_day"),
-            F.sum("revenue").alias("revenue"),
+            revenue_of_lines().alias("revenue"),
         )
         self._held.append(parts.withColumn("batch", F.lit(batch).cast("bigint")), batch)
         if not self._totals.has_batch(batch):

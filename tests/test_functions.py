@@ -23,6 +23,22 @@ def test_revenue_keeps_every_digit_of_the_largest_line(spark):
     assert revenue == Decimal(f"{99999999999999 * 2147483647 * 109999}e-8")
 
 
+def test_fast_revenue_sum_equals_the_decimal_sum_at_every_magnitude(spark):
+    def digits(seed, most):
+        """A number of any sign with up to `most` digits, now and then null."""
+        size = f"bigint(pow(10, pmod(hash(id, {seed}), {most + 1})))"
+        return f"nullif(xxhash64(id, {seed}) % {size}, 3)"
+
+    lines = spark.range(200_000).selectExpr(
+        "id div 3 AS order_id",
+        f"CAST({digits(1, 14)} * 0.0001 AS DECIMAL(14, 4)) AS unit_price",
+        f"int({digits(2, 9)}) AS quantity",
+        f"CAST({digits(3, 5)} * 0.0001 AS DECIMAL(5, 4)) AS discount",
+    )
+    agree = money.revenue_of_lines().eqNullSafe(F.sum(money.line_revenue())).alias("agree")
+    assert lines.rollup("order_id").agg(agree).agg(F.bool_and("agree")).first()[0]
+
+
 @pytest.mark.parametrize(
     ("value", "copies", "expected"),
     [
