@@ -43,6 +43,6 @@ def markdown_row(*cells: Column | str) -> Column:
     return text("| ", F.concat_ws(" | ", *(text(cell) for cell in cells)), " |")
 
 
-def markdown_header(*titles: str) -> list[Column]:
+def markdown_header(*titles: str) -> list[str]:
     """The two lines that open a left-aligned Markdown table."""
-    return [markdown_row(*titles), markdown_row(*[":---"] * len(titles))]
+    return [f"| {' | '.join(cells)} |" for cells in (titles, [":---"] * len(titles))]

@@ -7,6 +7,7 @@ than 38 digits; the casts below keep every intermediate within that limit.
 
 from __future__ import annotations
 
+import functools
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -27,6 +28,7 @@ def line_revenue() -> Column:
     return gross_amount() * (1 - F.col("discount").cast(DISCOUNT_TYPE))
 
 
+@functools.cache
 def revenue_of_lines() -> Column:
     """Aggregate: exactly ``sum(line_revenue())``, at half the cost.
 

@@ -13,7 +13,7 @@ from orderlens.sources.exports import ExportFolder
 
 
 def validate_orders(book: OrderBook, folder: ExportFolder) -> DataFrame:
-    """Write each table's valid rows unchanged, and the rest to ``<table>_quarantine``.
+    """Write each table's rows to ``<table>_valid``, unchanged, or else to ``<table>_quarantine``.
 
     Returns the number of rows written per ``table_name`` and ``outcome``, zeros included.
     """
@@ -23,7 +23,7 @@ def validate_orders(book: OrderBook, folder: ExportFolder) -> DataFrame:
     def validate(name: str) -> list[tuple[str, str, int]]:
         judged = book.table(name).withColumn("outcome", outcome(faults[name]))
         is_valid = F.col("outcome") == VALID
-        valid_rows = folder.write_parquet(name, judged.where(is_valid).drop("outcome"))
+        valid_rows = folder.write_parquet(f"{name}_valid", judged.where(is_valid).drop("outcome"))
         folder.write_parquet(f"{name}_quarantine", judged.where(~is_valid))
         quarantine = folder.read_parquet(spark, f"{name}_quarantine")
         counts = dict(quarantine.groupBy("outcome").count().collect()) | {VALID: valid_rows}

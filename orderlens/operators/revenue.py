@@ -1,12 +1,12 @@
-"""Revenue as a whole: subtotals by market and period, and why its two totals differ."""
+"""Revenue as a whole: its subtotals, why it changed, and why its two totals differ."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import order_day
-from orderlens.functions.money import gross_amount, revenue_of_lines, times
+from orderlens.functions.dates import latest_order_day, order_day
+from orderlens.functions.money import gross_amount, minus, revenue_of_lines, times
 from orderlens.model import OrderBook
 from orderlens.operators import sales
 from orderlens.plans.joins import join_null_safe
@@ -39,6 +39,46 @@ def revenue_rollup(headers: DataFrame, details: DataFrame) -> DataFrame:
     return subtotals.select("level", *keys, "orders", "gross_revenue", "net_revenue")
 
 
+def revenue_bridge(book: OrderBook, days: int = 365) -> DataFrame:
+    """How accounts that were won, grew, shrank or were lost lead from one period to the next.
+
+    Periods of `days` are counted back from the latest order day, so the newest one is complete.
+    """
+    latest = latest_order_day(book.order_headers)
+    age = F.floor(F.datediff(latest, order_day()) / days).cast("int")
+    headers = book.order_headers.dropna(subset="order_date").withColumn("age", age)
+
+    def on_side(closing: bool, value: Column) -> Column:
+        return F.when(F.col("is_closing") == closing, value)
+
+    # An account's revenue closes its own period and opens the next one.
+    accounts = (
+        sales.account_revenue(book.replace(order_headers=headers), "age")
+        .withColumn("is_closing", F.explode(F.lit([True, False])))
+        .withColumn("age", F.col("age") - (~F.col("is_closing")).cast("int"))
+        .where(F.col("age") >= 0)
+        .groupBy("age", "company_name")
+        .agg(
+            F.sum(on_side(False, F.zeroifnull("revenue"))).alias("opening"),
+            F.sum(on_side(True, F.zeroifnull("revenue"))).alias("closing"),
+        )
+    )
+    opening, closing = F.col("opening"), F.col("closing")
+    steps = {
+        "opening_revenue": opening,
+        "won": F.when(opening.isNull(), closing),
+        "grown": F.when(closing > opening, minus(closing, opening)),
+        "shrunk": F.when(closing < opening, minus(closing, opening)),
+        "lost": F.when(closing.isNull(), -opening),
+        "closing_revenue": closing,
+    }
+    return (
+        accounts.groupBy("age")
+        .agg(*(F.zeroifnull(F.sum(step)).alias(name) for name, step in steps.items()))
+        .select(F.date_sub(latest, F.col("age") * days).alias("period_end"), *steps)
+    )
+
+
 def revenue_reconciliation(book: OrderBook) -> DataFrame:
     """Trace every order line to what it joins, and count its amount as each report would."""
     customers = sales.count_copies(book.customers, "customer_id").dropna()

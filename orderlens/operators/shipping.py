@@ -1,7 +1,7 @@
 """Where shipping is slow or late.
 
-Every analysis first counts orders per country and day, lag or week. Its windows then hold one row
-per calendar day at most, however many of the orders a single country takes.
+Every analysis first counts orders per country and day, lag or carrier. Its windows then hold only
+those counts, however many of the orders a single country takes.
 """
 
 from __future__ import annotations
@@ -90,6 +90,31 @@ def late_hotspots(tallies: DataFrame, min_rate: float = HOTSPOT_RATE) -> DataFra
     return hotspots.select(F.row_number().over(worst_first).cast("bigint").alias("position"), "*")
 
 
+def carrier_scorecard(headers: DataFrame, min_shipments: int = 30) -> DataFrame:
+    """Each carrier's speed, lateness and freight per country, against that country's best.
+
+    ``avoidable_late`` is how many of its late shipments the most punctual carrier there would have
+    saved. Only a known carrier with `min_shipments` or more can set that standard.
+    """
+    shipments, late = F.col("shipments"), F.col("late_shipments")
+    routes = (
+        headers.where(is_shipped())
+        .groupBy("ship_country", "ship_via")
+        .agg(
+            F.count("*").alias("shipments"),
+            F.avg(days_to_ship()).alias("avg_days_to_ship"),
+            F.avg(F.col("freight").cast("double")).alias("avg_freight"),
+            F.count_if(is_late()).alias("late_shipments"),
+        )
+        .withColumn("late_rate", percent(late, shipments))
+    )
+    is_proven = F.col("ship_via").isNotNull() & (shipments >= min_shipments)
+    best_rate = F.min(F.when(is_proven, routes.late_rate)).over(Window.partitionBy("ship_country"))
+    excess = F.col("late_rate") - F.col("best_late_rate")
+    avoidable = F.when(excess < 0, 0.0).otherwise(excess * shipments / 100)
+    return routes.withColumn("best_late_rate", best_rate).withColumn("avoidable_late", avoidable)
+
+
 def weekly_shipments(headers: DataFrame) -> DataFrame:
     """Each country's ``shipments`` and ``late_shipments`` per week. Works on a stream too."""
     return _shipments_per(headers, week_start(ship_day()).alias("week_start"))

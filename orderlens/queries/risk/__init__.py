@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs.report_run import export_risk_briefing, run_reports
+from orderlens.model import OrderBook
 from orderlens.operators import concentration, identity
 from orderlens.operators.products import outage_exposure, product_revenue
 from orderlens.operators.shipping import shipping_tallies
@@ -24,8 +25,9 @@ def executive_risk_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the Markdown risk briefing, and return the data lines of its sections."""
-    tallies = shipping_tallies(read_order_book(spark, data_dir).order_headers)
-    lines = checkpoint(risk_lines(*_accounts_and_products(spark, data_dir), tallies))
+    book = read_order_book(spark, data_dir)
+    tallies = shipping_tallies(book.order_headers)
+    lines = checkpoint(risk_lines(*_accounts_and_products(spark, book), tallies))
     export_risk_briefing(export_folder(spark, out_dir), lines)
     return lines
 
@@ -52,7 +54,8 @@ def concentration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_whales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and products that each bring at least a tenth of revenue."""
-    dimensions = concentration.revenue_dimensions(*_accounts_and_products(spark, data_dir))
+    book = read_order_book(spark, data_dir)
+    dimensions = concentration.revenue_dimensions(*_accounts_and_products(spark, book))
     return as_doubles(concentration.whales(dimensions))
 
 
@@ -92,8 +95,7 @@ def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(identity.account_groups(read_order_book(spark, data_dir)))
 
 
-def _accounts_and_products(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _accounts_and_products(spark: SparkSession, book: OrderBook) -> list[DataFrame]:
     """Account spend and product revenue, each computed once for the many figures drawn from it."""
-    book = read_order_book(spark, data_dir)
     frames = [concentration.account_spend(book), product_revenue(book)]
     return map_concurrently(spark, checkpoint, frames)

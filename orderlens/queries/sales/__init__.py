@@ -45,8 +45,6 @@ def customer_top_products(
 ) -> DataFrame:
     """One account's five main products and their wallet shares; by default the largest one's."""
     book = read_order_book(spark, data_dir)
-    if company_name is None:
-        company_name = accounts.leading_account(book)
     return as_doubles(accounts.customer_top_products(book, company_name))
 
 
@@ -59,8 +57,9 @@ def revenue_quantity_data(
     spark: SparkSession, data_dir: str, company_name: str | None = None
 ) -> DataFrame:
     """The overall best sellers beside the units that one account buys, on one product axis."""
-    best_sellers = products.top_products(products.product_revenue(read_order_book(spark, data_dir)))
-    account_products = customer_top_products(spark, data_dir, company_name)
+    book = read_order_book(spark, data_dir)
+    best_sellers = products.top_products(products.product_revenue(book))
+    account_products = accounts.customer_top_products(book, company_name)
     return as_doubles(charts.revenue_quantity_data(best_sellers, account_products))
 
 
@@ -73,3 +72,8 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by country, year and month with subtotals, before and after discount."""
     book = read_order_book(spark, data_dir)
     return as_doubles(revenue.revenue_rollup(book.order_headers, book.order_details))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in revenue, split over won, grown, shrunk and lost accounts."""
+    return as_doubles(revenue.revenue_bridge(read_order_book(spark, data_dir)))

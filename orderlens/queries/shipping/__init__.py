@@ -51,6 +51,11 @@ def shipping_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.lag_percentiles(read_order_book(spark, data_dir).order_headers)
 
 
+def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's record per country, and the late shipments that the best one would avoid."""
+    return shipping.carrier_scorecard(read_order_book(spark, data_dir).order_headers)
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily backlog of open and overdue orders."""
     return shipping.open_order_backlog(read_order_book(spark, data_dir).order_headers)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.labels import markdown_header
 from orderlens.plans.joins import union_all
+from orderlens.plans.literals import literal_rows
 
 
 @dataclass(frozen=True)
@@ -34,32 +35,27 @@ def section_lines(name: str, rows: DataFrame, position: Column, line: Column) ->
 
 def render(outline: Sequence[str | Section], data_lines: DataFrame) -> DataFrame:
     """Fill an outline with `section_lines`, which are read twice, and order the result."""
-    slots = {part.name: slot for slot, part in enumerate(outline) if isinstance(part, Section)}
-    slot_of_section = F.map_from_arrays(F.lit(list(slots)), F.lit(list(slots.values())))
-    data = data_lines.select(
-        slot_of_section[F.col("section")].alias("slot"),
-        "position",
-        "line",
-        F.lit(True).alias("is_data"),
+    names = [part.name if isinstance(part, Section) else "" for part in outline]
+    data = data_lines.withColumns(
+        {"slot": F.array_position(F.lit(names), F.col("section")), "is_data": F.lit(True)}
     )
-
-    fixed_lines = [
-        F.struct(F.lit(slot).alias("slot"), F.lit(position).alias("position"), line.alias("line"))
-        for slot, part in enumerate(outline)
-        for position, line in enumerate(_fixed_lines(part))
-    ]
-    fixed = (
-        data_lines.agg(F.collect_set("section").alias("filled_sections"))
-        .select(F.inline(F.array(*fixed_lines)), F.lit(False).alias("is_data"))
-        .dropna(subset="line")
+    fixed = literal_rows(
+        data_lines.sparkSession,
+        _fixed_lines(outline),
+        "slot bigint, position bigint, line string, section string, needs_data boolean",
     )
-    return union_all([data, fixed]).orderBy("slot", "is_data", "position").select("line", "is_data")
-
-
-def _fixed_lines(part: str | Section) -> list[Column]:
-    """The lines that a part adds by itself; those that don't apply are null."""
-    if isinstance(part, str):
-        return [F.lit(part)]
-    is_filled = F.array_contains("filled_sections", part.name)
-    header = markdown_header(*part.columns) if part.columns else []
-    return [*(F.when(is_filled, line) for line in header), F.when(~is_filled, part.if_empty)]
+    has_data = F.array_contains(data_lines.agg(F.collect_set("section")).scalar(), F.col("section"))
+    shown = fixed.where(F.col("section").isNull() | (F.col("needs_data") == has_data))
+    lines = union_all([data, shown.withColumn("is_data", F.lit(False))])
+    return lines.orderBy("slot", "is_data", "position").select("line", "is_data")
+
+
+def _fixed_lines(outline: Sequence[str | Section]) -> Iterator[tuple]:
+    for slot, part in enumerate(outline, start=1):
+        if isinstance(part, str):
+            yield slot, 0, part, None, None
+            continue
+        yield slot, 0, part.if_empty, part.name, False
+        if part.columns:
+            for position, line in enumerate(markdown_header(*part.columns)):
+                yield slot, position, line, part.name, True

@@ -51,7 +51,9 @@ def _heading() -> Column:
     return text(F.upper("segment"), " (", F.col("customers"), " Companies)")
 
 
-def _segment_blocks(segments: DataFrame, opening: Sequence[Column], member: Column) -> DataFrame:
+def _segment_blocks(
+    segments: DataFrame, opening: Sequence[Column | str], member: Column
+) -> DataFrame:
     """Per segment, in ``slot`` order: the opening lines, a line per member, and a blank line."""
     members = segments.select(
         "segment",
@@ -61,11 +63,7 @@ def _segment_blocks(segments: DataFrame, opening: Sequence[Column], member: Colu
         member.alias("line"),
         F.lit(True).alias("is_data"),
     )
-    frame_lines = [*enumerate(opening), (len(opening) + 1, F.lit(""))]
-    frame = F.array(
-        *(F.struct(F.lit(i).alias("slot"), line.alias("line")) for i, line in frame_lines)
-    )
-    frames = segment_counts(segments).select(
-        "segment", F.inline(frame), F.lit(False).alias("is_data")
-    )
-    return union_all([members, frames])
+    # The null holds the members' slot.
+    frame = F.posexplode(F.array(*map(F.lit, [*opening, None, ""]))).alias("slot", "line")
+    frames = segment_counts(segments).select("segment", frame, F.lit(False).alias("is_data"))
+    return union_all([members, frames.dropna(subset="line")])

@@ -105,7 +105,8 @@ class _Dirt(random.Random):
             self.or_null(self.later(ordered, -1, 14)),
             self.or_null(self.later(ordered, -2, 8), 0.15),
             self.choice(COUNTRIES),
-            self.choice([1, 2, None]),
+            self.choice([1, 1, 2, None]),
+            self.choice(["4.5", "12.3456", None]),
         )
 
     def order_headers(self):

@@ -63,10 +63,10 @@ def stop(*_arguments, **_options):
 
 
 def header(
-    order_id, customer_id=None, ordered=None, due=None, shipped=None, country=None, via=None
+    order_id, buyer=None, ordered=None, due=None, shipped=None, country=None, via=None, freight=None
 ):
     """A row of order_headers."""
-    return order_id, customer_id, ordered, due, shipped, via, None, country
+    return order_id, buyer, ordered, due, shipped, via, freight, country
 
 
 def update(update_id, changed_at, order):

@@ -63,7 +63,7 @@ def test_validation_keeps_every_row_exactly_once(spark, example, tmp_path):
         validate_orders(example, folder)
     quarantine = folder.read_parquet(spark, "order_headers_quarantine")
     assert_same_rows(quarantine.select("order_id", "outcome"), [(108, "shipped_before_ordered")])
-    both = folder.read_parquet(spark, "order_headers").union(quarantine.drop("outcome"))
+    both = folder.read_parquet(spark, "order_headers_valid").union(quarantine.drop("outcome"))
     assert_same_rows(both, example.order_headers)
 
 
