@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the CSV folders of a manifest into stored tables."""
     manifest = _read_manifest(spark, options.manifest)
-    open_folder = partial(CsvFolder.read, spark)
+    open_folder = partial(CsvFolder.read, spark, multiline=options.multiline)
     outcomes = load_tables(spark, manifest, open_folder, options.tables, EXACT_TYPES)
     _show(outcomes)
     return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
@@ -65,7 +65,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV folders of a manifest, then write all reports from them."""
     manifest = _read_manifest(spark, options.manifest)
     reports = ExportFolder(options.output, options.single_file)
-    open_folder = partial(CsvFolder.read, spark)
+    open_folder = partial(CsvFolder.read, spark, multiline=options.multiline)
     _show(load_and_report(spark, manifest, open_folder, options.tables, reports).artifacts)
 
 
@@ -100,26 +100,27 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *required: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(
-            command.__name__, help=command.__doc__, description=command.__doc__
-        )
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         for name in required:
             sub.add_argument(f"--{name}", required=True, help=_OPTIONS[name])
         return sub
 
-    add(load, "manifest", "tables")
-    add(publish, "input")
-    bucketing = add(bucket, "input", "schema")
-    bucketing.add_argument("--buckets", type=int, required=True, help="about one per GB of lines")
-
-    reporting, running = add(report, "output"), add(run, "manifest", "tables", "output")
+    loading, reporting = add(load, "manifest", "tables"), add(report, "output")
+    running = add(run, "manifest", "tables", "output")
+    for sub in (loading, running):
+        sub.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    for sub in (reporting, running):
+        sub.add_argument("--single-file", action="store_true", help="one part file per artifact")
     source = reporting.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help=_OPTIONS["input"])
     source.add_argument("--schema", help=_OPTIONS["schema"])
     source.add_argument("--from-database", action="store_true", help="read the configured database")
-    for sub in (reporting, running):
-        sub.add_argument("--single-file", action="store_true", help="one part file per artifact")
+
+    add(publish, "input")
+    bucketing = add(bucket, "input", "schema")
+    bucketing.add_argument("--buckets", type=int, required=True, help="about one per GB of lines")
 
     free_form, named = add(sql, "input"), add(query, "input")
     free_form.add_argument("text", help="the SQL text")

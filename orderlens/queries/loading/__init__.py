@@ -66,9 +66,9 @@ def csv_export_round_trip(
         "country": "Country",
     }
     customers = read_order_book(spark, data_dir).customers.select(*headers)
-    folder = export_folder(spark, out_dir)
-    folder.write_csv("customer_list", customers, headers)
-    return folder.read_csv(spark, "customer_list", customers.schema)
+    titled, folder = customers.withColumnsRenamed(headers), export_folder(spark, out_dir)
+    folder.write_csv("customer_list", titled)
+    return folder.read_csv(spark, "customer_list", titled.schema).toDF(*headers)
 
 
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:

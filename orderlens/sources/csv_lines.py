@@ -23,21 +23,23 @@ from orderlens.functions.csv_fields import (
 )
 from orderlens.plans.joins import broadcast_if_small
 from orderlens.plans.lineage import spool
-from orderlens.plans.ranking import number_runs
+from orderlens.plans.ranking import number_runs, with_position
 
 SOURCE_LINES_SCHEMA = "file_name string, line_no bigint, folder string, line_text string"
 
 # The type of a column that has no value at all.
 EMPTY_COLUMN_TYPE = "double"
 
+_FILE = ("folder", "file_name")
+
 
 def text_blocks(text: DataFrame, folder: str) -> DataFrame:
     """Tag the rows of a text scan, batch or stream, with the file and block they come from."""
+    # Spark gives the name percent-encoded, in which a plus sign stands for itself.
+    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return text.select(
         F.lit(folder).alias("folder"),
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(
-            "file_name"
-        ),
+        F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
@@ -45,7 +47,7 @@ def text_blocks(text: DataFrame, folder: str) -> DataFrame:
 
 def number_lines(blocks: DataFrame) -> DataFrame:
     """Turn `text_blocks` into source lines. A large file stays split over many tasks."""
-    numbered = number_runs(blocks, F.col("block_start"), ["folder", "file_name"], spool)
+    numbered = number_runs(blocks, F.col("block_start"), _FILE, spool)
     return numbered.select("file_name", F.col("position").alias("line_no"), "folder", "line_text")
 
 
@@ -54,6 +56,29 @@ def read_source_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(text_blocks(spark.read.text(path), path))
 
 
+def join_broken_records(lines: DataFrame) -> DataFrame:
+    """Make one line of each record that has line breaks in quoted fields, under its first number.
+
+    Such a record starts and ends on a line with an odd number of quotes, so only those lines are
+    paired up and files stay splittable. This is for files whose quotes are all balanced.
+    """
+    is_edge = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    edges = with_position(lines.where(is_edge).drop("line_text"), [F.asc("line_no")], _FILE)
+    parts = broadcast_if_small(
+        edges.groupBy(*_FILE, F.ceil(F.col("position") / 2))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .select(*_FILE, "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = (
+        lines.join(parts, [*_FILE, "line_no"])
+        .groupBy(*_FILE, "first")
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
+        .withColumnRenamed("first", "line_no")
+    )
+    return lines.join(parts, [*_FILE, "line_no"], "left_anti").unionByName(records)
+
+
 def folder_headers(lines: DataFrame) -> DataFrame:
     """Each ``folder`` with its ``header``: the field names on line 1 of its first file."""
     first_lines = lines.where(F.col("line_no") == 1)
@@ -166,10 +191,15 @@ class CsvFolder:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS
+        cls,
+        spark: SparkSession,
+        path: str,
+        missing_tokens: Sequence[str] = MISSING_TOKENS,
+        multiline: bool = False,
     ) -> CsvFolder:
-        """Open a CSV file, or a folder of them, on the file system."""
-        return cls.open(read_source_lines(spark, path), path, missing_tokens)
+        """Open a CSV file or a folder of them. With `multiline`, quoted fields may span lines."""
+        lines = read_source_lines(spark, path)
+        return cls.open(join_broken_records(lines) if multiline else lines, path, missing_tokens)
 
     def rejected_lines(self) -> DataFrame:
         """The lines that the table leaves out for having too many fields."""
@@ -211,7 +241,8 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, leniently. Without `types`, they are inferred."""
-    folder = CsvFolder.read(spark, path, missing_tokens)
+    folder = CsvFolder.read(spark, path, missing_tokens, multiline)
     return folder.typed_rows() if types is None else folder.rows(types)

@@ -43,10 +43,10 @@ class ExportFolder:
         return self._write(titled, f"{name}.csv", "csv", {**CSV_DIALECT, "emptyValue": ""})
 
     def read_csv(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
-        """Read ``<name>.csv`` back by column position. Empty text comes back as null."""
+        """Read ``<name>.csv`` back; its header must match `schema`. Empty text becomes null."""
         # Naming the line end keeps carriage returns inside quoted fields as they are.
-        reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, lineSep="\n")
-        return reader.csv(child(self.path, f"{name}.csv"))
+        reader = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep="\n")
+        return reader.csv(child(self.path, f"{name}.csv"), schema, enforceSchema=False)
 
     def write_parquet(self, name: str, rows: DataFrame) -> int:
         """Write ``<name>.parquet``."""

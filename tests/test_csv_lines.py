@@ -118,3 +118,12 @@ def test_a_file_with_a_byte_order_mark_is_read(spark, tmp_path):
     rows = read_csv(spark, str(path), {"id": "int", "d": "date"})
     assert rows.dtypes == [("id", "int"), ("a", "string"), ("d", "date")]
     assert rows.agg(F.count("id"), F.count("d")).first() == (5, 2)
+
+
+def test_records_with_line_breaks_are_rejoined_across_file_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    notes = ["plain", "two\nlines", '\n"quoted"\n\nafter a gap,\n', 'one " quote']
+    rows = [(n, notes[n % 4], notes[n // 4 % 4]) for n in range(80)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "first", "second"), *rows])
+    assert_same_rows(read_csv(spark, str(tmp_path), multiline=True), rows)
