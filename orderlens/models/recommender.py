@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import order_day
 from orderlens.operators.baskets import Baskets, both_directions
+from orderlens.operators.sales import lines_to_join
 from orderlens.plans.joins import broadcast_if_small, join_null_safe, union_all
 from orderlens.plans.lineage import spool
 from orderlens.plans.ranking import top_k_per_group, with_position
@@ -25,14 +25,14 @@ PRIOR_ORDERS = 10
 
 
 def purchase_log(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Each line's ``order_id`` and ``product_id``, with its ``customer_id`` and ``order_day``."""
-    orders = headers.select("order_id", "customer_id", order_day().alias("order_day"))
-    lines = details.select("order_id", "product_id").dropna()
-    return lines.join(orders.dropna().distinct(), "order_id")
+    """The ``order_id``, ``product_id`` and ``customer_id`` of everything bought in these orders."""
+    lines = lines_to_join(details, headers).select("order_id", "product_id").dropna()
+    return lines.join(headers.select("order_id", "customer_id").dropna().distinct(), "order_id")
 
 
 def recommend(purchases: DataFrame, n: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For every customer of a `purchase_log`, the `n` best products it hasn't bought."""
+    purchases = spool(purchases)
     owned = spool(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
     votes = owned.join(_companions(purchases, neighbours), "product_id").select(
         "customer_id",

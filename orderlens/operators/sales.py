@@ -21,6 +21,9 @@ from orderlens.plans.lineage import checkpoint
 AMOUNT_COLUMNS = ("revenue", "gross_revenue")
 COUNT_COLUMNS = ("quantity", "line_count")
 
+# The number of header rows per order id up to which lines are joined one by one.
+MANY_HEADERS = 10
+
 
 def count_copies(table: DataFrame, *columns: str | Column) -> DataFrame:
     """The distinct values of `columns`, each with its number of ``copies``."""
@@ -114,11 +117,24 @@ def line_totals(details: DataFrame) -> DataFrame:
     )
 
 
+def lines_to_join(details: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines with their two ids, ``quantity`` and ``revenue``, safe to join to these headers.
+
+    A line is repeated for each header that it meets. If some order has many, each order's lines are
+    first summed per product; otherwise that extra shuffle of the largest table is saved.
+    """
+    per_order = count_copies(headers.dropna(subset="order_id"), "order_id")
+    if per_order.where(F.col("copies") > MANY_HEADERS).isEmpty():
+        return details.select("order_id", "product_id", "quantity", line_revenue().alias("revenue"))
+    return details.groupBy("order_id", "product_id").agg(
+        F.sum("quantity").alias("quantity"), revenue_of_lines().alias("revenue")
+    )
+
+
 def product_sales(headers: DataFrame, details: DataFrame, *by: str) -> DataFrame:
     """The ``quantity`` and ``revenue`` of each product id, split by header columns."""
-    lines = details.select("order_id", "product_id", "quantity", line_revenue().alias("revenue"))
     return (
-        attach(lines, headers, "order_id", *by)
+        attach(lines_to_join(details, headers), headers, "order_id", *by)
         .groupBy(*by, "product_id")
         .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
     )

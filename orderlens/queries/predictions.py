@@ -82,11 +82,13 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products for each customer as of 90 days ago, and whether it bought them since."""
     book = read_order_book(spark, data_dir)
-    is_history = F.col("order_day") <= _days_before_latest(book.order_headers, HORIZON_DAYS)
-    purchases = spool(recommender.purchase_log(book.order_headers, book.order_details))
-    later = purchases.where(~is_history).select("customer_id", "product_id").distinct()
+    headers, details = book.order_headers, book.order_details
+    is_history = order_day() <= _days_before_latest(headers, HORIZON_DAYS)
+    history = recommender.purchase_log(headers.where(is_history), details)
+    later = recommender.purchase_log(headers.where(~is_history), details)
+    later = later.drop("order_id").distinct()
     return (
-        recommender.recommend(purchases.where(is_history))
+        recommender.recommend(history)
         .join(later.withColumn("bought_later", F.lit(True)), ["customer_id", "product_id"], "left")
         .select("customer_id", "position", "product_id", "bought_later")
         .fillna({"bought_later": False})

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,13 +40,14 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, under a trigger such as ``processingTime="1 minute"``."""
+        output = self.plan(*streams)
         writer = (
-            self.plan(*streams)
-            .writeStream.outputMode(self.output_mode)
+            output.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.folder, "progress"))
             .foreachBatch(self.store)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_partitions_for(output.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived so far, then stop and return the result."""
@@ -73,3 +75,20 @@ class AggregateJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+@contextmanager
+def _state_partitions_for(spark: SparkSession) -> Iterator[None]:
+    """On a single machine where nobody chose a number, start with one state partition per core.
+
+    A stream keeps the shuffle partitions that it first starts with, and never merges small ones.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) or not spark.sparkContext.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

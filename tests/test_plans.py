@@ -49,6 +49,16 @@ def test_a_key_repeated_in_every_table_does_not_explode(spark, example):
     assert_same_rows(sales.account_totals(book), [("Alder", None, 1, 2 * 10**15)])
 
 
+def test_a_huge_order_listed_under_many_customers_does_not_explode(spark):
+    """The plain join of these tables has 10^10 rows."""
+    headers = spark.range(20_000).selectExpr("7 AS order_id", "id AS customer_id")
+    details = spark.range(500_000).selectExpr(
+        "7 AS order_id", "id % 2 AS product_id", "2 AS unit_price", "1 AS quantity", "0 AS discount"
+    )
+    bought = sales.product_sales(headers, details, "customer_id")
+    assert_same_rows(bought.groupBy("quantity", "revenue").count(), [(250_000, 500_000, 40_000)])
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, settings):
     settings(
         {

@@ -103,3 +103,11 @@ def test_files_are_loaded_once_as_they_land(spark, tmp_path):
         [("monday.csv", "1", "Alder"), ("monday.csv", "2", None), ("tuesday.csv", "1", "Alder")],
     )
     assert_same_rows(job.quarantine.read().select("file_name", "line_no"), [("tuesday.csv", 3)])
+
+
+def test_state_is_split_by_core_unless_the_session_says_otherwise(spark, example_dir, tmp_path):
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    streams.stream_weekly_late_rates(spark, example_dir, str(tmp_path))
+    partitions = list(tmp_path.glob("progress/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
