@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import list_array, map_chunks, map_texts, share
-from orderlens.llm.piece_transducer import SPACE, PieceTransducer, parse_model, piece_surfaces
+from orderlens.llm.piece_transducer import SPACE, PieceTransducer, parse_model
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
@@ -37,8 +37,8 @@ class PieceTokenizer:
     def __init__(self, spark: SparkSession, model_path: str | None = None):
         model = parse_model(_read_bytes(spark, model_path or default_model_path()))
         self._transducer = share(spark, PieceTransducer(model))
-        self._surfaces = share(spark, pa.array(piece_surfaces(model), pa.binary()))
-        self._has_prefix = model.normalizer_spec.add_dummy_prefix
+        self._surfaces = share(spark, pa.array(model.surfaces, pa.binary()))
+        self._has_prefix = model.adds_prefix
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text, without start or end marks. Null and empty texts have none.
