@@ -11,28 +11,40 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.contamination import find_contamination
 from orderlens.llm.line_rules import judge_text
+from orderlens.llm.main_text import extract_main_text
+from orderlens.llm.near_duplicates import near_duplicate_classes
 from orderlens.llm.quality_model import MIN_SCORE, QualityClassifier
+from orderlens.llm.repeated_passages import remove_repeats
 from orderlens.llm.secret_scan import GENERIC_KINDS, find_secrets
 from orderlens.llm.sharding import shard_documents
 from orderlens.llm.tokenization import PieceTokenizer
+from orderlens.llm.url_rules import ALLOW, BLOCK, RULES_SCHEMA, judge_urls
+from orderlens.plans.literals import literal_rows
 from orderlens.sources.tables import read_table
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
 
+# The crawl's rules, as host, path prefix and verdict.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, named by the document that stands for it."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id"))
+
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    tokenizer = PieceTokenizer(spark, model_path)
-    docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", "text", tokenizer.encode(F.col("text")).alias("token_ids"))
-    decoded = tokenizer.decode(F.col("token_ids"))
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return PieceTokenizer(spark, model_path).encode_rows(docs).drop("text")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +72,18 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("clean_chars", F.length("clean_text").cast("long")).drop("clean_text")
 
 
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether `URL_RULES` allow each page, and by which rule. Without a rule it is allowed."""
+    rules = literal_rows(spark, URL_RULES, RULES_SCHEMA)
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, as ``kind:start:end``, without showing the secrets.
 
@@ -84,6 +108,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that the corpus has earlier, and where those were."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed_chars = F.coalesce(F.length("text") - F.length("clean_text"), F.lit(0))
+    return cleaned.select(
+        "doc_id",
+        F.col("clean_text").alias("text"),
+        F.size("removed_spans").cast("long").alias("n_removed"),
+        removed_chars.cast("long").alias("removed_chars"),
+        _offsets(F.col("removed_spans")).alias("removed_spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, from which items, and where."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import map_texts, share
+from orderlens.llm.expressions import unused_name
 
 REDACTION = "[REDACTED]"
 BASE62_DIGITS = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -166,16 +167,24 @@ def redact_secrets(
     kinds: Sequence[SecretKind] = ALL_KINDS,
     replacement: str = REDACTION,
     text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
-    """Replace the values that `find_secrets` finds. All rows stay, and a null text stays null."""
+    """Replace the values that `find_secrets` finds, and put the new length into `length_col`.
+
+    All rows stay. Those without a secret, null texts among them, are not changed at all.
+    """
     scanner = share(docs.sparkSession, SecretScanner(kinds))
 
-    def redact(texts: pa.Array, present: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), present.to_pylist())
-        return [scanner.value.redact(text, replacement) if given else None for text, given in rows]
+    def redact(texts: pa.Array) -> list:
+        pairs = ((text, scanner.value.redact(text, replacement)) for text in texts.to_pylist())
+        return [None if after == before else after for before, after in pairs]
 
-    text = F.col(text_col)
-    return docs.withColumn(text_col, map_texts(redact, "string", text, text.isNotNull()))
+    name = unused_name(docs, "redacted")
+    changes = {text_col: F.coalesce(name, text_col)}
+    if length_col:
+        changes[length_col] = F.coalesce(F.length(name), length_col)
+    redacted = docs.withColumn(name, map_texts(redact, "string", F.col(text_col)))
+    return redacted.withColumns(changes).drop(name)
 
 
 def _fold(text: str) -> str:

@@ -70,6 +70,18 @@ class PieceTokenizer:
 
         return map_chunks(decode_pieces, "string", F.coalesce(ids.cast("array<int>"), F.array()))
 
+    def encode_rows(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``token_ids``, ``n_tokens`` and ``round_trip``, replacing columns of those names.
+
+        The last says whether the ids decode to the text. Every row stays, repeated or not.
+        """
+        text, ids = F.col(text_col), F.col("token_ids")
+        checks = {
+            "n_tokens": F.size(ids).cast("long"),
+            "round_trip": self.decode(ids) == F.coalesce(text, F.lit("")),
+        }
+        return docs.withColumn("token_ids", self.encode(text)).withColumns(checks)
+
 
 def _as_text(content: bytes) -> str:
     try:
