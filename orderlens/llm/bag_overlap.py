@@ -37,8 +37,9 @@ def link_near_copies(tile: pa.Table, threshold: float, shingle_words: int) -> pa
     given = tile["root"].to_numpy()
     roots = given.copy()
     seen: dict[tuple, list[int]] = defaultdict(list)
-    sides = tile["side"].to_pylist()
-    for one, (buckets, side) in enumerate(zip(tile["buckets"].to_pylist(), sides)):
+    bucket_lists, sides = tile["buckets"].to_pylist(), tile["side"].to_pylist()
+    for one in np.flatnonzero(bags.totals).tolist():
+        buckets, side = bucket_lists[one], sides[one]
         opposite = None if side is None else not side
         met = set().union(*(seen.get((bucket, opposite), ()) for bucket in buckets))
         others = np.fromiter(met, np.int64, len(met))

@@ -85,7 +85,10 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of each class, with its smallest id and all columns. Rows without an id all stay."""
+    """One row of each class, the one with the smallest id, with all its columns.
+
+    Rows without an id all stay, and different texts under one id stay or go together.
+    """
     classes = near_duplicate_classes(docs, similarity, id_col, text_col).toDF("node", "root")
     fates = classes.groupBy("node").agg(
         F.bool_or(F.col("node") == F.col("root")).alias("stays"), F.count("*").alias("rows")
