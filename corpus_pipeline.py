@@ -32,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each class of repeated rows, copies and near copies."""
+    """Keep the row of the smallest id in each class of repeated rows, copies and near copies."""
     return drop_near_duplicates(docs)
 
 

@@ -120,7 +120,7 @@ def _early_levels(
 def _points(
     bag: np.ndarray, seed: np.ndarray, time: np.ndarray, horizon: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Run the levels' processes up to their bags' horizons, giving each point's bag, time and tag."""
+    """Run the levels' processes up to their horizons, giving each point's bag, time and tag."""
     while len(seed):
         stride = min(max(POINTS_PER_STEP // len(seed), 1), MAX_STRIDE)
         states = seed + np.arange(1, stride + 1, dtype=np.uint64)[:, None] * GOLDEN_GAMMA
@@ -138,5 +138,5 @@ def _points(
 
 
 def _exponential(bits: np.ndarray) -> np.ndarray:
-    """Waiting times of mean 1 from the upper 40 bits, which leaves the lower ones for other uses."""
+    """Waiting times of mean 1 from the upper 40 bits, leaving the lower ones for other uses."""
     return -np.log(((bits >> np.uint64(24)).view(np.int64) + 0.5) * 2.0**-40)

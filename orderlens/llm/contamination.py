@@ -95,10 +95,10 @@ def find_contamination(
       original text, with exclusive ends;
     - ``contaminated``: whether there are hits, and they make up `min_hit_percent` of the words.
 
-    Each of `item_text_cols`, such as a question and its answer, has windows of its own, and one with
-    fewer than `window_words` words is a single window. A null text has no words, on either side. An
-    item without an id causes hits but is not listed. Repeated items count once, repeated documents
-    are each judged, and an empty benchmark contaminates nothing.
+    Each of `item_text_cols`, such as a question and its answer, has windows of its own, and one
+    with fewer than `window_words` words is a single window. A null text has no words, on either
+    side. An item without an id causes hits but is not listed. Repeated items count once, repeated
+    documents are each judged, and an empty benchmark contaminates nothing.
 
     A benchmark of more than `automaton_text_bytes` is divided among several automata. Each costs
     one more scan of the corpus, and the result is the same.
@@ -148,7 +148,7 @@ def _bounded_parts(items: DataFrame, limit: int) -> list[DataFrame]:
         parts = items.groupBy(part).agg(size.alias("size"), F.count("*").alias("items"))
         largest = parts.where(F.col("items") > 1).agg(F.max("size")).first()[0] or 0
         if largest <= limit:
-            return [items.where(part == index) for index in range(count)]
+            return [items.where(part == index) for index, _, _ in parts.collect()] or [items]
         count = count * largest // limit + 1
 
 

@@ -144,7 +144,7 @@ def judge_text(text: Column, rules: QualityRules = QualityRules()) -> Column:
 def clean_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str = "text"
 ) -> DataFrame:
-    """The rows that `judge_text` keeps, without their failing lines. Other columns are untouched."""
+    """The rows that `judge_text` keeps, without their failing lines. Other columns stay."""
     name = unused_name(docs, "judgement")
     # A generator's result is not inlined into the filter, so each text is judged only once.
     judged = docs.withColumn(name, F.explode(F.array(judge_text(F.col(text_col), rules))))

@@ -6,7 +6,8 @@ the unique runs are the text.
 
 Repetition alone would erase an article that a host publishes twice, and cannot see reader comments
 or the menus of a host's only page. So markup has a say in two ways. What it marks as furniture goes
-even if unique. And within the article's body, only the host's template goes: what most pages repeat.
+even if unique. And within the article's body, only the host's template goes: what most pages
+repeat.
 
 A large host is dealt at random into cohorts of a few hundred pages, each with its own suffix array,
 so no task holds a host. Every page is read whole. A template is common enough to show in every
@@ -147,7 +148,7 @@ def _main_text(
 
 
 def _outside_furniture(regions: list[Region], sizes: np.ndarray, tags: Sequence[str]) -> np.ndarray:
-    """The blocks that no markup rules out. A wrapper around the article itself rules out nothing."""
+    """The blocks that no markup rules out. A wrapper around the article rules out nothing."""
     half = sizes.sum() / 2
 
     def is_wrapper(region: Region) -> bool:

@@ -58,9 +58,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Every row's integer id with its ``class_id``, the smallest id of its class.
 
-    Words are parted by white space, and the case of A to Z is ignored. A text shorter than a shingle
-    matches only the same words. All texts without words, null included, are copies of each other.
-    Rows without an id are left out. Repeated rows each get their row in the result.
+    Words are parted by white space, and the case of A to Z is ignored. A text shorter than a
+    shingle matches only the same words. All texts without words, null included, are copies of each
+    other. Rows without an id are left out. Repeated rows each get their row in the result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     texts = texts.where(F.col("node").isNotNull())
@@ -71,7 +71,7 @@ def near_duplicate_classes(
     copied = copied.where("node_differs").drop("node_differs")
     nodes = join_null_safe(sketches, copied, ["digest"], "left").drop("digest")
     nodes = spool(nodes.withColumn("original", F.coalesce("original", "node")))
-    members = _shared_buckets(nodes.where((F.col("node") == F.col("original")) & (F.col("size") > 0)))
+    members = _shared_buckets(nodes.where("node = original AND size > 0"))
 
     classes = nodes.select(F.col("node").alias("row_id"), F.col("original").alias("root"))
     for merges in _link_candidates(texts, members, similarity):
@@ -134,7 +134,9 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return spool(join_null_safe(entries, shared, ["bucket"]))
 
 
-def _link_candidates(texts: DataFrame, members: DataFrame, similarity: Similarity) -> list[DataFrame]:
+def _link_candidates(
+    texts: DataFrame, members: DataFrame, similarity: Similarity
+) -> list[DataFrame]:
     """The merges of classes, as (node, root), that blocks and then tiles find."""
     nodes = members.groupBy("node").agg(
         F.min("smallest").alias("party"),
@@ -197,9 +199,9 @@ def _cut_into_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Spread the nodes of each ``party`` over as many ``blocks`` as their sizes need."""
     total = F.sum(F.col("size") + TEXT_OVERHEAD_SHINGLES)
     parties = nodes.groupBy("party").agg(F.ceil(total / similarity.block_shingles).alias("blocks"))
-    sized = join_null_safe(nodes, parties.where("blocks > 1"), ["party"], "left").fillna(1, "blocks")
+    sized = join_null_safe(nodes, parties.where("blocks > 1"), ["party"], "left")
     number = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return checkpoint(sized.withColumn("block", F.xxhash64("party", number)))
+    return checkpoint(sized.fillna(1, "blocks").withColumn("block", F.xxhash64("party", number)))
 
 
 def _compare(visits: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 # Elements that flow within a block of text.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -39,7 +39,7 @@ _LONG_CHARACTER_CODE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """A run of visible text, its element, the tags that lead up to it, and if it is mostly links."""
+    """A run of visible text, its element, the tags before it, and whether it is mostly links."""
 
     text: str
     tag: str

@@ -69,7 +69,8 @@ def with_prefix_stack(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _range_bounds(places: DataFrame, ranges: int) -> tuple[Column, int]:
     """Quantiles of a bounded sample of (position, spread). They balance the work, nothing else."""
-    sample = places.orderBy(F.xxhash64(*places.columns)).limit(ranges * SAMPLE_ROWS_PER_RANGE)
+    wanted = ranges * SAMPLE_ROWS_PER_RANGE
+    sample = places.sample(fraction=min(wanted / max(places.count(), 1), 1.0), seed=0)
     ordered = sorted({(bytes(position), spread) for position, spread in sample.collect()})
     bounds = ordered[SAMPLE_ROWS_PER_RANGE::SAMPLE_ROWS_PER_RANGE]
     listed = ", ".join(f"struct(X'{position.hex()}', {spread}L)" for position, spread in bounds)

@@ -18,8 +18,7 @@ from orderlens.llm.repeated_passages import remove_repeats
 from orderlens.llm.secret_scan import GENERIC_KINDS, find_secrets
 from orderlens.llm.sharding import shard_documents
 from orderlens.llm.tokenization import PieceTokenizer
-from orderlens.llm.url_rules import ALLOW, BLOCK, RULES_SCHEMA, judge_urls
-from orderlens.plans.literals import literal_rows
+from orderlens.llm.url_rules import ALLOW, BLOCK, judge_urls, listed_rules
 from orderlens.sources.tables import read_table
 
 FOLDS = 4
@@ -80,8 +79,7 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow each page, and by which rule. Without a rule it is allowed."""
-    rules = literal_rows(spark, URL_RULES, RULES_SCHEMA)
-    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judge_urls(read_table(spark, data_dir, "pages"), listed_rules(spark, URL_RULES))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,8 +118,10 @@ def remove_repeats(
     def cut_repeats(texts: pa.Array, taken: pa.Array, present: pa.Array) -> list:
         originals = texts.to_pylist()
         rows = zip(originals, rules.units(originals), taken.to_numpy(zero_copy_only=False))
-        results = (_cut(*row, rules.min_words) for row in rows)
-        return [found if given else (None, []) for found, given in zip(results, present.to_pylist())]
+        return [
+            _cut(*row, rules.min_words) if is_given else (None, [])
+            for row, is_given in zip(rows, present.to_pylist())
+        ]
 
     text = F.col(text_col)
     digests = map_texts(digest_units, "array<long>", text).alias("digests")

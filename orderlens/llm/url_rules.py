@@ -1,16 +1,17 @@
 """Allowing or blocking URLs by rules on hosts and path prefixes, with built-in operators only.
 
 With its labels reversed, a host is a prefix of all its subdomains: ``com.example.`` starts
-``com.example.www.``. One sweep gives each URL the stack of rule hosts above it. A second sweep, over
-host and path together, finds the longest path rule under each of these. So a host with a million
-path rules, or with a third of all URLs, is spread over tasks like any other.
+``com.example.www.``. One sweep gives each URL the stack of rule hosts above it. A second sweep,
+over host and path together, finds the longest path rule under each of these. So a host with a
+million path rules, or with a third of all URLs, is spread over tasks like any other.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.prefix_sweep import with_prefix_stack
@@ -22,6 +23,13 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
+def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A few rules of host, path and verdict as a frame. Long lists are better read from a table."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    typed = rows.cast(f"array<struct<{RULES_SCHEMA}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -31,9 +39,9 @@ def judge_urls(
 ) -> DataFrame:
     """Every row's id with the ``host`` and ``path`` of its URL, the ``rule`` and the ``verdict``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case and any
-    port or user left in. The path runs on up to ``?`` or ``#``. Both are empty for a null URL or one
-    without ``://``.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case and
+    any port or user left in. The path runs on up to ``?`` or ``#``. Both are empty for a null URL
+    or one without ``://``.
 
     A rule fits its host and all subdomains, if the path starts with the rule's. The longest rule
     wins, then the one with the longer host. Without one, the rule is null and the verdict is

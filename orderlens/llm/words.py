@@ -70,7 +70,7 @@ class Words:
         return cls(np.frombuffer(joined, np.uint8), starts, hashes, counts)
 
     def windows(self, width: int) -> np.ndarray:
-        """For each word, a hash of the `width` words from it on, or as many as its text has left."""
+        """For each word, a hash of the `width` words from it on, or the rest of its text."""
         gap = width - 1
         places = np.arange(len(self.hashes)) + gap * owners(self.counts)
         padded = np.zeros(len(self.hashes) + gap * (len(self.counts) + 1), np.uint64)

@@ -41,7 +41,8 @@ def test_findings_equal_trying_every_window(spark, automaton_text_bytes):
         return chance.choice([" ", "--", "\n_"]).join(quoted)
 
     texts = [f"{prose(n, 5 * n)} {quotation()} {quotation()}" for n in range(80)]
-    texts += [*ODD_TEXTS, "LA, la la!", "sword words", "no id", *(f"word{' x' * n}" for n in (19, 20))]
+    texts += [*ODD_TEXTS, "LA, la la!", "sword words", "no id"]
+    texts += ["word" + " x" * others for others in (19, 20)]
     found = find_contamination(
         documents(spark, texts),
         table(spark, "benchmark", items),

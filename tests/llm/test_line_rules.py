@@ -33,7 +33,7 @@ def base_measures(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    covered = {i + step for i, found in enumerate(windows) if counts[found] > 1 for step in range(5)}
+    covered = {i + n for i, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
     return (
         len(words),
         sum(map(len, words)),

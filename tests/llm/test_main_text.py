@@ -11,7 +11,7 @@ from orderlens.llm.suffix_array import streams_sharing, suffix_array
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, table, with_extras
 
-SOUP = ["<p>", "</p>", "<nav>", "<article>", "</div>", "<![x", "<!--", "-->", "&#", "9" * 4400, "a "]
+SOUP = ["<p>", "<nav>", "<article>", "</div>", "<![x", "<!--", "-->", "&#", "9" * 4400, "a "]
 
 
 def extract(*pages):

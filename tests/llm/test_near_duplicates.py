@@ -40,7 +40,8 @@ def edited(original, seed, edits):
 def weighted(*weights):
     counts = np.array(list(map(len, weights)))
     shingles = np.concatenate([scramble(np.arange(1, n + 1, dtype=np.uint64)) for n in counts])
-    return Bags(owners(counts), shingles, np.concatenate(weights), np.array(list(map(sum, weights))))
+    totals = np.array(list(map(sum, weights)))
+    return Bags(owners(counts), shingles, np.concatenate(weights), totals)
 
 
 @pytest.mark.parametrize(

@@ -52,5 +52,6 @@ def test_a_stopped_run_goes_on_to_the_tokens(spark, corpus_dir, tmp_path, monkey
 
     library = SentencePieceProcessor(model_file=default_model_path())
     expected = GOOD | {204: f"{prose(204)} password=[REDACTED]"}
-    assert sorted((row.doc_id, library.decode(row.token_ids)) for row in rows) == [*expected.items()]
+    decoded = [(row.doc_id, library.decode(row.token_ids)) for row in rows]
+    assert sorted(decoded) == list(expected.items())
     assert all(row.round_trip for row in rows)

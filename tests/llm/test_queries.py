@@ -1,12 +1,15 @@
 """Every corpus query covers its whole table, has its columns, and copes with empty tables."""
 
 import re
+import zlib
+from hashlib import sha256
 
 import pytest
 
 import corpus_pipeline
+from orderlens.llm import __main__ as command_line
 from orderlens.llm import queries
-from tests.comparison import fetch, physical_plan
+from tests.comparison import assert_same_rows, fetch, physical_plan
 from tests.llm.corpus import write_corpus
 
 LEADING_COLUMNS = {
@@ -60,3 +63,44 @@ def test_every_row_has_its_result(spark, small_dir, query):
 @pytest.mark.parametrize("query", [*LEADING_COLUMNS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
+def test_digests_are_of_the_listed_findings(spark, tmp_path):
+    # The token and the card number are made up for the test.
+    text = f"é who goes there token={'0a' * 12} 4000000000000002"
+    benchmark = [(10, "Who goes"), (9, "there?"), (8, "elsewhere")]
+    folder = write_corpus(tmp_path, documents=[(1, text), (2, None)], benchmark=benchmark)
+    base = "assign:17:47,hex:23:47"
+    assert_same_rows(
+        queries.secret_spans(spark, folder),
+        [(1, 1, 0, 1, digest(base), f"{base},card:48:64"), (2, 0, 0, 0, digest(""), "")],
+    )
+    assert_same_rows(
+        queries.benchmark_overlap(spark, folder),
+        [(1, 7, 3, 2, digest("10,9"), True, "2:16"), (2, 0, 0, 0, digest(""), False, "")],
+    )
+    assert_same_rows(
+        queries.balanced_shards(spark, folder).drop("shard", "slot"),
+        [(1, 81, zlib.crc32(text.encode()), "bytes", None), (2, 16, 0, "bytes", None)],
+    )
+
+
+def test_the_command_line_saves_the_verdicts_of_the_listed_rules(spark, tmp_path, monkeypatch):
+    verdicts = {
+        "http://WWW.example.com/en/1": ("www.example.com/en/", "allow"),
+        "http://m.example.com/en/?q": ("example.com/en/", "block"),
+        "http://example.com/english": ("com/", "allow"),
+        "http://example.net/fr/": ("net/fr/", "block"),
+        "http://example.com": (None, "allow"),
+    }
+    folder = write_corpus(tmp_path, pages=enumerate(verdicts))
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["url_verdicts", "--input", folder, "--save", f"{folder}/out"])
+    assert_same_rows(
+        spark.read.parquet(f"{folder}/out").select("page_id", "rule", "verdict"),
+        [(key, *verdict) for key, verdict in enumerate(verdicts.values())],
+    )

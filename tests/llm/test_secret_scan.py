@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, table, with_extras
 SCANNER = SecretScanner()
 FRAGMENTS = [
     *("password", "PassWd", "secre", "token", "API_key", "apikey", "ſecret", "to\u212aen"),
-    *("=", ": ", '"', " ", "\n", "🥝", "x", "F", "AKIA", "MADEUP00", "0123456789ab", "4000 ", "0002"),
+    *("=", ": ", '"', " ", "\n", "🥝", "x", "F"),
+    *("AKIA", "MADEUP00", "0123456789ab", "4000 ", "0002"),
 ]
 
 

@@ -16,7 +16,7 @@ from orderlens.plans.literals import literal_rows
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_extras
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "a", "the", "in", "e", "ing", "=", "-", ".", "1", "я", "<s>"]
+FRAGMENTS = [*" ▁\n\rae=-.1я", "  ", "the", "in", "ing", "<s>"]
 
 
 @pytest.fixture(scope="module")
