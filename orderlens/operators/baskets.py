@@ -27,6 +27,13 @@ def basket_lines(details: DataFrame) -> DataFrame:
     return details.select("order_id", "product_id").dropna()
 
 
+def without_rare_products(lines: DataFrame, min_orders: int) -> DataFrame:
+    """Drop the products with fewer lines than `min_orders`, which no frequent set can hold."""
+    counts = lines.groupBy("product_id").count()
+    common = counts.where(F.col("count") >= min_orders).select("product_id")
+    return join_null_safe(lines, broadcast_if_small(common), ["product_id"], "left_semi")
+
+
 def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
     """Each pair twice, with either product as `source` and the other as `target`."""
     directions = (
@@ -76,12 +83,6 @@ class Baskets:
         small = self.small.select(*columns, F.explode("products").alias("product_id"))
         return small if self.large is None else small.unionByName(self.large.drop("lines"))
 
-    def count(self) -> int:
-        """The number of baskets."""
-        if self.large is None:
-            return self.small.count()
-        return self.small.count() + self.large.select(*self.scope, "order_id").distinct().count()
-
     def small_basket_pairs(self) -> DataFrame:
         """One row per small basket and pair in it, the lower id first."""
         firsts = self.small.select("*", F.posexplode("products").alias("index", "product_a"))
@@ -137,12 +138,13 @@ def product_pairs(
     details: DataFrame, min_orders: int = 5, small_lines: int = SMALL_BASKET_LINES
 ) -> DataFrame:
     """The pairs in at least `min_orders` baskets, with their ``lift`` over chance."""
-    baskets = Baskets.of(basket_lines(details), small_lines=small_lines)
+    lines = basket_lines(details)
+    baskets = Baskets.of(without_rare_products(lines, min_orders), small_lines=small_lines)
     pairs = baskets.frequent_pairs(min_orders).withColumnRenamed("orders", "pair_orders")
     orders = baskets.members().groupBy("product_id").count()
     pairs = join_null_safe(pairs, orders.toDF("product_a", "orders_a"), ["product_a"])
     pairs = join_null_safe(pairs, orders.toDF("product_b", "orders_b"), ["product_b"])
-    observed = F.col("pair_orders").cast("double") * baskets.count()
+    observed = F.col("pair_orders").cast("double") * lines.select("order_id").distinct().count()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", observed / by_chance)
 
@@ -155,7 +157,7 @@ def frequent_product_sets(
     Sets grow by one product per pass. A frequent set is a frequent pair among the baskets that hold
     its other products, its ``prefix``, so each pass keeps only the basket rows of frequent pairs.
     """
-    lines = basket_lines(details)
+    lines = without_rare_products(basket_lines(details), min_orders)
     no_products = F.array().cast(f"array<{dict(lines.dtypes)['product_id']}>")
     baskets = Baskets.of(lines.withColumn("prefix", no_products), ["prefix"], small_lines)
     key = ["prefix", *PAIR]

@@ -2,6 +2,8 @@
 
 Small baskets become explicit links. A large basket stays a hub: each member pours its score in and
 receives what the others poured, which equals linking all its pairs at a cost linear in its size.
+
+The links are stored once, in buckets by source. Each iteration brings only the scores to them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from orderlens.operators.baskets import (
     both_directions,
 )
 from orderlens.plans.joins import broadcast_if_small, join_null_safe, salted_self_join, union_all
-from orderlens.plans.lineage import checkpoint, spool
+from orderlens.plans.lineage import checkpoint, checkpoint_by, spool
+
+# A product's links are cut into slices of about this many, which lie in different buckets.
+LINKS_PER_SLICE = 100_000
 
 
 def copurchase_rank(
@@ -25,6 +30,7 @@ def copurchase_rank(
     iterations: int = 10,
     damping: float = 0.85,
     small_lines: int = SMALL_BASKET_LINES,
+    links_per_slice: int = LINKS_PER_SLICE,
 ) -> DataFrame:
     """Each linked product's number of ``neighbours`` and its weighted PageRank ``score``."""
     baskets = Baskets.of(basket_lines(details), small_lines=small_lines)
@@ -33,10 +39,13 @@ def copurchase_rank(
     count = products.count()
     even_share = 1 / max(count, 1)
 
+    slices = F.ceil(F.col("neighbours") / links_per_slice).alias("slices")
+    links = _bucketed(links, products.select("product_id", slices))
+
     ranked = products.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
-        outflow = ranked.select("product_id", (F.col("score") / F.col("weight")).alias("flow"))
-        inflow = _inflow(links, hubs, broadcast_if_small(outflow, count))
+        flow = (F.col("score") / F.col("weight")).alias("flow")
+        inflow = _inflow(links, hubs, ranked.select("product_id", slices, flow))
         score = (1 - damping) * even_share + damping * F.sum("flow")
         ranked = checkpoint(
             union_all([inflow, products])
@@ -56,9 +65,18 @@ def _links(baskets: Baskets) -> DataFrame:
     return both_directions(spool(pairs), "product_id", "neighbour")
 
 
+def _bucketed(links: DataFrame, slices: DataFrame) -> DataFrame:
+    hot = broadcast_if_small(slices.where(F.col("slices") > 1))
+    own_slice = F.pmod(F.xxhash64("neighbour"), F.coalesce("slices", F.lit(1)))
+    sliced = join_null_safe(links, hot, ["product_id"], "left").withColumn("slice", own_slice)
+    return checkpoint_by(sliced.drop("slices"), "product_id", "slice")
+
+
 def _inflow(links: DataFrame, hubs: DataFrame | None, outflow: DataFrame) -> DataFrame:
     """The parts of the ``flow`` that each product receives, given each one's flow per weight."""
-    along_links = links.join(outflow, "product_id").select(
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    to_every_slice = outflow.withColumn("slice", every_slice)
+    along_links = links.join(to_every_slice, ["product_id", "slice"]).select(
         F.col("neighbour").alias("product_id"), (F.col("weight") * F.col("flow")).alias("flow")
     )
     if hubs is None:

@@ -7,12 +7,17 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.plans.lineage import checkpoint
 
-# The largest frame that may be broadcast, in rows times columns: some tens of megabytes.
-BROADCAST_VALUES_SETTING = "spark.orderlens.broadcastValues"
-DEFAULT_BROADCAST_VALUES = 3_000_000
+# The largest frame that may be broadcast.
+BROADCAST_BYTES_SETTING = "spark.orderlens.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32_000_000
+
+# A value takes one word in a row. Text, lists and structs take their content on top of that.
+_WORD_BYTES = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def join_null_safe(
@@ -33,9 +38,9 @@ def join_null_safe(
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a frame of keys and numbers for broadcast if it is small; else leave it to a shuffle.
+    """Mark a frame for broadcast if its measured bytes are few; else leave it to a shuffle.
 
-    Unless the caller knows `row_count`, the frame is checkpointed and counted.
+    The frame is checkpointed and counted, unless the caller has done so and gives `row_count`.
     """
     if row_count is None:
         rows = checkpoint(rows)
@@ -78,5 +83,10 @@ def salted_self_join(rows: DataFrame, keys: Sequence[str], item: str, slice_size
 
 
 def _fits_broadcast(rows: DataFrame, row_count: int) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(DEFAULT_BROADCAST_VALUES))
-    return row_count * len(rows.columns) <= int(limit)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = row_count * len(rows.columns) * _WORD_BYTES
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if varying and 0 < size <= limit:
+        content = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
+        size += rows.agg(F.sum(F.octet_length(content))).first()[0]
+    return size <= limit

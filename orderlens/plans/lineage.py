@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.session import temporary_settings
+from orderlens.sources.paths import remove_on_exit
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +40,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """`checkpoint` a frame in buckets sorted by `keys`, so that joins on them don't move it."""
+    # A checkpoint only remembers the layout of a plan that adaptive execution cannot change.
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows.repartition(*keys).sortWithinPartitions(*keys))
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table that is removed when the application ends.
 
@@ -45,6 +55,5 @@ def spool(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_work_folder(spark, "spool")
     rows.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    remove_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

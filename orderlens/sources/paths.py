@@ -22,6 +22,40 @@ def child(folder: str, name: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    files, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
+
+
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A location from the root of its file system, without scheme or host."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().getPath()
+
+
+def create_empty(spark: SparkSession, location: str) -> None:
+    """Create a new, empty file."""
+    files, path = _locate(spark, location)
+    files.create(path, False).close()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write a file's bytes to `target`, over any file there. A folder there is an error."""
+    source_files, source_path = _locate(spark, source)
+    files, path = _locate(spark, target)
+    if files.getScheme() == "file":
+        # Otherwise a hidden checksum would make the file unreadable once somebody edits it.
+        files = files.getRawFileSystem()
+    output = files.create(path, True)
+    copier = spark._jvm.org.apache.hadoop.io.IOUtils
+    copier.copyBytes(source_files.open(source_path), output, files.getConf(), True)
+
+
+def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a work folder that this application made removed when the application ends."""
+    files, path = _locate(spark, own_folder)
+    files.deleteOnExit(path)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
