@@ -1,8 +1,13 @@
 """Products that a customer hasn't bought yet, from what others order along with its own.
 
-This is an item-based nearest-neighbour model. Every product that a customer has ordered votes for
-its closest companions, by how often the customer ordered it and how often they come with it. Where
-the votes name too few new products, the most widely bought ones fill the list.
+This is an item-based model. Every product has a list of all its companions, ranked by affinity. A
+customer follows the list of each product that it has ordered, weighted by how often it did, and a
+new product scores by the list that speaks for it most. One more list, which everyone follows and
+which scores below all others, ranks all products by their number of buyers.
+
+The result is that of scoring every entry of every list. But a customer reads on in a list only
+while the next entry could still enter its best products, so a best seller's long list is hardly
+touched.
 """
 
 from __future__ import annotations
@@ -10,87 +15,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.baskets import Baskets, both_directions
-from orderlens.operators.sales import lines_to_join
-from orderlens.plans.joins import broadcast_if_small, join_null_safe, union_all
-from orderlens.plans.lineage import spool
+from orderlens.operators.baskets import Baskets, basket_lines, both_directions
+from orderlens.plans.joins import join_null_safe, union_all
+from orderlens.plans.lineage import checkpoint, spool
 from orderlens.plans.ranking import top_k_per_group, with_position
 
-# The size of each product's neighbourhood. Larger ones mostly add best sellers, and predict worse.
-NEIGHBOURS = 10
-# A single shared order is no evidence that two products go together.
-MIN_SHARED_ORDERS = 2
 # Added to a product's orders, so that the companions of a rare product count for less.
 PRIOR_ORDERS = 10
+# A companion's affinity is divided by this power of its own orders, to discount best sellers.
+BEST_SELLER_DISCOUNT = 0.25
+# Lists are read in blocks, each this many times longer than the last. This never changes a result.
+BLOCK_GROWTH = 16
+
+_OFFER = ["customer_id", "product_id"]
 
 
 def purchase_log(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """The ``order_id``, ``product_id`` and ``customer_id`` of everything bought in these orders."""
-    lines = lines_to_join(details, headers).select("order_id", "product_id").dropna()
-    return lines.join(headers.select("order_id", "customer_id").dropna().distinct(), "order_id")
+    """The distinct ``order_id``, ``product_id`` and ``customer_id`` of all that was bought."""
+    buyers = headers.select("order_id", "customer_id").dropna().distinct()
+    return basket_lines(details).distinct().join(buyers, "order_id")
 
 
-def recommend(purchases: DataFrame, n: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
+def recommend(purchases: DataFrame, n: int = 5, block_growth: int = BLOCK_GROWTH) -> DataFrame:
     """For every customer of a `purchase_log`, the `n` best products it hasn't bought."""
     purchases = spool(purchases)
-    owned = spool(purchases.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
-    votes = owned.join(_companions(purchases, neighbours), "product_id").select(
-        "customer_id",
-        F.col("companion").alias("product_id"),
-        (F.col("lines") * F.col("affinity")).alias("score"),
-    )
-    scored = (
-        union_all([votes, owned])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.count("lines").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
-    )
-    voted = spool(_best(scored, n).select("customer_id", "product_id", "score"))
-    return _best(voted.unionByName(_popular_fill(owned, voted, n)), n).select(
-        "customer_id", "position", "product_id"
-    )
+    owned = spool(purchases.groupBy(*_OFFER).agg(F.count("*").alias("weight")))
+    entries = union_all([_companions(purchases), _best_sellers(owned)])
+    entries = with_position(entries, [F.desc("affinity"), F.asc("product_id")], ["source"])
+
+    everyone = owned.select("customer_id", F.lit(1).alias("weight")).distinct()
+    readers = union_all([owned.withColumnRenamed("product_id", "source"), everyone])
+    # The smaller an offer's standing, the better it is.
+    standing = F.struct((-F.col("weight") * F.col("affinity")).alias("negated"), "product_id")
+    leaders: list[DataFrame] = []
+    first, last = 1, block_growth
+    while True:
+        block = entries.where(F.col("position").between(first, last))
+        read = join_null_safe(readers, block, ["source"])
+        offers = read.select(*_OFFER, standing.alias("standing"))
+        best = checkpoint(_best_new(union_all([offers, *leaders]), owned, n))
+        upcoming = join_null_safe(readers, entries.where(F.col("position") == last + 1), ["source"])
+        bars = best.where(F.col("position") == n).selectExpr("customer_id", "standing AS bar")
+        hopeful = join_null_safe(upcoming, bars, ["customer_id"], "left").where(
+            F.col("bar").isNull() | (standing < F.col("bar"))
+        )
+        readers = checkpoint(hopeful.select(*readers.columns))
+        if readers.isEmpty():
+            return best.select("customer_id", "position", "product_id")
+        leaders, first, last = [best.drop("position")], last + 1, last * block_growth
 
 
-def _companions(purchases: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's closest companions, with the smoothed share of its orders that hold them."""
+def _companions(purchases: DataFrame) -> DataFrame:
+    """Every product that shares an order with a ``source`` product, with its positive affinity."""
     baskets = Baskets.of(purchases.select("order_id", "product_id"))
-    pairs = both_directions(baskets.frequent_pairs(MIN_SHARED_ORDERS), "product_id", "companion")
-    closest = top_k_per_group(
-        pairs, ["product_id"], [F.desc("orders"), F.asc("companion")], neighbours
-    )
-    own_orders = baskets.members().groupBy("product_id").count()
-    # Whole numbers add up the same in any order, so ties are decided the same in every run.
-    per_million = F.floor(F.col("orders") * 1_000_000 / (F.col("count") + PRIOR_ORDERS))
-    weighed = closest.join(own_orders, "product_id").withColumn("affinity", per_million)
-    return broadcast_if_small(weighed.select("product_id", "companion", "affinity"))
+    pairs = both_directions(baskets.frequent_pairs(min_orders=1), "source", "product_id")
+    own_orders = baskets.members().groupBy("product_id").agg(F.count("*") + PRIOR_ORDERS)
+    for side in ("source", "product_id"):
+        pairs = join_null_safe(pairs, own_orders.toDF(side, f"{side}_orders"), [side])
+    discount = F.pow("product_id_orders", BEST_SELLER_DISCOUNT)
+    affinity = F.col("orders") / F.col("source_orders") / discount
+    return spool(pairs.select("source", "product_id", affinity.alias("affinity")))
 
 
-def _popular_fill(owned: DataFrame, voted: DataFrame, n: int) -> DataFrame:
-    """Further new products for the customers that have fewer than `n`, scored below any vote.
+def _best_sellers(owned: DataFrame) -> DataFrame:
+    """The list without a source. Its affinities are negative, and rise with the buyers."""
+    return owned.groupBy("product_id").agg((-1 / F.count("*")).alias("affinity"))
 
-    A customer that owns k products must find `n` others among the k + `n` most widely bought.
-    """
-    entries = owned.select("customer_id", F.lit(True).alias("is_owned")).unionByName(
-        voted.select("customer_id", F.lit(False).alias("is_owned"))
-    )
-    wanted = (
-        entries.groupBy("customer_id")
-        .agg(F.count_if("is_owned").alias("owned"), F.count_if(~F.col("is_owned")).alias("voted"))
-        .where(F.col("voted") < n)
-        .select(
-            "customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + n)).alias("position")
-        )
-    )
-    buyers = owned.groupBy("product_id").count()
-    popular = with_position(buyers, [F.desc("count"), F.asc("product_id")])
-    offers = join_null_safe(wanted, popular, ["position"])
-    offers = offers.select("customer_id", "product_id", (-F.col("position")).alias("score"))
-    return _without(_without(offers, owned), voted)
-
-
-def _without(offers: DataFrame, taken: DataFrame) -> DataFrame:
-    return offers.join(taken, ["customer_id", "product_id"], "left_anti")
 
-
-def _best(offers: DataFrame, n: int) -> DataFrame:
-    return top_k_per_group(offers, ["customer_id"], [F.desc("score"), F.asc("product_id")], n)
+def _best_new(offers: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    """Each customer's `n` best distinct offers among the products that it doesn't own."""
+    scored = (
+        union_all([offers.select(*_OFFER, "standing.negated"), owned])
+        .groupBy(*_OFFER)
+        .agg(F.min("negated").alias("negated"), F.count("weight").alias("times_owned"))
+    )
+    new = scored.where(F.col("times_owned") == 0)
+    best = top_k_per_group(new, ["customer_id"], [F.asc("negated"), F.asc("product_id")], n)
+    return best.select(*_OFFER, F.struct("negated", "product_id").alias("standing"), "position")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import with_order_month
 from orderlens.operators import rfm
-from orderlens.operators.sales import order_listings, order_sales, order_totals
+from orderlens.operators.sales import attach, order_totals
 from orderlens.plans.lineage import checkpoint
 
 # A quantile's rank is off by at most one part in this many.
@@ -72,7 +72,7 @@ def order_value_quantiles(
     headers: DataFrame, details: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)
 ) -> DataFrame:
     """Each country's number of priced orders and approximate percentiles of their value."""
-    orders = order_sales(order_listings(headers, "ship_country"), order_totals(details))
+    orders = attach(order_totals(details), headers, "order_id", "ship_country")
     fractions = [p / 100 for p in percentiles]
     values = F.percentile_approx(F.col("revenue").cast("double"), fractions, QUANTILE_ACCURACY)
     return (

@@ -8,22 +8,19 @@ before it is shuffled, and names are attached only once the rows are few.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_day
-from orderlens.functions.money import line_revenue, revenue_of_lines, times
+from orderlens.functions.money import revenue_of_lines, times
 from orderlens.model import OrderBook
-from orderlens.plans.joins import prefilter
+from orderlens.plans.joins import prefilter, union_all
 from orderlens.plans.lineage import checkpoint
 
 # The columns that grow when a row matches several copies of its partner.
 AMOUNT_COLUMNS = ("revenue", "gross_revenue")
 COUNT_COLUMNS = ("quantity", "line_count")
 
-# The number of header rows per order id up to which lines are joined one by one.
-MANY_HEADERS = 10
-
 
 def count_copies(table: DataFrame, *columns: str | Column) -> DataFrame:
     """The distinct values of `columns`, each with its number of ``copies``."""
@@ -41,23 +38,33 @@ def order_totals(details: DataFrame, *more_totals: Column) -> DataFrame:
 
 
 def order_listings(headers: DataFrame, *by: str | Column) -> DataFrame:
-    """Each order id once per value of `by`, with its ``copies`` and ``last_order_day``."""
-    return headers.groupBy("order_id", *by).agg(
-        F.count("*").alias("copies"), F.max(order_day()).alias("last_order_day")
-    )
+    """The header rows as `order_sales` takes them: with `by`, ``copies`` and ``last_order_day``."""
+    one_copy = F.lit(1).cast("bigint").alias("copies")
+    return headers.select("order_id", *by, one_copy, order_day().alias("last_order_day"))
 
 
 def order_sales(listings: DataFrame, totals: DataFrame) -> DataFrame:
     """The listings that have lines, with their revenue, in a form that `roll_up` can sum.
 
-    Nearly every order has one listing, and can simply be counted in ``orders``. One with several
-    could be counted twice, so it keeps its id in ``split_order_id`` until `distinct_orders`. This
-    gives exact distinct counts without shuffling every order id a second time.
+    The listings of nearly every order agree, so one aggregate by order id stands for them, and the
+    order can simply be counted in ``orders``. Only the others are joined back to their listings.
+    These could be counted twice, so they keep their id in ``split_order_id`` until
+    `distinct_orders`. No step gathers an order's listings in one task.
     """
-    is_split = F.count("*").over(Window.partitionBy("order_id")) > 1
-    sales = _weigh_by_copies(listings.join(totals, "order_id"))
-    marked = sales.withColumn("split_order_id", F.when(is_split, F.col("order_id")))
-    return marked.withColumn("orders", F.col("split_order_id").isNull().cast("bigint"))
+    described = listings.drop("order_id", "copies").columns
+    orders = listings.groupBy("order_id").agg(
+        F.array_contains(F.array(*map(_varies, described)), True).alias("is_split"),
+        F.sum("copies").alias("copies"),
+        *(F.max(name).alias(name) for name in described),
+    )
+    orders = orders.join(totals, "order_id")
+    whole = orders.where(~F.col("is_split")).drop("is_split").withColumn("orders", F.lit(1))
+
+    # A computed key is shuffled afresh, which lets adaptive execution split a hot order.
+    split_id = F.when(F.col("is_split"), F.col("order_id")).alias("split_order_id")
+    split_totals = orders.where("is_split").select(split_id, *totals.drop("order_id").columns)
+    split = listings.join(split_totals, F.col("order_id") == F.col("split_order_id"))
+    return _weigh_by_copies(union_all([whole, split.withColumn("orders", F.lit(0))]))
 
 
 def roll_up(sales: DataFrame, *by: str) -> DataFrame:
@@ -117,26 +124,18 @@ def line_totals(details: DataFrame) -> DataFrame:
     )
 
 
-def lines_to_join(details: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines with their two ids, ``quantity`` and ``revenue``, safe to join to these headers.
+def product_sales(headers: DataFrame, details: DataFrame, *by: str) -> DataFrame:
+    """The ``quantity`` and ``revenue`` of each product id, split by header columns.
 
-    A line is repeated for each header that it meets. If some order has many, each order's lines are
-    first summed per product; otherwise that extra shuffle of the largest table is saved.
+    A line is repeated for each header that it meets, so an order's lines are first summed per
+    product.
     """
-    per_order = count_copies(headers.dropna(subset="order_id"), "order_id")
-    if per_order.where(F.col("copies") > MANY_HEADERS).isEmpty():
-        return details.select("order_id", "product_id", "quantity", line_revenue().alias("revenue"))
-    return details.groupBy("order_id", "product_id").agg(
-        F.sum("quantity").alias("quantity"), revenue_of_lines().alias("revenue")
-    )
-
-
-def product_sales(headers: DataFrame, details: DataFrame, *by: str) -> DataFrame:
-    """The ``quantity`` and ``revenue`` of each product id, split by header columns."""
+    units, revenue = F.sum("quantity").alias("quantity"), revenue_of_lines().alias("revenue")
+    lines = details.groupBy("order_id", "product_id").agg(units, revenue)
     return (
-        attach(lines_to_join(details, headers), headers, "order_id", *by)
+        attach(lines, headers, "order_id", *by)
         .groupBy(*by, "product_id")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+        .agg(units, F.sum("revenue").alias("revenue"))
     )
 
 
@@ -162,6 +161,12 @@ def only_customers(book: OrderBook, customers: DataFrame) -> OrderBook:
     return only_orders(narrowed, prefilter(headers, customers, "customer_id"))
 
 
+def _varies(name: str) -> Column:
+    """Aggregate: whether an order's listings differ in a column, with null as a value."""
+    known = F.sum(F.when(F.col(name).isNotNull(), F.col("copies")))
+    return F.coalesce((F.min(name) != F.max(name)) | (known != F.sum("copies")), F.lit(False))
+
+
 def _weigh_by_copies(joined: DataFrame) -> DataFrame:
     copies, present = F.col("copies"), joined.columns
     amounts = {name: times(F.col(name), copies) for name in AMOUNT_COLUMNS if name in present}
