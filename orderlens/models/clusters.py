@@ -11,15 +11,20 @@ from orderlens.plans.lineage import checkpoint
 
 # Centres that move by less than this many standard deviations have settled.
 TOLERANCE = 0.005
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
 MAX_STARTS = 10
 
 
+class ClusteringError(RuntimeError):
+    """No start led to settled clusters that all have members."""
+
+
 def cluster_accounts(accounts: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Add a ``cluster``, numbered by rising mean spend, to the dated accounts with positive spend.
 
     Frequency and spend are taken as logarithms, and all three measures are standardised, so that
-    neither the largest accounts nor the unit of a measure decide the groups.
+    neither the largest accounts nor the unit of a measure decide the groups. There are fewer
+    than `clusters` only if there are fewer distinct points; an unsettled result is never returned.
     """
     accounts = checkpoint(accounts.where(F.col("recency").isNotNull() & (F.col("monetary") > 0)))
     axes = [F.col("recency").cast("double"), F.log("frequency"), F.log("monetary")]
@@ -33,10 +38,13 @@ def cluster_accounts(accounts: DataFrame, clusters: int = 5, seed: int = 1) -> D
     # A random start can leave a cluster empty although there are enough distinct points.
     for attempt in range(MAX_STARTS):
         learner = KMeans(k=clusters, seed=seed + attempt, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-        assigned = learner.setInitSteps(2 + attempt).fit(points).transform(points)
+        model = learner.setInitSteps(2 + attempt).fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            continue
+        assigned = model.transform(points)
         spend = assigned.groupBy("prediction").agg(F.avg("monetary").alias("mean"))
         by_spend = [row.prediction for row in spend.orderBy("mean", "prediction").take(clusters)]
         if len(by_spend) == clusters or len(by_spend) == points.select(*axes).distinct().count():
-            break
-    cluster = F.array_position(F.lit(by_spend), F.col("prediction"))
-    return assigned.select(*accounts.columns, cluster.alias("cluster"))
+            cluster = F.array_position(F.lit(by_spend), F.col("prediction"))
+            return assigned.select(*accounts.columns, cluster.alias("cluster"))
+    raise ClusteringError(f"{clusters} clusters did not settle in {MAX_STARTS} starts")

@@ -1,14 +1,15 @@
 """Whether each customer will order in the coming days, and how much it will spend.
 
 Both models learn by looking back: they describe every customer as it stood one, two and more
-horizons before the cutoff, when the outcome is already known, and then apply that to the cutoff.
+horizons before the cutoff, back to its first order. Those outcomes are already known, and what they
+teach is then applied to the cutoff.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, order_day
@@ -18,14 +19,8 @@ from orderlens.plans.lineage import checkpoint
 from orderlens.plans.ranking import weighted_median
 
 HORIZON_DAYS = 90
-# Four look-backs of 90 days cover every season once.
-LOOK_BACKS = 4
 # Added to a customer's age, so that one fresh order doesn't read as a furious pace.
 PRIOR_DAYS = 30
-# The highest pace class and silence class; each class doubles the one before.
-MAX_PACE, MAX_SILENCE = 5, 3
-# Ratios of spend to run rate are told apart up to this one.
-MAX_RATIO = 10
 
 
 def lapse_probabilities(
@@ -72,16 +67,17 @@ def spend_forecast(
     classed = states.withColumns(
         {
             "run_rate": F.greatest(F.col("lifetime").cast("double"), F.lit(0.0)) / horizons_lived,
-            "pace": _doubling_class(2 * F.col("active_days") / horizons_lived, MAX_PACE),
-            "silence": _doubling_class(_missed_orders(horizon), MAX_SILENCE),
+            "pace": _doubling_class(2 * F.col("active_days") / horizons_lived),
+            "silence": _doubling_class(_missed_orders(horizon)),
         }
     )
-    ratio = F.round(F.col("following").cast("double") / F.col("run_rate"), 2)
+    ratio = F.greatest(F.col("following").cast("double"), F.lit(0.0)) / F.col("run_rate")
+    # Steps of about a hundredth leave few distinct ratios, however large they get.
     outcomes = classed.where((F.col("look_back") > 0) & (F.col("run_rate") > 0)).withColumn(
-        "ratio", F.least(F.greatest(ratio, F.lit(0.0)), F.lit(MAX_RATIO))
+        "ratio", F.expm1(F.round(F.log1p(ratio), 2))
     )
     factors = weighted_median(outcomes, ["pace", "silence"], "ratio", "run_rate")
-    # There is at most one factor per pair of classes.
+    # There is at most one factor per pair of classes, and classes are logarithms.
     return (
         classed.where(F.col("look_back") == 0)
         .join(F.broadcast(factors), ["pace", "silence"], "left")
@@ -103,25 +99,36 @@ def _customer_states(days: DataFrame, horizon: int) -> DataFrame:
 
     The amount is summed over its ``lifetime``, the ``previous`` horizon and the ``following`` one.
     """
-    age = F.col("age") - F.col("look_back") * horizon
-    is_past = age >= 0
-
-    def amount_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("amount"))))
-
+    periods = days.groupBy("customer_id", F.floor(F.col("age") / horizon).alias("period")).agg(
+        F.min("age").alias("newest"),
+        F.max("age").alias("oldest"),
+        F.count("*").alias("days"),
+        F.zeroifnull(F.sum("amount")).alias("amount"),
+    )
+    # This window holds one row per horizon. Its totals stand until the next period with orders.
+    so_far = Window.partitionBy("customer_id").orderBy(F.desc("period"))
+    running = periods.withColumns(
+        {
+            "oldest": F.max("oldest").over(so_far),
+            "active_days": F.sum("days").over(so_far),
+            "lifetime": F.sum("amount").over(so_far),
+            "next_period": F.lead("period", default=-1).over(so_far),
+            "next_amount": F.lead("amount").over(so_far),
+        }
+    )
+    look_back, last_covered = F.col("look_back"), F.col("next_period") + 1
+    following = F.when(look_back == last_covered, F.col("next_amount"))
     return checkpoint(
-        days.withColumn("look_back", F.explode(F.sequence(F.lit(0), F.lit(LOOK_BACKS))))
-        .where(age >= -horizon)
-        .groupBy("customer_id", "look_back")
-        .agg(
-            F.min(F.when(is_past, age)).alias("recency"),
-            F.max(age).alias("tenure"),
-            F.count_if(is_past).alias("active_days"),
-            amount_where(is_past).alias("lifetime"),
-            amount_where(is_past & (age < horizon)).alias("previous"),
-            amount_where(~is_past).alias("following"),
+        running.withColumn("look_back", F.explode(F.sequence(last_covered, "period"))).select(
+            "customer_id",
+            "look_back",
+            (F.col("newest") - look_back * horizon).alias("recency"),
+            (F.col("oldest") - look_back * horizon).alias("tenure"),
+            "active_days",
+            "lifetime",
+            F.when(look_back == F.col("period"), F.col("amount")).otherwise(0).alias("previous"),
+            F.zeroifnull(following).alias("following"),
         )
-        .where(F.col("active_days") > 0)
     )
 
 
@@ -131,5 +138,5 @@ def _missed_orders(horizon: int) -> Column:
     return F.col("recency") * F.col("active_days") / active_span
 
 
-def _doubling_class(value: Column, highest: int) -> Column:
-    return F.least(F.floor(F.log2(1 + value)), F.lit(highest))
+def _doubling_class(value: Column) -> Column:
+    return F.floor(F.log2(1 + value))

@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -53,6 +54,20 @@ def fit_least_squares(
     return _score(LinearRegression(weightCol="weight", regParam=RIDGE).fit(examples), features)
 
 
+def fit_ridge(
+    rows: DataFrame, features: Features, label: Column, weight: Column, penalty: float
+) -> LinearScore:
+    """A weighted regression with a fixed penalty, which counts for less with more rows."""
+    terms = [F.lit(1.0), *features.values()]
+    moments = (F.array(*(F.sum(weight * a * b) for b in [*terms, label])) for a in terms)
+    sums = np.array(rows.agg(*moments).first(), float)
+    if np.isnan(sums).any():
+        return LinearScore()
+    penalties = np.diag([0.0] + [penalty] * len(features))
+    intercept, *weights = np.linalg.solve(sums[:, :-1] + penalties, sums[:, -1]).tolist()
+    return LinearScore(intercept, dict(zip(features, weights)))
+
+
 def fit_logistic(rows: DataFrame, features: Features, label: Column, weight: Column) -> LinearScore:
     """A weighted logistic regression; the smoothed base rate if only one outcome occurs."""
     examples = _examples(rows, features, label, weight)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, order_day, week_start
-from orderlens.models.linear import LinearScore, fit_least_squares, season
+from orderlens.models.linear import fit_ridge, season
 from orderlens.plans.lineage import checkpoint
 
 # A week's weight in a country's level halves with every this many weeks of age.
 HALF_LIFE_WEEKS = 10
-# A yearly wave is only fitted to a history that covers a year.
-MIN_SEASONAL_WEEKS = 52
+# The yearly wave is fitted as if this many further weeks, spread over the year, had shown none. So
+# it fades smoothly where the history is too short to tell a season from a trend.
+PRIOR_WEEKS = 8
 
 
 def weekly_orders(headers: DataFrame) -> DataFrame:
@@ -35,11 +36,10 @@ def forecast_orders(weekly: DataFrame, first_week: datetime.date, weeks: int = 8
     week = F.col("week_start")
     history = checkpoint(weekly.where(week < first_week))
     totals = history.groupBy(week).agg(F.sum("orders").alias("orders"))
-    start, seen_weeks = totals.agg(F.min(week), F.count("*")).first()
-    wave = LinearScore()
-    if seen_weeks >= MIN_SEASONAL_WEEKS:
-        # The logarithm of a count is the more precise the larger the count, hence the weight.
-        wave = fit_least_squares(totals, season(week), F.log("orders"), F.col("orders"))
+    start, mean_orders = totals.agg(F.min(week), F.avg("orders")).first()
+    # The logarithm of a count is the more precise the larger the count, hence the weight.
+    weight = F.col("orders") / (mean_orders or 1)
+    wave = fit_ridge(totals, season(week), F.log("orders"), weight, penalty=PRIOR_WEEKS / 2)
     height = F.exp(wave.value(season(week)))
     recency = F.pow(0.5, days_between(week, F.lit(first_week)) / (7 * HALF_LIFE_WEEKS))
 

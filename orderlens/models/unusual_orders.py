@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import gross_amount, revenue_of_lines
 from orderlens.model import OrderBook
 from orderlens.plans.joins import broadcast_if_small, join_null_safe
-from orderlens.plans.lineage import spool
+from orderlens.plans.lineage import checkpoint, spool
 
 # Each signal with the least spread assumed for it, so that a steady habit isn't broken by a trifle.
 SIGNAL_FLOORS = {"size": 0.25, "lines": 0.25, "price": 0.1, "discount": 0.05, "mix": 0.15}
 # The behaviour of all customers counts as this many orders of each customer's history.
 PRIOR_ORDERS = 5
+# Histories count as about equally long within one of this many steps from n to 2n orders.
+CLASSES_PER_DOUBLING = 2
 # An order is unusual from this many standard deviations on.
 THRESHOLD = 4.0
 
@@ -31,6 +33,9 @@ def order_signals(book: OrderBook) -> DataFrame:
     * ``price``: the largest relative gap between a price charged and the list price;
     * ``discount``: its largest discount or surcharge;
     * ``mix``: the share of its lines in categories that the customer bought in no other order.
+
+    With few orders to go by, nearly every category is new. So for ``mix``, a history is padded with
+    the customers whose history is about as long, not with all of them.
     """
     catalogue = book.products.dropna(subset="product_id").groupBy("product_id").agg(
         F.max("unit_price").cast("double").alias("list_price"),
@@ -69,8 +74,6 @@ def order_deviations(book: OrderBook) -> DataFrame:
     """How many standard deviations each order lies from its customer's others, per signal."""
     signals = spool(order_signals(book))
     deviations = {name: _deviation(name, floor) for name, floor in SIGNAL_FLOORS.items()}
-    # With few orders to go by, nearly every category is new.
-    deviations["mix"] = F.when(F.col("other_orders") >= PRIOR_ORDERS, deviations["mix"])
     histories = broadcast_if_small(_padded_histories(signals))
     return join_null_safe(signals, histories, ["customer_id"]).select(
         "order_id",
@@ -100,16 +103,30 @@ def _padded_histories(signals: DataFrame) -> DataFrame:
     """
     powers = {f"{name}_sum": F.col(name) for name in SIGNAL_FLOORS}
     powers |= {f"{name}_squares": F.col(name) * F.col(name) for name in SIGNAL_FLOORS}
-    typical = signals.agg(*(F.zeroifnull(F.avg(power)) for power in powers.values())).first()
-    totals = (
-        (F.sum(power) + PRIOR_ORDERS * mean).alias(name)
-        for (name, power), mean in zip(powers.items(), typical)
+    own = checkpoint(
+        signals.groupBy("customer_id").agg(
+            (F.count("*") - 1).alias("other_orders"),
+            F.floor(CLASSES_PER_DOUBLING * F.log2(F.count("*"))).alias("length_class"),
+            *(F.sum(power).alias(name) for name, power in powers.items()),
+            *(F.count(name).alias(f"{name}_count") for name in SIGNAL_FLOORS),
+        )
     )
+
+    def mean(power: str) -> Column:
+        count = F.sum(f"{power.partition('_')[0]}_count")
+        return F.zeroifnull(F.try_divide(F.sum(power), count)).alias(f"typical_{power}")
+
+    mix_powers = ["mix_sum", "mix_squares"]
+    typical = dict(zip(powers, map(F.lit, own.agg(*map(mean, powers)).first())))
+    typical |= {power: F.col(f"typical_{power}") for power in mix_powers}
+    totals = ((F.col(name) + PRIOR_ORDERS * typical[name]).alias(name) for name in powers)
     weights = (
-        (1 / (F.count(name) + PRIOR_ORDERS - 1)).alias(f"{name}_weight") for name in SIGNAL_FLOORS
+        (1 / (F.col(f"{name}_count") + PRIOR_ORDERS - 1)).alias(f"{name}_weight")
+        for name in SIGNAL_FLOORS
     )
-    other_orders = (F.count("*") - 1).alias("other_orders")
-    return signals.groupBy("customer_id").agg(other_orders, *totals, *weights)
+    # Classes are logarithms, so there are few.
+    peers = F.broadcast(own.groupBy("length_class").agg(*map(mean, mix_powers)))
+    return own.join(peers, "length_class").select("customer_id", "other_orders", *totals, *weights)
 
 
 def _deviation(name: str, floor: float) -> Column:

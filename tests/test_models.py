@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from orderlens import read_order_book
 from orderlens.functions.dates import order_day, ship_day
 from orderlens.models import customer_outlook, order_volume, recommender
-from orderlens.models.clusters import cluster_accounts
+from orderlens.models.clusters import ClusteringError, cluster_accounts
 from orderlens.models.shipping_time import ShippingTimeModel
-from orderlens.models.unusual_orders import unusual_orders
+from orderlens.models.unusual_orders import order_deviations, unusual_orders
 from orderlens.plans.literals import literal_rows
 from orderlens.queries import predictions
 from tests import samples
@@ -39,6 +39,11 @@ def messy(spark, messy_dir):
     return read_order_book(spark, messy_dir)
 
 
+@pytest.fixture(params=["medium_dir", "large_dir"])
+def book_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def area_under_roc(scores, outcomes):
     positives = outcomes.sum()
     wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
@@ -49,20 +54,20 @@ def rounded(rows):
     return rows.select(*(F.round(c, 5) if kind == "double" else c for c, kind in rows.dtypes))
 
 
-def test_late_shipments_are_ranked_better_than_by_country_alone(spark, medium_dir):
+def test_late_shipments_are_ranked_better_than_by_country_alone(spark, book_dir):
     late = "coalesce(shipped_date > required_date, false)::INT"
     rates = dict(
-        fetch(f"SELECT ship_country, avg({late}) {SHIPPED_BY_CUTOFF} GROUP BY 1", medium_dir)
+        fetch(f"SELECT ship_country, avg({late}) {SHIPPED_BY_CUTOFF} GROUP BY 1", book_dir)
     )
-    rows = predictions.late_shipment_model(spark, medium_dir).dropna(subset="is_late").toPandas()
+    rows = predictions.late_shipment_model(spark, book_dir).dropna(subset="is_late").toPandas()
     baseline = area_under_roc(rows.ship_country.map(rates).fillna(0), rows.is_late)
     assert area_under_roc(rows.late_probability, rows.is_late) > baseline + 0.1
 
 
-def test_days_to_ship_beat_the_overall_median(spark, medium_dir):
+def test_days_to_ship_beat_the_overall_median(spark, book_dir):
     sql = f"SELECT median(shipped_date::DATE - order_date::DATE) {SHIPPED_BY_CUTOFF}"
-    ((median,),) = fetch(sql, medium_dir)
-    rows = predictions.days_to_ship_model(spark, medium_dir).toPandas()
+    ((median,),) = fetch(sql, book_dir)
+    rows = predictions.days_to_ship_model(spark, book_dir).toPandas()
     error = (rows.actual_days - rows.predicted_days).abs().mean()
     assert error < 0.92 * (rows.actual_days - median).abs().mean()
 
@@ -90,7 +95,7 @@ def test_shipping_model_without_history_still_answers(messy):
     assert all(row.predicted_days == 0 and 0 <= row.late_probability <= 1 for row in rows)
 
 
-def test_lapse_probabilities_beat_the_base_rate(spark, medium_dir):
+def test_lapse_probabilities_beat_the_base_rate(spark, book_dir):
     sql = """
         SELECT customer_id, cutoff - max(day) FILTER (day <= cutoff) AS recency,
                count(DISTINCT order_id) FILTER (day <= cutoff), max(day) <= cutoff
@@ -99,13 +104,13 @@ def test_lapse_probabilities_beat_the_base_rate(spark, medium_dir):
         GROUP BY customer_id, cutoff
         HAVING recency IS NOT NULL
     """
-    result = predictions.customer_lapse_model(spark, medium_dir)
-    assert_same_rows(result.drop("lapse_probability"), fetch(sql, medium_dir))
+    result = predictions.customer_lapse_model(spark, book_dir)
+    assert_same_rows(result.drop("lapse_probability"), fetch(sql, book_dir))
     rows = result.toPandas()
     assert ((rows.lapse_probability - rows.lapsed) ** 2).mean() < 0.7 * rows.lapsed.var(ddof=0)
 
 
-def test_spend_forecast_beats_repeating_the_previous_period(spark, medium_dir):
+def test_spend_forecast_beats_repeating_the_previous_period(spark, book_dir):
     sql = """
         SELECT customer_id, coalesce(sum(amount) FILTER (age BETWEEN 90 AND 179), 0)::DOUBLE,
                coalesce(sum(amount) FILTER (age < 90), 0)::DOUBLE
@@ -116,8 +121,8 @@ def test_spend_forecast_beats_repeating_the_previous_period(spark, medium_dir):
         GROUP BY customer_id
         HAVING max(age) >= 90
     """
-    result = predictions.customer_spend_forecast(spark, medium_dir)
-    assert_same_rows(result.drop("predicted_spend"), fetch(sql, medium_dir))
+    result = predictions.customer_spend_forecast(spark, book_dir)
+    assert_same_rows(result.drop("predicted_spend"), fetch(sql, book_dir))
     rows = result.toPandas()
     error = (rows.actual_spend - rows.predicted_spend).abs().sum()
     assert error < 0.98 * (rows.actual_spend - rows.previous_spend).abs().sum()
@@ -164,7 +169,9 @@ def test_volume_forecast_beats_the_recent_mean(spark, large_dir):
     )
 
 
-@pytest.mark.parametrize(("data", "least_gain"), [("medium_dir", 1.3), ("messy_dir", 0)])
+@pytest.mark.parametrize(
+    ("data", "least_gain"), [("medium_dir", 1.3), ("large_dir", 1.3), ("messy_dir", 0)]
+)
 def test_recommendations_are_new_complete_and_beat_popularity(spark, request, data, least_gain):
     data_dir = request.getfixturevalue(data)
     bought = pd.DataFrame(fetch(PURCHASES, data_dir), columns=["customer", "item", "is_later"])
@@ -177,10 +184,10 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, request, da
         pair in later for pair in zip(rows.customer_id, rows.product_id)
     ]
 
-    baseline = 0
+    baseline, offers = 0, rows.groupby("customer_id")
     for customer, owned in history.groupby("customer").item.agg(set).items():
         eligible = [item for item in popular if item not in owned]
-        offered = rows[rows.customer_id == customer]
+        offered = offers.get_group(customer)
         assert sorted(offered.position) == [1, 2, 3, 4, 5][: len(eligible)]
         assert offered.product_id.is_unique and set(offered.product_id) <= set(eligible)
         baseline += sum((customer, item) in later for item in eligible[:5])
@@ -196,8 +203,47 @@ def test_a_companion_is_recommended_ahead_of_a_best_seller(spark):
     )
 
 
-def test_clusters_are_settled_and_tighter_than_segments(spark, medium_dir):
-    rows = predictions.rfm_clusters(spark, medium_dir).toPandas()
+def test_stopping_early_in_lists_changes_no_recommendation(spark, small_dir):
+    book = read_order_book(spark, small_dir)
+    purchases = recommender.purchase_log(book.order_headers, book.order_details)
+    whole_lists = recommender.recommend(purchases, block_growth=10**6)
+    assert_same_rows(recommender.recommend(purchases, block_growth=4), whole_lists)
+
+
+@pytest.mark.parametrize("copies", [10, 11])
+def test_copies_of_an_unrelated_header_are_no_purchases(spark, messy, copies):
+    extra = samples.frame(spark, "order_headers", [header(-77)] * copies)
+    assert_same_rows(
+        recommender.purchase_log(messy.order_headers.union(extra), messy.order_details),
+        recommender.purchase_log(messy.order_headers, messy.order_details),
+    )
+
+
+def test_the_season_grows_smoothly_with_the_history(spark):
+    def swing(weeks):
+        """Orders peak at the cutoff; the result is how much of their fall is foreseen."""
+        rows = [
+            ("AA", CUTOFF - timedelta(weeks=n), int(1000 * np.exp(np.cos(n * 2 * np.pi / 52.18))))
+            for n in range(1, weeks + 1)
+        ]
+        weekly = literal_rows(spark, rows, "ship_country string, week_start date, orders bigint")
+        predicted = [row[-1] for row in order_volume.forecast_orders(weekly, CUTOFF, 27).collect()]
+        return np.log(predicted[0] / predicted[-1]) / 2
+
+    few, nearly_a_year, a_year = map(swing, (3, 51, 52))
+    assert abs(few) < 0.05 and 0.8 < nearly_a_year < a_year < nearly_a_year + 0.02
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("orderlens.models.clusters.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("orderlens.models.clusters.MAX_STARTS", 1)
+    accounts = spark.range(1, 200).selectExpr("id recency", "id frequency", "double(id) monetary")
+    with pytest.raises(ClusteringError):
+        cluster_accounts(accounts)
+
+
+def test_clusters_are_settled_and_tighter_than_segments(spark, book_dir):
+    rows = predictions.rfm_clusters(spark, book_dir).toPandas()
     points = pd.DataFrame(
         {"r": rows.recency, "f": np.log(rows.frequency), "m": np.log(rows.monetary)}
     )
@@ -243,6 +289,20 @@ def test_each_planted_oddity_is_flagged_for_its_reason(spark):
     assert dict(flagged.collect()) == {order: reason for order, (reason, _) in planted.items()}
 
 
+def test_a_new_category_is_judged_by_the_length_of_the_history(spark):
+    """Customers from 100 on have two orders of different categories, as is usual for them."""
+    regulars = [(n, n % 5, 0) for n in range(400)] + [(400, 0, 1)]
+    newcomers = [(n, n // 2, n % 2) for n in range(1000, 1020)]
+    book = samples.book(
+        spark,
+        products=[(product, "Item", product) for product in range(2)],
+        order_headers=[header(order, buyer) for order, buyer, _ in regulars + newcomers],
+        order_details=[(order, product, 1, 1, 0) for order, _, product in regulars + newcomers],
+    )
+    deviations = dict(order_deviations(book).select("order_id", "mix_deviation").collect())
+    assert deviations[400] > 4 and deviations[1000] == pytest.approx(0)
+
+
 def test_few_orders_are_flagged_but_all_with_impossible_discounts(spark, medium_dir):
     sql = """
         SELECT order_id, max(discount) > 1
