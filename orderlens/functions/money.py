@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(14,4)"
 DISCOUNT_TYPE = "decimal(9,4)"
-QUANTITY_TYPE = "decimal(12,0)"
+QUANTITY_DIGITS = 12
+QUANTITY_TYPE = f"decimal({QUANTITY_DIGITS},0)"
 
 
 def gross_amount() -> Column:

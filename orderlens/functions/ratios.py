@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 MODERATE_HHI = 1500
 HIGH_HHI = 2500
 
+# Squared amounts outgrow Spark's 38 digits, so they are worked out in groups of ten digits.
+_GROUP = 10**10
+
 
 def percent(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`; null if either is null or `whole` is zero."""
@@ -33,7 +37,7 @@ def exact_mean(total: Column, count: Column) -> Column:
 def without_float_noise(ratio: Column) -> Column:
     """A computed ratio with its last, unreliable digits rounded off.
 
-    This puts a ratio that is exactly on a threshold or a printed half back onto it.
+    This puts a ratio that is exactly on a printed half back onto it.
     """
     return F.round(ratio, 9)
 
@@ -48,12 +52,36 @@ def hhi(amount: Column) -> Column:
 
 
 def concentration_band(
-    index: Column, moderate: float = MODERATE_HHI, high: float = HIGH_HHI
+    amount: Column, moderate: float = MODERATE_HHI, high: float = HIGH_HHI
 ) -> Column:
-    """The grade of an index. A value exactly on a limit belongs to the milder band."""
-    index = without_float_noise(index)
+    """Aggregate: the grade of the exact `hhi`. A value on a limit belongs to the milder band."""
+    total = F.sum(amount)
+    groups = list(zip(map(F.sum, _square(amount)), _square(total)))
+
+    def is_above(limit: float) -> Column:
+        """Whether 10,000 times the sum of squares exceeds `limit` times the square of the sum."""
+        part, whole = (Fraction(str(limit)) / 10_000).as_integer_ratio()
+        excesses = F.array(*(squares * whole - square * part for squares, square in groups))
+        return (total != 0) & (F.aggregate(excesses, F.lit(0).cast("decimal(38,0)"), _carry) > 0)
+
     return (
-        F.when(index > high, "HIGH CONCENTRATION")
-        .when(index > moderate, "MODERATE CONCENTRATION")
+        F.when(is_above(high), "HIGH CONCENTRATION")
+        .when(is_above(moderate), "MODERATE CONCENTRATION")
         .otherwise("HEALTHY DIVERSIFICATION")
     )
+
+
+def _square(amount: Column) -> list[Column]:
+    """The square of an amount's 10^-8 dollars, as multiples of powers of 10^10, highest first."""
+    high = F.call_function("div", amount.cast("decimal(38,8)"), F.lit(10**12))
+    rest = (amount.cast("decimal(38,8)") % 10**12).cast("decimal(20,8)")
+    middle, low = F.call_function("div", rest, F.lit(100)), rest % 100 * 10**8
+    a, b, c = (group.cast("decimal(18,0)") for group in (high, middle, low))
+    return [a * a, 2 * a * b, 2 * a * c + b * b, 2 * b * c, c * c]
+
+
+def _carry(higher: Column, group: Column) -> Column:
+    """Append a digit group to a number that is held at a size where its sign is already certain."""
+    certain = Decimal(10**26)
+    held = F.greatest(F.least(higher, F.lit(certain)), F.lit(-certain)).cast("decimal(27,0)")
+    return (held * _GROUP + group).cast("decimal(38,0)")

@@ -18,7 +18,7 @@ from orderlens.functions.ratios import (
 )
 from orderlens.model import OrderBook
 from orderlens.operators.accounts import monthly_account_revenue
-from orderlens.operators.sales import account_revenue, purchases
+from orderlens.operators.sales import account_revenue, attach, product_sales, purchases
 from orderlens.operators.shipping import late_rates, shipping_tallies
 from orderlens.plans.joins import join_null_safe, union_all
 from orderlens.plans.lineage import checkpoint, spool
@@ -53,11 +53,12 @@ def concentration_bands(
     dimensions: Mapping[str, DataFrame], moderate: float = MODERATE_HHI, high: float = HIGH_HHI
 ) -> DataFrame:
     """The Herfindahl-Hirschman index of each dimension's ``revenue``, and its band."""
-    indexes = union_all(
-        amounts.agg(F.lit(dimension).alias("dimension"), hhi(F.col("revenue")).alias("hhi"))
+    revenue = F.col("revenue")
+    figures = [hhi(revenue).alias("hhi"), concentration_band(revenue, moderate, high).alias("band")]
+    return union_all(
+        amounts.agg(F.lit(dimension).alias("dimension"), *figures)
         for dimension, amounts in dimensions.items()
     )
-    return indexes.withColumn("band", concentration_band(F.col("hhi"), moderate, high))
 
 
 def dominant(rows: DataFrame, amount: str, min_share: float = WHALE_SHARE) -> DataFrame:
@@ -122,9 +123,9 @@ def trailing_concentration(
     # The summary has one row per calendar month.
     return (
         periods.join(F.broadcast(summary), "month")
-        .groupBy("month", "accounts", "total_revenue", "hhi")
+        .groupBy("month", "accounts", "total_revenue", "hhi", "band")
         .agg(F.count_if(is_whale).alias("whales"))
-        .withColumn("band", concentration_band(F.col("hhi")))
+        .select("month", "accounts", "total_revenue", "hhi", "whales", "band")
     )
 
 
@@ -134,7 +135,6 @@ def country_risk_scorecard(book: OrderBook) -> DataFrame:
         account_revenue(book, "ship_country")
         .groupBy("ship_country")
         .agg(*_concentration_of_accounts())
-        .withColumn("band", concentration_band(F.col("hhi")))
     )
     rates = late_rates(shipping_tallies(book.order_headers)).drop("total_orders", "late_orders")
     return join_null_safe(markets, rates, ["ship_country"], "left").fillna({"is_hotspot": False})
@@ -168,15 +168,20 @@ def product_buyer_dependency(book: OrderBook) -> DataFrame:
 
 def whale_loss_impact(book: OrderBook, min_share: float = WHALE_SHARE) -> DataFrame:
     """What each product category would lose if one of the dominant accounts left."""
-    found = dominant(account_spend(book), "monetary", min_share)
+    sales = spool(product_sales(book.order_headers, book.order_details, "customer_id"))
+    per_customer = sales.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+    accounts = attach(per_customer, book.customers, "customer_id", "company_name")
+    spend = accounts.groupBy("company_name").agg(to_cents(F.sum("revenue")).alias("monetary"))
+    found = dominant(spend, "monetary", min_share)
     flagged = found.select("company_name", F.lit(True).alias("is_whale"))
     # All other accounts merge into one nameless buyer, so the windows below hold only the whales.
     customers = join_null_safe(book.customers, flagged, ["company_name"], "left").withColumn(
         "company_name", F.when(F.col("is_whale"), F.col("company_name"))
     )
     buyer = ["is_whale", "company_name"]
+    named = attach(sales, customers, "customer_id", *buyer)
     impact = (
-        purchases(book.replace(customers=customers), buyer, ["category_id"])
+        attach(named, book.products, "product_id", "category_id")
         .groupBy("category_id", "product_id", *buyer)
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("buyers", F.count("*").over(Window.partitionBy("category_id", "product_id")))
@@ -209,4 +214,5 @@ def _concentration_of_accounts() -> list[Column]:
         F.count("*").alias("accounts"),
         F.sum(revenue).alias("total_revenue"),
         hhi(revenue).alias("hhi"),
+        concentration_band(revenue).alias("band"),
     ]

@@ -42,9 +42,12 @@ def revenue_rollup(headers: DataFrame, details: DataFrame) -> DataFrame:
 def revenue_bridge(book: OrderBook, days: int = 365) -> DataFrame:
     """How accounts that were won, grew, shrank or were lost lead from one period to the next.
 
-    Periods of `days` are counted back from the latest order day, so the newest one is complete.
+    Periods of `days` are counted back from the latest order day, so only the oldest can be short.
+    A period ``is_complete`` if the book covers all of it, and ``is_comparable`` if that also holds
+    for the period before; otherwise its growth is overstated.
     """
     latest = latest_order_day(book.order_headers)
+    earliest = book.order_headers.agg(F.min(order_day())).scalar()
     age = F.floor(F.datediff(latest, order_day()) / days).cast("int")
     headers = book.order_headers.dropna(subset="order_date").withColumn("age", age)
 
@@ -72,10 +75,18 @@ def revenue_bridge(book: OrderBook, days: int = 365) -> DataFrame:
         "lost": F.when(closing.isNull(), -opening),
         "closing_revenue": closing,
     }
+    end = F.date_sub(latest, F.col("age") * days)
+    covered_days = F.datediff(end, earliest) + 1
     return (
         accounts.groupBy("age")
         .agg(*(F.zeroifnull(F.sum(step)).alias(name) for name, step in steps.items()))
-        .select(F.date_sub(latest, F.col("age") * days).alias("period_end"), *steps)
+        .select(
+            F.date_sub(end, days - 1).alias("period_start"),
+            end.alias("period_end"),
+            (covered_days >= days).alias("is_complete"),
+            (covered_days >= 2 * days).alias("is_comparable"),
+            *steps,
+        )
     )
 
 

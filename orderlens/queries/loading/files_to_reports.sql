@@ -6,7 +6,7 @@ WITH loaded AS (
            max(moment) FILTER (column_name = 'orderDate') AS order_date,
            max(whole) FILTER (column_name = 'productID') AS product_id,
            max(amount) FILTER (column_name = 'unitPrice') AS unit_price,
-           max(whole) FILTER (column_name = 'quantity') AS quantity,
+           max(whole) FILTER (column_name = 'quantity' AND abs(whole::HUGEINT) < 1e12) AS quantity,
            max(amount) FILTER (column_name = 'discount') AS discount
     FROM {{csv_cells}}
     JOIN load_manifest USING (folder)

@@ -16,7 +16,9 @@ WITH spend AS (
            ON later.period_end = earlier.period_end + 365
           AND later.company_name IS NOT DISTINCT FROM earlier.company_name
 )
-SELECT period_end,
+SELECT period_end - 364 AS period_start, period_end,
+       period_end - 364 >= (SELECT min(order_date)::DATE FROM order_headers) AS is_complete,
+       period_end - 729 >= (SELECT min(order_date)::DATE FROM order_headers) AS is_comparable,
        coalesce(sum(opening), 0)::DOUBLE AS opening_revenue,
        sum(if(opening IS NULL, closing, 0))::DOUBLE AS won,
        sum(greatest(closing - opening, 0))::DOUBLE AS grown,

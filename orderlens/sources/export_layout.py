@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.csv_fields import parse
-from orderlens.functions.money import DISCOUNT_TYPE, PRICE_TYPE
+from orderlens.functions.money import DISCOUNT_TYPE, PRICE_TYPE, QUANTITY_DIGITS
 from orderlens.model import OrderBook, SchemaError
 
 
 class Field(NamedTuple):
-    """A CSV column, and the order book column and type that it becomes."""
+    """A CSV column, and the order book column and type that it becomes.
+
+    A number of more than `max_digits` is unreadable, like one that is too large for its type.
+    """
 
     header: str
     column: str
     data_type: str
+    max_digits: int | None = None
 
 
 class Layout(NamedTuple):
@@ -59,7 +63,7 @@ LAYOUTS = {
             Field("orderID", "order_id", "bigint"),
             Field("productID", "product_id", "bigint"),
             Field("unitPrice", "unit_price", PRICE_TYPE),
-            Field("quantity", "quantity", "bigint"),
+            Field("quantity", "quantity", "bigint", QUANTITY_DIGITS),
             Field("discount", "discount", DISCOUNT_TYPE),
         ],
     ),
@@ -125,7 +129,9 @@ def _typed_values(rows: DataFrame, fields: Sequence[Field]) -> dict[Field, Colum
     missing = [field.header for field in fields if field.header not in stored_types]
     if missing:
         raise SchemaError(f"The header lacks the columns {', '.join(missing)}")
-    return {field: _typed_value(field, stored_types[field.header]) for field in fields}
+    return {
+        field: _in_range(field, _typed_value(field, stored_types[field.header])) for field in fields
+    }
 
 
 def _typed_value(field: Field, stored_type: str) -> Column:
@@ -137,5 +143,12 @@ def _typed_value(field: Field, stored_type: str) -> Column:
     return parse(stored.cast("string"), field.data_type)
 
 
+def _in_range(field: Field, value: Column) -> Column:
+    if field.max_digits is None:
+        return value
+    largest = 10**field.max_digits - 1
+    return F.when(value.between(-largest, largest), value)
+
+
 def _is_unreadable(field: Field, value: Column) -> Column:
     return F.col(field.header).isNotNull() & value.isNull()

@@ -39,6 +39,10 @@ def test_worked_example(example):
     ("values", "hhi", "band"),
     [
         ([1, 1, 1, 1], 2500, "MODERATE CONCENTRATION"),
+        ([10_000, 10_000, 10_000, "10000.01"], 2500, "HIGH CONCENTRATION"),
+        ([10**15 + 7] * 3 + ["1000000000000006.999"], 2500, "HIGH CONCENTRATION"),
+        (["-987654321098765.432"] * 4, 2500, "MODERATE CONCENTRATION"),
+        ([10**15] * 10, 1000, "HEALTHY DIVERSIFICATION"),
         ([20, 20, 15, 15, 10, 10, 5, 5], 1500, "HEALTHY DIVERSIFICATION"),
         ([7], 10_000, "HIGH CONCENTRATION"),
         ([5, -5], 0, "HEALTHY DIVERSIFICATION"),
