@@ -13,7 +13,9 @@ from orderlens.jobs.files_to_reports import load_and_report
 from orderlens.jobs.load import load_tables
 from orderlens.jobs.publish import publish_tables
 from orderlens.jobs.report_run import run_reports
+from orderlens.operators.profiling import column_catalog
 from orderlens.queries.catalog import all_queries
+from orderlens.reports.overview import overview
 from orderlens.session import build_session
 from orderlens.sources.bucketed import read_bucketed_book, save_bucketed_book
 from orderlens.sources.csv_lines import CsvFolder
@@ -28,6 +30,7 @@ _OPTIONS = {
     "manifest": "CSV file with the columns target_table and folder",
     "tables": "folder that receives the loaded tables",
     "input": "folder that holds the tables",
+    "from-database": "read the configured database",
     "schema": "catalog schema of the bucketed tables",
     "output": "folder that receives the reports",
 }
@@ -44,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the CSV folders of a manifest into stored tables."""
     manifest = _read_manifest(spark, options.manifest)
-    open_folder = partial(CsvFolder.read, spark, multiline=options.multiline)
+    open_folder = partial(CsvFolder.read, spark, repair=options.repair)
     outcomes = load_tables(spark, manifest, open_folder, options.tables, EXACT_TYPES)
     _show(outcomes)
     return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
@@ -52,12 +55,10 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write all datasets, reports and chart data of an order book."""
-    if options.from_database:
-        book = Database.from_config(spark).order_book()
-    elif options.schema:
+    if options.schema:
         book = read_bucketed_book(spark, options.schema)
     else:
-        book = read_order_book(spark, options.input)
+        book = read_order_book(spark, _source(spark, options))
     _show(run_reports(book, ExportFolder(options.output, options.single_file)).artifacts)
 
 
@@ -65,7 +66,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV folders of a manifest, then write all reports from them."""
     manifest = _read_manifest(spark, options.manifest)
     reports = ExportFolder(options.output, options.single_file)
-    open_folder = partial(CsvFolder.read, spark, multiline=options.multiline)
+    open_folder = partial(CsvFolder.read, spark, repair=options.repair)
     _show(load_and_report(spark, manifest, open_folder, options.tables, reports).artifacts)
 
 
@@ -80,17 +81,27 @@ def bucket(spark: SparkSession, options: argparse.Namespace) -> None:
     save_bucketed_book(read_order_book(spark, options.input), options.schema, options.buckets)
 
 
+def explore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show an order book's columns, sizes and leading accounts. Nothing is written to it."""
+    book = read_order_book(spark, _source(spark, options))
+    results = {"columns": column_catalog(book.tables()), **overview(book, options.account)}
+    for name, result in results.items():
+        print(name)
+        _show(result)
+
+
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL text over all tables of a folder."""
-    _deliver(run_sql(spark, options.text, read_tables(spark, options.input)), options.save)
+    """Run SQL text over all tables of a folder, or over the order book in the database."""
+    tables = read_tables(spark, _source(spark, options))
+    _deliver(run_sql(spark, options.text, tables), options.save)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the named queries."""
     function = all_queries()[options.name]
     writes = "out_dir" in inspect.signature(function).parameters
-    result = function(spark, options.input, **({"out_dir": options.output} if writes else {}))
-    _deliver(result, options.save)
+    outputs = {"out_dir": options.output} if writes else {}
+    _deliver(function(spark, _source(spark, options), **outputs), options.save)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,19 +121,22 @@ def _parser() -> argparse.ArgumentParser:
     loading, reporting = add(load, "manifest", "tables"), add(report, "output")
     running = add(run, "manifest", "tables", "output")
     for sub in (loading, running):
-        sub.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+        sub.add_argument("--repair", action="store_true", help="mend lines with too many fields")
     for sub in (reporting, running):
-        sub.add_argument("--single-file", action="store_true", help="one part file per artifact")
-    source = reporting.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", help=_OPTIONS["input"])
-    source.add_argument("--schema", help=_OPTIONS["schema"])
-    source.add_argument("--from-database", action="store_true", help="read the configured database")
+        sub.add_argument("--single-file", action="store_true", help="every artifact as one file")
+    exploring, free_form, named = add(explore), add(sql), add(query)
+    for sub in (reporting, exploring, free_form, named):
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", help=_OPTIONS["input"])
+        source.add_argument("--from-database", action="store_true", help=_OPTIONS["from-database"])
+        if sub is reporting:
+            source.add_argument("--schema", help=_OPTIONS["schema"])
 
     add(publish, "input")
     bucketing = add(bucket, "input", "schema")
     bucketing.add_argument("--buckets", type=int, required=True, help="about one per GB of lines")
 
-    free_form, named = add(sql, "input"), add(query, "input")
+    exploring.add_argument("--account", help="company name to drill into, instead of the largest")
     free_form.add_argument("text", help="the SQL text")
     named.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     named.add_argument("--output", help="folder for the exports or state that the query writes")
@@ -131,6 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> str:
+    return Database.from_config(spark).url if options.from_database else options.input
+
+
 def _read_manifest(spark: SparkSession, path: str) -> dict[str, str]:
     return dict(spark.read.csv(path, header=True).select("target_table", "folder").collect())
 

@@ -62,6 +62,21 @@ def field_count(line: Column) -> Column:
     return F.when(line.contains('"'), F.size(_raw_fields(line))).otherwise(commas + 1)
 
 
+def has_lone_quote(line: Column) -> Column:
+    """Whether a line has a quote that is not one of a pair side by side."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"')
+
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted field."""
+    return line.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line's first lone quote could end a quoted field from an earlier line."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
+
+
 def null_if_missing(value: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The text itself, or null if it is exactly one of the missing-value tokens."""
     return F.when(~value.isin(*tokens), value)

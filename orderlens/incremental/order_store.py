@@ -78,7 +78,11 @@ class OrderStore:
 
     def version(self) -> int:
         """A number that rises with every batch that changed something."""
-        return self._table.commits()[-1].version
+        return next(self._table.history()).version
+
+    def initial_version(self) -> int:
+        """The version that holds the exported orders, before any change."""
+        return self._table.live_commits()[0].version
 
     def orders(self, version: int | None = None) -> DataFrame:
         """The order headers as they are now, or as they were at an earlier version."""

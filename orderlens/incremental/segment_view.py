@@ -27,9 +27,14 @@ class SegmentView:
         self._totals = KeyedTable(spark, folder, "account_totals", ["company_name"])
         self._segments = StoredTable(spark, folder, "account_segments")
 
-    def refresh(self, store: OrderStore, customers: DataFrame, details: DataFrame) -> None:
-        """Catch up with the store. Customers and order lines must be those of earlier refreshes."""
-        seen, version = self._totals.last_batch(), store.version()
+    def refresh(
+        self, store: OrderStore, customers: DataFrame, details: DataFrame, up_to: int | None = None
+    ) -> None:
+        """Catch up with the store, or with its version `up_to`, unless the view is already there.
+
+        Customers and order lines must be those of earlier refreshes.
+        """
+        seen, version = self._totals.last_batch(), up_to or store.version()
         headers = store.orders(version)
         book = OrderBook.of(customers=customers, order_headers=headers, order_details=details)
         if seen is None:
@@ -39,13 +44,13 @@ class SegmentView:
 
         if not self._segments.has_batch(version):
             # An account whose orders are all gone is deleted by a row that counts none.
-            totals = self._totals.read().where(F.col("orders") > 0)
+            totals = self._totals.read_batch(version).where(F.col("orders") > 0)
             scores = rfm.score(rfm.measure(totals, latest_order_day(headers)))
             self._segments.replace(rfm.segment(scores), batch=version)
 
-    def segments(self) -> DataFrame:
-        """The scored accounts as of the last refresh. Later refreshes don't change the frame."""
-        return self._segments.read()
+    def segments(self, version: int | None = None) -> DataFrame:
+        """The scored accounts as of the last refresh, or of that for a version of the store."""
+        return self._segments.read() if version is None else self._segments.read_batch(version)
 
     def _touched_totals(self, book: OrderBook, changes: OrderChanges) -> DataFrame:
         sides = union_all(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.jobs.load import load_tables
+from orderlens.jobs.load import load_tables, require_loaded
 from orderlens.jobs.report_run import ReportRun, run_reports
 from orderlens.plans.joins import union_all
 from orderlens.sources.csv_lines import CsvFolder
@@ -16,10 +16,6 @@ from orderlens.sources.exports import ExportFolder
 from orderlens.sources.stored_table import StoredTable
 
 
-class LoadError(RuntimeError):
-    """A table that the reports need could not be loaded."""
-
-
 def load_and_report(
     spark: SparkSession,
     manifest: Mapping[str, str],
@@ -32,12 +28,8 @@ def load_and_report(
     The run stops if one of the four order tables fails, rather than report on its stale copy.
     Beside the reports, ``unreadable_values.csv`` counts the values that had to be read as null.
     """
-    outcomes = load_tables(spark, manifest, open_folder, tables_dir, EXACT_TYPES)
-    errors = {outcome.table_name: outcome.error for outcome in outcomes.collect()}
     sources = [layout.source_table for layout in LAYOUTS.values()]
-    failures = {name: errors.get(name, "not in the manifest") for name in sources}
-    if any(failures.values()):
-        raise LoadError("; ".join(f"{name}: {error}" for name, error in failures.items() if error))
+    require_loaded(load_tables(spark, manifest, open_folder, tables_dir, EXACT_TYPES), sources)
 
     loaded = {name: StoredTable(spark, tables_dir, name).read() for name in sources}
     unreadable = union_all(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from orderlens.plans.concurrency import map_concurrently
 from orderlens.plans.literals import literal_rows
 from orderlens.sources.csv_lines import CsvFolder, MissingHeaderError
 from orderlens.sources.export_layout import LAYOUTS, convert
-from orderlens.sources.paths import child
 from orderlens.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -33,9 +32,14 @@ _OUTCOME_SCHEMA = (
 )
 
 
-def quarantine_of(spark: SparkSession, target_dir: str, table_name: str) -> StoredTable:
-    """The lines that the last load of a table rejected."""
-    return StoredTable(spark, child(target_dir, table_name), "rejected_lines")
+class LoadError(RuntimeError):
+    """A table that a job needs could not be loaded."""
+
+
+def quarantined_lines(spark: SparkSession, target_dir: str, table_name: str) -> DataFrame:
+    """The lines that were rejected by the load which stored a table's present rows."""
+    table = StoredTable(spark, target_dir, table_name)
+    return _quarantine_of(table).read_batch(table.last_batch() or 0)
 
 
 def load_tables(
@@ -56,9 +60,11 @@ def load_tables(
             source = open_folder(manifest[table_name])
             rows = source.typed_rows(expected_types)
             table = StoredTable(spark, target_dir, table_name)
-            quarantine = quarantine_of(spark, target_dir, table_name)
-            quarantine.replace(source.rejected_lines())
-            table.replace(rows)
+            quarantine = _quarantine_of(table)
+            # Both carry one load number, and the rejected lines count only once the table has it.
+            number = max(table.last_batch() or 0, quarantine.last_batch() or 0) + 1
+            quarantine.replace(source.rejected_lines(), number)
+            table.replace(rows, number)
             return LoadOutcome(
                 table_name, "loaded", table.read().count(), quarantine.read().count()
             )
@@ -69,6 +75,14 @@ def load_tables(
     return literal_rows(spark, map_concurrently(spark, load, manifest), _OUTCOME_SCHEMA)
 
 
+def require_loaded(outcomes: DataFrame, table_names: Iterable[str]) -> None:
+    """Raise a `LoadError` unless the outcomes of `load_tables` show all these tables as loaded."""
+    errors = {outcome.table_name: outcome.error for outcome in outcomes.collect()}
+    failures = {name: errors.get(name, "not in the manifest") for name in table_names}
+    if any(failures.values()):
+        raise LoadError("; ".join(f"{name}: {error}" for name, error in failures.items() if error))
+
+
 def load_typed_orders(lines: DataFrame, folder: str, target_dir: str) -> DataFrame:
     """Store a folder's orders as ``typed_orders``, under fixed types, and return that table.
 
@@ -88,3 +102,7 @@ def load_typed_orders(lines: DataFrame, folder: str, target_dir: str) -> DataFra
     table = StoredTable(lines.sparkSession, target_dir, "typed_orders")
     table.replace(orders)
     return table.read()
+
+
+def _quarantine_of(table: StoredTable) -> StoredTable:
+    return StoredTable(table.spark, table.path, "rejected_lines")

@@ -22,6 +22,11 @@ from orderlens.reports.risk_briefing import risk_briefing, risk_lines
 from orderlens.reports.rosters import markdown_roster
 from orderlens.sources.exports import ExportFolder
 
+# The artifacts that stay short at any scale, and are therefore ordinary files.
+PRODUCTS_EXPORT = "top_products_revenue"
+SHIPPING_EXPORT = "shipping_delays_by_country"
+BRIEFING_FILE = "executive_risk_summary.md"
+
 # The headers of the CSV datasets, where they differ from the column names.
 SEGMENT_HEADERS = {"company_name": "companyName"}
 PRODUCT_HEADERS = {"product_name": "Product Name", "total_revenue": "Total Revenue"}
@@ -50,7 +55,7 @@ def export_top_products(folder: ExportFolder, bars: DataFrame) -> int:
     """Write the best sellers as CSV, in rank order."""
     revenue = exact_number(F.col("total_revenue")).alias("total_revenue")
     ordered = bars.orderBy("position").select("product_name", revenue)
-    return folder.write_csv("top_products_revenue", ordered, PRODUCT_HEADERS)
+    return folder.for_short_exports().write_csv(PRODUCTS_EXPORT, ordered, PRODUCT_HEADERS)
 
 
 def export_product_chart(folder: ExportFolder, bars: DataFrame) -> int:
@@ -61,9 +66,8 @@ def export_product_chart(folder: ExportFolder, bars: DataFrame) -> int:
 def export_shipping(folder: ExportFolder, countries: DataFrame) -> int:
     """Write the shipping figures of all countries as CSV, slowest first."""
     order = [F.desc_nulls_first("avg_days_to_ship"), F.asc_nulls_last("ship_country")]
-    return folder.write_csv(
-        "shipping_delays_by_country", countries.orderBy(order), SHIPPING_HEADERS
-    )
+    ordered = countries.orderBy(order)
+    return folder.for_short_exports().write_csv(SHIPPING_EXPORT, ordered, SHIPPING_HEADERS)
 
 
 def export_roster(folder: ExportFolder, roster: DataFrame) -> int:
@@ -73,7 +77,7 @@ def export_roster(folder: ExportFolder, roster: DataFrame) -> int:
 
 def export_risk_briefing(folder: ExportFolder, lines: DataFrame) -> int:
     """Write the Markdown risk briefing around its data lines."""
-    return folder.write_document("executive_risk_summary.md", risk_briefing(lines))
+    return folder.for_short_exports().write_document(BRIEFING_FILE, risk_briefing(lines))
 
 
 def run_reports(book: OrderBook, folder: ExportFolder) -> ReportRun:
@@ -103,8 +107,8 @@ def run_reports(book: OrderBook, folder: ExportFolder) -> ReportRun:
     countries = shipping_by_country(tallies)
     names, formats, writes = zip(
         ("rfm_customer_segments", "csv", partial(export_segments, folder, segments)),
-        ("top_products_revenue", "csv", partial(export_top_products, folder, bars)),
-        ("shipping_delays_by_country", "csv", partial(export_shipping, folder, countries)),
+        (PRODUCTS_EXPORT, "csv", partial(export_top_products, folder, bars)),
+        (SHIPPING_EXPORT, "csv", partial(export_shipping, folder, countries)),
         ("customer_roster_report", "markdown", write_roster),
         ("executive_risk_summary", "markdown", write_briefing),
         chart("customer_segmentation_map", charts.rfm_scatter_data(segments)),

@@ -9,8 +9,10 @@ from orderlens.operators import profiling
 from orderlens.operators.findings import key_findings
 from orderlens.plans.joins import union_all
 from orderlens.plans.lineage import checkpoint
+from orderlens.plans.ranking import with_position
 from orderlens.queries.support import export_folder
 from orderlens.reports.exploration import exploration_report
+from orderlens.reports.overview import as_cells, overview
 from orderlens.sources.tables import read_order_book, run_sql
 
 CATEGORY_REVENUE_SQL = """
@@ -70,6 +72,15 @@ def stored_table_sql(
     return run_sql(spark, sql, read_order_book(spark, data_dir).tables())
 
 
+def book_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table sizes, account rankings and category revenue, cell by cell under display headers."""
+    book = read_order_book(spark, data_dir)
+    categories = run_sql(spark, CATEGORY_REVENUE_SQL, book.tables())
+    numbered = with_position(categories, [F.asc_nulls_last("category_id")])
+    by_category = numbered.select("position", *categories.columns)
+    return as_cells(overview(book) | {"stored_table_sql": by_category})
+
+
 def exploration_findings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.jobs.files_to_reports import load_and_report
 from orderlens.jobs.load import load_tables, load_typed_orders
 from orderlens.jobs.publish import publish_tables
+from orderlens.jobs.recover import load_with_repairs, recovery_report
 from orderlens.queries.support import as_doubles, export_folder, output_dir
 from orderlens.sources import csv_lines
 from orderlens.sources.database import Database
@@ -42,6 +43,15 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return folder.read_parquet(spark, "quarantine")
 
 
+def rejected_line_recovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store every folder with its repairable lines put back, and tell how each such line fared."""
+    lines = read_table(spark, data_dir, "source_lines")
+    load_with_repairs(lines, output_dir(spark, out_dir))
+    return recovery_report(lines)
+
+
 def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's type, inferred from all its values, and its count of missing ones."""
     return csv_lines.inferred_schema(read_table(spark, data_dir, "source_lines"))

@@ -1,12 +1,9 @@
 -- Every data line with its header, its verdict, and its values with missing ones as null.
-SELECT *, len(fields) > len(header) AS is_rejected,
+SELECT * EXCLUDE (tokens), len(fields) > len(header) AS is_rejected,
        [
-           CASE WHEN field NOT IN (
-               '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
-               '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
-           ) THEN field END
+           if(list_contains(tokens, field), NULL, field)
            FOR field IN list_resize(fields, len(header))
        ] AS cells
 FROM {{csv_line_fields}}
-JOIN {{csv_headers}} USING (folder)
+JOIN {{csv_headers}} USING (folder), {{missing_tokens}}
 WHERE line_no <> 1 AND line_text <> ''

@@ -37,14 +37,17 @@ def shipping_incremental_refresh(
 def rfm_incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored segments after the changes, and tell which accounts changed segment."""
+    """Refresh the stored segments after the changes, and tell which accounts changed segment.
+
+    The comparison is always with the exported orders, so a repeated run returns the same rows.
+    """
     book, out_dir = read_order_book(spark, data_dir), output_dir(spark, out_dir)
     store, view = _order_store(spark, data_dir, out_dir), SegmentView(spark, out_dir)
-    view.refresh(store, book.customers, book.order_details)
-    old_segments = view.segments()
+    exported = store.initial_version()
+    view.refresh(store, book.customers, book.order_details, up_to=exported)
     store.apply(read_table(spark, data_dir, "order_updates"))
     view.refresh(store, book.customers, book.order_details)
-    return as_doubles(compare_segments(old_segments, view.segments()))
+    return as_doubles(compare_segments(view.segments(exported), view.segments()))
 
 
 def _order_store(spark: SparkSession, data_dir: str, out_dir: str) -> OrderStore:

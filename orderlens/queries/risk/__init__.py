@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.jobs.report_files import publish_report_files, published_records
 from orderlens.jobs.report_run import export_risk_briefing, run_reports
 from orderlens.model import OrderBook
 from orderlens.operators import concentration, identity
@@ -32,6 +33,15 @@ def executive_risk_report(
     return lines
 
 
+def report_files_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the briefing, best sellers and country delays as files, and read them back."""
+    folder = export_folder(spark, out_dir)
+    publish_report_files(read_order_book(spark, data_dir), folder)
+    return published_records(spark, folder)
+
+
 def customer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's percentage of total customer spend."""
     spend = checkpoint(concentration.account_spend(read_order_book(spark, data_dir)))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs.report_run import export_product_chart, export_top_products
+from orderlens.jobs.sales_table import build_sales_table
 from orderlens.operators import accounts, products, revenue
 from orderlens.plans.lineage import checkpoint
-from orderlens.queries.support import as_doubles, export_folder
+from orderlens.queries.support import as_doubles, export_folder, output_dir
 from orderlens.reports import charts
 from orderlens.sources.tables import read_order_book
 
@@ -77,3 +78,9 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's change in revenue, split over won, grown, shrunk and lost accounts."""
     return as_doubles(revenue.revenue_bridge(read_order_book(spark, data_dir)))
+
+
+def sales_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return every order line exactly once, with its order, account and product."""
+    book = read_order_book(spark, data_dir)
+    return as_doubles(build_sales_table(book, output_dir(spark, out_dir)))

@@ -22,6 +22,13 @@ BRIEFING_TITLE = "Revenue and Fulfilment Risk Briefing"
 # How the briefing names the index of each dimension, in the order of its bullets.
 INDEX_TITLES = {"customer": "Customer Account HHI", "product": "Product Inventory HHI"}
 
+# Finds the data lines in a written briefing. A table's header is passed over, and a row runs on to
+# its last two figures, since a name may hold line breaks and bars.
+DATA_LINE = (
+    r"(?dms)^(?:\|[^\n]*\n\| :--- [^\n]*\n)?"
+    r"(- \*\*[^\n]*|\| .*? \| \$?[-\d,.]+ \| -?[\d.]+% \|)$"
+)
+
 _OUTLINE = (
     "",
     "## 1. Concentration",

@@ -22,62 +22,14 @@ from orderlens.functions.csv_fields import (
     split_fields,
 )
 from orderlens.plans.joins import broadcast_if_small
-from orderlens.plans.lineage import spool
-from orderlens.plans.ranking import number_runs, with_position
+from orderlens.sources.csv_files import read_source_lines
+from orderlens.sources.csv_repair import repaired_fields
 
 SOURCE_LINES_SCHEMA = "file_name string, line_no bigint, folder string, line_text string"
 
 # The type of a column that has no value at all.
 EMPTY_COLUMN_TYPE = "double"
 
-_FILE = ("folder", "file_name")
-
-
-def text_blocks(text: DataFrame, folder: str) -> DataFrame:
-    """Tag the rows of a text scan, batch or stream, with the file and block they come from."""
-    # Spark gives the name percent-encoded, in which a plus sign stands for itself.
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.lit(folder).alias("folder"),
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Turn `text_blocks` into source lines. A large file stays split over many tasks."""
-    numbered = number_runs(blocks, F.col("block_start"), _FILE, spool)
-    return numbered.select("file_name", F.col("position").alias("line_no"), "folder", "line_text")
-
-
-def read_source_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The source lines of a CSV file, or of a folder of them, with the path as their folder."""
-    return number_lines(text_blocks(spark.read.text(path), path))
-
-
-def join_broken_records(lines: DataFrame) -> DataFrame:
-    """Make one line of each record that has line breaks in quoted fields, under its first number.
-
-    Such a record starts and ends on a line with an odd number of quotes, so only those lines are
-    paired up and files stay splittable. This is for files whose quotes are all balanced.
-    """
-    is_edge = F.regexp_count("line_text", F.lit('"')) % 2 == 1
-    edges = with_position(lines.where(is_edge).drop("line_text"), [F.asc("line_no")], _FILE)
-    parts = broadcast_if_small(
-        edges.groupBy(*_FILE, F.ceil(F.col("position") / 2))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .select(*_FILE, "first", F.explode(F.sequence("first", "last")).alias("line_no"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    records = (
-        lines.join(parts, [*_FILE, "line_no"])
-        .groupBy(*_FILE, "first")
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-        .withColumnRenamed("first", "line_no")
-    )
-    return lines.join(parts, [*_FILE, "line_no"], "left_anti").unionByName(records)
-
 
 def folder_headers(lines: DataFrame) -> DataFrame:
     """Each ``folder`` with its ``header``: the field names on line 1 of its first file."""
@@ -172,34 +124,29 @@ class MissingHeaderError(LookupError):
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The CSV files of one folder, seen as one table."""
+    """The CSV files of one folder, seen as one table.
+
+    With `repair`, a line that has too many fields is rejected only if `repaired_fields` can't help.
+    """
 
     lines: DataFrame
     header: Sequence[str]
     missing_tokens: Sequence[str] = MISSING_TOKENS
+    repair: bool = False
 
     @classmethod
-    def open(
-        cls, lines: DataFrame, folder: str, missing_tokens: Sequence[str] = MISSING_TOKENS
-    ) -> CsvFolder:
+    def open(cls, lines: DataFrame, folder: str, **options) -> CsvFolder:
         """Pick one folder out of source lines and read its header."""
         own_lines = lines.where(F.col("folder") == folder)
         found = folder_headers(own_lines).first()
         if found is None:
             raise MissingHeaderError(f"No file with a header line in {folder}")
-        return cls(own_lines, found.header, missing_tokens)
+        return cls(own_lines, found.header, **options)
 
     @classmethod
-    def read(
-        cls,
-        spark: SparkSession,
-        path: str,
-        missing_tokens: Sequence[str] = MISSING_TOKENS,
-        multiline: bool = False,
-    ) -> CsvFolder:
-        """Open a CSV file or a folder of them. With `multiline`, quoted fields may span lines."""
-        lines = read_source_lines(spark, path)
-        return cls.open(join_broken_records(lines) if multiline else lines, path, missing_tokens)
+    def read(cls, spark: SparkSession, path: str, **options) -> CsvFolder:
+        """Open a CSV file, or a folder tree of them. Quoted fields may span lines."""
+        return cls.open(read_source_lines(spark, path), path, **options)
 
     def rejected_lines(self) -> DataFrame:
         """The lines that the table leaves out for having too many fields."""
@@ -233,7 +180,14 @@ class CsvFolder:
         return self._split().where(~F.col("is_rejected")).select(*provenance, *values)
 
     def _split(self) -> DataFrame:
-        return split_lines(self.lines.withColumn("expected_fields", F.lit(len(self.header))))
+        split = split_lines(self.lines.withColumn("expected_fields", F.lit(len(self.header))))
+        if not self.repair:
+            return split
+        repaired = repaired_fields(F.col("fields"), F.lit(list(self.header)))
+        fields = F.coalesce(F.when(F.col("is_rejected"), repaired), "fields")
+        # A generator's result is not inlined into later filters, which would repeat the repair.
+        mended = split.withColumn("fields", F.explode(F.array(fields)))
+        return mended.withColumn("is_rejected", F.size("fields") > len(self.header))
 
 
 def read_csv(
@@ -241,8 +195,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, leniently. Without `types`, they are inferred."""
-    folder = CsvFolder.read(spark, path, missing_tokens, multiline)
+    folder = CsvFolder.read(spark, path, missing_tokens=missing_tokens)
     return folder.typed_rows() if types is None else folder.rows(types)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from orderlens.model import OrderBook
-from orderlens.plans.lineage import new_work_folder
+from orderlens.plans.lineage import new_work_folder, spool
 from orderlens.sources.export_layout import as_order_book
 
 URL_SETTING = "spark.orderlens.database.url"
@@ -23,6 +23,11 @@ ROWS_PER_TRIP = 10_000
 WRITE_ATTEMPTS = 3
 
 
+def is_database_address(location: str) -> bool:
+    """Whether a location is a JDBC address rather than a folder."""
+    return str(location).startswith("jdbc:")
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that Spark reads and writes over at most `connections` connections per table."""
@@ -36,15 +41,22 @@ class Database:
         """The database whose JDBC address is in the session's settings or in the environment.
 
         With `allow_embedded`, a single-process session that names none gets a new embedded
-        database. Executors in other processes could not reach it, so a cluster must name one.
+        database, if its shared folder is on the local disk. Executors in other processes could not
+        reach it, so a cluster must name one.
         """
         url = spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
         is_single_process = spark.sparkContext.master.split("[")[0] == "local"
         if not url and allow_embedded and is_single_process:
-            folder = urlparse(new_work_folder(spark, "database")).path
-            return cls(spark, f"jdbc:derby:{folder};create=true", EMBEDDED_CONNECTIONS)
+            folder = urlparse(new_work_folder(spark, "database"))
+            if folder.scheme in ("", "file"):
+                return cls(spark, f"jdbc:derby:{folder.path};create=true", EMBEDDED_CONNECTIONS)
         if not url:
             raise ValueError(f"Set {URL_SETTING} or {URL_VARIABLE} to the database's JDBC address")
+        return cls.at(spark, url)
+
+    @classmethod
+    def at(cls, spark: SparkSession, url: str) -> Database:
+        """The database at a JDBC address, with as many connections as the session allows."""
         return cls(spark, url, int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))))
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
@@ -76,17 +88,25 @@ class Database:
         ).load()
 
     def order_book(self) -> OrderBook:
-        """The order book in this database, under its own column names or the CSV export's."""
-        is_loaded_export = "customerID" in self.read_table("customers").columns
-        return as_order_book(self.read_table) if is_loaded_export else OrderBook(self.read_table)
+        """The order book in this database, under its own column names or the CSV export's.
+
+        Each table is fetched once, when first used, however many analyses then scan it.
+        """
+
+        def fetch(name: str) -> DataFrame:
+            return spool(self.read_table(name))
+
+        is_loaded_export = "customerID" in self._reader().load(dbtable="customers").columns
+        return as_order_book(fetch) if is_loaded_export else OrderBook(fetch)
 
     def query(self, sql: str) -> DataFrame:
         """Run SQL inside the database. The result comes over one connection, so keep it small."""
         return self._reader().option("query", sql).load()
 
     def _reader(self) -> DataFrameReader:
+        # Filters stay in Spark, since a database may ignore case or trailing spaces.
         return self.spark.read.format("jdbc").options(
-            url=self.url, fetchsize=ROWS_PER_TRIP, preferTimestampNTZ=True
+            url=self.url, fetchsize=ROWS_PER_TRIP, preferTimestampNTZ=True, pushDownPredicate=False
         )
 
 

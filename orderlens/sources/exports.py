@@ -1,19 +1,21 @@
 """Published datasets and reports.
 
-An export is a folder of part files whose order by name is the order of the rows. Writing one
-replaces the earlier export of that name and touches nothing else in the output folder.
+An export that grows with the data is a folder of part files, whose order by name is the order of
+the rows. One that is known to be short is an ordinary file. Writing an export replaces the earlier
+one of that name and touches nothing else in the output folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.sources.paths import child
+from orderlens.plans.lineage import new_work_folder
+from orderlens.sources.paths import child, copy_file, matching, remove_on_exit
 
 # RFC 4180 quoting with nothing trimmed. By default Spark trims, and escapes with backslashes.
 CSV_DIALECT = {
@@ -29,12 +31,16 @@ CSV_DIALECT = {
 class ExportFolder:
     """An output folder. Each write returns the number of data rows that it wrote.
 
-    `single_file` asks for one part file per export, which only suits results that fit one task.
+    `single_file` makes every export an ordinary file, which only suits results that fit one task.
     """
 
     path: str
     single_file: bool = False
 
+    def for_short_exports(self) -> ExportFolder:
+        """The same folder, writing ordinary files."""
+        return replace(self, single_file=True)
+
     def write_csv(
         self, name: str, rows: DataFrame, headers: Mapping[str, str] | None = None
     ) -> int:
@@ -59,16 +65,24 @@ class ExportFolder:
     def write_document(self, file_name: str, lines: DataFrame) -> int:
         """Write the ``line`` column as UTF-8 text. Only lines marked ``is_data`` are counted."""
         lines, written = _counted(lines, F.col("is_data"))
-        self._writer(lines.select("line")).text(child(self.path, file_name))
+        self._save(lines.select("line"), file_name, "text", {})
         return written.get["rows"]
 
     def _write(self, rows: DataFrame, file_name: str, file_format: str, options: dict) -> int:
         rows, written = _counted(rows, F.lit(True))
-        self._writer(rows).save(child(self.path, file_name), file_format, **options)
+        self._save(rows, file_name, file_format, options)
         return written.get["rows"]
 
-    def _writer(self, rows: DataFrame):
-        return (rows.coalesce(1) if self.single_file else rows).write.mode("overwrite")
+    def _save(self, rows: DataFrame, file_name: str, file_format: str, options: dict) -> None:
+        spark, target = rows.sparkSession, child(self.path, file_name)
+        if not self.single_file:
+            rows.write.mode("overwrite").save(target, file_format, **options)
+            return
+        staged = new_work_folder(spark, "export")
+        rows.coalesce(1).write.option("maxRecordsPerFile", 0).save(staged, file_format, **options)
+        remove_on_exit(spark, staged)
+        (part,) = matching(spark, f"{staged}/part-*")
+        copy_file(spark, part, target)
 
 
 def _counted(rows: DataFrame, condition: Column) -> tuple[DataFrame, Observation]:

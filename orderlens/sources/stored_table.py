@@ -1,14 +1,18 @@
 """Parquet tables that a stopped job cannot leave half written.
 
-Every write goes to a new numbered folder inside the table and counts only once Spark has marked it
-as finished. Readers therefore see the last complete state, and a write that carries a batch number
+Every write goes to a new numbered folder inside the table and counts only once it is marked as
+finished. Readers therefore see the last complete state, and a write that carries a batch number
 takes effect at most once. A table has one writer at a time.
+
+The table's folder is listed once. From then on only the folders of single versions are looked up,
+so a long-running job's cost per batch does not grow with the versions before it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,87 +21,167 @@ from pyspark.sql.types import StructType
 
 from orderlens.plans.joins import join_null_safe
 from orderlens.plans.ranking import top_k_per_group
-from orderlens.sources.paths import child, matching
+from orderlens.sources.paths import child, create_empty, matching
+
+MAX_DELTAS = 8
 
-_FINISHED_COMMIT = re.compile(r"(.*/(\d+)-(full|delta)(?:-batch(\d+))?)/_SUCCESS")
+_FINISHED_COMMIT = re.compile(r"(.*/(full|delta|tier(\d+)-since(\d+))(?:-batch(\d+))?)/_SUCCESS")
+_MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Commit(NamedTuple):
-    """One finished write: the whole table if `is_full`, else rows to add to it."""
+    """One finished write, which stands for all versions from `since` up to its own.
+
+    It is the whole table if `since` is 0. Otherwise it has rows to add: those of one append, or
+    those of several that were merged `tier` times.
+    """
 
     version: int
-    is_full: bool
+    since: int
+    tier: int
     batch: int | None
     path: str
 
 
 class StoredTable:
-    """A table called `name` inside `folder`, which can be replaced whole or appended to."""
+    """A table called `name` inside `folder`, which can be replaced whole or appended to.
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
+    Whenever `max_deltas` additions of one tier have piled up, they are merged into one of the next.
+    So the folders to read, and the times that a row is rewritten, grow only as a logarithm. With
+    `sorted_by`, each file holds a range of that column, and filters on it skip the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        max_deltas: int = MAX_DELTAS,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = child(folder, name)
+        self.max_deltas = max_deltas
+        self.sorted_by = sorted_by
+        self._last_started: int | None = None
+        self._finished: dict[int, Commit] = {}
         self._schemas: dict[int, StructType] = {}
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = map(_FINISHED_COMMIT.fullmatch, matching(self.spark, f"{self.path}/*/_SUCCESS"))
-        return sorted(
-            Commit(int(version), kind == "full", int(batch) if batch else None, path)
-            for path, version, kind, batch in (marker.groups() for marker in markers if marker)
-        )
+    def history(self, version: int | None = None) -> Iterator[Commit]:
+        """The finished writes up to a version, newest first. They are looked up one by one."""
+        newest = self._newest_started() if version is None else version
+        return filter(None, map(self._commit, range(newest, 0, -1)))
+
+    def live_commits(self, version: int | None = None) -> list[Commit]:
+        """The writes that make up a version, oldest first."""
+        commits = []
+        while commit := next(self.history(version), None):
+            commits.append(commit)
+            version = commit.since - 1
+        if not commits:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return commits[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return any(self.history())
 
     def last_batch(self) -> int | None:
         """The highest batch number written so far. Batch numbers only ever rise."""
-        return max((c.batch for c in self.commits() if c.batch is not None), default=None)
+        return next((c.batch for c in self.history() if c.batch is not None), None)
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch has already taken effect."""
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make `rows` the whole table. They may be derived from the table itself."""
-        self._write(rows, "full", batch)
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make `rows` the whole table. They may be derived from the table itself.
+
+        `check` sees the rows as they were written. If it raises, the earlier table stays.
+        """
+        self._write(rows, "full", batch, check)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add `rows` to the table."""
         self._write(rows, "delta", batch)
+        while len(pile := self._newest_tier()) >= self.max_deltas:
+            merged = self._combine(pile)
+            kind = f"tier{pile[0].tier + 1}-since{pile[0].since}"
+            self._write(merged if self.sorted_by else merged.hint("rebalance"), kind)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
-        return self._scan(self._live_commits(version))
+        return self._scan(self.live_commits(version))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The table as that batch left it."""
+        written = (c for c in self.history() if c.batch is not None and c.batch <= batch)
+        return self.read(next((commit.version for commit in written), 0))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current table no longer reads, for a retention job to expire."""
-        oldest_live = self._live_commits()[0].version
-        return [commit.path for commit in self.commits() if commit.version < oldest_live]
-
-    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        live = self.live_commits()
+        return [commit.path for commit in self.history(live[-1].version) if commit not in live]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        batch: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         if batch is not None and self.has_batch(batch):
             return
         # Unfinished folders keep their number, so that nothing ever has to be overwritten.
-        started = matching(self.spark, f"{self.path}/[0-9]*-*")
-        version = 1 + max((int(p.rsplit("/")[-1].split("-")[0]) for p in started), default=0)
-        suffix = "" if batch is None else f"-batch{batch}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:08d}-{kind}{suffix}")
+        version = self._newest_started() + 1
+        path = f"{self._folder(version)}/{kind}" + ("" if batch is None else f"-batch{batch}")
+        if self.sorted_by:
+            rows = rows.orderBy(self.sorted_by)
+        rows.write.option(_MARK_SETTING, check is None).parquet(path)
         self._schemas[version] = rows.schema
-
-    def _live_commits(self, version: int | None = None) -> list[Commit]:
-        commits = [c for c in self.commits() if version is None or c.version <= version]
-        if not commits:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        last_full = max((c.version for c in commits if c.is_full), default=0)
-        return [commit for commit in commits if commit.version >= last_full]
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(path))
+            create_empty(self.spark, f"{path}/_SUCCESS")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:08d}"
+
+    def _newest_started(self) -> int:
+        if self._last_started is None:
+            folders = matching(self.spark, f"{self.path}/{'[0-9]' * 8}")
+            self._last_started = int(folders[-1][-8:]) if folders else 0
+        while matching(self.spark, self._folder(self._last_started + 1)):
+            self._last_started += 1
+        return self._last_started
+
+    def _commit(self, version: int) -> Commit | None:
+        if version not in self._finished:
+            markers = matching(self.spark, f"{self._folder(version)}/*/_SUCCESS")
+            for marker in filter(None, map(_FINISHED_COMMIT.fullmatch, markers)):
+                path, kind, tier, since, batch = marker.groups()
+                since = 0 if kind == "full" else int(since or version)
+                batch = int(batch) if batch else None
+                self._finished[version] = Commit(version, since, int(tier or 0), batch, path)
+        return self._finished.get(version)
+
+    def _newest_tier(self) -> list[Commit]:
+        """The latest additions, as far back as they are of one tier. The first write is none."""
+        additions = self.live_commits()[:0:-1]
+        return list(takewhile(lambda commit: commit.tier == additions[0].tier, additions))[::-1]
+
+    def _combine(self, additions: Sequence[Commit]) -> DataFrame:
+        """What several additions add up to."""
+        return self._scan(additions)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         # A known schema saves the Spark job that would look it up in the files.
-        schema = self._schemas.get(commits[0].version)
+        schema = self._schemas.get(commits[-1].version)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(commit.path for commit in commits))
 
@@ -105,40 +189,42 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table in which a newly written row takes the place of all older rows with its key.
 
-    An upsert writes only the changed rows, whatever the size of the table. Once `max_deltas` of
-    them have piled up, they are folded into a new full copy to keep reads cheap.
+    An upsert writes only the changed rows, whatever the size of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], max_deltas: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        keys: Sequence[str],
+        max_deltas: int = MAX_DELTAS,
     ):
-        super().__init__(spark, folder, name)
+        super().__init__(spark, folder, name, max_deltas)
         self.keys = list(keys)
-        self.max_deltas = max_deltas
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace by key. `rows` must hold one row per key."""
-        if self.exists() and sum(not c.is_full for c in self._live_commits()) >= self.max_deltas:
-            self.replace(self.read())
         self.append(rows, batch)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
-        first, *later = self._live_commits(version)
+        first, *later = self.live_commits(version)
         if not later:
             return self._scan([first])
-        changed = self._newest_rows(later)
+        changed = self._combine(later)
         kept = join_null_safe(self._scan([first]), changed, self.keys, "left_anti")
         return kept.unionByName(changed)
 
     def upserted(self, after: int, up_to: int) -> DataFrame:
         """The newest row of every key that was upserted between two versions."""
-        deltas = [c for c in self.commits() if not c.is_full and after < c.version <= up_to]
-        return self._newest_rows(deltas) if deltas else self.read(up_to).limit(0)
+        between = takewhile(lambda commit: commit.version > after, self.history(up_to))
+        deltas = [commit for commit in between if commit.since == commit.version]
+        return self._combine(deltas) if deltas else self.read(up_to).limit(0)
 
-    def _newest_rows(self, deltas: Sequence[Commit]) -> DataFrame:
-        if len(deltas) == 1:
-            return self._scan(deltas)
+    def _combine(self, additions: Sequence[Commit]) -> DataFrame:
+        if len(additions) == 1:
+            return self._scan(additions)
         # Version numbers are padded with zeros, so paths sort as their versions do.
-        rows = self._scan(deltas).withColumn("_path", F.col("_metadata.file_path"))
+        rows = self._scan(additions).withColumn("_path", F.col("_metadata.file_path"))
         return top_k_per_group(rows, self.keys, [F.desc("_path")], 1).drop("_path", "position")

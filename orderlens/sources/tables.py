@@ -1,4 +1,7 @@
-"""Opening the tables of a data folder, and querying them with SQL."""
+"""Opening the tables of a data folder, and querying them with SQL.
+
+A JDBC address may stand in for the folder. The tables are then read from that database.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.model import OrderBook
+from orderlens.sources.database import Database, is_database_address
 from orderlens.sources.export_layout import LAYOUTS, as_order_book
 from orderlens.sources.paths import child, matching
 from orderlens.sources.stored_table import StoredTable
@@ -15,6 +19,8 @@ from orderlens.sources.stored_table import StoredTable
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open ``<name>.parquet`` in a folder, or else the table that a job stored there as `name`."""
+    if is_database_address(data_dir):
+        return Database.at(spark, data_dir).read_table(name)
     path = child(data_dir, f"{name}.parquet")
     if matching(spark, path):
         return spark.read.parquet(path)
@@ -22,11 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All tables of a folder whose names SQL can use."""
-    files = matching(spark, f"{data_dir}/*.parquet")
-    markers = matching(spark, f"{data_dir}/*/[0-9]*/_SUCCESS")
-    names = {path.split("/")[-1].removesuffix(".parquet") for path in files}
-    names |= {path.split("/")[-3] for path in markers}
+    """All tables of a folder whose names SQL can use, or the order book's tables in a database."""
+    if is_database_address(data_dir):
+        return read_order_book(spark, data_dir).tables()
+    entries = [path.split("/")[-1] for path in matching(spark, f"{data_dir}/*")]
+    names = {
+        entry.removesuffix(".parquet")
+        for entry in entries
+        if entry.endswith(".parquet") or StoredTable(spark, data_dir, entry).exists()
+    }
     return {
         name: read_table(spark, data_dir, name) for name in sorted(names) if name.isidentifier()
     }
@@ -34,6 +44,8 @@ def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def read_order_book(spark: SparkSession, data_dir: str) -> OrderBook:
     """The order book in a folder. Tables that the loading job stored are converted on reading."""
+    if is_database_address(data_dir):
+        return Database.at(spark, data_dir).order_book()
     open_table = partial(read_table, spark, data_dir)
     is_loaded_export = StoredTable(spark, data_dir, LAYOUTS["order_headers"].source_table).exists()
     return as_order_book(open_table) if is_loaded_export else OrderBook(open_table)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current and resume exactly where they stopped.
 
-None of them sets a watermark: a row may arrive however late and must still count. Their state is
-one row per key, so a long-running deployment should choose the RocksDB state store.
+None of them sets a watermark: a row may arrive however late and must still count. Their state
+therefore grows with the keys, and is kept in RocksDB, off the heap.
 """

@@ -11,24 +11,27 @@ from orderlens.incremental.account_deltas import AFTER, BEFORE, adjust_totals
 from orderlens.operators import rfm
 from orderlens.operators.sales import order_sales, summarise_accounts
 from orderlens.plans.joins import union_all
+from orderlens.plans.key_ranges import near_keys
 from orderlens.plans.lineage import checkpoint
 from orderlens.sources.stored_table import KeyedTable, StoredTable
-from orderlens.streaming.job import StreamJob
+from orderlens.streaming.job import RunningMaximum, StreamJob
 
 
 class AccountMetrics(StreamJob):
     """Keeps account totals current, however long a line and its header arrive apart.
 
     A stream-to-stream join would hold every raw row in state, and a repeated order in one task.
-    Instead each batch is summed per order and held in a table. The orders that it touches are then
-    valued without and with it, and the difference goes to their accounts.
+    Instead each batch is summed per order and held in a table that is sorted by order id. Only the
+    stretches of it that a batch touches are read. Those orders are then valued without and with the
+    batch, and the difference goes to their accounts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self._customers = customers
-        self._held = StoredTable(spark, folder, "held_order_parts")
+        self.held = StoredTable(spark, folder, "held_order_parts", sorted_by="order_id")
         self._totals = KeyedTable(spark, folder, "account_totals", ["company_name"])
+        self._anchor = RunningMaximum(spark, folder, "last_order_day")
 
     def plan(self, headers: DataFrame, details: DataFrame) -> DataFrame:
         header_parts = headers.select(
@@ -40,46 +43,37 @@ class AccountMetrics(StreamJob):
         return union_all([header_parts, line_parts])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        parts = rows.groupBy("order_id", "is_header", "customer_id").agg(
-            F.count("*").alias("copies"),
-            F.max("day").alias("last_order_day"),
-            revenue_of_lines().alias("revenue"),
+        parts = checkpoint(
+            rows.groupBy("order_id", "is_header", "customer_id").agg(
+                F.count("*").alias("copies"),
+                F.max("day").alias("last_order_day"),
+                revenue_of_lines().alias("revenue"),
+            )
         )
-        self._held.append(parts.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        # The totals go first, while the held parts are still those from before this batch.
         if not self._totals.has_batch(batch):
-            self._totals.upsert(self._touched_totals(batch), batch)
+            self._totals.upsert(self._touched_totals(parts), batch)
+        self._anchor.include(parts, batch)
+        self.held.append(parts, batch)
 
     def result(self) -> DataFrame:
-        counted = self._held.read().where(F.col("batch") <= self._totals.last_batch())
-        anchor = counted.agg(F.max("last_order_day")).scalar()
-        return rfm.round_monetary(rfm.measure(self._totals.read(), anchor))
+        batch = self._anchor.last_batch()
+        return rfm.round_monetary(rfm.measure(self._totals.read_batch(batch), self._anchor.value()))
 
-    def _touched_totals(self, batch: int) -> DataFrame:
-        held = self._held.read()
+    def _touched_totals(self, parts: DataFrame) -> DataFrame:
         if not self._totals.exists():
-            return self._account_totals(held)
-        is_new = F.col("batch") == batch
-        new_ids = held.where(is_new).select("order_id")
-        # Order ids mostly rise with time, so their range lets the scan skip the older files.
-        nearby = held.where(F.col("order_id").between(*_id_range(new_ids)))
-        touched = checkpoint(nearby.join(new_ids, "order_id", "left_semi"))
+            return self._account_totals(parts)
+        nearby = self.held.read().where(near_keys(parts, "order_id"))
+        earlier = checkpoint(nearby.join(parts, "order_id", "left_semi"))
         contributions = union_all(
-            self._account_totals(parts).withColumn("side", F.lit(side))
-            for side, parts in [(BEFORE, touched.where(~is_new)), (AFTER, touched)]
+            self._account_totals(known).withColumn("side", F.lit(side))
+            for side, known in [(BEFORE, earlier), (AFTER, earlier.unionByName(parts))]
         )
         # Rows are only ever added here, so no account loses anything that needs a recount.
         return adjust_totals(self._totals.read(), contributions).drop("needs_recount")
 
     def _account_totals(self, parts: DataFrame) -> DataFrame:
-        listings = (
-            parts.where("is_header")
-            .groupBy("order_id", "customer_id")
-            .agg(F.sum("copies").alias("copies"), F.max("last_order_day").alias("last_order_day"))
-        )
+        listings = parts.where("is_header").drop("is_header", "revenue")
         lines = parts.where(~F.col("is_header"))
         totals = lines.groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
         return summarise_accounts(order_sales(listings, totals), self._customers)
-
-
-def _id_range(orders: DataFrame) -> tuple[int | None, int | None]:
-    return orders.agg(F.min("order_id"), F.max("order_id")).first()

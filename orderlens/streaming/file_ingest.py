@@ -7,26 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.csv_fields import null_if_missing
 from orderlens.plans.concurrency import map_concurrently
 from orderlens.plans.joins import union_all
 from orderlens.plans.literals import literal_rows
-from orderlens.sources.csv_lines import (
-    CsvFolder,
-    number_lines,
-    rejected_lines,
-    split_lines,
-    text_blocks,
-)
+from orderlens.sources.csv_files import TEXT_OPTIONS, as_source_lines, text_blocks
+from orderlens.sources.csv_lines import CsvFolder, rejected_lines, split_lines
 from orderlens.sources.paths import child
 from orderlens.sources.stored_table import StoredTable
 from orderlens.streaming.job import StreamJob
 
+_FILE = ("folder", "file_name")
+
 
 def watch_folders(
     spark: SparkSession, folders: Sequence[str], files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the text in all files that land in these folders, for `FileIngest`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return union_all(text_blocks(reader.text(folder), folder) for folder in folders)
 
 
@@ -41,6 +39,7 @@ class FileIngest(StreamJob):
         super().__init__(spark, folder)
         self._headers = headers
         self.quarantine = StoredTable(spark, folder, "rejected_lines")
+        self._counts = StoredTable(spark, folder, "file_counts")
 
     def table(self, source_folder: str) -> StoredTable:
         """The rows loaded from one source folder, each with its ``file_name``."""
@@ -50,10 +49,11 @@ class FileIngest(StreamJob):
         return lines
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        lines = rows if "line_no" in rows.columns else number_lines(rows)
+        lines = rows if "line_no" in rows.columns else as_source_lines(rows)
         widths = [(source, len(header)) for source, header in self._headers.items()]
         expected = literal_rows(self.spark, widths, "folder string, expected_fields int")
-        outputs = {self.quarantine: rejected_lines(split_lines(lines.join(expected, "folder")))}
+        split = split_lines(lines.join(expected, "folder"))
+        outputs = {self.quarantine: rejected_lines(split), self._counts: _file_counts(split)}
         for source, header in self._headers.items():
             files = CsvFolder(lines.where(F.col("folder") == source), header)
             outputs[self.table(source)] = files.text_rows("file_name")
@@ -65,29 +65,17 @@ class FileIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Per file: its rows in the table, its lines in the quarantine, and its missing values."""
-        rejected = self.quarantine.read().select(
-            "folder", "file_name", F.lit(True).alias("is_rejected"), F.lit(0).alias("nulls")
-        )
-        return (
-            union_all([rejected, *map(self._nulls_per_row, self._headers)])
-            .groupBy("folder", "file_name")
-            .agg(
-                F.count_if(~F.col("is_rejected")).alias("loaded_rows"),
-                F.count_if("is_rejected").alias("rejected_rows"),
-                F.sum("nulls").alias("missing_values"),
-            )
-        )
-
-    def _nulls_per_row(self, source_folder: str) -> DataFrame:
-        fields = [f"field_{index}" for index in range(len(self._headers[source_folder]))]
-        return (
-            self.table(source_folder)
-            .read()
-            .toDF("file_name", *fields)
-            .select(
-                F.lit(source_folder).alias("folder"),
-                "file_name",
-                F.lit(False).alias("is_rejected"),
-                sum(F.col(field).isNull().cast("int") for field in fields).alias("nulls"),
-            )
-        )
+        counts = self._counts.read()
+        totals = (F.sum(name).alias(name) for name in counts.drop(*_FILE).columns)
+        return counts.groupBy(*_FILE).agg(*totals)
+
+
+def _file_counts(split: DataFrame) -> DataFrame:
+    is_loaded = ~F.col("is_rejected")
+    present = F.size(F.array_compact(F.transform("fields", lambda field: null_if_missing(field))))
+    missing = F.when(is_loaded, F.col("expected_fields") - present).otherwise(0)
+    return split.groupBy(*_FILE).agg(
+        F.count_if(is_loaded).alias("loaded_rows"),
+        F.count_if("is_rejected").alias("rejected_rows"),
+        F.sum(missing).alias("missing_values"),
+    )

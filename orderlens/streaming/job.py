@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.session import temporary_settings
 from orderlens.sources.paths import child
-from orderlens.sources.stored_table import KeyedTable
+from orderlens.sources.stored_table import KeyedTable, StoredTable
+
+# With change logs, a batch uploads only the state that it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -46,7 +55,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", child(self.folder, "progress"))
             .foreachBatch(self.store)
         )
-        with _state_partitions_for(output.sparkSession):
+        with temporary_settings(output.sparkSession, _unset_defaults(output.sparkSession)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -77,18 +86,32 @@ class AggregateJob(StreamJob):
         return self.table.read()
 
 
-@contextmanager
-def _state_partitions_for(spark: SparkSession) -> Iterator[None]:
-    """On a single machine where nobody chose a number, start with one state partition per core.
+class RunningMaximum(StoredTable):
+    """A table of one row: the largest value that a `column` has had in any batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, column: str):
+        super().__init__(spark, folder, f"max_{column}")
+        self._column = column
+
+    def include(self, rows: DataFrame, batch: int) -> None:
+        """Raise the maximum to that of a batch's rows."""
+        values = rows.select(self._column)
+        if self.exists():
+            values = values.union(self.read())
+        self.replace(values.agg(F.max(self._column).alias(self._column)), batch)
+
+    def value(self) -> Column:
+        """Scalar subquery: the maximum so far."""
+        return self.read().scalar()
+
+
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stream with, where the session has not chosen its own.
 
-    A stream keeps the shuffle partitions that it first starts with, and never merges small ones.
+    A stream keeps the shuffle partitions that it first starts with, and never merges small ones. So
+    on a single machine it starts with one per core.
     """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) or not spark.sparkContext.master.startswith("local"):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    defaults = dict(STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import days_between, due_day, is_shipped
 from orderlens.incremental.order_store import PRECEDENCE
+from orderlens.plans.lineage import checkpoint
 from orderlens.sources.stored_table import StoredTable
-from orderlens.streaming.job import AggregateJob
+from orderlens.streaming.job import AggregateJob, RunningMaximum, StreamJob
 
 _STATE_COLUMNS = ("is_deleted", "customer_id", "required_date", "shipped_date", "ship_country")
 
@@ -30,17 +31,19 @@ class OrderUpserts(AggregateJob):
         )
 
 
-class OverdueOrders(AggregateJob):
+class OverdueOrders(StreamJob):
     """Keeps the list of unshipped orders whose deadline lies before the feed's latest change.
 
-    The list is drawn anew after every batch, since the clock alone can make an order overdue.
+    The list is drawn anew after every batch, since the clock alone can make an order overdue. It is
+    drawn from a table of the open orders only, so orders that have shipped cost nothing any more.
     """
 
-    table_name = "watched_orders"
-    keys = ("order_id",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.open_orders = StoredTable(spark, folder, "open_orders")
+        self._clock = RunningMaximum(spark, folder, "changed_at")
         self._overdue = StoredTable(spark, folder, "overdue_orders")
 
     def plan(self, updates: DataFrame) -> DataFrame:
@@ -48,18 +51,21 @@ class OverdueOrders(AggregateJob):
         return updates.groupBy("order_id").agg(_winner()).select("order_id", "winner.*")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        super().store(rows, batch)
-        watched = self.table.read()
-        clock = watched.agg(F.max("changed_at")).scalar()
+        # Spark saves its own state only when a batch is read in full, even on a replay.
+        changed = checkpoint(rows)
         is_open = F.col("order_id").isNotNull() & ~F.col("is_deleted") & ~is_shipped()
-        overdue = watched.where(is_open & (F.col("required_date") < clock)).select(
-            "order_id",
-            "customer_id",
-            "ship_country",
-            "required_date",
-            days_between(due_day(), clock.cast("date")).alias("days_overdue"),
+        watched = changed.where(is_open & F.col("required_date").isNotNull()).select(
+            "order_id", "customer_id", "ship_country", "required_date"
         )
-        self._overdue.replace(overdue, batch)
+        if self.open_orders.exists():
+            watched = watched.union(self.open_orders.read().join(changed, "order_id", "left_anti"))
+        self.open_orders.replace(watched.hint("rebalance"), batch)
+        self._clock.include(changed, batch)
+
+        clock = self._clock.value()
+        overdue = self.open_orders.read().where(F.col("required_date") < clock)
+        days = days_between(due_day(), clock.cast("date"))
+        self._overdue.replace(overdue.withColumn("days_overdue", days), batch)
 
     def result(self) -> DataFrame:
         return self._overdue.read()

@@ -58,6 +58,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated order books, one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -121,8 +121,9 @@ def land(folder: Path, name: str, rows: Sequence[Sequence]) -> None:
 
 
 def exported_lines(export: Path, has_header: bool = False) -> list[str]:
-    """The lines of an export's part files in order, with only the first part's header."""
-    parts = [part.read_text("utf-8").splitlines() for part in sorted(export.glob("part-*"))]
+    """The lines of a file, or of an export's part files in order with only the first header."""
+    files = [export] if export.is_file() else sorted(export.glob("part-*"))
+    parts = [file.read_text("utf-8").splitlines() for file in files]
     return [line for index, part in enumerate(parts) for line in part[has_header and index > 0 :]]
 
 

@@ -1,8 +1,12 @@
 """The command line, from CSV files on disk to reports. The files are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlens import cli
+from orderlens.jobs.publish import publish_tables
+from orderlens.sources.database import URL_SETTING, Database
+from tests import samples
 from tests.samples import exported_lines
 
 FILES = {
@@ -13,7 +17,10 @@ FILES = {
         "1,007,2024-01-01 00:00:00.000,soon,2024-01-04 00:00:00.000,Aland\n"
         "2,8,2024-01-11,2024-01-20,NULL,Aland\n"
     ),
-    "order_details": "orderID,productID,unitPrice,quantity,discount\n1,1,2.01,1,0.5\n2,1,4,2,0\n",
+    "order_details": (
+        "orderID,productID,unitPrice,quantity,discount\n"
+        "1,1,2.01,1,0.5\n1,1,3,1000000000000,0\n2,1,4,2,0\n"
+    ),
 }
 
 
@@ -40,7 +47,10 @@ def test_run_goes_from_files_to_reports(tmp_path):
     segments = exported_lines(out / "rfm_customer_segments.csv", has_header=True)
     assert segments[1:] == ['"Alder, Ltd",10,1,1.01,1,1,1,Hibernating']
     unreadable = exported_lines(out / "unreadable_values.csv", has_header=True)
-    assert [line for line in unreadable[1:] if not line.endswith(",0")] == ["orders,requiredDate,1"]
+    assert [line for line in unreadable[1:] if not line.endswith(",0")] == [
+        "order_details,quantity,1",
+        "orders,requiredDate,1",
+    ]
     assert len(list(out.iterdir())) == 10
 
 
@@ -55,10 +65,29 @@ def test_load_reports_a_missing_source_and_sql_sees_the_rest(tmp_path, capsys):
 def test_a_named_query_writes_its_export_and_saves_its_result(spark, example_dir, tmp_path):
     options = ["--input", example_dir, "--output", tmp_path, "--save", tmp_path / "result"]
     assert run("query", "shipping_delays_report", *options) == 0
-    assert (tmp_path / "shipping_delays_by_country.csv").is_dir()
+    assert (tmp_path / "shipping_delays_by_country.csv").is_file()
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
 
 
+def test_a_filled_database_is_explored_without_writing_to_it(
+    example, settings, capsys, monkeypatch
+):
+    settings({URL_SETTING: "jdbc:derby:memory:explored;create=true"})
+    publish_tables(example.tables(), Database.from_config(example.products.sparkSession))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", samples.stop)
+
+    def shown(*arguments):
+        assert run(*arguments, "--from-database") == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    exact_match = "SELECT count(*) FROM customers WHERE company_name IN ('Alder', 'fir', 'Gum ')"
+    assert "|2|" in shown("sql", exact_match)
+    assert "|1|Alder|3|800.0|" in shown("query", "top_customers")
+    explored = shown("explore", "--account", "Birch")
+    assert "|order_details|4|quantity|int|" in explored
+    assert "|ProductName|TotalQuantityBought|TotalSpent|" in explored and "|1|Gear|15|" in explored
+
+
 def test_report_fails_without_an_input(tmp_path):
     with pytest.raises(SystemExit):
         run("report", "--output", tmp_path)

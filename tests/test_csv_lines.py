@@ -1,7 +1,6 @@
 """Lenient CSV reading. The broken lines here are made up for the tests."""
 
 import csv
-import gzip
 import itertools
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.csv_fields import field_count, parse, split_fields
 from orderlens.plans.literals import literal_rows
-from orderlens.sources.csv_lines import CsvFolder, read_csv, read_source_lines, unique_names
+from orderlens.sources.csv_lines import CsvFolder, read_csv, unique_names
 from tests.comparison import assert_same_rows
 from tests.samples import csv_file, frame
 
@@ -99,19 +98,6 @@ def test_blank_and_repeated_header_fields_get_names_of_their_own():
     ]
 
 
-def test_lines_are_numbered_across_split_and_compressed_files(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "1500"})
-    files = {
-        "a +%.csv": [f"row {n}" if n % 50 else "" for n in range(1, 900)], "b.csv.gz": ["x", "y"]
-    }
-    (tmp_path / "a +%.csv").write_text("\r\n".join(files["a +%.csv"]))
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"x\ny\n"))
-    assert_same_rows(
-        read_source_lines(spark, str(tmp_path)),
-        [row for name, lines in files.items() for row in csv_file(str(tmp_path), name, lines)],
-    )
-
-
 def test_a_file_with_a_byte_order_mark_is_read(spark, tmp_path):
     path = tmp_path / "dirty.csv"
     path.write_text("\n".join(DIRTY_FILE), encoding="utf-8-sig")
@@ -120,10 +106,12 @@ def test_a_file_with_a_byte_order_mark_is_read(spark, tmp_path):
     assert rows.agg(F.count("id"), F.count("d")).first() == (5, 2)
 
 
-def test_records_with_line_breaks_are_rejoined_across_file_splits(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "500"})
-    notes = ["plain", "two\nlines", '\n"quoted"\n\nafter a gap,\n', 'one " quote']
-    rows = [(n, notes[n % 4], notes[n // 4 % 4]) for n in range(80)]
-    with open(tmp_path / "notes.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("id", "first", "second"), *rows])
-    assert_same_rows(read_csv(spark, str(tmp_path), multiline=True), rows)
+def test_repair_rejoins_the_address_and_then_drops_empty_ends(spark):
+    lines = ["id,address,country", "1,Main St, 5, rear,AA", "2,Elm St, 7,BB,", "3,Oak St, 9, CC"]
+    folder = folder_of(spark, [*lines, "4,Ash St,9,DD", "5,Fir St,EE,,x", "6, 1"], repair=True)
+    assert_same_rows(
+        folder.typed_rows(),
+        [(1, "Main St, 5, rear", "AA"), (2, "Elm St, 7", "BB"), (3, "Oak St, 9", " CC")]
+        + [(6, " 1", None)],
+    )
+    assert_same_rows(folder.rejected_lines().select("line_no", "found_fields"), [(5, 4), (6, 5)])

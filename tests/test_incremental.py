@@ -7,9 +7,11 @@ from orderlens.incremental.segment_view import SegmentView, compare_segments
 from orderlens.incremental.shipping_view import ShippingView
 from orderlens.operators import rfm
 from orderlens.operators.shipping import shipping_by_country, shipping_tallies
+from orderlens.queries.refresh import rfm_incremental_refresh
+from orderlens.queries.support import plain_sql
 from orderlens.sources.stored_table import StoredTable
 from tests import samples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import frame, header, removal, update
 
 
@@ -102,3 +104,12 @@ def test_segment_view_equals_a_rebuild_after_a_stop(spark, feed, tmp_path, monke
     changes = {row.company_name: row for row in compare_segments(old, view.segments()).collect()}
     assert (changes["Leaves"].change, changes["Joins"].change) == ("removed", "added")
     assert (changes["Loses latest"].recency, changes["Loses price"].monetary) == (31, None)
+
+
+def test_segment_changes_are_still_told_after_a_stop(spark, messy_dir, tmp_path, monkeypatch):
+    apply = OrderStore.apply
+    with monkeypatch.context() as patch, pytest.raises(samples.Stop):
+        patch.setattr(OrderStore, "apply", lambda *arguments: samples.stop(apply(*arguments)))
+        rfm_incremental_refresh(spark, messy_dir, str(tmp_path))
+    resumed = rfm_incremental_refresh(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(resumed, plain_sql("rfm_incremental_refresh"), messy_dir)

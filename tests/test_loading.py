@@ -5,9 +5,10 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from orderlens.jobs.files_to_reports import LoadError, load_and_report
-from orderlens.jobs.load import load_tables, load_typed_orders, quarantine_of
+from orderlens.jobs.files_to_reports import load_and_report
+from orderlens.jobs.load import LoadError, load_tables, load_typed_orders, quarantined_lines
 from orderlens.jobs.publish import PublishError, publish_tables
+from orderlens.jobs.recover import load_with_repairs
 from orderlens.jobs.validate import validate_orders
 from orderlens.model import SchemaError
 from orderlens.operators.rfm import rfm_base
@@ -38,10 +39,32 @@ def test_a_load_replaces_tables_and_a_failed_source_keeps_its_old_one(spark, tmp
     assert left.dtypes == [("code", "string")]
     assert_same_rows(left, [("x",), ("y",)])
     assert_same_rows(read_table(spark, str(tmp_path), "right"), [(2,)])
-    rejected = quarantine_of(spark, str(tmp_path), "left").read()
+    rejected = quarantined_lines(spark, str(tmp_path), "left")
     assert_same_rows(rejected, [("a.csv", 4, "a", 1, 2, "too,many")])
 
 
+def test_a_failed_table_write_keeps_the_old_quarantine(spark, tmp_path, monkeypatch):
+    def rejected_after_loading(*lines):
+        open_folder = partial(CsvFolder.open, sources(spark, a=["id", *lines]))
+        load_tables(spark, {"things": "a"}, open_folder, str(tmp_path))
+        return quarantined_lines(spark, str(tmp_path), "things").first().line_text
+
+    assert rejected_after_loading("1", "first,load") == "first,load"
+    with monkeypatch.context() as patch:
+        unwritable = spark.range(1).selectExpr("int(raise_error('disk on fire')) AS id")
+        patch.setattr(CsvFolder, "typed_rows", lambda *_: unwritable)
+        assert rejected_after_loading("2", "failed,load") == "first,load"
+    assert rejected_after_loading("3", "third,load") == "third,load"
+
+
+def test_recovered_lines_leave_the_quarantine_and_are_stored_once(spark, tmp_path):
+    lines = sources(spark, firms=["id,address", "1,Elm St", "2,Oak St, 9", "3,Ash St,9"])
+    for _ in range(2):
+        load_with_repairs(lines, str(tmp_path))
+    assert_same_rows(read_table(spark, str(tmp_path), "firms"), [(1, "Elm St"), (2, "Oak St, 9")])
+    assert_same_rows(quarantined_lines(spark, str(tmp_path), "firms").select("line_no"), [(4,)])
+
+
 def test_no_report_is_written_when_a_needed_source_fails(spark, tmp_path):
     manifest = {name: name for name in ["customers", "products", "orders", "order_details"]}
     open_folder = partial(CsvFolder.open, sources(spark, customers=["customerID,companyName"]))

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import accounts, sales, shipping
+from orderlens.operators import accounts, baskets, copurchase, sales, shipping
 from orderlens.operators.products import product_revenue
 from orderlens.plans import joins
+from orderlens.plans.key_ranges import near_keys
 from orderlens.plans.ranking import with_position
 from orderlens.sources.bucketed import read_bucketed_book, save_bucketed_book
 from tests.comparison import assert_same_rows, physical_plan
@@ -20,14 +21,66 @@ def nothing_is_small(settings):
     )
 
 
+@pytest.fixture
+def hot_keys_are_small(settings):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+
+
 def test_filters_and_column_lists_reach_the_scan(example):
     plan = physical_plan(shipping.shipping_tallies(example.order_headers))
     assert "PushedFilters: [IsNotNull(shipped_date)]" in plan and "freight" not in plan
     assert "order_id" not in physical_plan(product_revenue(example))
 
 
-def test_revenue_alone_does_not_pay_for_distinct_orders(example):
-    assert "Window" not in physical_plan(sales.account_revenue(example))
+def test_no_window_gathers_an_order_and_the_lines_are_summed_once(example):
+    totals = sales.account_totals(example)
+    totals.collect()
+    plan = physical_plan(totals)
+    assert "Window" not in plan
+    assert plan.partition("Initial Plan")[0].count("order_details.parquet") == 1
+
+
+def test_an_order_listed_under_many_customers_is_split_over_tasks(spark, hot_keys_are_small):
+    headers = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS order_id", "hash(id) AS customer_id", "date(NULL) AS order_date"
+    )
+    totals = spark.range(60_000).selectExpr("id AS order_id", "decimal(2) AS revenue")
+    sold = sales.order_sales(sales.order_listings(headers, "customer_id"), totals)
+    summary = sold.agg(sales.distinct_orders(), F.sum("revenue"), F.max("customer_id"))
+    assert summary.collect()[0][:2] == (40_001, 120_000)
+    assert "skew=true" in physical_plan(summary)
+
+
+def test_rare_products_leave_before_pairing(spark):
+    lines = spark.range(9).selectExpr("id div 3 AS order_id", "if(id % 3 = 0, -1, id) product_id")
+    assert_same_rows(baskets.without_rare_products(lines, 3), [(0, -1), (1, -1), (2, -1)])
+
+
+def test_ranking_products_does_not_shuffle_their_links_again(example, monkeypatch):
+    inflow, plans = copurchase._inflow, []
+
+    def recording(*frames):
+        plans.append(physical_plan(inflow(*frames)))
+        return inflow(*frames)
+
+    monkeypatch.setattr(copurchase, "_inflow", recording)
+    details = example.order_details.withColumn("order_id", F.lit(1))
+    ranked = copurchase.copurchase_rank(details, iterations=2, links_per_slice=2)
+    assert_same_rows(ranked.drop("product_id"), [(4, 0.2)] * 5)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_an_old_key_among_new_ones_adds_only_a_narrow_range(spark):
+    wanted = spark.range(990_000, 1_000_000).union(spark.range(1234, 1235))
+    passed = spark.range(1_000_000).where(near_keys(wanted, "id"))
+    assert passed.count() == 10_001
 
 
 def test_top_products_per_account_are_cut_before_the_shuffle(example):
@@ -59,15 +112,7 @@ def test_a_huge_order_listed_under_many_customers_does_not_explode(spark):
     assert_same_rows(bought.groupBy("quantity", "revenue").count(), [(250_000, 500_000, 40_000)])
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, settings):
-    settings(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, hot_keys_are_small):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) key", "hash(id) x"
     )
@@ -83,14 +128,21 @@ def test_one_large_group_is_ranked_by_many_tasks(spark):
     assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
 
 
-@pytest.mark.parametrize(("limit", "fits"), [("3", True), ("2", False)])
+@pytest.mark.parametrize(("limit", "fits"), [("24", True), ("23", False)])
 def test_broadcasts_depend_on_the_counted_size(spark, settings, limit, fits):
-    settings({joins.BROADCAST_VALUES_SETTING: limit})
+    settings({joins.BROADCAST_BYTES_SETTING: limit})
     rows, keys = spark.range(10), spark.range(3)
     assert ("Broadcast" in physical_plan(rows.join(joins.broadcast_if_small(keys), "id"))) == fits
     assert joins.prefilter(rows, keys, "id").count() == (3 if fits else 10)
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 2000)", "sequence(1, 1000)"])
+def test_a_few_wide_rows_are_not_broadcast(spark, settings, wide):
+    settings({joins.BROADCAST_BYTES_SETTING: "1000"})
+    wide_rows = joins.broadcast_if_small(spark.range(1).selectExpr("id", f"{wide} AS content"))
+    assert "Broadcast" not in physical_plan(spark.range(10).join(wide_rows, "id"))
+
+
 def test_a_bucketed_book_joins_orders_and_lines_without_a_shuffle(spark, example):
     for _ in range(2):
         save_bucketed_book(example, "bucketed", buckets=3)

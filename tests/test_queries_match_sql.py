@@ -1,11 +1,14 @@
 """Every query with an exact result returns what its plain SQL statement does."""
 
+import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from orderlens.jobs.files_to_reports import LoadError
+from orderlens.jobs.load import LoadError
+from orderlens.plans.lineage import new_work_folder
 from orderlens.queries import estimates, predictions
 from orderlens.queries.catalog import all_queries
 from orderlens.queries.support import plain_sql
@@ -23,23 +26,49 @@ CASES = [
 ]
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    if name in EXACT:
-        sql = plain_sql("category_revenue" if name == "stored_table_sql" else name)
-        assert_matches_sql(result, sql, data_dir)
-    else:
-        assert result.collect() == []
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+def assert_plan_scales(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
+def check(spark, name, data_dir, is_repeated):
+    """If `is_repeated`, a query that writes is run twice into one folder."""
+    query = QUERIES[name]
+    writes = "out_dir" in inspect.signature(query).parameters
+    options = {"out_dir": new_work_folder(spark, name)} if writes and is_repeated else {}
+    for _ in range(2 if options else 1):
+        result = query(spark, data_dir, **options)
+        if name in EXACT:
+            sql = plain_sql("category_revenue" if name == "stored_table_sql" else name)
+            assert_matches_sql(result, sql, data_dir)
+        else:
+            assert result.collect() == []
+    assert_plan_scales(result)
+
+
+@pytest.fixture(scope="module")
+def intermediate_plans_are_checked(spark):
+    """A result's plan starts at its last checkpoint or write, so these are looked at as well."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def checked(action):
+        return lambda rows: assert_plan_scales(rows) or action(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", checked(checkpoint))
+        patch.setattr(frame_class, "write", property(checked(DataFrameWriter)))
+        yield
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checks(request, spark, intermediate_plans_are_checked):
     """The selected cases, started side by side, since each one mostly waits for query planning."""
     tests = [item for item in request.session.items if item.originalname == "test_query_result"]
     pool = ThreadPoolExecutor(4)
     yield {
-        (data, name): pool.submit(check, spark.newSession(), name, request.getfixturevalue(data))
+        (data, name): pool.submit(
+            check, spark.newSession(), name, request.getfixturevalue(data), data == "messy_dir"
+        )
         for data, name in (item.callspec.params.values() for item in tests)
     }
     pool.shutdown(cancel_futures=True)

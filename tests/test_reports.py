@@ -1,6 +1,7 @@
 """What the report jobs leave in their output folder."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from orderlens import read_order_book
@@ -10,6 +11,7 @@ from orderlens.operators.profiling import key_types
 from orderlens.queries import exploration, risk, segmentation
 from orderlens.reports.rosters import markdown_roster
 from orderlens.sources.exports import ExportFolder
+from tests import samples
 from tests.samples import exported_lines
 
 
@@ -22,6 +24,34 @@ def reports(spark, example, messy_dir, tmp_path_factory):
     return folder
 
 
+def test_the_short_artifacts_are_ordinary_files(reports):
+    assert {path.name for path in reports.iterdir() if path.is_file()} == {
+        "executive_risk_summary.md",
+        "shipping_delays_by_country.csv",
+        "top_products_revenue.csv",
+    }
+
+
+def test_a_file_that_cannot_be_written_is_an_error(spark, tmp_path):
+    (tmp_path / "ids.csv").mkdir()
+    (tmp_path / "ids.csv" / "mine.txt").write_text("kept")
+    with pytest.raises(Py4JJavaError, match="ids.csv"):
+        ExportFolder(str(tmp_path), single_file=True).write_csv("ids", spark.range(1))
+    assert (tmp_path / "ids.csv" / "mine.txt").read_text() == "kept"
+
+
+def test_a_name_with_line_breaks_and_bars_is_read_back_whole(spark, tmp_path):
+    name = 'Al "der" |\r\n| 5% |\n# Ltd'
+    tables = samples.WORKED_EXAMPLE | {"customers": [(1, name)], "products": [(3, name)]}
+    data_dir = samples.write_tables(tmp_path / "book", tables)
+    entries = [row.entry for row in risk.report_files_publish(spark, data_dir).collect()]
+    assert [entry for entry in entries if entry and "Ltd" in entry] == [
+        name,
+        f"| {name} | $700.00 | 100.00% |",
+        f"| {name} | $71.01 | 100.00% |",
+    ]
+
+
 def test_segment_dataset(reports):
     assert exported_lines(reports / "rfm_customer_segments.csv", has_header=True) == [
         "companyName,recency,frequency,monetary,r_score,f_score,m_score,segment",
@@ -141,7 +171,8 @@ def test_a_long_roster_stays_in_order(spark, settings, tmp_path, single_file):
     assert folder.write_document("roster.md", markdown_roster(segments)) == 2000
     members = exported_lines(tmp_path / "roster.md")[5:-1]
     assert [int(line.split("|")[1]) for line in members] == list(range(1999, -1, -1))
-    assert (len(list(tmp_path.glob("roster.md/part-*"))) == 1) == single_file
+    assert (tmp_path / "roster.md").is_file() == single_file
+    assert single_file or len(list(tmp_path.glob("roster.md/part-*"))) > 1
 
 
 def test_text_roster(spark, example_dir, tmp_path):

@@ -2,8 +2,10 @@
 
 import pytest
 
+from orderlens.jobs import sales_table
 from orderlens.operators import accounts, products
 from orderlens.queries.support import as_doubles
+from orderlens.sources.tables import read_table
 from tests import samples
 from tests.comparison import assert_same_rows
 
@@ -35,3 +37,11 @@ def test_wallet_share_is_of_the_whole_spend_not_of_the_shown_products(example):
 
 def test_account_names_are_case_sensitive(example):
     assert accounts.customer_top_products(example, "alder").collect() == []
+
+
+def test_a_sales_table_that_does_not_add_up_replaces_nothing(spark, example, tmp_path, monkeypatch):
+    stored = sales_table.build_sales_table(example, str(tmp_path))
+    monkeypatch.setattr(sales_table, "sales_lines", lambda _: stored.dropna(subset="customer_id"))
+    with pytest.raises(sales_table.ReconciliationError, match="11.*instead of.*12"):
+        sales_table.build_sales_table(example, str(tmp_path))
+    assert_same_rows(read_table(spark, str(tmp_path), "sales"), stored)

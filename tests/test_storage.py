@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.lineage import checkpoint, new_work_folder, shared_folder
 from orderlens.plans.literals import literal_rows
-from orderlens.sources.paths import child
+from orderlens.sources import stored_table
+from orderlens.sources.paths import child, matching
 from orderlens.sources.stored_table import KeyedTable, StoredTable
 from orderlens.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows
@@ -27,7 +28,7 @@ def test_replace_and_append(spark, rows, tmp_path):
     table.append(rows(("b", 2)))
     assert_same_rows(read_table(spark, str(tmp_path), "things"), [("b", 2), ("b", 2)])
     assert_same_rows(table.read(version=1), [("a", 1)])
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["00000001-full"]
+    assert [folder[-13:] for folder in table.superseded_folders()] == ["00000001/full"]
     assert list(read_tables(spark, str(tmp_path))) == ["things"]
 
 
@@ -56,12 +57,28 @@ def test_upserts_replace_by_key_across_compaction(spark, rows, tmp_path):
     for value, key in enumerate(["a", None, "a", "c"], start=1):
         table.upsert(rows((key, value)))
     assert_same_rows(table.read(), [("a", 3), ("b", 0), ("b", 0), (None, 2), ("c", 4)])
-    assert [commit.is_full for commit in table.commits()] == [
-        True, False, False, True, False, False
-    ]
+    assert [commit.tier for commit in table.live_commits()] == [0, 2]
     assert_same_rows(table.upserted(after=2, up_to=5), [(None, 2), ("a", 3)])
 
 
+def test_a_long_history_is_neither_listed_nor_read(spark, rows, tmp_path, monkeypatch):
+    table, looked_up = StoredTable(spark, str(tmp_path), "things", max_deltas=3), []
+    for batch in range(15):
+        table.append(rows(("a", batch)), batch)
+
+    def recording(session, pattern):
+        looked_up.extend(found := matching(session, pattern))
+        return found
+
+    monkeypatch.setattr(stored_table, "matching", recording)
+    table.append(rows(("a", 15)), 15)
+    assert len(looked_up) <= 4 and len(table.live_commits()) == 4
+    reopened = StoredTable(spark, str(tmp_path), "things")
+    assert reopened.last_batch() == 15
+    assert_same_rows(reopened.read(), [("a", batch) for batch in range(16)])
+    assert_same_rows(reopened.read_batch(4), [("a", batch) for batch in range(5)])
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), "things")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlens.model import ORDER_DETAILS_SCHEMA, ORDER_HEADERS_SCHEMA, ORDER_UPDATES_SCHEMA
+from orderlens.plans.key_ranges import near_keys
 from orderlens.queries import streams
 from orderlens.queries.support import as_doubles, plain_sql
 from orderlens.sources.tables import stream_table
@@ -12,7 +13,7 @@ from orderlens.streaming.file_ingest import FileIngest, watch_folders
 from orderlens.streaming.monitors import ProductRevenue, WeeklyLateRates
 from orderlens.streaming.order_feed import OrderUpserts, OverdueOrders
 from tests import samples
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 from tests.messy_tables import messy_tables
 from tests.samples import header, land, removal, update
 
@@ -67,6 +68,7 @@ def test_the_clock_alone_lists_an_order_and_a_shipment_withdraws_it(spark, tmp_p
     assert overdue_after(removal(2, "2024-01-12", 99)) == {1: 2}
     shipped = header(1, due="2024-01-10", shipped="2024-01-11")
     assert overdue_after(update(3, "2024-01-11", shipped)) == {}
+    assert job.open_orders.read().isEmpty()
 
 
 def test_lines_and_headers_wait_for_each_other(spark, tmp_path):
@@ -86,6 +88,28 @@ def test_lines_and_headers_wait_for_each_other(spark, tmp_path):
     assert_same_rows(both, [("A", 0, 2, 0.01)])
 
 
+def test_a_batch_with_a_late_line_reads_a_bounded_part_of_the_history(spark, tmp_path):
+    job = AccountMetrics(spark, str(tmp_path), samples.frame(spark, "customers", [(1, "A")]))
+    job.held.max_deltas = 2
+    files = []
+    for batch in range(6):
+        orders = range(1000 * batch, 1000 * batch + 50)
+        headers = [header(order, 1, f"2024-01-0{6 - batch}") for order in orders]
+        lines = [(order, 1, 1, 1, 0) for order in [*orders, 7]]
+        rows = job.plan(
+            samples.frame(spark, "order_headers", headers),
+            samples.frame(spark, "order_details", lines),
+        )
+        if batch:
+            nearby = job.held.read().where(near_keys(rows, "order_id"))
+            assert "PushedFilters: [Or(" in physical_plan(nearby)
+            assert {row.order_id for row in nearby.collect()} == {7}
+            files.append(len(nearby.inputFiles()))
+        job.store(rows, batch)
+    assert files[-1] <= 4 and len(job.held.live_commits()) == 3
+    assert_same_rows(as_doubles(job.result()), [("A", 0, 300, 306.0)])
+
+
 def test_files_are_loaded_once_as_they_land(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -105,9 +129,10 @@ def test_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert_same_rows(job.quarantine.read().select("file_name", "line_no"), [("tuesday.csv", 3)])
 
 
-def test_state_is_split_by_core_unless_the_session_says_otherwise(spark, example_dir, tmp_path):
+def test_state_is_in_rocksdb_and_split_by_core_by_default(spark, example_dir, tmp_path):
     spark.conf.unset("spark.sql.shuffle.partitions")
     streams.stream_weekly_late_rates(spark, example_dir, str(tmp_path))
     partitions = list(tmp_path.glob("progress/state/0/[0-9]*"))
     assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert all((partition / "1.changelog").exists() for partition in partitions)
     assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
