@@ -5,9 +5,9 @@ long substrings that occur on several distinct pages. Blocks that they cover are
 the unique runs are the text.
 
 Repetition alone would erase an article that a host publishes twice, and cannot see reader comments
-or the menus of a host's only page. So markup has a say in two ways. What it marks as furniture goes
-even if unique. And within the article's body, only the host's template goes: what most pages
-repeat.
+or the menus of a host's only page. So the page's structure has a say in two ways. Unique text goes
+too if it is marked as furniture, or lies before the headline or after the article's body. Within
+that body, what only a few pages repeat is taken for a copy or a quotation, and stays.
 
 A large host is dealt at random into cohorts of a few hundred pages, each with its own suffix array,
 so no task holds a host. Every page is read whole. A template is common enough to show in every
@@ -39,7 +39,9 @@ Page = tuple[list[Block], list[Region]]
 
 # In the search for a page's body, text that other pages have counts this much against unique text.
 REPEATED_WEIGHT = 0.25
-# The elements in which an article may quote another page.
+# With these tokens around it, even a block of one word is a long substring when it repeats whole.
+BLOCK_MARK = " <> <>"
+# The elements that hold an article's text, even where it quotes another page.
 PARAGRAPH_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 
 
@@ -104,7 +106,8 @@ def extract_main_text(
 def main_texts(pages: Sequence[Page], rules: BoilerplateRules) -> list[str]:
     """The main text of each of one host's distinct pages."""
     blocks = [block for page_blocks, _ in pages for block in page_blocks]
-    words = Words.split([part.encode() for block in blocks for part in (block.markup, block.text)])
+    parts = (part for block in blocks for part in (block.markup + BLOCK_MARK, block.text))
+    words = Words.split([part.encode() for part in parts])
     offsets = np.concatenate([[0], np.cumsum(words.counts)])
     page_ends = np.cumsum([len(page_blocks) for page_blocks, _ in pages])
     lengths = np.diff(offsets[2 * page_ends], prepend=0)
@@ -128,22 +131,26 @@ def _main_text(
         return ""
     texts, tags, _, is_links = zip(*blocks)
     sizes = np.array(list(map(len, texts)))
-    is_headline = np.array([tag == "h1" for tag in tags])
     is_content = _outside_furniture(regions, sizes, tags)
-    is_prose = is_content & ~np.array(is_links)
+    is_headline = is_content & np.array([tag == "h1" for tag in tags])
+    is_prose = is_content & ~np.array(is_links) | is_headline
     is_unique = is_prose & ~is_repeated
+    own_headline = is_headline & ~is_common
     weights = sizes * (is_unique + REPEATED_WEIGHT * (is_prose & ~is_template))
 
-    in_body = _declared_body(regions, is_headline & is_content, weights) & is_content
+    in_body = _declared_body(regions, is_headline, weights) & is_content
     if in_body.any():
         is_copy = is_template[in_body].all() or is_template[in_body & is_headline].any()
-        own_headline = is_unique & is_headline & ~is_headline[in_body].any()
-        stays = own_headline | in_body & (is_copy | ~is_template)
+        stays = in_body & (is_copy | ~is_template) | own_headline & ~is_headline[in_body].any()
     else:
-        in_body = _densest_container(regions, weights) & is_content
+        from_headline = np.logical_or.accumulate(own_headline)
+        has_begun = from_headline | (4 * weights[from_headline].sum() < weights.sum())
+        is_paragraph = np.array([tag in PARAGRAPH_TAGS for tag in tags])
+        in_body, has_ended = _inferred_body(regions, weights * has_begun, is_unique & is_paragraph)
         is_copy = not is_unique[in_body].any()
-        is_quoted = is_prose & ~is_common & np.array([tag in PARAGRAPH_TAGS for tag in tags])
-        stays = is_unique | in_body & ~is_template & (is_copy | is_quoted | ~is_repeated)
+        is_quoted = is_prose & ~is_common & is_paragraph
+        is_text = in_body & is_content & ~is_template & (is_copy | is_quoted | ~is_repeated)
+        stays = (is_unique | own_headline | is_text) & has_begun & ~has_ended
     return "\n".join(compress(texts, stays))
 
 
@@ -170,18 +177,31 @@ def _declared_body(
     return in_articles & (bool(headed) or 2 * weights[in_articles].sum() >= weights.sum())
 
 
-def _densest_container(regions: list[Region], weights: np.ndarray) -> np.ndarray:
-    """The blocks of the container with the most weight of its own, besides that of inner ones."""
-    before = np.concatenate([[0], np.cumsum(weights)])
-    best, most, finished = [], 0.0, []
-    for region in [*regions, Region("page", 0, len(weights))]:
-        own = total = before[region.end] - before[region.first]
-        while finished and finished[-1][0] >= region.first:
-            own -= finished.pop()[1]
-        finished.append((region.first, total))
-        if own > most:
-            best, most = [region], own
-    return _within(best, len(weights))
+def _inferred_body(
+    regions: list[Region], weights: np.ndarray, is_own_paragraph: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of an undeclared article's body, and those after the article's end.
+
+    The body is the container with the most weight of its own, and others of its style that have
+    unique paragraphs. If that is the whole page, it is the run from the first such paragraph to the
+    last. The article goes on while there is text that opens no container of its own.
+    """
+    count = len(weights)
+    containers, holder = [*regions, Region("page", "", 0, count)], np.zeros(count, np.int64)
+    for number, region in reversed(list(enumerate(containers))):
+        holder[region.first : region.end] = number
+    own = np.bincount(holder, weights, len(containers))
+    paragraphs, best = np.bincount(holder, is_own_paragraph, len(containers)), own.argmax()
+    sections = (found for found, held in zip(containers, paragraphs) if held)
+    body = [containers[best], *(part for part in sections if part.style == containers[best].style)]
+    if containers[best].kind in ("body", "page") and is_own_paragraph.any():
+        first, last = np.flatnonzero(is_own_paragraph)[[0, -1]]
+        body = [Region("run", "", first, last + 1)]
+    in_body = _within(body, count)
+    end = last = 1 + max(np.flatnonzero(in_body * weights), default=-1)
+    while end < count and weights[end] and containers[holder[end]].first < last:
+        end += 1
+    return in_body, np.arange(count) >= end
 
 
 def _within(regions: list[Region], block_count: int) -> np.ndarray:

@@ -48,9 +48,13 @@ class Block(NamedTuple):
 
 
 class Region(NamedTuple):
-    """An element that holds the blocks from `first` up to `end`: a container, or ``furniture``."""
+    """An element that holds the blocks from `first` up to `end`: a container, or ``furniture``.
+
+    Elements of one tag, class and depth have the same `style`.
+    """
 
     kind: str
+    style: str
     first: int
     end: int
 
@@ -71,7 +75,7 @@ class _PageReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.regions: list[Region] = []
-        self._open: list[tuple[str, str | None, int]] = []
+        self._open: list[tuple[str, str | None, str, int]] = []
         self._open_tags: Counter[str] = Counter()
         self._unseen = 0
         self._in_link = False
@@ -82,16 +86,17 @@ class _PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         is_unseen = tag in UNSEEN_TAGS or _is_hidden(attributes)
+        token = ".".join([f"<{tag}", *(attributes.get("class") or "").split()])
         self._in_link |= tag == "a" and "href" in attributes
         if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS:
             self._end_block()
             top = self._open[-1][0] if self._open else None
             if top == "p" and tag not in VOID_TAGS or top == tag and tag in SELF_ENDING_TAGS:
                 self._close_top()
-            self._markup.append(".".join([f"<{tag}", *(attributes.get("class") or "").split()]))
+            self._markup.append(token)
         if tag not in VOID_TAGS and (is_unseen or self._unseen or tag not in INLINE_TAGS):
             kind = "unseen" if is_unseen else self._kind(tag, attributes)
-            self._open.append((tag, kind, len(self.blocks)))
+            self._open.append((tag, kind, token, len(self.blocks)))
             self._open_tags[tag] += 1
             self._unseen += is_unseen
 
@@ -131,14 +136,15 @@ class _PageReader(HTMLParser):
 
     def _close_top(self) -> str:
         self._end_block()
-        tag, kind, first = self._open.pop()
+        tag, kind, token, first = self._open.pop()
         self._open_tags[tag] -= 1
         if kind == "unseen":
             self._unseen -= 1
         elif not self._unseen:
             self._markup.append(f"</{tag}")
             if kind and first < len(self.blocks):
-                self.regions.append(Region(kind, first, len(self.blocks)))
+                style = f"{len(self._open)}{token}"
+                self.regions.append(Region(kind, style, first, len(self.blocks)))
         return tag
 
     def _end_block(self) -> None:

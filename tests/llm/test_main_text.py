@@ -1,5 +1,8 @@
 """Main text from pages made up for the tests, with and without helpful markup."""
 
+import html
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +11,7 @@ from hypothesis import strategies as st
 from orderlens.llm.main_text import BoilerplateRules, extract_main_text, main_texts
 from orderlens.llm.page_blocks import read_page
 from orderlens.llm.suffix_array import streams_sharing, suffix_array
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, fetch
 from tests.llm.corpus import prose, table, with_extras
 
 SOUP = ["<p>", "<nav>", "<article>", "</div>", "<![x", "<!--", "-->", "&#", "9" * 4400, "a "]
@@ -53,6 +56,14 @@ def test_repetition_alone_finds_the_boilerplate(count):
     assert extract(*pages) == ["\n".join(article(number)) for number in range(count)]
 
 
+def test_pages_of_nothing_but_paragraphs_keep_their_unique_run():
+    def page(n):
+        blocks = [prose(("menu", n // 2), 9), *article(n), prose(("advert", n % 5), 30)]
+        return "".join(f"<p>{block}</p>" for block in blocks)
+
+    assert extract(*map(page, range(10))) == ["\n".join(article(n)) for n in range(10)]
+
+
 def test_copied_articles_and_shared_quotations_stay_and_an_empty_page_has_no_text():
     quotation = prose("quotation", 30)
     bodies = [article(0), article(0), *([*article(n), quotation] for n in (1, 2)), article(3), []]
@@ -84,6 +95,18 @@ def test_markup_rules_out_what_is_not_repeated():
     assert extract(page) == ["Fish & chips\nOne bold line!\nNext\ncafé <3 link\nfirst\nsecond"]
 
 
+def test_unmarked_teasers_and_comments_go_while_all_sections_stay():
+    def page(n):
+        title, first, second, last = article(n)
+        comments = "".join(f"<div class=c><p>{prose((n, 'reader', k), 20)}</div>" for k in range(5))
+        return f"""<div class=a><p>{prose((n, "teaser"), 20)}</div><div class=m><h1>{title}</h1>
+            <div class=s><p>{first}</p><div class=x>Advertisement</div></div>
+            <div class=s><p>{second}</div><p>{last}</p><ul><li><a href=/>{prose((n, "link"), 8)}</a>
+            </ul><div class=z>{comments}</div></div>"""
+
+    assert extract(*map(page, range(6))) == ["\n".join(article(n)) for n in range(6)]
+
+
 def test_a_form_around_the_whole_page_rules_out_nothing():
     assert extract("<form><nav>Menu</nav><h1>Title</h1><p>Text</form>") == ["Title\nText"]
 
@@ -95,6 +118,27 @@ def test_broken_markup_gives_tidy_text(page):
     assert all(line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@pytest.mark.parametrize(("is_blinded", "least_share"), [(False, 1), (True, 0.97)])
+def test_generated_pages_give_exactly_their_articles(large_dir, is_blinded, least_share):
+    """Blinded pages have plain ``div`` elements in place of all telling tags and classes."""
+
+    def article_of(page):
+        marked_up = re.search("(?s)<article>(.*)</article>", page)[1].replace("<b>", "")
+        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<.*?>", marked_up))
+        return "\n".join(filter(None, blocks))
+
+    def blinded(page):
+        return re.sub("<(/?)(nav|article|footer|div).*?>", r"<\1div>", page) if is_blinded else page
+
+    hosts = fetch("SELECT list(html) FROM pages GROUP BY split_part(url, '/', 3)", large_dir)
+    is_exact = [
+        text == article_of(page)
+        for (pages,) in hosts
+        for page, text in zip(pages, extract(*map(blinded, pages)))
+    ]
+    assert np.mean(is_exact) >= least_share
+
+
 def test_hosts_are_kept_apart_and_a_large_one_is_split(spark):
     rows = [(n, f"http://hot.test/{n}", unmarked_page(article(n))) for n in range(300)]
     expected = [(key, url, "\n".join(article(key))) for key, url, _ in rows]
