@@ -60,9 +60,10 @@ def near_duplicate_classes(
 
     Words are parted by white space, and the case of A to Z is ignored. A text shorter than a
     shingle matches only the same words. All texts without words, null included, are copies of each
-    other. Rows without an id are left out. Repeated rows each get their row in the result.
+    other. A row without an id has no class. Repeated rows each get their row in the result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    nameless = texts.where(F.col("node").isNull()).select("node", "node")
     texts = texts.where(F.col("node").isNotNull())
     sketched = texts.select("node", _sketch(F.col("text"), similarity).alias("sketch"))
     sketches = spool(sketched.select("node", "sketch.*"))
@@ -76,7 +77,7 @@ def near_duplicate_classes(
     classes = nodes.select(F.col("node").alias("row_id"), F.col("original").alias("root"))
     for merges in _link_candidates(texts, members, similarity):
         classes = _relabel(classes, merges)
-    return classes.select(F.col("row_id").alias(id_col), F.col("root").alias("class_id"))
+    return classes.select("row_id", "root").union(nameless).toDF(id_col, "class_id")
 
 
 def drop_near_duplicates(
@@ -90,7 +91,7 @@ def drop_near_duplicates(
     Rows without an id all stay, and different texts under one id stay or go together.
     """
     classes = near_duplicate_classes(docs, similarity, id_col, text_col).toDF("node", "root")
-    fates = classes.groupBy("node").agg(
+    fates = classes.dropna().groupBy("node").agg(
         F.bool_or(F.col("node") == F.col("root")).alias("stays"), F.count("*").alias("rows")
     )
     special = checkpoint(fates.where(~F.col("stays") | (F.col("rows") > 1)))

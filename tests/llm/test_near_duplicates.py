@@ -80,8 +80,9 @@ def test_classes_equal_those_of_all_pairs(spark, block_shingles):
     texts += [prose(1), prose(1).replace(" ", "\n "), prose(2), "WORD", "word two", *ODD_TEXTS]
     random.Random(0).shuffle(texts)
     similarity = Similarity(block_shingles=block_shingles)
-    found = near_duplicate_classes(documents(spark, texts), similarity)
-    assert_same_rows(found, classes_by_all_pairs(texts))
+    docs = table(spark, "documents", [*enumerate(texts), (None, prose(1))])
+    found = near_duplicate_classes(docs, similarity)
+    assert_same_rows(found, [*classes_by_all_pairs(texts), (None, None)])
 
 
 def test_a_large_group_is_linked_in_small_blocks_without_tiles(spark, monkeypatch):
