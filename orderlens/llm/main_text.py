@@ -4,54 +4,51 @@ The token streams (tags and words) of a host's pages are concatenated, and a suf
 long substrings that occur on several distinct pages. Blocks that they cover are boilerplate, and
 the unique runs are the text.
 
-Repetition alone would erase an article that a host publishes twice, and cannot see reader comments
-or the menus of a host's only page. So the page's structure has a say in two ways. Unique text goes
-too if it is marked as furniture, or lies before the headline or after the article's body. Within
-that body, what only a few pages repeat is taken for a copy or a quotation, and stays.
-
-A large host is dealt at random into cohorts of a few hundred pages, each with its own suffix array,
-so no task holds a host. Every page is read whole. A template is common enough to show in every
-cohort, but text that only two pages of a large host share may meet in none, and then stays.
+No task holds a host. Its pages are dealt at random into cohorts of bounded size, each cohort builds
+its part of the suffix array, and the parts' intervals are merged by a digest of their substring.
+The counts for the whole host then go back to the cohorts. One shuffle of the pages serves both.
 """
 
 from __future__ import annotations
 
-import json
+import pickle
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import compress
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.llm.batches import map_texts
 from orderlens.llm.expressions import shuffle_tasks
-from orderlens.llm.page_blocks import Block, Region, read_page
-from orderlens.llm.suffix_array import streams_sharing
+from orderlens.llm.page_body import Page
+from orderlens.llm.suffix_array import distinct_substrings
 from orderlens.llm.words import Words
 from orderlens.plans.joins import broadcast_if_small
+from orderlens.plans.lineage import checkpoint
 
-Page = tuple[list[Block], list[Region]]
-
-# In the search for a page's body, text that other pages have counts this much against unique text.
-REPEATED_WEIGHT = 0.25
 # With these tokens around it, even a block of one word is a long substring when it repeats whole.
 BLOCK_MARK = " <> <>"
-# The elements that hold an article's text, even where it quotes another page.
-PARAGRAPH_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+# Text that most of a host's pages have is, in any random cohort, on far more than this share.
+NOTABLE_SHARE = 0.1
+
+# The digest of the empty substring, which every page has.
+_EVERY_PAGE = 0
+_COUNT_SCHEMA = "digest long, pages double, undeclared double, host long, cohort long"
 
 
 @dataclass(frozen=True)
 class BoilerplateRules:
-    """When repeated text is boilerplate.
+    """When repeated text is boilerplate. A block is judged by what covers most of its words.
 
-    A block is repeated if substrings of `min_tokens` that another page has cover most of its words.
-    It belongs to the template if over `template_share` of the pages have them, and at least
-    `template_pages`. A cohort has about `cohort_pages`, or fewer if they exceed `cohort_bytes`.
+    A substring of `min_tokens` is *repeated* if it is on two of the pages that declare no article,
+    the only ones for which that matters. It is *common* if over `template_share` of all the host's
+    pages have it, and *template* if those are also at least `template_pages`. A cohort has about
+    `cohort_pages`, or fewer if they exceed `cohort_bytes`; these two only size the tasks.
     """
 
     min_tokens: int = 8
@@ -61,6 +58,61 @@ class BoilerplateRules:
     cohort_bytes: int = 16_000_000
 
 
+class Cohort:
+    """Some pages of one host, with their token streams."""
+
+    def __init__(self, pages: Sequence[Page], rules: BoilerplateRules):
+        self._pages, self._rules = pages, rules
+        blocks = (block for page in pages for block in zip(page.markup, page.texts))
+        parts = (part for markup, text in blocks for part in (markup + BLOCK_MARK, text))
+        words = Words.split([part.encode() for part in parts])
+        self._part_starts = np.concatenate([[0], np.cumsum(words.counts)])
+        self._page_ends = np.cumsum([len(page.texts) for page in pages])
+        lengths = np.diff(self._part_starts[2 * self._page_ends], prepend=0)
+        self._streams = replace(words, counts=lengths)
+
+    def substring_counts(self, weights: np.ndarray, is_whole_host: bool) -> pa.Table:
+        """The ``pages`` and ``undeclared`` pages, by weight, of each ``digest`` that can matter."""
+        streams, width = self._streams, self._rules.min_tokens
+        undeclared_weights = weights * [not page.declares_article for page in self._pages]
+        starts, (pages, undeclared) = distinct_substrings(
+            streams.hashes, streams.counts, width, [weights, undeclared_weights]
+        )
+        matters = (undeclared > 0) | (pages >= NOTABLE_SHARE * weights.sum())
+        if is_whole_host:
+            matters &= pages.round() > 1
+        return pa.table(
+            {
+                "digest": np.append(self._digests()[starts[matters]], _EVERY_PAGE),
+                "pages": np.append(pages[matters], weights.sum()),
+                "undeclared": np.append(undeclared[matters], undeclared_weights.sum()),
+            }
+        )
+
+    def main_texts(self, host_counts: pa.Table) -> list[str]:
+        """Each page's text, given the `substring_counts` summed over the whole host."""
+        rules, known = self._rules, pd.Index(host_counts["digest"].to_numpy())
+        pages, undeclared = (np.round(host_counts[name]) for name in ("pages", "undeclared"))
+        is_common = (pages > 1) & (pages > rules.template_share * pages.max(initial=0))
+        is_template = is_common & (pages >= rules.template_pages)
+        spreads = np.sum([is_common | (undeclared > 1), is_common, is_template], 0, np.int8)
+
+        from_here = np.append(spreads, np.int8(0))[known.get_indexer(self._digests())]
+        covering = from_here.copy()
+        for shift in range(1, rules.min_tokens):
+            np.maximum(covering[shift:], from_here[:-shift], out=covering[shift:])
+        sizes = np.diff(self._part_starts)
+        covered = (
+            np.add.reduceat(covering > level, self._part_starts[:-1], dtype=np.int32)
+            for level in range(covering.max(initial=0))
+        )
+        spread = sum((2 * words > sizes for words in covered), np.zeros_like(sizes))[1::2]
+        return list(map(Page.main_text, self._pages, np.split(spread, self._page_ends[:-1])))
+
+    def _digests(self) -> np.ndarray:
+        return self._streams.windows(self._rules.min_tokens).view(np.int64)
+
+
 def extract_main_text(
     pages: DataFrame,
     rules: BoilerplateRules = BoilerplateRules(),
@@ -70,151 +122,64 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row's id and URL with its ``text``: the blocks that stay, one on each line.
 
-    A null or empty page gives the empty text. Pages with the same blocks count as one page, so
+    A null or empty page gives the empty text. A host's pages with the same HTML count as one, so
     copies and repeated rows keep their text. Pages without a host in their URL form one host.
     """
 
+    def unpack(rows: pa.Table) -> Cohort:
+        contents = map(zstandard.ZstdDecompressor().decompress, rows["page"].to_pylist())
+        return Cohort([Page(*pickle.loads(content)) for content in contents], rules)
+
+    def count_substrings(rows: pa.Table) -> pa.Table:
+        is_whole_host = rows["cohorts"][0].as_py() == 1
+        counts = unpack(rows).substring_counts(1 / rows["copies"].to_numpy(), is_whole_host)
+        for key in ("host", "cohort"):
+            counts = counts.append_column(key, pa.repeat(rows[key][0], len(counts)))
+        return counts
+
+    def strip_boilerplate(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = pa.array(unpack(rows).main_texts(counts), pa.string())
+        return rows.select(["id", "url"]).append_column("text", texts)
+
+    given = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
+    cohorts = _parsed_cohorts(given, rules).groupBy("cohort")
+    # This window holds at most one row per cohort.
+    in_host = Window.partitionBy("host", "digest")
+    totals = {name: F.sum(name).over(in_host) for name in ("pages", "undeclared")}
+    merged = cohorts.applyInArrow(count_substrings, _COUNT_SCHEMA).withColumns(totals)
+    shared = merged.where(F.round("pages") > 1).drop("host").groupBy("cohort")
+
+    schema = StructType([*given.drop("html").schema, StructField("text", StringType())])
+    texts = cohorts.cogroup(shared).applyInArrow(strip_boilerplate, schema)
+    return texts.toDF(id_col, url_col, "text")
+
+
+def _parsed_cohorts(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """The pages by ``cohort``, parsed and compressed so that scripts are never shuffled."""
+
     def parse_pages(batch: pa.Array) -> list[bytes]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        return [_pack(read_page(html), compressor) for html in batch.to_pylist()]
-
-    def strip_boilerplate(cohort: pa.Table) -> pa.Table:
-        packed, decompressor = cohort["page"].to_pylist(), zstandard.ZstdDecompressor()
-        distinct = {page: _unpack(page, decompressor) for page in set(packed)}
-        texts = dict(zip(distinct, main_texts(list(distinct.values()), rules)))
-        column = pa.array([texts[page] for page in packed], pa.string())
-        return cohort.select(["id", "url"]).append_column("text", column)
-
-    host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), "://([^/?#]*)", 1)))
-    rows = pages.select(id_col, url_col, html_col, host).toDF("id", "url", "html", "host")
-    needed = F.greatest(
-        F.count("*") / rules.cohort_pages, F.sum(F.octet_length("html")) / rules.cohort_bytes
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return [compress(pickle.dumps(tuple(Page.read(html)))) for html in batch.to_pylist()]
+
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
+    pages = pages.withColumns({"host": F.xxhash64(host), "content": F.xxhash64(host, "html")})
+    contents = checkpoint(
+        pages.groupBy("host", "content").agg(
+            F.count("*").alias("copies"), F.sum(F.octet_length("html")).alias("bytes")
+        )
     )
-    large_hosts = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
-
-    # Pages are parsed and compressed first, so that scripts and markup are never shuffled.
-    parsed = rows.withColumn("page", map_texts(parse_pages, "binary", F.col("html"))).drop("html")
-    number = F.pmod(F.xxhash64("id", "url", "page"), F.coalesce("cohorts", F.lit(1)))
-    dealt = parsed.join(broadcast_if_small(large_hosts), "host", "left").select(
-        "id", "url", "page", F.xxhash64("host", number).alias("cohort")
+    needed = F.greatest(F.sum("copies") / rules.cohort_pages, F.sum("bytes") / rules.cohort_bytes)
+    large_hosts = contents.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
+    copied = contents.select("content", "copies").where("copies > 1")
+
+    number = F.pmod(F.xxhash64("id", "url", "content"), F.col("cohorts"))
+    return (
+        pages.withColumn("page", map_texts(parse_pages, "binary", F.col("html")))
+        .drop("html")
+        .join(broadcast_if_small(copied), "content", "left")
+        .join(broadcast_if_small(large_hosts), "host", "left")
+        .fillna(1, ["copies", "cohorts"])
+        .withColumn("cohort", F.xxhash64("host", number))
+        .drop("content")
+        .repartition(shuffle_tasks(pages), "cohort")
     )
-    schema = StructType([rows.schema["id"], rows.schema["url"], StructField("text", StringType())])
-    cohorts = dealt.repartition(shuffle_tasks(pages), "cohort").groupBy("cohort")
-    return cohorts.applyInArrow(strip_boilerplate, schema).toDF(id_col, url_col, "text")
-
-
-def main_texts(pages: Sequence[Page], rules: BoilerplateRules) -> list[str]:
-    """The main text of each of one host's distinct pages."""
-    blocks = [block for page_blocks, _ in pages for block in page_blocks]
-    parts = (part for block in blocks for part in (block.markup + BLOCK_MARK, block.text))
-    words = Words.split([part.encode() for part in parts])
-    offsets = np.concatenate([[0], np.cumsum(words.counts)])
-    page_ends = np.cumsum([len(page_blocks) for page_blocks, _ in pages])
-    lengths = np.diff(offsets[2 * page_ends], prepend=0)
-    sharing = streams_sharing(words.hashes, lengths, rules.min_tokens)
-
-    def mostly_on(min_pages: int) -> list[np.ndarray]:
-        covered = np.diff(np.concatenate([[0], np.cumsum(sharing >= min_pages)])[offsets])
-        return np.split((2 * covered > words.counts)[1::2], page_ends[:-1])
-
-    majority = max(2, int(rules.template_share * len(pages)) + 1)
-    levels = (2, majority, max(majority, rules.template_pages))
-    return list(map(_main_text, pages, *map(mostly_on, levels)))
-
-
-def _main_text(
-    page: Page, is_repeated: np.ndarray, is_common: np.ndarray, is_template: np.ndarray
-) -> str:
-    """Choose a page's blocks, given which are on another page, on most, and on most of many."""
-    blocks, regions = page
-    if not blocks:
-        return ""
-    texts, tags, _, is_links = zip(*blocks)
-    sizes = np.array(list(map(len, texts)))
-    is_content = _outside_furniture(regions, sizes, tags)
-    is_headline = is_content & np.array([tag == "h1" for tag in tags])
-    is_prose = is_content & ~np.array(is_links) | is_headline
-    is_unique = is_prose & ~is_repeated
-    own_headline = is_headline & ~is_common
-    weights = sizes * (is_unique + REPEATED_WEIGHT * (is_prose & ~is_template))
-
-    in_body = _declared_body(regions, is_headline, weights) & is_content
-    if in_body.any():
-        is_copy = is_template[in_body].all() or is_template[in_body & is_headline].any()
-        stays = in_body & (is_copy | ~is_template) | own_headline & ~is_headline[in_body].any()
-    else:
-        from_headline = np.logical_or.accumulate(own_headline)
-        has_begun = from_headline | (4 * weights[from_headline].sum() < weights.sum())
-        is_paragraph = np.array([tag in PARAGRAPH_TAGS for tag in tags])
-        in_body, has_ended = _inferred_body(regions, weights * has_begun, is_unique & is_paragraph)
-        is_copy = not is_unique[in_body].any()
-        is_quoted = is_prose & ~is_common & is_paragraph
-        is_text = in_body & is_content & ~is_template & (is_copy | is_quoted | ~is_repeated)
-        stays = (is_unique | own_headline | is_text) & has_begun & ~has_ended
-    return "\n".join(compress(texts, stays))
-
-
-def _outside_furniture(regions: list[Region], sizes: np.ndarray, tags: Sequence[str]) -> np.ndarray:
-    """The blocks that no markup rules out. A wrapper around the article rules out nothing."""
-    half = sizes.sum() / 2
-
-    def is_wrapper(region: Region) -> bool:
-        held = slice(region.first, region.end)
-        return {"h1", "p"}.issubset(tags[held]) and sizes[held].sum() > half
-
-    marked = [found for found in regions if found.kind == "furniture" and not is_wrapper(found)]
-    mains = [found for found in regions if found.kind == "main"]
-    return ~_within(marked, len(sizes)) & (_within(mains, len(sizes)) if mains else True)
-
-
-def _declared_body(
-    regions: list[Region], is_headline: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """The articles that have a headline, or else all articles if they hold most of the prose."""
-    articles = [found for found in regions if found.kind == "article"]
-    headed = [found for found in articles if is_headline[found.first : found.end].any()]
-    in_articles = _within(headed or articles, len(weights))
-    return in_articles & (bool(headed) or 2 * weights[in_articles].sum() >= weights.sum())
-
-
-def _inferred_body(
-    regions: list[Region], weights: np.ndarray, is_own_paragraph: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks of an undeclared article's body, and those after the article's end.
-
-    The body is the container with the most weight of its own, and others of its style that have
-    unique paragraphs. If that is the whole page, it is the run from the first such paragraph to the
-    last. The article goes on while there is text that opens no container of its own.
-    """
-    count = len(weights)
-    containers, holder = [*regions, Region("page", "", 0, count)], np.zeros(count, np.int64)
-    for number, region in reversed(list(enumerate(containers))):
-        holder[region.first : region.end] = number
-    own = np.bincount(holder, weights, len(containers))
-    paragraphs, best = np.bincount(holder, is_own_paragraph, len(containers)), own.argmax()
-    sections = (found for found, held in zip(containers, paragraphs) if held)
-    body = [containers[best], *(part for part in sections if part.style == containers[best].style)]
-    if containers[best].kind in ("body", "page") and is_own_paragraph.any():
-        first, last = np.flatnonzero(is_own_paragraph)[[0, -1]]
-        body = [Region("run", "", first, last + 1)]
-    in_body = _within(body, count)
-    end = last = 1 + max(np.flatnonzero(in_body * weights), default=-1)
-    while end < count and weights[end] and containers[holder[end]].first < last:
-        end += 1
-    return in_body, np.arange(count) >= end
-
-
-def _within(regions: list[Region], block_count: int) -> np.ndarray:
-    is_inside = np.zeros(block_count, bool)
-    for region in regions:
-        is_inside[region.first : region.end] = True
-    return is_inside
-
-
-def _pack(page: Page, compressor: zstandard.ZstdCompressor) -> bytes:
-    return compressor.compress(json.dumps(page, ensure_ascii=False).encode())
-
-
-def _unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor) -> Page:
-    blocks, regions = json.loads(decompressor.decompress(packed))
-    return list(map(Block._make, blocks)), list(map(Region._make, regions))

@@ -59,7 +59,7 @@ class Region(NamedTuple):
     end: int
 
 
-def read_page(html: str) -> tuple[list[Block], list[Region]]:
+def read_blocks(html: str) -> tuple[list[Block], list[Region]]:
     """The blocks of a page in order, and its regions with inner ones first. Any text is accepted.
 
     Character codes are decoded, and white space within a block becomes single spaces.

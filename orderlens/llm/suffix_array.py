@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from orderlens.llm.words import owners
@@ -29,25 +31,24 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         compared += step
 
 
-def streams_sharing(tokens: np.ndarray, lengths: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most streams that have one substring of `min_tokens` which covers it.
+def distinct_substrings(
+    tokens: np.ndarray, lengths: np.ndarray, width: int, weights: Sequence[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One start of each distinct substring of `width` tokens, and the streams that have it.
 
-    `tokens` holds the hashed tokens of streams of the given `lengths`, one after another. Longer
-    shared substrings need no search of their own, as those of `min_tokens` cover them.
+    `tokens` holds the hashed tokens of streams of the given `lengths`, one after another. The
+    streams are summed once by each of `weights`, which have a value per stream. Longer substrings
+    need no search of their own, as those of `width` cover them.
     """
-    count = len(lengths)
+    count, ends = len(lengths), np.cumsum(lengths)
     # A separator of its own ends each stream, so no shared substring runs into the next one.
-    ends = np.cumsum(lengths)
     text = np.insert(tokens, ends, np.arange(count, dtype=tokens.dtype))
-    order, is_new = suffix_array(text, min_tokens)
-
-    has_company = ~(is_new & np.append(is_new[1:], True))
-    starts, interval = order[has_company], np.cumsum(is_new[has_company])
-    visits = np.unique(interval * count + owners(lengths + 1)[starts])
-    from_here = np.ones(len(text), np.int32)
-    from_here[starts] = np.bincount(visits // count)[interval]
-
-    covering = from_here.copy()
-    for shift in range(1, min_tokens):
-        np.maximum(covering[shift:], from_here[:-shift], out=covering[shift:])
-    return np.delete(covering, ends + np.arange(count))
+    order, is_new = suffix_array(text, width)
+    stream = owners(lengths + 1)[order]
+
+    visits = np.sort((np.cumsum(is_new) - 1) << 32 | stream)
+    visits = visits[np.diff(visits, prepend=-1) > 0]
+    interval, visitor = visits >> 32, visits & 0xFFFFFFFF
+    starts = (order - stream)[is_new]
+    is_whole = starts + width <= ends[stream[is_new]]
+    return starts[is_whole], [np.bincount(interval, by[visitor])[is_whole] for by in weights]

@@ -2,23 +2,25 @@
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlens.llm.main_text import BoilerplateRules, extract_main_text, main_texts
-from orderlens.llm.page_blocks import read_page
-from orderlens.llm.suffix_array import streams_sharing, suffix_array
-from tests.comparison import assert_same_rows, fetch
+from orderlens.llm.main_text import BoilerplateRules, Cohort, extract_main_text
+from orderlens.llm.page_body import Page
+from orderlens.llm.suffix_array import distinct_substrings, suffix_array
+from tests.comparison import assert_same_rows, fetch, physical_plan
 from tests.llm.corpus import prose, table, with_extras
 
 SOUP = ["<p>", "<nav>", "<article>", "</div>", "<![x", "<!--", "-->", "&#", "9" * 4400, "a "]
 
 
 def extract(*pages):
-    return main_texts(list(map(read_page, pages)), BoilerplateRules())
+    host = Cohort(list(map(Page.read, pages)), BoilerplateRules())
+    return host.main_texts(host.substring_counts(np.ones(len(pages)), is_whole_host=True))
 
 
 def article(seed):
@@ -41,13 +43,15 @@ def test_suffix_array_finds_what_a_plain_search_does(streams, width):
     starts = [joined[start : start + width] for start in order]
     assert starts == sorted(starts)
 
-    def most_streams(stream, place):
-        firsts = range(max(place - width + 1, 0), min(place, len(stream) - width) + 1)
-        windows = [stream[first : first + width] for first in firsts]
-        return max([1, *(sum(window in other for other in streams) for window in windows)])
-
-    expected = [most_streams(stream, place) for stream in streams for place in range(len(stream))]
-    assert list(streams_sharing(tokens, np.array(list(map(len, streams))), width)) == expected
+    expected = Counter(
+        window
+        for stream in streams
+        for window in {stream[first : first + width] for first in range(len(stream) - width + 1)}
+    )
+    lengths = np.array(list(map(len, streams)))
+    firsts, (counts,) = distinct_substrings(tokens, lengths, width, [np.ones(len(streams))])
+    found = [(joined[first : first + width], count) for first, count in zip(firsts, counts)]
+    assert found == sorted(expected.items())
 
 
 @pytest.mark.parametrize("count", [2, 12])
@@ -139,14 +143,16 @@ def test_generated_pages_give_exactly_their_articles(large_dir, is_blinded, leas
     assert np.mean(is_exact) >= least_share
 
 
-def test_hosts_are_kept_apart_and_a_large_one_is_split(spark):
-    rows = [(n, f"http://hot.test/{n}", unmarked_page(article(n))) for n in range(300)]
+def test_hosts_are_kept_apart_and_a_large_one_is_compared_across_its_cohorts(spark):
+    """Each advert is on only two pages of the large host."""
+    rows = [(n, "http://hot.test/", unmarked_page(article(n), advert=n // 2)) for n in range(300)]
     expected = [(key, url, "\n".join(article(key))) for key, url, _ in rows]
     top, long = prose(("site", "top"), 70), prose("long", 60_000)
     odd = [
         (300, "http://lone.test/", f"<div>{top}</div>", top),
         *[(301, "http://twice.test/", f"<p>{prose(1)}", prose(1))] * 2,
         (302, "http://long.test/", "<div>" * 5000 + long, long),
+        *((key, "http://mirror.test/", f"<p>{prose(2)}", prose(2)) for key in range(400, 600)),
         (303, "http://hot.test/", None, ""),
         (304, "no host", "bare text", "bare text"),
         (None, None, "", ""),
@@ -154,3 +160,4 @@ def test_hosts_are_kept_apart_and_a_large_one_is_split(spark):
     pages = with_extras(table(spark, "pages", rows + [row[:3] for row in odd]), "host", "text")
     found = extract_main_text(pages, BoilerplateRules(cohort_pages=40))
     assert_same_rows(found, expected + [(key, url, text) for key, url, _, text in odd])
+    assert physical_plan(found).partition("Initial Plan")[0].count("parse_pages") == 1
