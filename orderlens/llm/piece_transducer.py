@@ -18,12 +18,16 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain, filterfalse, pairwise
 
+import numpy as np
+import pandas as pd
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from orderlens.llm.words import positions
+
 SPACE = "▁"
 # How much less than the rarest piece SentencePiece scores a character that has no piece.
 UNKNOWN_PENALTY = 10.0
@@ -31,7 +35,8 @@ UNKNOWN_PENALTY = 10.0
 CACHE_ENTRIES = 400_000
 CACHED_SEGMENT_LENGTH = 48
 
-_EMITS = ""
+_CODE_POINTS = 0x110000
+_NO_PIECE = -1
 
 
 @dataclass(frozen=True)
@@ -85,33 +90,96 @@ def parse_model(content: bytes) -> PieceModel:
     )
 
 
-class PieceTransducer:
-    """Encodes text as the ids of a unigram or BPE model."""
+class Lexicon:
+    """The trie of the pieces, as a table from a state and a character to the next state.
+
+    An arc's label is a piece id, or the vocabulary's size plus the code of a fallback character.
+    """
 
     def __init__(self, model: PieceModel):
+        prefixes = sorted({piece[:end] for piece in model.ids for end in range(1, len(piece) + 1)})
+        states = {prefix: state for state, prefix in enumerate(["", *prefixes])}
+        self._transitions = pd.Index([states[text[:-1]] << 21 | ord(text[-1]) for text in prefixes])
+        self._emits = np.array([model.ids.get(prefix, _NO_PIECE) for prefix in states])
+        self._first_fallback = len(model.surfaces)
+
+    def compose(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, end and label of every arc over the input, shorter arcs first."""
+        start = np.flatnonzero(codes < _CODE_POINTS)
+        state, arcs = np.zeros(len(start), np.int64), []
+        while len(start):
+            code = codes[start + len(arcs)]
+            state = self._transitions.get_indexer(state << 21 | code) + 1
+            label = self._emits[state]
+            if not arcs:
+                label = np.where(label == _NO_PIECE, self._first_fallback + code, label)
+            emitting, alive = np.flatnonzero(label != _NO_PIECE), np.flatnonzero(state)
+            arcs.append((start[emitting], start[emitting] + len(arcs) + 1, label[emitting]))
+            start, state = start[alive], state[alive]
+        return tuple(map(np.concatenate, zip(*arcs)))
+
+
+class Grammar(dict):
+    """The weight of a label after another one, worked out when the pair is first met."""
+
+    def __init__(self, model: PieceModel):
+        super().__init__()
         self._model = model
-        self._fallback_weight = UNKNOWN_PENALTY - min(model.scores.values())
-        self._lexicon: dict = {}
-        for piece, score in model.scores.items():
-            state = self._lexicon
-            for character in piece:
-                state = state.setdefault(character, {})
-            state[_EMITS] = (piece, 0.0 if model.is_bpe else -score)
+        self._unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
+
+    def weights(self, previous: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """The weights of many pairs."""
+        pairs = (previous << 32 | label).tolist()
+        return np.fromiter(map(self.__getitem__, pairs), float, len(pairs))
+
+    def __missing__(self, pair: int) -> float:
+        pieces = [self._text(label) for label in divmod(pair, 1 << 32) if label != _NO_PIECE]
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        if self._model.is_bpe:
+            self[pair] = 0.0 if self._merged("".join(pieces)) == pieces else math.inf
+        else:
+            self[pair] = -self._model.scores.get(pieces[-1], self._unknown_score)
+        return self[pair]
+
+    def _text(self, label: int) -> str:
+        surfaces = self._model.surfaces
+        return surfaces[label].decode() if label < len(surfaces) else chr(label - len(surfaces))
+
+    def _merged(self, text: str) -> list[str]:
+        """What the merges, best and then leftmost first, make of the text of two pieces."""
+        symbols, score = list(text), self._model.scores.get
+        while merges := [score(left + right, -math.inf) for left, right in pairwise(symbols)]:
+            best = max(merges)
+            if best == -math.inf:
+                break
+            place = merges.index(best)
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        return symbols
+
 
+class PieceTransducer:
+    """Encodes texts as the ids of a unigram or BPE model."""
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._lexicon, self._grammar = Lexicon(model), Grammar(model)
         self._segments = _segment_pattern(model.ids)
-        self._paths: dict[str, bytes] = {}
-        self._grammar: dict[tuple[str, str], bool] = {}
-
-    def encode(self, text: str) -> array:
-        """The ids on the shortest path for a text."""
-        solved, solve = self._paths.get, self._solve
-        segments = self._segments.findall(self._normalise(text))
-        ids = array("i", b"".join([solved(segment) or solve(segment) for segment in segments]))
-        if self._model.byte_ids:
-            return ids
-        # Without byte pieces, a whole run of unknown characters is one unknown id.
-        steps, unknown = zip([None, *ids], ids), self._model.unknown_id
-        return array("i", (this for last, this in steps if not last == this == unknown))
+        self._solved: dict[str, bytes] = {}
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids on each text's shortest path. Equal segments are solved once."""
+        solved = self._solved
+        if len(solved) >= CACHE_ENTRIES:
+            solved.clear()
+        segmented = [self._segments.findall(self._normalise(text)) for text in texts]
+        if new := list(set(filterfalse(solved.__contains__, chain.from_iterable(segmented)))):
+            solved.update(zip(new, self._packed_ids(*self._shortest_paths(new))))
+        paths = [b"".join(map(solved.__getitem__, segments)) for segments in segmented]
+        for segment in new:
+            if len(segment) > CACHED_SEGMENT_LENGTH:
+                del solved[segment]
+        return [self._one_unknown_per_run(np.frombuffer(path, np.int32)) for path in paths]
 
     def _normalise(self, text: str) -> str:
         if self._model.squeezes_spaces:
@@ -119,65 +187,53 @@ class PieceTransducer:
         prefix = SPACE if text and self._model.adds_prefix else ""
         return prefix + text.replace(" ", SPACE)
 
-    def _solve(self, segment: str) -> bytes:
-        ids, model = array("i"), self._model
-        for piece in self._shortest_path(segment):
-            if piece in model.ids:
-                ids.append(model.ids[piece])
-            else:
-                ids.extend(model.byte_ids.get(byte, model.unknown_id) for byte in piece.encode())
-        if len(segment) <= CACHED_SEGMENT_LENGTH:
-            _remember(self._paths, segment, ids.tobytes())
-        return ids.tobytes()
-
-    def _shortest_path(self, segment: str) -> list[str]:
-        """Relax the arcs of the composition in input order, which is a topological order.
-
-        A state is an input position with the last piece. One per position is enough: unigram
-        weights ignore the last piece, and a BPE grammar lets only one path reach each position.
+    def _shortest_paths(self, segments: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The labels on all segments' paths, one path after another, and where each path ends.
+
+        A state is an input position with the last label. One per position is enough: unigram
+        weights ignore that label, and a BPE grammar lets only one path reach each position. Arcs
+        are relaxed in the order of their ends, which is topological, for all segments side by side.
         """
-        length, known = len(segment), self._grammar.get
-        distance, last_piece = [0.0] + [math.inf] * length, [""] * (length + 1)
-        for start in range(length):
-            so_far, previous = distance[start], last_piece[start]
-            for piece, weight in self._arcs(segment, start):
-                end = start + len(piece)
-                if so_far + weight < distance[end]:
-                    allowed = not self._model.is_bpe or known((previous, piece))
-                    if allowed or allowed is None and self._may_follow(previous, piece):
-                        distance[end], last_piece[end] = so_far + weight, piece
-        path = []
-        while length:
-            path.append(last_piece[length])
-            length -= len(path[-1])
-        return path[::-1]
-
-    def _arcs(self, segment: str, start: int) -> list[tuple[str, float]]:
-        """The pieces that the lexicon can emit from a position on, with their weights."""
-        first = segment[start]
-        arcs = [] if first in self._model.ids else [(first, self._fallback_weight)]
-        state = self._lexicon
-        for position in range(start, len(segment)):
-            state = state.get(segment[position])
-            if state is None:
-                break
-            if _EMITS in state:
-                arcs.append(state[_EMITS])
-        return arcs
-
-    def _may_follow(self, previous: str, piece: str) -> bool:
-        """Expand one arc of the BPE grammar: do the merges turn the two pieces' text into them?"""
-        symbols, score = list(previous + piece), self._model.scores.get
-        while len(symbols) > 1:
-            merges = [score(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
-            best = max(merges)
-            if best == -math.inf:
-                break
-            place = merges.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        allowed = symbols == ([previous, piece] if previous else [piece])
-        _remember(self._grammar, (previous, piece), allowed)
-        return allowed
+        lengths = np.fromiter(map(len, segments), np.int64)
+        codes = np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32).astype(np.int64)
+        start, end, label = self._lexicon.compose(np.insert(codes, lengths.cumsum(), _CODE_POINTS))
+
+        place = positions(lengths + 1).astype(np.min_scalar_type(lengths.max()))
+        distance = np.where(place == 0, 0.0, np.inf)
+        last_label, came_from = np.full(len(place), _NO_PIECE), np.zeros(len(place), np.int64)
+        order = np.argsort(place[end], kind="stable")
+        start, end, label = start[order], end[order], label[order]
+        for low, high in pairwise(np.bincount(place[end]).cumsum().tolist()):
+            sources, targets, labels = start[low:high], end[low:high], label[low:high]
+            reached = distance[sources] + self._grammar.weights(last_label[sources], labels)
+            np.minimum.at(distance, targets, reached)
+            (best,) = (reached == distance[targets]).nonzero()
+            last_label[targets[best]], came_from[targets[best]] = labels[best], sources[best]
+
+        is_on_path = np.zeros(len(place), bool)
+        state = final = np.cumsum(lengths + 1) - 1
+        while len(state):
+            is_on_path[state] = True
+            state = came_from[state]
+            state = state[place[state] > 0]
+        return last_label[is_on_path], is_on_path.cumsum()[final]
+
+    def _packed_ids(self, labels: np.ndarray, path_ends: np.ndarray) -> list[bytes]:
+        """Each path as 32-bit ids, with its fallback characters spelt in bytes."""
+        model, codes = self._model, labels - len(self._model.surfaces)
+        spellings = [chr(code).encode() for code in codes[codes >= 0]]
+        widths = np.ones(len(labels), np.int64)
+        widths[codes >= 0] = list(map(len, spellings))
+        ids = np.repeat(labels, widths).astype(np.int32)
+        byte_ids = [model.byte_ids.get(byte, model.unknown_id) for byte in b"".join(spellings)]
+        ids[ids >= len(model.surfaces)] = byte_ids
+        packed, cuts = ids.tobytes(), ids.itemsize * widths.cumsum()[path_ends - 1]
+        return [packed[low:high] for low, high in pairwise([0, *cuts.tolist()])]
+
+    def _one_unknown_per_run(self, ids: np.ndarray) -> np.ndarray:
+        if self._model.byte_ids:
+            return ids
+        return ids[(ids != self._model.unknown_id) | (np.diff(ids, prepend=_NO_PIECE) != 0)]
 
 
 def _segment_pattern(pieces: Iterable[str]) -> re.Pattern:
@@ -195,9 +251,3 @@ def _segment_pattern(pieces: Iterable[str]) -> re.Pattern:
             alphabets = [joined, *(found for found in alphabets if found.isdisjoint(stem))]
     runs = sorted(f"[{re.escape(''.join(sorted(alphabet)))}]+" for alphabet in alphabets)
     return re.compile(f"{SPACE}*(?:{'|'.join([*runs, '.'])})", re.DOTALL)
-
-
-def _remember(cache: dict, key: object, value: object) -> None:
-    if len(cache) >= CACHE_ENTRIES:
-        cache.clear()
-    cache[key] = value

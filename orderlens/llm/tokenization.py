@@ -48,8 +48,8 @@ class PieceTokenizer:
         transducer = self._transducer
 
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            paths = [transducer.value.encode(text) for text in texts.to_pylist()]
-            return list_array(np.frombuffer(b"".join(paths), np.int32), list(map(len, paths)))
+            paths = transducer.value.encode(texts.to_pylist())
+            return list_array(np.concatenate(paths), list(map(len, paths)))
 
         return map_texts(encode_pieces, "array<int>", text)
 

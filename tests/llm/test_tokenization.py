@@ -42,20 +42,20 @@ def unigram_model():
 @settings(max_examples=600, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=40).map("".join))
 def test_shortest_path_is_the_bpe_encoding(library, transducer, text):
-    assert list(transducer.encode(text)) == library.encode(text)
+    assert list(*transducer.encode([text])) == library.encode(text)
 
 
 def test_runs_of_tied_merges_and_a_full_cache_change_nothing(library, transducer, monkeypatch):
     monkeypatch.setattr(piece_transducer, "CACHE_ENTRIES", 5)
     for text in (f"{mark * count}end" for mark in " =a" for count in range(70)):
-        assert list(transducer.encode(text)) == library.encode(text)
+        assert list(*transducer.encode([text])) == library.encode(text)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.text("ab  c", max_size=12))
 def test_shortest_path_is_the_likeliest_unigram_encoding(text):
     content = unigram_model().SerializeToString()
-    ids = PieceTransducer(parse_model(content)).encode(text)
+    (ids,) = PieceTransducer(parse_model(content)).encode([text])
     assert sorted(ids) == sorted(SentencePieceProcessor(model_proto=content).encode(text))
 
 
