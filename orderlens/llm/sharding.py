@@ -2,8 +2,8 @@
 
 Each row has a 63-bit key: a hash of its text, then a hash of its id. Probes cut the key space into
 bins, and one aggregation over the keys and sizes counts every bin's exact bytes. A bin that holds a
-shard's ideal boundary too far from its edges is probed more finely. When all splitters are within
-the tolerance, the rows themselves are exchanged, once.
+shard's ideal boundary too far from its edges is probed more finely, and so is one with more than a
+task's share of the rows. When all splitters are within the tolerance, the rows are exchanged, once.
 
 The histogram also tells how many rows precede each bin, so slots are numbered bin by bin and no
 task has to hold a shard. Only the bins are collected; their number depends on the shards and tasks.
@@ -78,7 +78,8 @@ def shard_documents(
 
     lows = [found.low for found in bins[1:]]
     placed = keyed.withColumn(place, range_index(F.col(key), long_array(lows), len(lows)))
-    placed = placed.withColumn(task, (F.col(place) / max(len(bins), 1) * tasks).cast("int"))
+    task_of = [before * tasks // rows_before[-1] for before in rows_before[:-1]]
+    placed = placed.withColumn(task, F.get(long_array(task_of), F.col(place)).cast("int"))
     in_bin = F.row_number().over(Window.partitionBy(task, place).orderBy(key, id_col)) - 1
     numbers = {
         "shard": F.get(long_array(shard_of), F.col(place)).cast("int"),
@@ -119,6 +120,10 @@ def _find_splitters(
                 finer |= _even_probes(around.low, around.high, PROBES_PER_BIN, ID_BITS)
             elif miss > max(allowed_miss, unavoidable_miss):
                 finer |= _even_probes(around.low, around.high, PROBES_PER_BIN, 0)
+        fair_rows = max(sum(found.rows for found in bins) / ranges, PROBES_PER_BIN)
+        for crowded in (found for found in bins if found.rows > fair_rows):
+            zero_bits = 0 if crowded.is_one_text else ID_BITS
+            finer |= _even_probes(crowded.low, crowded.high, PROBES_PER_BIN, zero_bits)
         if not finer:
             return bins, splitters
         probes |= finer

@@ -28,10 +28,11 @@ def test_a_hot_text_is_split_and_small_groups_are_not(skewed):
     assert_gapless(rows)
 
 
-def test_rows_are_exchanged_once_and_partitioning_does_not_matter(skewed, settings):
+def test_rows_are_exchanged_once_and_partitioning_does_not_matter(skewed):
     sharded = shard_documents(skewed, shards=3).select("doc_id", "shard", "slot")
     assert physical_plan(sharded).count("Exchange") == 1
-    assert sharded.select(F.spark_partition_id(), "slot").toPandas().iloc[:, 0].nunique() == 8
+    tasks = sharded.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    assert len(tasks) == 8 and tasks.max() < 2 * 30_000 / 8
     again = shard_documents(skewed.repartition(2), shards=3)
     assert_same_rows(sharded, again.select(*sharded.columns))
 
