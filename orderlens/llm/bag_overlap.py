@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from orderlens.llm.bag_minhash import Bags
-from orderlens.llm.words import utf8
+from orderlens.llm.words import owners, utf8
 
 LINK_SCHEMA = "node long, root long"
 
@@ -22,9 +22,11 @@ def link_near_copies(tile: pa.Table, threshold: float, shingle_words: int) -> pa
     than the tile, however many pairs are alike.
     """
     bags = Bags.of(utf8(tile["text"]), shingle_words)
-    distinct, codes = np.unique(bags.occurrences(), return_inverse=True)
+    _, codes, holders = np.unique(bags.occurrences(), return_inverse=True, return_counts=True)
     contents = np.split(codes.astype(np.int32), np.cumsum(bags.totals)[:-1])
-    is_held = np.zeros(len(distinct), bool)
+    shared = np.bincount(owners(bags.totals), holders[codes] > 1, len(bags.totals))
+    has_a_chance = (shared > 0) & (shared / np.maximum(bags.totals, 1) >= threshold)
+    is_held = np.zeros(len(holders), bool)
 
     def similarities(one: int, others: np.ndarray) -> np.ndarray:
         sizes = bags.totals[others]
@@ -38,7 +40,7 @@ def link_near_copies(tile: pa.Table, threshold: float, shingle_words: int) -> pa
     roots = given.copy()
     seen: dict[tuple, list[int]] = defaultdict(list)
     bucket_lists, sides = tile["buckets"].to_pylist(), tile["side"].to_pylist()
-    for one in np.flatnonzero(bags.totals).tolist():
+    for one in np.flatnonzero(has_a_chance).tolist():
         buckets, side = bucket_lists[one], sides[one]
         opposite = None if side is None else not side
         met = set().union(*(seen.get((bucket, opposite), ()) for bucket in buckets))

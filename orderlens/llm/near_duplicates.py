@@ -8,8 +8,9 @@ overlap of their bags decides, and a class is a connected set of such links. No
    the blocks of all the others. Comparing within blocks settles small groups, and links a large
    group through its leaders in linear time.
 3. A bucket that still spans several classes and blocks is finished exactly, in *tiles* of two
-   blocks. A large class gets blocks of its own, which never meet each other. So this work grows
-   with a bucket's size times its members outside the main class.
+   blocks. A large class gets blocks of its own, which never meet each other. Texts that share too
+   few shingles with all other classes together leave first, which empties the bucket of a common
+   passage in linear time. Only a crowd of texts that all just miss the threshold costs more.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bag_minhash import Bags, band_buckets, signatures
 from orderlens.llm.bag_overlap import LINK_SCHEMA, link_near_copies
-from orderlens.llm.batches import map_texts, matrix_rows
+from orderlens.llm.batches import list_array, map_texts, matrix_rows
 from orderlens.llm.expressions import shuffle_tasks
 from orderlens.llm.words import utf8
 from orderlens.plans.components import connected_components
@@ -33,6 +34,9 @@ from orderlens.plans.lineage import checkpoint, spool
 
 # What a text costs a block besides its shingles, which keeps the number of tiny texts in bounds.
 TEXT_OVERHEAD_SHINGLES = 200
+# Counting a text's shared shingles costs less than sending it to more blocks than this. Either way
+# the result is the same.
+CHEAP_VISITS = 16
 
 
 @dataclass(frozen=True)
@@ -163,11 +167,33 @@ def _link_candidates(
     unsettled = checkpoint(join_null_safe(seats.drop("block"), still_open, ["bucket"]))
     if unsettled.isEmpty():
         return [in_blocks]
-    return [in_blocks, _compare(_tile_visits(unsettled, similarity), candidates, similarity)]
+    parties = _parties(unsettled, similarity)
+    if not parties.where(F.col("blocks") > CHEAP_VISITS).isEmpty():
+        texts = candidates.join(parties.select("node", "root"), "node")
+        parties = _parties(_with_a_chance(unsettled, texts, similarity), similarity)
+    return [in_blocks, _compare(_tile_visits(parties), candidates, similarity)]
 
 
-def _tile_visits(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each node to a tile with every block of every party that it still has to meet."""
+def _with_a_chance(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the nodes that would fall short even if one text had all that their class shares."""
+
+    def list_shingles(batch: pa.Array) -> pa.Array:
+        bags = Bags.of(utf8(batch), similarity.shingle_words)
+        return list_array(bags.occurrences().view(np.int64), bags.totals)
+
+    shingles = map_texts(list_shingles, "array<long>", F.col("text")).alias("shingles")
+    held = texts.select("root", shingles).select("root", F.explode("shingles").alias("shingle"))
+    held = spool(held.distinct())
+    holders = held.groupBy("shingle").agg(F.min("root").alias("root"), _differs("root"))
+    own = holders.where("NOT root_differs").select("root", F.lit(-1).alias("count"))
+    tally = own.union(held.select("root", F.lit(1)))
+    shared = tally.groupBy("root").agg(F.sum("count").alias("shared"))
+    has_a_chance = F.col("shared") / F.col("size") >= similarity.threshold
+    return checkpoint(join_null_safe(unsettled, shared, ["root"]).where(has_a_chance))
+
+
+def _parties(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put the nodes into new blocks: a large class by itself, and the others by their buckets."""
     nodes = unsettled.groupBy("node", "root", "size").agg(
         F.min("smallest").alias("smallest"), F.collect_list("bucket").alias("buckets")
     )
@@ -175,8 +201,12 @@ def _tile_visits(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     large = nodes.groupBy("root").agg(is_large.alias("is_large")).where("is_large")
     party = F.when(F.col("is_large"), F.xxhash64("root")).otherwise(F.col("smallest"))
     nodes = join_null_safe(nodes, large, ["root"], "left").withColumn("party", party)
-    seats = _cut_into_blocks(nodes, similarity).withColumn("bucket", F.explode("buckets"))
+    return _cut_into_blocks(nodes, similarity)
+
 
+def _tile_visits(parties: DataFrame) -> DataFrame:
+    """Send each node to a tile with every block of every party that it still has to meet."""
+    seats = parties.withColumn("bucket", F.explode("buckets"))
     present = seats.groupBy("bucket", "party", "blocks").agg(
         F.min("root").alias("lowest"), F.max("root").alias("highest")
     )

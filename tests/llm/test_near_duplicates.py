@@ -69,8 +69,9 @@ def test_a_signature_does_not_depend_on_its_batch():
 
 
 @pytest.mark.parametrize("block_shingles", [300_000, 1500])
-def test_classes_equal_those_of_all_pairs(spark, block_shingles):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_shingles):
     """The cloud's pairs lie on both sides of the threshold; only neighbours of the chain match."""
+    monkeypatch.setattr(near_duplicates, "CHEAP_VISITS", 2)
     cloud = [edited(words("cloud", 120), seed, 1 + seed % 5) for seed in range(150)]
     chain = [words("chain", 400)[start : start + 100] for start in range(0, 300, 8)]
     on_the_line = [words("line", count) for count in (44, 54)]
@@ -85,14 +86,28 @@ def test_classes_equal_those_of_all_pairs(spark, block_shingles):
     assert_same_rows(found, [*classes_by_all_pairs(texts), (None, None)])
 
 
-def test_a_large_group_is_linked_in_small_blocks_without_tiles(spark, monkeypatch):
-    compare, tile_sizes = near_duplicates._compare, []
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of texts in each block and tile that gets compared."""
+    compare, sizes = near_duplicates._compare, []
 
     def recording(visits, *rest):
-        tile_sizes.extend(row["count"] for row in visits.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in visits.groupBy("tile").count().collect())
         return compare(visits, *rest)
 
     monkeypatch.setattr(near_duplicates, "_compare", recording)
+    return sizes
+
+
+def test_a_common_passage_costs_linear_work_and_hides_no_copy(spark, tile_sizes):
+    """All texts share three quarters of their words, and so fill the same buckets."""
+    texts = [f"{prose('passage', 90)} {prose(number // 2, 30)} {number}" for number in range(3000)]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(block_shingles=20_000))
+    assert_same_rows(found, [(number, number - number % 2) for number in range(3000)])
+    assert sum(tile_sizes) < 3 * 3000
+
+
+def test_a_large_group_is_linked_in_small_blocks_without_tiles(spark, tile_sizes):
     docs = documents(spark, [f"{prose('hot', 100)} {number}" for number in range(3000)])
     found = near_duplicate_classes(docs, Similarity(block_shingles=60_000))
     assert_same_rows(found.groupBy("class_id").count(), [(0, 3000)])
