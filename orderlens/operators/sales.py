@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import order_day
 from orderlens.functions.money import revenue_of_lines, times
 from orderlens.model import OrderBook
-from orderlens.plans.joins import prefilter, union_all
+from orderlens.plans.joins import join_null_safe, prefilter, union_all
 from orderlens.plans.lineage import checkpoint
 
 # The columns that grow when a row matches several copies of its partner.
@@ -112,7 +112,9 @@ def account_totals(book: OrderBook, *by: str) -> DataFrame:
 def account_revenue(book: OrderBook, *by: str) -> DataFrame:
     """Each account's ``revenue`` alone, optionally split by header columns."""
     revenue = F.sum("revenue").alias("revenue")
-    per_customer = customer_order_sales(book, *by).groupBy("customer_id", *by).agg(revenue)
+    headers = book.order_headers.dropna(subset="order_id")
+    orders = join_null_safe(headers, order_totals(book.order_details), ["order_id"])
+    per_customer = orders.groupBy("customer_id", *by).agg(revenue)
     named = attach(per_customer, book.customers, "customer_id", "company_name")
     return named.groupBy(*by, "company_name").agg(revenue)
 

@@ -119,6 +119,15 @@ def with_tiles(
     """
     which = F.col("_ordering")
     stacked = rows.withColumn("_ordering", F.explode(F.lit(list(range(len(orderings))))))
+    # Each copy carries only the column that it is sorted by, and the first one all the rest.
+    sorted_by = [column for column, _ in orderings.values()]
+    carriers = {
+        name: [index for index, column in enumerate(sorted_by) if column == name] or [0]
+        for name in rows.drop(key, *by).columns
+    }
+    stacked = stacked.withColumns(
+        {name: F.when(which.isin(copies), F.col(name)) for name, copies in carriers.items()}
+    )
     order = [
         direction(F.when(which == index, F.col(column)))
         for index, (column, direction) in enumerate(orderings.values())
@@ -127,12 +136,12 @@ def with_tiles(
     # A group holds one copy of its rows per ordering, one copy after the other.
     size = _quotient(F.col("group_size"), F.lit(len(orderings)))
     tiled = ranked.withColumn("_tile", tile_number(F.col("position") - which * size, size, tiles))
-    return tiled.groupBy(*rows.columns).agg(
-        *(
-            F.max(F.when(which == index, F.col("_tile"))).alias(name)
-            for index, name in enumerate(orderings)
-        )
+    numbers = (
+        F.max(F.when(which == index, F.col("_tile"))).alias(name)
+        for index, name in enumerate(orderings)
     )
+    merged = tiled.groupBy(*by, key).agg(*(F.max(name).alias(name) for name in carriers), *numbers)
+    return merged.select(*rows.columns, *orderings)
 
 
 def weighted_median(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.plans import ranking
-from orderlens.plans.joins import BROADCAST_VALUES_SETTING
+from orderlens.plans.joins import BROADCAST_BYTES_SETTING
 from tests.comparison import assert_same_rows
 
 
@@ -42,10 +42,10 @@ def test_tile_formula_for_every_small_group_size(spark, tiles):
     )
 
 
-@pytest.mark.parametrize("broadcast_values", ["1000", "0"])
-def test_positions_equal_row_number(rows, settings, broadcast_values):
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "0"])
+def test_positions_equal_row_number(rows, settings, broadcast_bytes):
     settings(
-        {BROADCAST_VALUES_SETTING: broadcast_values, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        {BROADCAST_BYTES_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}
     )
     order, group = [F.desc("spend"), F.asc_nulls_last("name")], Window.partitionBy("market")
     assert_same_rows(
