@@ -4,7 +4,7 @@
 
 The data folder holds ``documents``, ``labels`` and ``benchmark``. Each stage takes all that the one
 before it kept, and all but the last return the columns that they were given, extra ones included.
-No stage minds nulls, repeated rows or an empty input.
+Every stage reads whole texts, however long, and gives no rows for an empty input.
 """
 
 from __future__ import annotations
@@ -27,22 +27,34 @@ from orderlens.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects, which includes null and empty texts."""
+    """Drop the rows that the quality classifier rejects, which includes null and empty texts.
+
+    A score exactly at the limit stays, and so do all repeats of a good row.
+    """
     return docs.where(quality_classifier(spark, sf_dir).score(F.col("text")) >= MIN_SCORE)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row of the smallest id in each class of repeated rows, copies and near copies."""
+    """Keep the row of the smallest id in each class of repeated rows, copies and near copies.
+
+    Null and empty texts are one class, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows with a twentieth of their words from the benchmark. Null texts stay."""
+    """Drop the rows with a twentieth of their words from the benchmark. Null texts stay.
+
+    Exactly a twentieth is too much. Empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact secrets, and correct ``n_chars`` where the text changes. All rows stay."""
+    """Redact secrets, and correct ``n_chars`` where the text changes. All rows stay.
+
+    Null and empty texts are left as they are, and overlapping secrets are redacted as one.
+    """
     return redact_secrets(docs, length_col="n_chars" if "n_chars" in docs.columns else None)
 
 

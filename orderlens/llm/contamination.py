@@ -102,6 +102,9 @@ def find_contamination(
 
     A benchmark of more than `automaton_text_bytes` is divided among several automata. Each costs
     one more scan of the corpus, and the result is the same.
+
+    Texts of any length are scanned whole, other columns pass through, and an empty table gives no
+    rows.
     """
     items = benchmark.select(
         F.col(item_id_col).cast("string").alias("item_id"),

@@ -144,7 +144,11 @@ def judge_text(text: Column, rules: QualityRules = QualityRules()) -> Column:
 def clean_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str = "text"
 ) -> DataFrame:
-    """The rows that `judge_text` keeps, without their failing lines. Other columns stay."""
+    """The rows that `judge_text` keeps, without their failing lines. Other columns stay.
+
+    Null and empty texts go, and a text exactly at a limit stays. Texts of any length are judged
+    whole, repeated rows are each judged, and an empty table gives no rows.
+    """
     name = unused_name(docs, "judgement")
     # A generator's result is not inlined into the filter, so each text is judged only once.
     judged = docs.withColumn(name, F.explode(F.array(judge_text(F.col(text_col), rules))))

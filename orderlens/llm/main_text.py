@@ -124,6 +124,9 @@ def extract_main_text(
 
     A null or empty page gives the empty text. A host's pages with the same HTML count as one, so
     copies and repeated rows keep their text. Pages without a host in their URL form one host.
+
+    Of tied containers, the one that ends first is the body. Pages of any length are read whole, a
+    null id passes through, other columns are ignored, and an empty table gives no rows.
     """
 
     def unpack(rows: pa.Table) -> Cohort:

@@ -65,6 +65,9 @@ def near_duplicate_classes(
     Words are parted by white space, and the case of A to Z is ignored. A text shorter than a
     shingle matches only the same words. All texts without words, null included, are copies of each
     other. A row without an id has no class. Repeated rows each get their row in the result.
+
+    A pair exactly at the threshold is linked. Texts of any length are compared whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     nameless = texts.where(F.col("node").isNull()).select("node", "node")

@@ -119,6 +119,8 @@ class QualityClassifier:
     At most `max_examples` of them are used, chosen by a hash of the id. That bounds what is
     collected and broadcast, and the products per document. Null ids, other labels and labels
     without a document are ignored, and repeated rows count once.
+
+    Other columns are ignored. Without any example, as from empty tables, no text resembles one.
     """
 
     def __init__(

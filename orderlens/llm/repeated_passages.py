@@ -110,6 +110,9 @@ def remove_repeats(
 
     Rows of equal rank, such as repeated rows, take nothing from each other. A row without a rank
     loses only its own repeats and takes nothing from others. A null text stays null.
+
+    An empty text stays empty, texts of any length are compared whole, other columns pass through,
+    and an empty table gives no rows.
     """
 
     def digest_units(texts: pa.Array) -> list:

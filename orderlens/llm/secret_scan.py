@@ -153,6 +153,9 @@ def find_secrets(
 
     Each kind matches leftmost first and without overlap, and a match that is too short or fails its
     checksum is dropped. Different kinds may overlap. A null or empty text has an empty list.
+
+    Secrets with one start are listed in the order of `kinds`. Texts of any length are scanned
+    whole, repeated rows and other columns pass through, and an empty table gives no rows.
     """
     scanner = share(docs.sparkSession, SecretScanner(kinds))
 

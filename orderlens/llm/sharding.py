@@ -59,6 +59,9 @@ def shard_documents(
     fraction `tolerance`, or by the largest row where that is more; with very few rows, shards may
     be empty. Equal texts are neighbours, and are parted only where the balance demands it. Rows
     that repeat both id and text stay together, as one large row would, each in a slot of its own.
+
+    A null id is an id like any other. No text is ever cut, other columns pass through, and an empty
+    table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -74,6 +74,9 @@ class PieceTokenizer:
         """Add ``token_ids``, ``n_tokens`` and ``round_trip``, replacing columns of those names.
 
         The last says whether the ids decode to the text. Every row stays, repeated or not.
+
+        Tied merges go leftmost first. Texts of any length are encoded whole, other columns pass
+        through, and an empty table gives no rows.
         """
         text, ids = F.col(text_col), F.col("token_ids")
         checks = {

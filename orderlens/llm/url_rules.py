@@ -47,6 +47,9 @@ def judge_urls(
     wins, then the one with the longer host. Without one, the rule is null and the verdict is
     `default`. Rules without a host or a verdict are ignored, a null path is empty, and a rule that
     is listed both ways blocks. Repeated pages each get their row.
+
+    URLs of any length are compared whole, a null id passes through, other columns are ignored, and
+    an empty table gives no rows.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
     urls = pages.select(
