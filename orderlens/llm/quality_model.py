@@ -10,6 +10,7 @@ time. The corpus is not shuffled.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,13 +81,14 @@ class LatentSpace:
     def fit(cls, counts: np.ndarray, dimensions: int) -> LatentSpace:
         """The space of at most `dimensions` that best holds the rows of term counts."""
         idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-        weights = _term_weights(counts, idf)
-        strengths, axes = np.linalg.eigh(weights.T @ weights)
+        products = sum(weights.T @ weights for weights in _term_weights(counts, idf))
+        strengths, axes = np.linalg.eigh(products)
         return cls(idf, axes[:, strengths > TIE_TOLERANCE][:, -dimensions:].copy())
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         """The unit vector of each row of term counts."""
-        return _unit_rows(_term_weights(counts, self.idf) @ self.axes)
+        blocks = [weights @ self.axes for weights in _term_weights(counts, self.idf)]
+        return _unit_rows(np.vstack(blocks))
 
 
 def vote(
@@ -170,13 +172,11 @@ def _examples(texts: DataFrame, marks: DataFrame, limit: int) -> tuple[np.ndarra
     return matrix.reshape(-1, FORM_TERMS + HASHED_WORD_TERMS), table["label"].to_numpy()
 
 
-def _term_weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Damped TF-IDF weights, scaled so that a text's forms count twice as much as its words."""
-    weights = np.sqrt(counts)
-    weights *= idf
-    weights[:, :FORM_TERMS] = 2 * _unit_rows(weights[:, :FORM_TERMS])
-    weights[:, FORM_TERMS:] = _unit_rows(weights[:, FORM_TERMS:])
-    return weights
+def _term_weights(counts: np.ndarray, idf: np.ndarray) -> Iterator[np.ndarray]:
+    """Damped TF-IDF weights in blocks of rows. A text's forms count twice as much as its words."""
+    for block in np.array_split(counts, counts.size // BLOCK_PRODUCTS + 1):
+        forms, words = np.hsplit(np.sqrt(block) * idf, [FORM_TERMS])
+        yield np.hstack([2 * _unit_rows(forms), _unit_rows(words)])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
