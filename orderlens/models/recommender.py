@@ -45,20 +45,22 @@ def recommend(purchases: DataFrame, n: int = 5, block_growth: int = BLOCK_GROWTH
 
     everyone = owned.select("customer_id", F.lit(1).alias("weight")).distinct()
     readers = union_all([owned.withColumnRenamed("product_id", "source"), everyone])
-    # The smaller an offer's standing, the better it is.
+    readers = readers.withColumn("bar", F.lit(None))
+    # The smaller an offer's standing, the better. A customer's bar is that of its last place.
     standing = F.struct((-F.col("weight") * F.col("affinity")).alias("negated"), "product_id")
+    clears_bar = F.coalesce(standing < F.col("bar"), F.lit(True))
     leaders: list[DataFrame] = []
     first, last = 1, block_growth
     while True:
         block = entries.where(F.col("position").between(first, last))
-        read = join_null_safe(readers, block, ["source"])
+        read = join_null_safe(readers, block, ["source"]).where(clears_bar)
         offers = read.select(*_OFFER, standing.alias("standing"))
         best = checkpoint(_best_new(union_all([offers, *leaders]), owned, n))
-        upcoming = join_null_safe(readers, entries.where(F.col("position") == last + 1), ["source"])
+
+        next_entries = entries.where(F.col("position") == last + 1)
+        upcoming = join_null_safe(readers.drop("bar"), next_entries, ["source"])
         bars = best.where(F.col("position") == n).selectExpr("customer_id", "standing AS bar")
-        hopeful = join_null_safe(upcoming, bars, ["customer_id"], "left").where(
-            F.col("bar").isNull() | (standing < F.col("bar"))
-        )
+        hopeful = join_null_safe(upcoming, bars, ["customer_id"], "left").where(clears_bar)
         readers = checkpoint(hopeful.select(*readers.columns))
         if readers.isEmpty():
             return best.select("customer_id", "position", "product_id")
