@@ -12,7 +12,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import list_array, map_chunks, map_texts, share
-from orderlens.llm.piece_transducer import SPACE, PieceTransducer, parse_model
+from orderlens.llm.expressions import unused_name
+from orderlens.llm.piece_transducer import SPACE, PieceModel, PieceTransducer, parse_model
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
@@ -28,6 +29,21 @@ def default_model_path() -> str:
     return f"{folder.rstrip('/')}/{DEFAULT_MODEL_NAME}"
 
 
+class PieceDecoder:
+    """The inverse transducer: each id writes its bytes, and the normaliser's spaces are undone."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces = pa.array(model.surfaces, pa.binary())
+        self._prefix = SPACE if model.adds_prefix else ""
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        written = self._surfaces.take(lists.flatten()).fill_null(b"")
+        joined = pc.binary_join(list_array(written, lists.value_lengths().to_numpy()), b"")
+        texts = map(_as_text, joined.to_pylist())
+        return pa.array([text.removeprefix(self._prefix).replace(SPACE, " ") for text in texts])
+
+
 class PieceTokenizer:
     """A SentencePiece model, compiled once and broadcast; its vocabulary bounds its size.
 
@@ -37,8 +53,7 @@ class PieceTokenizer:
     def __init__(self, spark: SparkSession, model_path: str | None = None):
         model = parse_model(_read_bytes(spark, model_path or default_model_path()))
         self._transducer = share(spark, PieceTransducer(model))
-        self._surfaces = share(spark, pa.array(model.surfaces, pa.binary()))
-        self._has_prefix = model.adds_prefix
+        self._decoder = share(spark, PieceDecoder(model))
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text, without start or end marks. Null and empty texts have none.
@@ -48,8 +63,7 @@ class PieceTokenizer:
         transducer = self._transducer
 
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            paths = transducer.value.encode(texts.to_pylist())
-            return list_array(np.concatenate(paths), list(map(len, paths)))
+            return _encoded(transducer.value, texts)
 
         return map_texts(encode_pieces, "array<int>", text)
 
@@ -60,13 +74,10 @@ class PieceTokenizer:
         outside the vocabulary is an error. With byte fallback, decoding undoes encoding except for
         what the normaliser merged: U+2581, the model's own sign for a space, comes back as a space.
         """
-        surfaces, prefix = self._surfaces, SPACE if self._has_prefix else ""
+        decoder = self._decoder
 
-        def decode_pieces(lists: pa.Array) -> list[str]:
-            written = surfaces.value.take(lists.flatten()).fill_null(b"")
-            joined = pc.binary_join(list_array(written, lists.value_lengths().to_numpy()), b"")
-            texts = map(_as_text, joined.to_pylist())
-            return [text.removeprefix(prefix).replace(SPACE, " ") for text in texts]
+        def decode_pieces(lists: pa.Array) -> pa.Array:
+            return decoder.value.decode(lists)
 
         return map_chunks(decode_pieces, "string", F.coalesce(ids.cast("array<int>"), F.array()))
 
@@ -78,12 +89,24 @@ class PieceTokenizer:
         Tied merges go leftmost first. Texts of any length are encoded whole, other columns pass
         through, and an empty table gives no rows.
         """
-        text, ids = F.col(text_col), F.col("token_ids")
-        checks = {
-            "n_tokens": F.size(ids).cast("long"),
-            "round_trip": self.decode(ids) == F.coalesce(text, F.lit("")),
-        }
-        return docs.withColumn("token_ids", self.encode(text)).withColumns(checks)
+        transducer, decoder = self._transducer, self._decoder
+        names = ["token_ids", "n_tokens", "round_trip"]
+
+        # One function for both ways needs one Python worker per task, and moves the ids once.
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = _encoded(transducer.value, texts)
+            is_same = pc.equal(decoder.value.decode(ids), texts)
+            return pa.StructArray.from_arrays([ids, ids.value_lengths(), is_same], names)
+
+        result_type = "struct<token_ids:array<int>,n_tokens:long,round_trip:boolean>"
+        both = unused_name(docs, "both_ways")
+        encoded = docs.withColumn(both, map_texts(encode_and_decode, result_type, F.col(text_col)))
+        return encoded.withColumns({name: F.col(both)[name] for name in names}).drop(both)
+
+
+def _encoded(transducer: PieceTransducer, texts: pa.Array) -> pa.ListArray:
+    paths = transducer.encode(texts.to_pylist())
+    return list_array(np.concatenate(paths), list(map(len, paths)))
 
 
 def _as_text(content: bytes) -> str:
