@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.bag_minhash import Bags, band_buckets, signatures
 from orderlens.llm.bag_overlap import LINK_SCHEMA, link_near_copies
 from orderlens.llm.batches import list_array, map_texts, matrix_rows
-from orderlens.llm.expressions import shuffle_tasks
+from orderlens.llm.expressions import shuffle_tasks, unused_name
+from orderlens.llm.row_numbers import with_row_numbers
 from orderlens.llm.words import utf8
 from orderlens.plans.components import connected_components
 from orderlens.plans.joins import broadcast_if_small, join_null_safe, prefilter
@@ -60,31 +61,18 @@ def near_duplicate_classes(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Every row's integer id with its ``class_id``, the smallest id of its class.
+    """Every row's id with its ``class_id``, the smallest id of its class.
 
     Words are parted by white space, and the case of A to Z is ignored. A text shorter than a
     shingle matches only the same words. All texts without words, null included, are copies of each
-    other. A row without an id has no class. Repeated rows each get their row in the result.
+    other. Each row is classed by its own text, whether its id is unique, repeated or null; a class
+    in which no row has an id has a null ``class_id``.
 
     A pair exactly at the threshold is linked. Texts of any length are compared whole, other columns
     are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
-    nameless = texts.where(F.col("node").isNull()).select("node", "node")
-    texts = texts.where(F.col("node").isNotNull())
-    sketched = texts.select("node", _sketch(F.col("text"), similarity).alias("sketch"))
-    sketches = spool(sketched.select("node", "sketch.*"))
-
-    copied = sketches.groupBy("digest").agg(F.min("node").alias("original"), _differs("node"))
-    copied = copied.where("node_differs").drop("node_differs")
-    nodes = join_null_safe(sketches, copied, ["digest"], "left").drop("digest")
-    nodes = spool(nodes.withColumn("original", F.coalesce("original", "node")))
-    members = _shared_buckets(nodes.where("node = original AND size > 0"))
-
-    classes = nodes.select(F.col("node").alias("row_id"), F.col("original").alias("root"))
-    for merges in _link_candidates(texts, members, similarity):
-        classes = _relabel(classes, merges)
-    return classes.select("row_id", "root").union(nameless).toDF(id_col, "class_id")
+    rows = with_row_numbers(docs.select(id_col, text_col).toDF("id", "text"), "id", "node")
+    return _with_first_of_class(rows, similarity).select("id", "first.id").toDF(id_col, "class_id")
 
 
 def drop_near_duplicates(
@@ -93,24 +81,38 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of each class, the one with the smallest id, with all its columns.
+    """Exactly one row of each class, with all its columns.
 
-    Rows without an id all stay, and different texts under one id stay or go together.
+    It is the one with the smallest id, where null comes last. A hash of the text breaks ties.
     """
-    classes = near_duplicate_classes(docs, similarity, id_col, text_col).toDF("node", "root")
-    fates = classes.dropna().groupBy("node").agg(
-        F.bool_or(F.col("node") == F.col("root")).alias("stays"), F.count("*").alias("rows")
-    )
-    special = checkpoint(fates.where(~F.col("stays") | (F.col("rows") > 1)))
+    node = unused_name(docs, "node")
+    numbered = with_row_numbers(docs, id_col, node)
+    rows = numbered.select(id_col, text_col, node).toDF("id", "text", "node")
+    copies = _with_first_of_class(rows, similarity).where(F.col("node") != F.col("first.node"))
+    unwanted = broadcast_if_small(copies.select(F.col("node").alias(node)))
+    return numbered.join(unwanted, node, "left_anti").drop(node)
 
-    def ids(rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows.select(F.col("node").alias(id_col)), rows.count())
 
-    kept = docs.join(ids(special), id_col, "left_anti")
-    if not special.where("stays").isEmpty():
-        repeated = docs.join(ids(special.where("stays")), id_col, "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates([id_col, text_col]))
-    return docs.limit(0).unionByName(kept)
+def _with_first_of_class(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``id`` and unique ``node``, and those of the ``first`` row of its class."""
+    sketch = _sketch(F.col("text"), similarity).alias("sketch")
+    sketched = rows.select("node", "id", F.hash("text").alias("tie"), sketch)
+    sketches = spool(sketched.select("node", "id", "tie", "sketch.*"))
+
+    copied = sketches.groupBy("digest").agg(F.min("node").alias("root"), _differs("node"))
+    copied = copied.where("node_differs").drop("node_differs")
+    nodes = join_null_safe(sketches, copied, ["digest"], "left").drop("digest")
+    nodes = spool(nodes.withColumn("root", F.coalesce("root", "node")))
+    members = _shared_buckets(nodes.where("node = root AND size > 0"))
+
+    classes = nodes.select("node", "id", "tie", "root")
+    for merges in _link_candidates(rows.select("node", "text"), members, similarity):
+        classes = _relabel(classes, merges)
+
+    rank = F.struct(F.col("id").isNull().alias("is_nameless"), "id", "tie", "node")
+    firsts = classes.groupBy("root").agg(F.min(rank).alias("first"), _differs("node"))
+    ranked = join_null_safe(classes, firsts.where("node_differs"), ["root"], "left")
+    return ranked.select("id", "node", F.coalesce("first", rank).alias("first"))
 
 
 def _sketch(text: Column, similarity: Similarity) -> Column:
@@ -154,7 +156,7 @@ def _link_candidates(
     )
     homes = _cut_into_blocks(nodes, similarity)
     wanted = prefilter(texts, homes, "node").select("node", F.make_valid_utf8("text").alias("text"))
-    candidates = spool(wanted.dropna().join(homes.select("node", "buckets"), "node"))
+    candidates = spool(wanted.join(homes.select("node", "buckets"), "node"))
 
     guests = F.explode(F.array_append("leaders", F.col("node"))).alias("node")
     visits = homes.select(guests, F.col("block").alias("tile")).distinct()

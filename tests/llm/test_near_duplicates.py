@@ -83,7 +83,8 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_shingles):
     similarity = Similarity(block_shingles=block_shingles)
     docs = table(spark, "documents", [*enumerate(texts), (None, prose(1))])
     found = near_duplicate_classes(docs, similarity)
-    assert_same_rows(found, [*classes_by_all_pairs(texts), (None, None)])
+    expected = classes_by_all_pairs(texts)
+    assert_same_rows(found, [*expected, (None, dict(expected)[texts.index(prose(1))])])
 
 
 @pytest.fixture
@@ -122,5 +123,23 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(
-        kept.select("doc_id", "node", "class_id"), [(key, "mine", "mine") for key in (-4, None, 2)]
+        kept.select("doc_id", "node", "class_id"), [(key, "mine", "mine") for key in (-4, 2)]
+    )
+
+
+def test_a_hot_id_neither_links_its_texts_nor_fills_a_block(spark, tile_sizes):
+    """Id 7 has one row 2,000 times and 300 unrelated texts, each with a near copy elsewhere."""
+    texts = {100 + number: prose(number) for number in range(300)}
+    rows = [(7, f"{text} more") for text in texts.values()] + [(7, texts[100])] * 2000
+    firsts = [(-key, text) for key, text in texts.items()] + [(7, prose("a")), (None, prose("b"))]
+    assert_same_rows(drop_near_duplicates(table(spark, "documents", rows + firsts)), firsts)
+    assert max(tile_sizes) == 2
+
+
+def test_ids_may_be_text(spark):
+    docs = documents(spark, [prose(1), f"{prose(1)} more", prose(2)])
+    named = docs.selectExpr("concat('page-', doc_id) AS name", "text")
+    assert_same_rows(
+        near_duplicate_classes(named, id_col="name"),
+        [("page-0", "page-0"), ("page-1", "page-0"), ("page-2", "page-2")],
     )
