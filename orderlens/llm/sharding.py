@@ -4,6 +4,7 @@ Each row has a 63-bit key: a hash of its text, then a hash of its id. Probes cut
 bins, and one aggregation over the keys and sizes counts every bin's exact bytes. A bin that holds a
 shard's ideal boundary too far from its edges is probed more finely, and so is one with more than a
 task's share of the rows. When all splitters are within the tolerance, the rows are exchanged, once.
+Where rows that repeat both id and text overfill a key, that text's rows are numbered to part them.
 
 The histogram also tells how many rows precede each bin, so slots are numbered bin by bin and no
 task has to hold a shard. Only the bins are collected; their number depends on the shards and tasks.
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.expressions import long_array, range_index, shuffle_tasks, unused_name
+from orderlens.llm.row_numbers import spool_numbered
 from orderlens.plans.lineage import spool
 
 SHARDS = 40
@@ -44,6 +46,21 @@ class Bin(NamedTuple):
     def is_one_text(self) -> bool:
         return self.low >> ID_BITS == self.high >> ID_BITS
 
+    def probes(self) -> set[int]:
+        """Keys that cut the bin between its texts, or else between the copies of its only text."""
+        return _even_probes(self.low, self.high, PROBES_PER_BIN, 0 if self.is_one_text else ID_BITS)
+
+
+class Histogram(NamedTuple):
+    """The final bins, and for each shard after the first the number of its first bin.
+
+    `piles` are the bins that should be cut further, but hold a single key.
+    """
+
+    bins: list[Bin]
+    splitters: list[int]
+    piles: list[Bin]
+
 
 def shard_documents(
     docs: DataFrame,
@@ -57,8 +74,8 @@ def shard_documents(
     The size is the text's UTF-8 bytes, none for a null, plus 16. Slots count from 0 without gaps in
     each shard, and the rows come in that order. A shard's size differs from the mean by at most the
     fraction `tolerance`, or by the largest row where that is more; with very few rows, shards may
-    be empty. Equal texts are neighbours, and are parted only where the balance demands it. Rows
-    that repeat both id and text stay together, as one large row would, each in a slot of its own.
+    be empty. Equal texts are neighbours, and are parted only where the balance demands it. So are
+    rows that repeat both id and text, each in a slot of its own.
 
     A null id is an id like any other. No text is ever cut, other columns pass through, and an empty
     table gives no rows.
@@ -71,8 +88,15 @@ def shard_documents(
     keyed = docs.withColumns({key: _sort_key(text, F.col(id_col)), "size": size})
 
     tasks = shuffle_tasks(docs)
-    sizes = spool(keyed.select(F.col(key).alias("key"), "size"))
-    bins, splitters = _find_splitters(sizes, shards, tolerance, max(shards, tasks))
+
+    def measure(rows: DataFrame) -> Histogram:
+        sizes = spool(rows.select(F.col(key).alias("key"), "size"))
+        return _find_splitters(sizes, shards, tolerance, max(shards, tasks))
+
+    bins, splitters, piles = measure(keyed)
+    if piles:
+        keyed = _part_piles(keyed, key, piles)
+        bins, splitters, _ = measure(keyed)
 
     rows_before = [0, *accumulate(found.rows for found in bins)]
     shard_of = [bisect_right(splitters, index) for index in range(len(bins))]
@@ -99,38 +123,43 @@ def write_shards(docs: DataFrame, folder: str, **options) -> None:
 
 def _sort_key(text: Column, row_id: Column) -> Column:
     text_hash = F.shiftrightunsigned(F.xxhash64(text), 64 - KEY_BITS + ID_BITS)
-    id_hash = F.shiftrightunsigned(F.xxhash64(row_id), 64 - ID_BITS)
-    return F.shiftleft(text_hash, ID_BITS) + id_hash
+    return F.shiftleft(text_hash, ID_BITS) + _id_hash(row_id)
+
+
+def _id_hash(row_id: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(row_id), 64 - ID_BITS)
+
 
+def _part_piles(keyed: DataFrame, key: str, piles: Sequence[Bin]) -> DataFrame:
+    """Key the rows that have the text of a pile by a number of their own instead of their id."""
+    text_hash = F.shiftright(key, ID_BITS)
+    is_piled = text_hash.isin([pile.low >> ID_BITS for pile in piles])
+    number = unused_name(keyed, "number")
+    numbered = spool_numbered(keyed.where(is_piled), number)
+    parted = numbered.withColumn(key, F.shiftleft(text_hash, ID_BITS) + _id_hash(F.col(number)))
+    return keyed.where(~is_piled).union(parted.drop(number))
 
-def _find_splitters(
-    sizes: DataFrame, shards: int, tolerance: float, ranges: int
-) -> tuple[list[Bin], list[int]]:
-    """The final histogram, and for each shard after the first the number of its first bin."""
+
+def _find_splitters(sizes: DataFrame, shards: int, tolerance: float, ranges: int) -> Histogram:
     probes = _even_probes(0, (1 << KEY_BITS) - 1, ranges * PROBES_PER_BIN, ID_BITS)
-    while bins := _histogram(sizes, sorted(probes)):
+    while bins := _count_bins(sizes, sorted(probes)):
         below = [0, *accumulate(found.size for found in bins)]
         allowed_miss = tolerance * below[-1] / shards / 2
         unavoidable_miss = max(found.largest_row for found in bins) / 2
-        splitters, finer = [], set()
+        fair_rows = max(sum(found.rows for found in bins) / ranges, PROBES_PER_BIN)
+        splitters, coarse = [], [found for found in bins if found.rows > fair_rows]
         for shard in range(1, shards):
             target = below[-1] * shard / shards
             index = bisect_right(below, target) - 1
             miss, nearest = min((abs(below[edge] - target), edge) for edge in (index, index + 1))
             splitters.append(nearest)
-            around = bins[index]
-            if miss > allowed_miss and not around.is_one_text:
-                finer |= _even_probes(around.low, around.high, PROBES_PER_BIN, ID_BITS)
-            elif miss > max(allowed_miss, unavoidable_miss):
-                finer |= _even_probes(around.low, around.high, PROBES_PER_BIN, 0)
-        fair_rows = max(sum(found.rows for found in bins) / ranges, PROBES_PER_BIN)
-        for crowded in (found for found in bins if found.rows > fair_rows):
-            zero_bits = 0 if crowded.is_one_text else ID_BITS
-            finer |= _even_probes(crowded.low, crowded.high, PROBES_PER_BIN, zero_bits)
+            if miss > allowed_miss and (miss > unavoidable_miss or not bins[index].is_one_text):
+                coarse.append(bins[index])
+        finer = {probe for found in coarse for probe in found.probes()}
         if not finer:
-            return bins, splitters
+            return Histogram(bins, splitters, coarse)
         probes |= finer
-    return [], []
+    return Histogram([], [], [])
 
 
 def _even_probes(low: int, high: int, count: int, zero_bits: int) -> set[int]:
@@ -140,7 +169,7 @@ def _even_probes(low: int, high: int, count: int, zero_bits: int) -> set[int]:
     return {step << zero_bits for step in steps if step > first}
 
 
-def _histogram(sizes: DataFrame, probes: Sequence[int]) -> list[Bin]:
+def _count_bins(sizes: DataFrame, probes: Sequence[int]) -> list[Bin]:
     place = range_index(F.col("key"), long_array(probes), len(probes)).alias("place")
     measures = [F.min("key"), F.max("key"), F.count("*"), F.sum("size"), F.max("size")]
     counted = sizes.select(place, "key", "size").groupBy("place").agg(*measures).drop("place")

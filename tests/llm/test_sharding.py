@@ -28,6 +28,18 @@ def test_a_hot_text_is_split_and_small_groups_are_not(skewed):
     assert_gapless(rows)
 
 
+def test_one_row_repeated_for_a_third_of_the_table_is_split(skewed):
+    hot_id = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")).when(F.col("doc_id") % 2 == 0, 0)
+    sharded = shard_documents(skewed.withColumn("doc_id", hot_id), shards=12, tolerance=0.004)
+    assert physical_plan(sharded).count("Exchange") == 1
+    rows = sharded.withColumn("task", F.spark_partition_id()).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(rows) == 30_000 and rows.doc_id.isna().sum() == (rows.doc_id == 0).sum() == 5000
+    assert len(sizes) == 12 and (sizes / sizes.mean() - 1).abs().max() <= 0.004
+    assert rows.task.value_counts().max() < 2 * 30_000 / 8
+    assert_gapless(rows)
+
+
 def test_rows_are_exchanged_once_and_partitioning_does_not_matter(skewed):
     sharded = shard_documents(skewed, shards=3).select("doc_id", "shard", "slot")
     assert physical_plan(sharded).count("Exchange") == 1
