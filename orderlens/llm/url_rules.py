@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.prefix_sweep import with_prefix_stack
+from orderlens.llm.row_numbers import spool_numbered
 from orderlens.plans.lineage import spool
 
 RULES_SCHEMA = "host string, path string, verdict string"
@@ -46,24 +47,24 @@ def judge_urls(
     A rule fits its host and all subdomains, if the path starts with the rule's. The longest rule
     wins, then the one with the longer host. Without one, the rule is null and the verdict is
     `default`. Rules without a host or a verdict are ignored, a null path is empty, and a rule that
-    is listed both ways blocks. Repeated pages each get their row.
+    is listed both ways blocks. Repeated pages each get their row, and are dealt over tasks.
 
     URLs of any length are compared whole, a null id passes through, other columns are ignored, and
     an empty table gives no rows.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
-    urls = pages.select(
+    parsed = pages.select(
         F.col(id_col).alias("id"),
         _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    spread = F.xxhash64("id", "path")
+    urls = spool_numbered(parsed, "spread")
     known = _distinct_rules(rules)
 
     scopes = known.select(F.col("scope").alias("prefix"), F.col("scope").alias("entry")).distinct()
-    hosts = urls.withColumns({"key": _reversed_host(F.col("host")), "spread": spread})
-    levels = F.posexplode_outer("stack").alias("level", "scope")
-    scoped = spool(with_prefix_stack(hosts, scopes).select(*urls.columns, levels))
+    hosts = urls.withColumn("key", _reversed_host(F.col("host")))
+    each_scope = F.explode_outer("stack").alias("scope")
+    scoped = spool(with_prefix_stack(hosts, scopes).select(*urls.columns, each_scope))
 
     rule = F.concat("host", "path")
     precedence = [F.length(rule).alias("length"), F.length("host").alias("host_length")]
@@ -71,13 +72,11 @@ def judge_urls(
     # No host has a slash, so the keys of different scopes never nest.
     scoped_path = F.concat(F.coalesce("scope", F.lit("")), F.lit("/"), "path")
     paths = known.select(scoped_path.alias("prefix"), entry.alias("entry"))
-    fitted = with_prefix_stack(scoped.withColumns({"key": scoped_path, "spread": spread}), paths)
+    fitted = with_prefix_stack(scoped.withColumn("key", scoped_path), paths)
 
-    decided = fitted.groupBy(*urls.columns).agg(
-        F.max(F.try_element_at("stack", F.lit(-1))).alias("best"),
-        F.count_if(F.coalesce("level", F.lit(0)) == 0).alias("copies"),
-    )
-    return decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    best = F.max(F.try_element_at("stack", F.lit(-1))).alias("best")
+    decided = fitted.groupBy(*urls.columns).agg(best)
+    return decided.select(
         F.col("id").alias(id_col),
         "host",
         "path",

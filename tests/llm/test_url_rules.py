@@ -49,6 +49,15 @@ def test_without_usable_rules_the_default_holds(spark):
     assert_same_rows(judged, [(1, "a", "/b", None, "block")])
 
 
+def test_a_repeated_page_is_judged_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pages = spark.range(8000).selectExpr("1L AS page_id", "'x://a.b/c' AS url")
+    rules = literal_rows(spark, [("b", "/", "allow"), ("a.b", "/c", "block")], RULES_SCHEMA)
+    judged = judge_urls(pages, rules).withColumn("task", F.spark_partition_id()).toPandas()
+    assert judged.verdict.tolist() == ["block"] * 8000
+    assert judged.task.value_counts().max() < 2000
+
+
 def test_a_hot_key_is_swept_by_many_tasks(spark):
     points = spark.range(8000).selectExpr("'abc' AS key", "xxhash64(id) AS spread")
     rows = [(prefix, prefix) for prefix in ["", "a", "aa", "abc", "abcd", "b"]]
