@@ -26,6 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from orderlens.llm.batches import map_texts
 from orderlens.llm.expressions import shuffle_tasks
 from orderlens.llm.page_body import Page
+from orderlens.llm.row_numbers import with_row_numbers
 from orderlens.llm.suffix_array import distinct_substrings
 from orderlens.llm.words import Words
 from orderlens.plans.joins import broadcast_if_small
@@ -165,6 +166,7 @@ def _parsed_cohorts(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
         return [compress(pickle.dumps(tuple(Page.read(html)))) for html in batch.to_pylist()]
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
+    pages = with_row_numbers(pages, "id", "row", max_repeats=rules.cohort_pages)
     pages = pages.withColumns({"host": F.xxhash64(host), "content": F.xxhash64(host, "html")})
     contents = checkpoint(
         pages.groupBy("host", "content").agg(
@@ -175,7 +177,7 @@ def _parsed_cohorts(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
     large_hosts = contents.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
     copied = contents.select("content", "copies").where("copies > 1")
 
-    number = F.pmod(F.xxhash64("id", "url", "content"), F.col("cohorts"))
+    number = F.pmod(F.xxhash64("row", "url", "content"), F.col("cohorts"))
     return (
         pages.withColumn("page", map_texts(parse_pages, "binary", F.col("html")))
         .drop("html")
@@ -183,6 +185,6 @@ def _parsed_cohorts(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
         .join(broadcast_if_small(large_hosts), "host", "left")
         .fillna(1, ["copies", "cohorts"])
         .withColumn("cohort", F.xxhash64("host", number))
-        .drop("content")
+        .drop("content", "row")
         .repartition(shuffle_tasks(pages), "cohort")
     )

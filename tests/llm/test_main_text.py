@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderlens.llm import main_text
 from orderlens.llm.main_text import BoilerplateRules, Cohort, extract_main_text
 from orderlens.llm.page_body import Page
 from orderlens.llm.suffix_array import distinct_substrings, suffix_array
@@ -161,3 +162,13 @@ def test_hosts_are_kept_apart_and_a_large_one_is_compared_across_its_cohorts(spa
     found = extract_main_text(pages, BoilerplateRules(cohort_pages=40))
     assert_same_rows(found, expected + [(key, url, text) for key, url, _, text in odd])
     assert physical_plan(found).partition("Initial Plan")[0].count("parse_pages") == 1
+
+
+def test_a_row_that_repeats_is_dealt_over_many_cohorts(spark):
+    pages = [(1, "x://site/a", unmarked_page(article(number))) for number in range(12)]
+    rows = table(spark, "pages", pages + pages[:1] * 600)
+    rules = BoilerplateRules(cohort_pages=20)
+    cohorts = main_text._parsed_cohorts(rows.toDF("id", "url", "html"), rules)
+    assert max(row["count"] for row in cohorts.groupBy("cohort").count().collect()) < 60
+    texts = [("\n".join(article(number)),) for number in [*range(12), *[0] * 600]]
+    assert_same_rows(extract_main_text(rows, rules).select("text"), texts)
