@@ -7,7 +7,7 @@ A passage that was pasted into the middle of a line changes that line's digest.
 the units are windows of `min_words` words, at the places that winnowing picks from their content
 (Schleimer, Wilkerson and Aiken, 2003). Any two copies of a passage share such a window.
 
-Only (digest, rank) pairs are grouped, one for each document that has the digest. Texts move once.
+Only digests and ranks are grouped, once for each document that has the digest. Texts move once.
 """
 
 from __future__ import annotations
@@ -128,15 +128,19 @@ def remove_repeats(
 
     text = F.col(text_col)
     digests = map_texts(digest_units, "array<long>", text).alias("digests")
-    ranked = docs.select(F.col(rank_col).alias("rank"), digests)
-    holders = spool(ranked.select("rank", F.explode("digests").alias("digest")))
+    # Losses are gathered per rank and text, so that many texts of one rank never fill one row.
+    salt = F.hash(text)
+    ranked = docs.select(F.col(rank_col).alias("rank"), salt.alias("salt"), digests)
+    holders = spool(ranked.select("rank", "salt", F.explode("digests").alias("digest")))
     ranks = holders.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     repeated = ranks.where(F.col("first") < F.col("last")).drop("last")
     later = join_null_safe(holders, repeated, ["digest"]).where(F.col("rank") > F.col("first"))
 
     owner, taken, result = (unused_name(docs, name) for name in ("owner", "taken", "result"))
-    losses = later.groupBy(F.col("rank").alias(owner)).agg(F.collect_set("digest").alias(taken))
-    joined = docs.join(losses, F.col(rank_col) == F.col(owner), "left")
+    losses = later.groupBy("rank", "salt").agg(F.collect_set("digest").alias(taken))
+    losses = losses.select(F.struct("rank", "salt").alias(owner), taken)
+    owned = docs.withColumn(owner, F.struct(F.col(rank_col).alias("rank"), salt.alias("salt")))
+    joined = owned.join(losses, owner, "left")
     cut = map_texts(cut_repeats, _RESULT_TYPE, text, F.coalesce(taken, F.array()), text.isNotNull())
     fields = {name: F.col(result)[name] for name in ("clean_text", "removed_spans")}
     return joined.withColumn(result, cut).withColumns(fields).drop(owner, taken, result)

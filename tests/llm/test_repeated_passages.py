@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from orderlens.llm import repeated_passages
 from orderlens.llm.repeated_passages import PassageRules, remove_repeats
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_extras, words
@@ -71,3 +72,18 @@ def test_odd_rows(spark):
     docs = with_extras(table(spark, "documents", [*whole, (21, text)]), "taken", "clean_text")
     found = remove_repeats(docs).select("doc_id", "clean_text", "taken")
     assert_same_rows(found, [(*row, "mine") for row in [*whole, (21, "")]])
+
+
+def test_the_texts_of_one_rank_carry_only_their_own_losses(spark, monkeypatch):
+    cut = repeated_passages._cut
+
+    def checked_cut(text, units, taken, min_words):
+        assert set(taken) <= set(units.digests)
+        return cut(text, units, taken, min_words)
+
+    monkeypatch.setattr(repeated_passages, "_cut", checked_cut)
+    earlier = [(1, prose(number)) for number in range(200)]
+    later = [(2, f"{text}\n{prose(text)}") for _, text in earlier]
+    found = remove_repeats(table(spark, "documents", earlier + later))
+    expected = earlier + [(2, prose(text)) for _, text in earlier]
+    assert_same_rows(found.select("doc_id", "clean_text"), expected)
