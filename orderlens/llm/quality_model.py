@@ -163,7 +163,8 @@ def _examples(texts: DataFrame, marks: DataFrame, limit: int) -> tuple[np.ndarra
         return matrix_rows(term_counts(batch).astype(np.int32))
 
     order = [F.xxhash64("id"), "id", "label"]
-    usable = marks.where(F.col("label").isin(0, 1)).join(texts, "id", "left_semi").distinct()
+    known_ids = texts.select("id").distinct()
+    usable = marks.where(F.col("label").isin(0, 1)).distinct().join(known_ids, "id")
     chosen = texts.join(F.broadcast(usable.orderBy(*order).limit(limit)), "id")
     counts = map_texts(count_terms, "array<int>", F.col("text")).alias("counts")
     counted = chosen.select("id", "label", counts).distinct()
