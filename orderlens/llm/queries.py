@@ -6,6 +6,8 @@ The folder holds ``documents`` (doc_id, text), ``pages`` (page_id, url, html), `
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,6 +151,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     return QualityClassifier(read_table(spark, data_dir, "documents"), labels)
 
 
+def plain_sql(query_name: str) -> str:
+    """DuckDB SQL that states a query's result by brute force, for checking it on small tables."""
+    return Path(__file__).with_name(f"{query_name}.sql").read_text(encoding="utf-8")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
 
