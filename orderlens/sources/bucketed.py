@@ -6,28 +6,51 @@ bucketed by order id, that is paid once when they are stored and never again whe
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.model import OrderBook
+from orderlens.plans.joins import broadcast_if_small, join_null_safe
 
+# The most rows of one order id that a bucket takes. This never changes a result.
+MAX_ORDER_ROWS = 1_000_000
+OVERFLOW_SUFFIX = "_overflow"
 
-def save_bucketed_book(book: OrderBook, schema: str, buckets: int) -> None:
+
+def save_bucketed_book(
+    book: OrderBook, schema: str, buckets: int, max_order_rows: int = MAX_ORDER_ROWS
+) -> None:
     """Replace the four tables in a catalog schema, which is created if need be.
 
-    A bucket is read by one task, so this layout doesn't suit a book in which one order id holds a
-    large share of the lines. `column_profile` shows whether any does.
+    A bucket is written and read by one task. So an order id with more than `max_order_rows`, null
+    included, goes into a plain table ``<name>_overflow`` instead, which any number of tasks share.
     """
     spark = book.order_headers.sparkSession
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema})
-    for name, table in book.tables().items():
-        writer = table.write
-        if "order_id" in table.columns:
-            # Partitioned as it is bucketed, the table gets one file per bucket.
-            writer = table.repartition(buckets, "order_id").write
-            writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
+
+    def save(writer: DataFrameWriter, name: str) -> None:
         writer.saveAsTable(f"{schema}.{name}", format="parquet", mode="overwrite")
 
+    for name, table in book.tables().items():
+        if "order_id" not in table.columns:
+            save(table.write, name)
+            continue
+        sizes = table.groupBy("order_id").count()
+        hot = broadcast_if_small(sizes.where(F.col("count") > max_order_rows).select("order_id"))
+        save(join_null_safe(table, hot, ["order_id"], "left_semi").write, name + OVERFLOW_SUFFIX)
+        usual = join_null_safe(table, hot, ["order_id"], "left_anti")
+        # Partitioned as it is bucketed, the table gets one file per bucket.
+        writer = usual.repartition(buckets, "order_id").write
+        save(writer.bucketBy(buckets, "order_id").sortBy("order_id"), name)
+
 
 def read_bucketed_book(spark: SparkSession, schema: str) -> OrderBook:
-    """The order book in a catalog schema."""
-    return OrderBook(lambda name: spark.table(f"{schema}.{name}"))
+    """The order book in a catalog schema. A table with an overflow is shuffled like any other."""
+
+    def read(name: str) -> DataFrame:
+        table, overflow = spark.table(f"{schema}.{name}"), f"{schema}.{name}{OVERFLOW_SUFFIX}"
+        if spark.catalog.tableExists(overflow) and not spark.table(overflow).isEmpty():
+            return table.unionByName(spark.table(overflow))
+        return table
+
+    return OrderBook(read)

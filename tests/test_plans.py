@@ -150,3 +150,15 @@ def test_a_bucketed_book_joins_orders_and_lines_without_a_shuffle(spark, example
     assert "hashpartitioning(order_id" in physical_plan(sales.account_totals(example))
     assert "hashpartitioning(order_id" not in physical_plan(totals)
     assert_same_rows(totals, sales.account_totals(example))
+
+
+def test_hot_orders_stay_out_of_the_buckets_and_in_the_results(spark, example):
+    line = example.order_details.dropna().orderBy("order_id", "product_id").limit(1)
+    copies = line.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    hot_id = F.when(F.col("copy") > 100, F.col("order_id"))
+    details = example.order_details.union(copies.withColumn("order_id", hot_id).drop("copy"))
+    book = example.replace(order_details=details)
+    save_bucketed_book(book, "overflowing", buckets=3, max_order_rows=50)
+    bucketed = spark.table("overflowing.order_details").groupBy("order_id").count()
+    assert 0 < max(row["count"] for row in bucketed.collect()) <= 50
+    assert_same_rows(read_bucketed_book(spark, "overflowing").order_details, details)
