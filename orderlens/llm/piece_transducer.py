@@ -2,7 +2,7 @@
 
 Three machines are compiled from the model and composed lazily with each input:
 
-- the *normaliser* rewrites spaces and adds the leading one;
+- the *normaliser* applies the character map, rewrites spaces and adds the leading one;
 - the *lexicon* is a trie that emits a piece and returns to its root, with a fallback arc that
   spells any other character in bytes;
 - the *grammar* weighs each piece, given the one before it.
@@ -24,11 +24,12 @@ from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pandas as pd
+from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from orderlens.llm.piece_normaliser import SPACE, Normaliser
 from orderlens.llm.words import positions
 
-SPACE = "▁"
 # How much less than the rarest piece SentencePiece scores a character that has no piece.
 UNKNOWN_PENALTY = 10.0
 # Solved segments and expanded grammar arcs are kept for reuse, up to these sizes.
@@ -46,6 +47,7 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    rewrites: dict[str, str]
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: dict[int, int]
@@ -60,7 +62,7 @@ def parse_model(content: bytes) -> PieceModel:
     kind_of_id = [piece.type for piece in model.pieces]
     features = {
         "word or character pieces": trainer.model_type in (TrainerSpec.WORD, TrainerSpec.CHAR),
-        "a character map": normaliser.precompiled_charsmap,
+        "a character map for decoding": model.denormalizer_spec.precompiled_charsmap,
         "unescaped spaces": not normaliser.escape_whitespaces,
         "spaces as suffixes": trainer.treat_whitespace_as_suffix,
         "user-defined or unused pieces": {kinds.USER_DEFINED, kinds.UNUSED} & set(kind_of_id),
@@ -78,10 +80,12 @@ def parse_model(content: bytes) -> PieceModel:
             byte_ids[byte], surfaces[index] = index, bytes([byte])
         elif piece.type == kinds.UNKNOWN:
             surfaces[index] = trainer.unk_surface.encode()
+    has_map = bool(normaliser.precompiled_charsmap)
     return PieceModel(
         is_bpe=trainer.model_type == TrainerSpec.BPE,
         adds_prefix=normaliser.add_dummy_prefix,
         squeezes_spaces=normaliser.remove_extra_whitespaces,
+        rewrites=dict(SentencePieceNormalizer(model_proto=content).decompile()) if has_map else {},
         ids=ids,
         scores=scores,
         byte_ids=byte_ids,
@@ -163,6 +167,7 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self._model = model
+        self._normaliser = Normaliser(model.rewrites, model.adds_prefix, model.squeezes_spaces)
         self._lexicon, self._grammar = Lexicon(model), Grammar(model)
         self._segments = _segment_pattern(model.ids)
         self._solved: dict[str, bytes] = {}
@@ -172,7 +177,7 @@ class PieceTransducer:
         solved = self._solved
         if len(solved) >= CACHE_ENTRIES:
             solved.clear()
-        segmented = [self._segments.findall(self._normalise(text)) for text in texts]
+        segmented = [self._segments.findall(self._normaliser.normalise(text)) for text in texts]
         if new := list(set(filterfalse(solved.__contains__, chain.from_iterable(segmented)))):
             solved.update(zip(new, self._packed_ids(*self._shortest_paths(new))))
         paths = [b"".join(map(solved.__getitem__, segments)) for segments in segmented]
@@ -181,12 +186,6 @@ class PieceTransducer:
                 del solved[segment]
         return [self._one_unknown_per_run(np.frombuffer(path, np.int32)) for path in paths]
 
-    def _normalise(self, text: str) -> str:
-        if self._model.squeezes_spaces:
-            text = SPACE.join(filter(None, text.split(" "))).rstrip(SPACE)
-        prefix = SPACE if text and self._model.adds_prefix else ""
-        return prefix + text.replace(" ", SPACE)
-
     def _shortest_paths(self, segments: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The labels on all segments' paths, one path after another, and where each path ends.
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.batches import list_array, map_chunks, map_texts, share
 from orderlens.llm.expressions import unused_name
-from orderlens.llm.piece_transducer import SPACE, PieceModel, PieceTransducer, parse_model
+from orderlens.llm.piece_normaliser import SPACE
+from orderlens.llm.piece_transducer import PieceModel, PieceTransducer, parse_model
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL_NAME = "piece_bpe_32k.model"
@@ -72,7 +73,8 @@ class PieceTokenizer:
 
         Null and control ids write nothing, a byte outside a UTF-8 sequence gives U+FFFD, and an id
         outside the vocabulary is an error. With byte fallback, decoding undoes encoding except for
-        what the normaliser merged: U+2581, the model's own sign for a space, comes back as a space.
+        what the normaliser merged: what a character map rewrote stays rewritten, and U+2581, the
+        model's own sign for a space, comes back as a space.
         """
         decoder = self._decoder
 

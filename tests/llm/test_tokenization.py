@@ -1,12 +1,13 @@
 """The transducer gives the ids of the SentencePiece library, and decodes as it does."""
 
+import random
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from orderlens.llm import piece_transducer
@@ -59,9 +60,26 @@ def test_shortest_path_is_the_likeliest_unigram_encoding(text):
     assert sorted(ids) == sorted(SentencePieceProcessor(model_proto=content).encode(text))
 
 
+@pytest.mark.parametrize(
+    ("rule", "squeezes"), [("nmt_nfkc", True), ("nmt_nfkc_cf", False), ("nfkc", True)]
+)
+def test_character_maps_apply_as_in_the_library(library, rule, squeezes):
+    model = ModelProto.FromString(library.serialized_model_proto())
+    stock = ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = stock.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = squeezes
+    content, chance = model.SerializeToString(), random.Random(rule)
+    # Ligatures, wide forms, odd spaces, controls, accents and Hangul letters that compose.
+    fragments = [*FRAGMENTS, *"ﬁ½ＡÉẞｶﾞ¨\u00a0\u200b\t\x00\x07\u0301\u0302\u0323\u1100\u1161\u11a8"]
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(12))) for _ in range(3000)]
+    texts.append("a" + "\u0323\u0302" * 2000)
+    found = PieceTransducer(parse_model(content)).encode(texts)
+    assert list(map(list, found)) == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 def test_unsupported_models_are_refused():
     model = unigram_model()
-    model.normalizer_spec.precompiled_charsmap = b"made up"
+    model.denormalizer_spec.precompiled_charsmap = b"made up"
     with pytest.raises(ValueError, match="a character map"):
         parse_model(model.SerializeToString())
 
