@@ -5,18 +5,23 @@ customer follows the list of each product that it has ordered, weighted by how o
 new product scores by the list that speaks for it most. One more list, which everyone follows and
 which scores below all others, ranks all products by their number of buyers.
 
-The result is that of scoring every entry of every list. But a customer reads on in a list only
-while the next entry could still enter its best products, so a best seller's long list is hardly
-touched.
+The result is that of scoring every entry of every list. But a customer starts with only the first
+entry of each, which sets its *bar*: the score of its last place. It reads on in a list only while
+the next entry could still clear the bar. So most lists are hardly touched, and long ones are ranked
+only as far as somebody may read them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderlens.operators.baskets import Baskets, basket_lines, both_directions
-from orderlens.plans.joins import join_null_safe, union_all
+from orderlens.operators.baskets import PAIR, Baskets, basket_lines, both_directions
+from orderlens.plans.joins import broadcast_if_small, join_null_safe, prefilter, union_all
 from orderlens.plans.lineage import checkpoint, spool
 from orderlens.plans.ranking import top_k_per_group, with_position
 
@@ -26,71 +31,164 @@ PRIOR_ORDERS = 10
 BEST_SELLER_DISCOUNT = 0.25
 # Lists are read in blocks, each this many times longer than the last. This never changes a result.
 BLOCK_GROWTH = 16
+# About as many rows as a task can group and sort in memory. This never changes a result.
+ROWS_PER_TASK = 1_000_000
 
+# Far more than the relative error of dividing a score by its weight.
+_ROUNDING_MARGIN = 1e-9
 _OFFER = ["customer_id", "product_id"]
+_ENTRY = ["source", "product_id"]
 
 
 def purchase_log(headers: DataFrame, details: DataFrame) -> DataFrame:
     """The distinct ``order_id``, ``product_id`` and ``customer_id`` of all that was bought."""
     buyers = headers.select("order_id", "customer_id").dropna().distinct()
-    return basket_lines(details).distinct().join(buyers, "order_id")
+    # Grouping by the join key drops repeated lines in the shuffle that the join needs anyway.
+    products = F.collect_set("product_id").alias("products")
+    bought = basket_lines(details).groupBy("order_id").agg(products).join(buyers, "order_id")
+    return bought.select("order_id", F.explode("products").alias("product_id"), "customer_id")
 
 
 def recommend(purchases: DataFrame, n: int = 5, block_growth: int = BLOCK_GROWTH) -> DataFrame:
     """For every customer of a `purchase_log`, the `n` best products it hasn't bought."""
     purchases = spool(purchases)
-    owned = spool(purchases.groupBy(*_OFFER).agg(F.count("*").alias("weight")))
-    entries = union_all([_companions(purchases), _best_sellers(owned)])
-    entries = with_position(entries, [F.desc("affinity"), F.asc("product_id")], ["source"])
-
+    tasks = _tasks_for(purchases)
+    owned = _group_in_ranges(purchases, _OFFER, tasks).agg(F.count("*").alias("weight"))
+    owned = spool(owned.sortWithinPartitions(*_OFFER))
+    lists = _Lists.of(purchases, owned)
     everyone = owned.select("customer_id", F.lit(1).alias("weight")).distinct()
     readers = union_all([owned.withColumnRenamed("product_id", "source"), everyone])
     readers = readers.withColumn("bar", F.lit(None))
-    # The smaller an offer's standing, the better. A customer's bar is that of its last place.
-    standing = F.struct((-F.col("weight") * F.col("affinity")).alias("negated"), "product_id")
-    clears_bar = F.coalesce(standing < F.col("bar"), F.lit(True))
-    leaders: list[DataFrame] = []
-    first, last = 1, block_growth
-    while True:
-        block = entries.where(F.col("position").between(first, last))
-        read = join_null_safe(readers, block, ["source"]).where(clears_bar)
-        offers = read.select(*_OFFER, standing.alias("standing"))
-        best = checkpoint(_best_new(union_all([offers, *leaders]), owned, n))
-
-        next_entries = entries.where(F.col("position") == last + 1)
-        upcoming = join_null_safe(readers.drop("bar"), next_entries, ["source"])
-        bars = best.where(F.col("position") == n).selectExpr("customer_id", "standing AS bar")
-        hopeful = join_null_safe(upcoming, bars, ["customer_id"], "left").where(clears_bar)
-        readers = checkpoint(hopeful.select(*readers.columns))
-        if readers.isEmpty():
-            return best.select("customer_id", "position", "product_id")
-        leaders, first, last = [best.drop("position")], last + 1, last * block_growth
-
-
-def _companions(purchases: DataFrame) -> DataFrame:
-    """Every product that shares an order with a ``source`` product, with its positive affinity."""
-    baskets = Baskets.of(purchases.select("order_id", "product_id"))
-    pairs = both_directions(baskets.frequent_pairs(min_orders=1), "source", "product_id")
-    own_orders = baskets.members().groupBy("product_id").agg(F.count("*") + PRIOR_ORDERS)
-    for side in ("source", "product_id"):
-        pairs = join_null_safe(pairs, own_orders.toDF(side, f"{side}_orders"), [side])
-    discount = F.pow("product_id_orders", BEST_SELLER_DISCOUNT)
-    affinity = F.col("orders") / F.col("source_orders") / discount
-    return spool(pairs.select("source", "product_id", affinity.alias("affinity")))
-
-
-def _best_sellers(owned: DataFrame) -> DataFrame:
-    """The list without a source. Its affinities are negative, and rise with the buyers."""
-    return owned.groupBy("product_id").agg((-1 / F.count("*")).alias("affinity"))
-
-
-def _best_new(offers: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+
+    position, last = F.col("position"), block_growth
+    entries = lists.heads(last + 1)
+    openers = broadcast_if_small(entries.where(position == 1).drop("position"))
+    best = _best_new(_offers(readers, openers), owned, n, tasks)
+    readers = _hopeful(readers, entries.where(position == 2), best, n, break_ties=False)
+    offers = _offers(readers, entries.where(position.between(2, last)))
+    best = _best_new(union_all([offers, best]), owned, n, tasks)
+    readers = _hopeful(readers, entries.where(position == last + 1), best, n)
+
+    # Few customers read beyond the heads, so the products of all others are not moved again.
+    settled: list[DataFrame] = []
+    while not readers.isEmpty():
+        if not settled:
+            entries = lists.within_reach(readers)
+        unsettled = broadcast_if_small(readers.select("customer_id").distinct())
+        settled.append(join_null_safe(best, unsettled, ["customer_id"], "left_anti"))
+        leaders = join_null_safe(best, unsettled, ["customer_id"], "left_semi")
+        theirs = join_null_safe(owned, unsettled, ["customer_id"], "left_semi")
+
+        first, last = last + 1, last * block_growth
+        offers = _offers(readers, entries.where(position.between(first, last)))
+        best = _best_new(union_all([offers, leaders]), theirs, n, tasks)
+        readers = _hopeful(readers, entries.where(position == last + 1), best, n)
+    return union_all([*settled, best]).select("customer_id", "position", "product_id")
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """All lists. An entry has a ``source``, a ``product_id``, an ``affinity`` and a ``position``.
+
+    `pairs` has a row per order and pair of products in it. `own_orders` has each product's orders,
+    the prior included. `best_sellers` is the list without a source: its affinities are negative,
+    and rise with the buyers.
+    """
+
+    pairs: DataFrame
+    own_orders: DataFrame
+    best_sellers: DataFrame
+
+    @classmethod
+    def of(cls, purchases: DataFrame, owned: DataFrame) -> _Lists:
+        baskets = Baskets.of(purchases.select("order_id", "product_id"))
+        own_orders = baskets.members().groupBy("product_id").agg(F.count("*") + PRIOR_ORDERS)
+        return cls(
+            baskets.pairs(min_orders=1),
+            broadcast_if_small(own_orders),
+            checkpoint(owned.groupBy("product_id").agg((-1 / F.count("*")).alias("affinity"))),
+        )
+
+    def heads(self, length: int) -> DataFrame:
+        """The first `length` entries of every list."""
+        entries = self._entries(both_directions(_shared_orders(self.pairs, PAIR), *_ENTRY))
+        return spool(top_k_per_group(entries, ["source"], _best_first("affinity"), length))
+
+    def within_reach(self, readers: DataFrame) -> DataFrame:
+        """The lists of these readers, down to the last entry that could clear one of their bars."""
+        needed = F.coalesce(F.col("bar") / F.col("weight"), F.lit(-math.inf))
+        floor = F.min(needed - F.abs(needed) * _ROUNDING_MARGIN).alias("floor")
+        floors = checkpoint(readers.groupBy("source").agg(floor))
+        wanted = prefilter(both_directions(self.pairs, *_ENTRY), floors, "source")
+        entries = self._entries(_shared_orders(wanted, _ENTRY))
+        entries = join_null_safe(entries, broadcast_if_small(floors, floors.count()), ["source"])
+        reachable = entries.where(F.col("affinity") >= F.col("floor")).drop("floor")
+        return with_position(reachable, _best_first("affinity"), ["source"])
+
+    def _entries(self, pairs: DataFrame) -> DataFrame:
+        # The source comes last, so that a list stays together even if these joins shuffle.
+        for side in ("product_id", "source"):
+            pairs = join_null_safe(pairs, self.own_orders.toDF(side, f"{side}_orders"), [side])
+        discount = F.pow("product_id_orders", BEST_SELLER_DISCOUNT)
+        affinity = F.col("orders") / F.col("source_orders") / discount
+        return union_all([pairs.select(*_ENTRY, affinity.alias("affinity")), self.best_sellers])
+
+
+def _shared_orders(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _group_in_ranges(pairs, keys, _tasks_for(pairs)).agg(F.count("*").alias("orders"))
+
+
+def _hopeful(
+    readers: DataFrame, upcoming: DataFrame, best: DataFrame, n: int, break_ties: bool = True
+) -> DataFrame:
+    """The readers, with their new ``bar``, whose `upcoming` entry could enter the `n` `best`.
+
+    An entry that only equals the bar is judged by its product id if `break_ties`, else let in.
+    """
+    ids = ["product_id"] if break_ties else []
+    upcoming = broadcast_if_small(upcoming.select("source", "affinity", *ids))
+    bars = best.where(F.col("position") == n).select("customer_id", "score", *ids)
+    bars = broadcast_if_small(bars.withColumnsRenamed({"score": "bar", "product_id": "bar_id"}))
+    facing = join_null_safe(readers.drop("bar"), upcoming, ["source"])
+    facing = join_null_safe(facing, bars, ["customer_id"], "left")
+    wins_tie = F.col("product_id") < F.col("bar_id") if break_ties else F.lit(True)
+    clears_bar = (_score() > F.col("bar")) | ((_score() == F.col("bar")) & wins_tie)
+    hopeful = facing.where(F.coalesce(clears_bar, F.lit(True)))
+    return spool(hopeful.select("customer_id", "source", "weight", "bar"))
+
+
+def _offers(readers: DataFrame, block: DataFrame) -> DataFrame:
+    """The entries of a block that reach the bar of one of their readers, with their ``score``."""
+    read = join_null_safe(readers, block, ["source"])
+    reaching = read.where(F.coalesce(_score() >= F.col("bar"), F.lit(True)))
+    return reaching.select(*_OFFER, _score().alias("score"))
+
+
+def _best_new(offers: DataFrame, owned: DataFrame, n: int, tasks: int) -> DataFrame:
     """Each customer's `n` best distinct offers among the products that it doesn't own."""
-    scored = (
-        union_all([offers.select(*_OFFER, "standing.negated"), owned])
-        .groupBy(*_OFFER)
-        .agg(F.min("negated").alias("negated"), F.count("weight").alias("times_owned"))
-    )
-    new = scored.where(F.col("times_owned") == 0)
-    best = top_k_per_group(new, ["customer_id"], [F.asc("negated"), F.asc("product_id")], n)
-    return best.select(*_OFFER, F.struct("negated", "product_id").alias("standing"), "position")
+    # An infinite score marks an owned product, whatever else is offered for it.
+    rows = union_all([offers, owned.select(*_OFFER, F.lit(math.inf).alias("score"))])
+    scored = _group_in_ranges(rows, _OFFER, tasks).agg(F.max("score").alias("score"))
+    new = scored.where(F.col("score") < math.inf)
+    return spool(top_k_per_group(new, ["customer_id"], _best_first("score"), n))
+
+
+def _group_in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int) -> GroupedData:
+    """Group so that rows with the same first key stay together, unless they fill several tasks.
+
+    A top-k by that key then drops nearly all of its losers before it shuffles.
+    """
+    return rows.repartitionByRange(tasks, *keys).groupBy(*keys)
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def _score() -> Column:
+    return F.col("weight") * F.col("affinity")
+
+
+def _best_first(measure: str) -> list[Column]:
+    return [F.desc(measure), F.asc("product_id")]
