@@ -148,7 +148,7 @@ def _hopeful(
     ids = ["product_id"] if break_ties else []
     upcoming = broadcast_if_small(upcoming.select("source", "affinity", *ids))
     bars = best.where(F.col("position") == n).select("customer_id", "score", *ids)
-    bars = broadcast_if_small(bars.withColumnsRenamed({"score": "bar", "product_id": "bar_id"}))
+    bars = bars.withColumnsRenamed({"score": "bar", "product_id": "bar_id"})
     facing = join_null_safe(readers.drop("bar"), upcoming, ["source"])
     facing = join_null_safe(facing, bars, ["customer_id"], "left")
     wins_tie = F.col("product_id") < F.col("bar_id") if break_ties else F.lit(True)

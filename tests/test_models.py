@@ -1,6 +1,8 @@
 """The models beat simple baselines on held-out data, never see the future, and cope with dirt."""
 
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,7 @@ from orderlens.models import customer_outlook, order_volume, recommender
 from orderlens.models.clusters import ClusteringError, cluster_accounts
 from orderlens.models.shipping_time import ShippingTimeModel
 from orderlens.models.unusual_orders import order_deviations, unusual_orders
+from orderlens.plans.joins import BROADCAST_BYTES_SETTING
 from orderlens.plans.literals import literal_rows
 from orderlens.queries import predictions
 from tests import samples
@@ -210,6 +213,58 @@ def test_stopping_early_in_lists_changes_no_recommendation(spark, small_dir):
     assert_same_rows(recommender.recommend(purchases, block_growth=4), whole_lists)
 
 
+def random_orders(customers, orders_each, products):
+    """Pairs of a customer and a basket of up to four products, the low ids the more popular."""
+    draws = np.random.default_rng(7).random((customers * orders_each, 4))
+    baskets = (products * draws**2).astype(int).tolist()
+    return [(order % customers, set(basket)) for order, basket in enumerate(baskets)]
+
+
+def purchases_of(spark, orders):
+    rows = [(buyer, order, item) for order, (buyer, items) in enumerate(orders) for item in items]
+    return spark.createDataFrame(rows, "customer_id bigint, order_id bigint, product_id bigint")
+
+
+def test_only_a_few_offers_per_owned_product_are_shuffled(spark, monkeypatch):
+    purchases = purchases_of(spark, random_orders(customers=100, orders_each=20, products=300))
+    best_new, shuffled = recommender._best_new, []
+
+    def counting(offers, *rest):
+        shuffled.append(offers.count())
+        return best_new(offers, *rest)
+
+    monkeypatch.setattr(recommender, "_best_new", counting)
+    assert recommender.recommend(purchases).count() == 500
+    assert sum(shuffled) < 4 * purchases.drop("order_id").distinct().count()
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_recommendations_are_those_of_scoring_every_entry(spark, settings, broadcast_bytes):
+    settings({BROADCAST_BYTES_SETTING: broadcast_bytes})
+    orders = random_orders(customers=30, orders_each=3, products=60)
+    # One customer owns nearly everything, one has no companions, and one has only tied ones.
+    orders += [(30, {item}) for item in [*range(3, 60), *range(100, 121)]]
+    orders += [(31, {99}), (32, set(range(100, 121))), (33, {110})]
+    own_orders = Counter(item for _, items in orders for item in items)
+    shared = Counter(pair for _, items in orders for pair in permutations(items, 2))
+    owned = defaultdict(Counter)
+    for buyer, items in orders:
+        owned[buyer].update(items)
+    buyers = Counter(item for weights in owned.values() for item in weights)
+
+    expected, prior = [], recommender.PRIOR_ORDERS
+    for buyer, weights in owned.items():
+        scores = {item: -1 / count for item, count in buyers.items() if item not in weights}
+        for (source, item), together in shared.items():
+            if source in weights and item in scores:
+                discount = (own_orders[item] + prior) ** recommender.BEST_SELLER_DISCOUNT
+                affinity = together / (own_orders[source] + prior) / discount
+                scores[item] = max(scores[item], weights[source] * affinity)
+        ranked = sorted((-score, item) for item, score in scores.items())[:5]
+        expected += [(buyer, place, item) for place, (_, item) in enumerate(ranked, 1)]
+    assert_same_rows(recommender.recommend(purchases_of(spark, orders), block_growth=4), expected)
+
+
 @pytest.mark.parametrize("copies", [10, 11])
 def test_copies_of_an_unrelated_header_are_no_purchases(spark, messy, copies):
     extra = samples.frame(spark, "order_headers", [header(-77)] * copies)
