Shuffle fewer and narrower rows in account_wallet_shares

Symptom: account_wallet_shares wrote 686 MB of shuffle and read 686 MB for 0.05 GB of input.
Evidence: Sales crossed seven shuffles: two to reach their order (103 MB just to merge 5.06 million lines into 4.67 million), one to fetch the account, and the last two with both names as text (128 and 94 MB).
Fix: Lines meet their order and account in one shuffle, with names as sortable numbers until the top five are known; product_sales still sums orders of over 1,000 lines first, so hot orders stay bounded.
Effect: at 1 GB of input CPU 793 -> 705 s, shuffle 6.48 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.53 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 695 -> 639 MB; at 6 GB of input CPU 3748 -> 2998 s, shuffle 48.94 -> 31.40 GB, spill 0.69 -> 0.10 GB, read 2.60 -> 3.19 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 1611 -> 1707 MB; with hot keys, at 1 GB of input CPU 537 -> 649 s, shuffle 4.82 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.88 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_day
-from orderlens.functions.money import revenue_of_lines, times
+from orderlens.functions.money import line_revenue, revenue_of_lines, times
 from orderlens.model import OrderBook
-from orderlens.plans.joins import join_null_safe, prefilter, union_all
+from orderlens.plans.joins import broadcast_if_small, join_null_safe, prefilter, union_all
 from orderlens.plans.lineage import checkpoint
 
 # The columns that grow when a row matches several copies of its partner.
 AMOUNT_COLUMNS = ("revenue", "gross_revenue")
 COUNT_COLUMNS = ("quantity", "line_count")
 
+# An order with more lines than this is a hot key. This never changes a result.
+HUGE_ORDER_LINES = 1000
+
 
 def count_copies(table: DataFrame, *columns: str | Column) -> DataFrame:
     """The distinct values of `columns`, each with its number of ``copies``."""
@@ -126,25 +129,46 @@ def line_totals(details: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(headers: DataFrame, details: DataFrame, *by: str) -> DataFrame:
+def product_sales(
+    headers: DataFrame, details: DataFrame, *by: str, customers: DataFrame | None = None
+) -> DataFrame:
     """The ``quantity`` and ``revenue`` of each product id, split by header columns.
 
-    A line is repeated for each header that it meets, so an order's lines are first summed per
-    product.
+    If `customers` is given, `by` names columns of that table instead.
+
+    An order's lines meet in one task and are repeated for each of its headers, so those of a huge
+    order are first summed per product. For other orders that would cost a second shuffle and merge
+    little, so their lines are joined as they are.
     """
     units, revenue = F.sum("quantity").alias("quantity"), revenue_of_lines().alias("revenue")
-    lines = details.groupBy("order_id", "product_id").agg(units, revenue)
-    return (
-        attach(lines, headers, "order_id", *by)
-        .groupBy(*by, "product_id")
-        .agg(units, F.sum("revenue").alias("revenue"))
-    )
-
-
-def purchases(book: OrderBook, buyer: list[str], item: list[str]) -> DataFrame:
-    """What each customer id spent on each product id, with columns of both their tables."""
-    sales = product_sales(book.order_headers, book.order_details, "customer_id")
-    named = attach(sales, book.customers, "customer_id", *buyer)
+    sizes = count_copies(details.dropna(subset="order_id"), "order_id")
+    huge = broadcast_if_small(sizes.where(F.col("copies") > HUGE_ORDER_LINES).select("order_id"))
+    keys = ["order_id", "product_id"]
+    summed = details.join(huge, "order_id", "left_semi").groupBy(*keys).agg(units, revenue)
+    usual = details.join(huge, "order_id", "left_anti")
+    lines = union_all([summed, usual.select(*keys, "quantity", line_revenue().alias("revenue"))])
+    if customers is None:
+        sold = attach(lines, headers, "order_id", *by)
+    else:
+        sold = _weigh_by_copies(lines.join(_order_buyers(headers, customers, *by), "order_id"))
+    return sold.groupBy(*by, "product_id").agg(units, F.sum("revenue").alias("revenue"))
+
+
+def purchases(
+    book: OrderBook, buyer: list[str], item: list[str], pooled: bool = False
+) -> DataFrame:
+    """What each customer id spent on each product id, with columns of both their tables.
+
+    If `pooled` is set, customers that agree in `buyer` share a row, which has no customer id.
+    Their columns are then joined to the orders instead of the far more numerous sales, but travel
+    with every sale from there on. So that suits columns that are narrow or have few values.
+    """
+    headers, details = book.order_headers, book.order_details
+    if pooled:
+        named = product_sales(headers, details, *buyer, customers=book.customers)
+    else:
+        sales = product_sales(headers, details, "customer_id")
+        named = attach(sales, book.customers, "customer_id", *buyer)
     return attach(named, book.products, "product_id", *item)
 
 
@@ -163,6 +187,16 @@ def only_customers(book: OrderBook, customers: DataFrame) -> OrderBook:
     return only_orders(narrowed, prefilter(headers, customers, "customer_id"))
 
 
+def _order_buyers(headers: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
+    """Order ids with columns of their customers, and the ``copies`` of each such match.
+
+    Headers are reduced before the join: after it, a hot customer's orders would fill a hash table.
+    """
+    orders = count_copies(headers, "order_id", "customer_id").withColumnRenamed("copies", "listed")
+    named = orders.join(count_copies(customers, "customer_id", *by), "customer_id")
+    return named.select("order_id", *by, (F.col("listed") * F.col("copies")).alias("copies"))
+
+
 def _varies(name: str) -> Column:
     """Aggregate: whether an order's listings differ in a column, with null as a value."""
     known = F.sum(F.when(F.col(name).isNotNull(), F.col("copies")))
