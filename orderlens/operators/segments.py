Count buyers only for the winners in segment_top_products

Symptom: segment_top_products wrote 649 MB of shuffle and read 708 MB for 0.05 GB of input, to return 50 rows.
Evidence: To count the buyers of every product, one row per customer and product went through four shuffles (76, 48, 64 and 100 MB), though only ten products per segment are shown.
Fix: Sum revenue per segment and product straight from the order join and rank that; then count distinct accounts for the winning names alone, dropping other lines at the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 832 s, shuffle 6.38 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 721 -> 721 MB; at 6 GB of input CPU 3597 -> 3048 s, shuffle 45.58 -> 21.70 GB, spill 0.20 -> 0.00 GB, read 5.07 -> 7.25 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 1812 -> 772 MB; with hot keys, at 1 GB of input CPU 890 -> 850 s, shuffle 5.03 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 721 -> 721 MB.

@@ -13,7 +13,7 @@ from orderlens.model import OrderBook
 from orderlens.operators import rfm
 from orderlens.operators.products import leading_products
 from orderlens.operators.sales import count_copies, order_totals, purchases
-from orderlens.plans.joins import join_null_safe
+from orderlens.plans.joins import broadcast_if_small, join_null_safe
 from orderlens.plans.lineage import checkpoint
 
 
@@ -45,15 +45,19 @@ def segment_roster(segments: DataFrame) -> DataFrame:
 
 
 def segment_top_products(book: OrderBook, segments: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` products that each segment spends most on, with their buyers and share."""
+    """The `n` products that each segment spends most on, with their buyers and share.
+
+    The ranking needs only each segment's revenue, so accounts are told apart for its winners alone.
+    """
+    customers = book.customers.select("customer_id", "company_name")
     labels = segments.select("company_name", "segment")
-    labelled = book.replace(customers=join_null_safe(book.customers, labels, ["company_name"]))
-    per_buyer = (
-        purchases(labelled, ["company_name", "segment"], ["product_name"])
-        .groupBy("segment", "product_name", "company_name")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-    return leading_products(per_buyer, "segment", n, F.count("*").alias("buyers")).select(
+    book = book.replace(customers=checkpoint(join_null_safe(customers, labels, ["company_name"])))
+    bought = purchases(book, ["segment"], ["product_name"], pooled=True)
+    leaders = checkpoint(leading_products(bought, "segment", n))
+    # There are at most `n` leaders per segment rule.
+    products = join_null_safe(book.products, F.broadcast(leaders), ["product_name"], "left_semi")
+    buyers = _count_buyers(book.replace(products=products))
+    return join_null_safe(leaders, buyers, ["segment", "product_name"]).select(
         "segment",
         "position",
         "product_name",
@@ -89,3 +93,16 @@ def at_risk_late_accounts(book: OrderBook, segments: DataFrame) -> DataFrame:
     )
     call_list = join_null_safe(at_risk, service, ["company_name"], "left")
     return call_list.fillna(0, ["shipped_orders", "late_orders", "late_revenue"])
+
+
+def _count_buyers(book: OrderBook) -> DataFrame:
+    """How many accounts of each ``segment`` bought each of a few product names, priced or not.
+
+    Repeated rows are dropped after every join, so they don't multiply in the next one.
+    """
+    products = broadcast_if_small(book.products.select("product_id", "product_name").distinct())
+    lines = book.order_details.join(products, "product_id").select("order_id", "product_name")
+    orders = book.order_headers.select("order_id", "customer_id").join(lines.distinct(), "order_id")
+    buyers = orders.drop("order_id").distinct().join(book.customers, "customer_id")
+    accounts = buyers.select("segment", "product_name", "company_name").distinct()
+    return accounts.groupBy("segment", "product_name").agg(F.count("*").alias("buyers"))

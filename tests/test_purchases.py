@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import accounts, sales
+from orderlens.operators import accounts, sales, segments
 from orderlens.plans import joins
 from orderlens.plans.name_codes import NameCodes
 from orderlens.queries.sales import account_wallet_shares
+from orderlens.queries.segmentation import segment_top_products
 from orderlens.queries.support import plain_sql
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
@@ -44,6 +45,18 @@ def odd_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("odd"), ODD_BOOK)
 
 
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """A made-up book in which 200 accounts buy the same three products, the first one in bulk."""
+    return samples.book(
+        spark,
+        customers=[(n, f"Account {n}") for n in range(200)],
+        products=[(1, "Bolt", 1), (2, "Gear", 1), (3, "Nut", 1)],
+        order_headers=[(n, n) for n in range(200)],
+        order_details=[(n, k, k, 1 if n else 801, 0) for n in range(200) for k in (1, 2, 3)],
+    )
+
+
 @pytest.fixture(autouse=True)
 def nothing_is_small(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -57,7 +70,7 @@ def shuffle_keys(rows):
     return [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
 
 
-@pytest.mark.parametrize("query", [account_wallet_shares])
+@pytest.mark.parametrize("query", [account_wallet_shares, segment_top_products])
 @pytest.mark.parametrize(("huge_lines", "broadcast_bytes"), [(1000, 1000), (3, 1000), (3, 0)])
 def test_odd_rows_count_as_in_the_plain_join(
     spark, odd_dir, settings, monkeypatch, query, huge_lines, broadcast_bytes
@@ -86,6 +99,21 @@ def test_wallets_are_summed_per_account_and_ranked_without_names(example, monkey
     assert types and "string" not in types
 
 
+def test_segments_rank_their_products_without_a_row_per_account(crowd, monkeypatch):
+    leading_products, sizes = segments.leading_products, []
+
+    def recording(bought, *arguments):
+        sizes.append(bought.count())
+        return leading_products(bought, *arguments)
+
+    monkeypatch.setattr(segments, "leading_products", recording)
+    labels = crowd.customers.withColumn("segment", F.lit("All"))
+    assert_same_rows(
+        segments.segment_top_products(crowd, labels, n=1), [("All", 1, "Nut", 3000, 200, 50.0)]
+    )
+    assert sizes == [3]
+
+
 def test_name_codes_sort_as_the_names_do_and_give_them_back(spark):
     names = ["", "Zinc", "axle", "axle ", "Écrou", "Ａ", "\U0001f34e", None]
     products = samples.frame(spark, "products", list(enumerate(names)) * 2)
