Find the whales before summing products in whale_loss_impact

Symptom: whale_loss_impact wrote 438 MB of shuffle and read 440 MB for 0.05 GB of input, to return 26 rows.
Evidence: It built and stored 2.3 million customer and product rows and shuffled them three times (91, 48 and 37 MB), only to merge every account but the whales into one buyer.
Fix: Find the whales from order totals first and label the orders with them, so lines are summed per whale or "everyone else" straight from the order join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 585 s, shuffle 4.61 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.84 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 2949 -> 2210 s, shuffle 28.51 -> 15.24 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 5.06 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 753 -> 608 MB; with hot keys, at 1 GB of input CPU 623 -> 557 s, shuffle 3.60 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.20 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -18,7 +18,7 @@ from orderlens.functions.ratios import (
 )
 from orderlens.model import OrderBook
 from orderlens.operators.accounts import monthly_account_revenue
-from orderlens.operators.sales import account_revenue, attach, product_sales, purchases
+from orderlens.operators.sales import account_revenue, purchases
 from orderlens.operators.shipping import late_rates, shipping_tallies
 from orderlens.plans.joins import join_null_safe, union_all
 from orderlens.plans.lineage import checkpoint, spool
@@ -167,21 +167,19 @@ def product_buyer_dependency(book: OrderBook) -> DataFrame:
 
 
 def whale_loss_impact(book: OrderBook, min_share: float = WHALE_SHARE) -> DataFrame:
-    """What each product category would lose if one of the dominant accounts left."""
-    sales = spool(product_sales(book.order_headers, book.order_details, "customer_id"))
-    per_customer = sales.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
-    accounts = attach(per_customer, book.customers, "customer_id", "company_name")
-    spend = accounts.groupBy("company_name").agg(to_cents(F.sum("revenue")).alias("monetary"))
-    found = dominant(spend, "monetary", min_share)
+    """What each product category would lose if one of the dominant accounts left.
+
+    The whales are found first, from order totals, so products are never summed per customer.
+    """
+    found = dominant(spool(account_spend(book)), "monetary", min_share)
     flagged = found.select("company_name", F.lit(True).alias("is_whale"))
     # All other accounts merge into one nameless buyer, so the windows below hold only the whales.
     customers = join_null_safe(book.customers, flagged, ["company_name"], "left").withColumn(
         "company_name", F.when(F.col("is_whale"), F.col("company_name"))
     )
     buyer = ["is_whale", "company_name"]
-    named = attach(sales, customers, "customer_id", *buyer)
     impact = (
-        attach(named, book.products, "product_id", "category_id")
+        purchases(book.replace(customers=customers), buyer, ["category_id"], pooled=True)
         .groupBy("category_id", "product_id", *buyer)
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("buyers", F.count("*").over(Window.partitionBy("category_id", "product_id")))

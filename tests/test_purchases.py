@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import accounts, sales, segments
+from orderlens.operators import accounts, concentration, sales, segments
 from orderlens.plans import joins
 from orderlens.plans.name_codes import NameCodes
+from orderlens.queries.risk import whale_loss_impact
 from orderlens.queries.sales import account_wallet_shares
 from orderlens.queries.segmentation import segment_top_products
 from orderlens.queries.support import plain_sql
@@ -70,7 +71,7 @@ def shuffle_keys(rows):
     return [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
 
 
-@pytest.mark.parametrize("query", [account_wallet_shares, segment_top_products])
+@pytest.mark.parametrize("query", [account_wallet_shares, segment_top_products, whale_loss_impact])
 @pytest.mark.parametrize(("huge_lines", "broadcast_bytes"), [(1000, 1000), (3, 1000), (3, 0)])
 def test_odd_rows_count_as_in_the_plain_join(
     spark, odd_dir, settings, monkeypatch, query, huge_lines, broadcast_bytes
@@ -114,6 +115,19 @@ def test_segments_rank_their_products_without_a_row_per_account(crowd, monkeypat
     assert sizes == [3]
 
 
+def test_whale_losses_need_no_row_per_customer_and_product(crowd, monkeypatch):
+    spool, spooled = concentration.spool, []
+    monkeypatch.setattr(concentration, "spool", lambda rows: spooled.append(rows) or spool(rows))
+    impact = concentration.whale_loss_impact(crowd)
+    assert_same_rows(impact, [("Account 0", 1, 4806, 6000, 80.1, 0)])
+    for step in [*spooled, impact]:
+        assert {"customer_id", "product_id"} not in shuffle_keys(step)
+
+
+def test_without_whales_nothing_is_lost(crowd):
+    assert concentration.whale_loss_impact(crowd, min_share=81).collect() == []
+
+
 def test_name_codes_sort_as_the_names_do_and_give_them_back(spark):
     names = ["", "Zinc", "axle", "axle ", "Écrou", "Ａ", "\U0001f34e", None]
     products = samples.frame(spark, "products", list(enumerate(names)) * 2)
